@@ -1,0 +1,59 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+
+def unique_name(prefix: str) -> str:
+    """A folder name that no other run uses, and that lists in order of creation."""
+    return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+
+
+class Folder:
+    """A folder addressed through Hadoop's file system interface."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._jvm = spark._jvm
+        self._folder = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _child(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(self._folder, name)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        self._files.rename(self._child(name), self._child(new_name))
+
+
+class ScratchFolder(Folder):
+    """A folder under a name never used before. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{unique_name('scratch')}")
+        self._files.mkdirs(self._folder)
+
+    def remove(self) -> None:
+        self._files.delete(self._folder, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._folder)

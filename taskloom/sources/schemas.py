@@ -1,0 +1,75 @@
+"""Declared schemas of the service's tables. Nothing is ever inferred from files."""
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+TEXT = StringType()
+TEXTS = ArrayType(TEXT)
+TIME = TimestampType()
+FLAG = BooleanType()
+SMALLINT = ShortType()
+INT = IntegerType()
+BIGINT = LongType()
+
+
+def schema(base: StructType | None = None, /, **columns: DataType) -> StructType:
+    """A schema of the given columns, after those of `base`."""
+    return StructType([*(base or ()), *(StructField(name, kind) for name, kind in columns.items())])
+
+
+TENANT = schema(tenant=TEXT, created_at=TIME)
+TASK = schema(
+    tenant=TEXT,
+    id=TEXT,
+    typ=TEXT,
+    state=TEXT,
+    created_at=TIME,
+    not_before=TIME,
+    inactive_since=TIME,
+)
+QUEUE_ROW = schema(
+    tenant=TEXT,
+    task_id=TEXT,
+    task_created_at=TIME,
+    not_before=TIME,
+    queued_at=TIME,
+    is_running=FLAG,
+    retries=SMALLINT,
+)
+RUN = schema(tenant=TEXT, id=BIGINT, task=TEXT, started_at=TIME, finished_at=TIME, state=TEXT)
+AUDIT_ENTRY = schema(
+    tenant=TEXT, id=TEXT, operation=TEXT, executed_at=TIME, userid=TEXT, app=TEXT, row_data=TEXT
+)
+LEGACY_TASK = schema(
+    tenant=TEXT, id=TEXT, typ=TEXT, state=TEXT, created_at=TIME, deleted_at=TIME, not_before=TIME
+)
+CALL = schema(request_key=TEXT, tenant=TEXT, received_at=TIME)
+CREATE_CALL = schema(CALL, request_id=TEXT, body=TEXT)
+ID_CALL = schema(CALL, http_method=TEXT, raw_id=TEXT)
+LIST_CALL = schema(CALL, typ=TEXT, state=TEXT, anchor=TEXT, per_page=TEXT)
+LOG_LINE = schema(
+    tenant=TEXT,
+    int_id=TEXT,
+    instance_name=TEXT,
+    logged_at=TIME,
+    log_level=TEXT,
+    message=TEXT,
+    http_method=TEXT,
+    uri=TEXT,
+    request_id=TEXT,
+    user_agent=TEXT,
+    latency_ms=BIGINT,
+    http_status=INT,
+    error_text=TEXT,
+)
+DUMP_LINE = schema(line_id=BIGINT, tenant=TEXT, target_table=TEXT, line_text=TEXT)

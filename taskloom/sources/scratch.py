@@ -1,0 +1,67 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from taskloom.session import is_local
+from taskloom.sources.files import ScratchFolder, unique_name
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="taskloom-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/taskloom"
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder that the caller chose, or else a new one in the shared folder."""
+    if out_dir is None:
+        return f"{shared_folder(spark)}/{unique_name('output')}"
+    return str(out_dir).rstrip("/")
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a scratch table, and read them back (in `spark`, if given).
+
+    The copy survives the loss of executors, and tells the planner its true size, so that it is
+    broadcast in joins only if it is small. It lasts until the enclosing `scratch_scope` ends or,
+    outside one, until the application does.
+    """
+    spark = spark or rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several actions. Lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
