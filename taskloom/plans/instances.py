@@ -1,0 +1,133 @@
+"""Several service instances working on the same task and queue tables at once.
+
+No instance takes a lock. Each reads a published version, writes its changes beside it and tries to
+publish them. If others have published meanwhile, it compares its actions with theirs. Changes to
+different tasks are carried over as they are; a clash on any task makes it start again from the new
+version. So the outcome is always one that the instances could have produced one after another.
+
+Instances given different shares of the tasks never clash, and run fully in parallel. Safety does
+not rest on that: two that hold the same share, as after a failover, still cannot both claim a task.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taskloom.defaults import EXPORT_TIME
+from taskloom.domain import ADMISSION_LIMIT, QUEUE_KEY, TASK_KEY
+from taskloom.functions.times import instant
+from taskloom.functions.values import stack
+from taskloom.operators.constraints import by_queue_key
+from taskloom.operators.deletion import deleted_rows
+from taskloom.operators.fetching import valid_id_calls
+from taskloom.operators.joins import lookup, without_keys
+from taskloom.operators.queueing import due_tasks, enqueue
+from taskloom.operators.states import registered, unique_states
+from taskloom.sources.layout import Table
+from taskloom.sources.schemas import TEXT, TIME, schema
+from taskloom.sources.scratch import cached, materialize, scratch_scope
+from taskloom.sources.store import ConcurrentUpdate, Store
+from taskloom.sources.tables import QUEUE, TASKS
+
+ACTIONS = Table(
+    "instance_actions",
+    schema(
+        tenant=TEXT, task_id=TEXT, task_created_at=TIME, action=TEXT, instance=TEXT, acted_at=TIME
+    ),
+    [*QUEUE_KEY, "action"],
+)
+
+
+@dataclass(frozen=True)
+class Instance:
+    """A service instance that looks after share number `share` out of `shares` of the task ids."""
+
+    name: str
+    share: int = 0
+    shares: int = 1
+    admission_limit: int | None = ADMISSION_LIMIT
+
+    def take_turn(self, store: Store, as_of: datetime) -> None:
+        """Apply delete calls, admit waiting tasks and claim due ones, all in one version."""
+        while True:
+            seen = store.version
+            with scratch_scope():
+                actions = self.prepare(store, as_of)
+                if self.try_publish(store, actions, seen):
+                    return
+            store.reload()
+
+    def prepare(self, store: Store, as_of: datetime) -> DataFrame:
+        """Write a turn's changes without publishing them, and return its `ACTIONS` rows."""
+        calls = self._own(valid_id_calls(store.inputs.read("id_requests"), "DELETE"), "id")
+        with (
+            cached(self._own(store.read(TASKS), "id")) as tasks,
+            cached(self._own(store.read(QUEUE), "task_id")) as queue,
+        ):
+            deleted = materialize(deleted_rows(tasks, queue, calls))
+            left = without_keys(tasks, deleted, TASK_KEY)
+            states = unique_states(registered(left, store.inputs.read("tenants")), queue, as_of)
+            admitted = materialize(enqueue(states, queue, as_of, self.admission_limit))
+            due = due_tasks(left, queue.unionByName(admitted), as_of)
+            claimed = materialize(due.withColumn("is_running", F.lit(True)))
+
+        keys = {
+            "delete": by_queue_key(deleted),
+            "admit": admitted.select(QUEUE_KEY),
+            "claim": claimed.select(QUEUE_KEY),
+        }
+        actions = stack(keys, "action").withColumns(
+            {"instance": F.lit(self.name), "acted_at": instant(as_of)}
+        )
+        store.upsert(TASKS, deleted)
+        store.upsert(QUEUE, without_keys(admitted, claimed, QUEUE_KEY).unionByName(claimed))
+        store.append(ACTIONS, actions)
+        return actions
+
+    @staticmethod
+    def try_publish(store: Store, actions: DataFrame, seen: int) -> bool:
+        """Publish a prepared turn, unless others have acted on its tasks since version `seen`."""
+        task_id = ["tenant", "task_id"]
+        while True:
+            try:
+                store.publish()
+                return True
+            except ConcurrentUpdate:
+                if not store.rebase():
+                    return False
+                theirs = store.appended_since(ACTIONS, seen).select(task_id).distinct()
+                if not lookup(actions, theirs, task_id, "left_semi").isEmpty():
+                    return False
+
+    def _own(self, rows: DataFrame, id_column: str) -> DataFrame:
+        owner = F.pmod(F.crc32(F.col(id_column).cast("binary")), F.lit(self.shares))
+        return rows.where(owner == self.share)
+
+
+def parallel_service_instances(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = EXPORT_TIME,
+    instances: int = 3,
+) -> DataFrame:
+    """Let several instances delete, admit and claim tasks at once, losing no update.
+
+    Between them the instances cover every task, and none is claimed twice. Returns the log of which
+    instance did what to which task.
+    """
+    store = Store(spark, data_dir, out_dir)
+    store.settle(TASKS, QUEUE, ACTIONS)
+
+    def run(share: int) -> None:
+        instance = Instance(f"instance-{share + 1}", share, instances)
+        instance.take_turn(Store(spark, data_dir, store.root), as_of)
+
+    with ThreadPoolExecutor(instances) as pool:
+        list(pool.map(run, range(instances)))
+    store.reload()
+    return store.read(ACTIONS)
