@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -36,27 +36,26 @@ def _fit(
     training: DataFrame, features: Sequence[str], estimator: Estimator, penalty: float
 ) -> PipelineModel | None:
     """Fit one additive effect per feature value to cells with a `label` and a `weight`, if any."""
+    names, indexes, codes = ([f"{f}_{step}" for f in features] for step in ("name", "index", "code"))
+    # The encoder refuses an empty value, so each is prefixed.
+    prefixed = ", ".join(f"concat('=', {feature}) AS {feature}_name" for feature in features)
+    encoding = [
+        SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
+        StringIndexer(
+            inputCols=names, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
+        ),
+        OneHotEncoder(inputCols=indexes, outputCols=codes),
+        VectorAssembler(inputCols=codes, outputCol="features"),
+    ]
     with cached(training):
         n_cells, n_runs = training.agg(F.count("*"), F.sum("weight")).first()
         if not n_cells:
             return None
+        estimator.setParams(weightCol="weight", standardization=False, regParam=penalty / n_runs)
         # A fixed layout fixes the order of floating-point sums, so that reruns agree.
         layout = [*features, "label"]
         cells = training.repartition(n_cells // _CELLS_PER_TASK + 1, *layout)
-        indexes = [f"{name}_index" for name in features]
-        codes = [f"{name}_code" for name in features]
-        stages = [
-            StringIndexer(
-                inputCols=list(features),
-                outputCols=indexes,
-                stringOrderType="alphabetAsc",
-                handleInvalid="keep",
-            ),
-            OneHotEncoder(inputCols=indexes, outputCols=codes),
-            VectorAssembler(inputCols=codes, outputCol="features"),
-            estimator.setWeightCol("weight").setStandardization(False).setRegParam(penalty / n_runs),
-        ]
-        return Pipeline(stages=stages).fit(cells.sortWithinPartitions(layout))
+        return Pipeline(stages=[*encoding, estimator]).fit(cells.sortWithinPartitions(layout))
 
 
 def with_failures_before(runs: DataFrame) -> DataFrame:

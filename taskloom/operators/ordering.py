@@ -50,10 +50,11 @@ def _sum_over(value: Column | str, frame: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
 
-def _summed(value: Column | str, frame: Callable[[WindowSpec], WindowSpec], start: int) -> Running:
+def sum_before(value: Column | str, start: int = 0) -> Running:
+    """`start` plus the sum over earlier rows."""
     return Running(
         value,
-        lambda v, window: _sum_over(v, frame(window)) + start,
+        lambda v, window: _sum_over(v, _earlier(window)) + start,
         lambda v, _: F.sum(v),
         lambda local, carried: local + F.coalesce(carried - start, F.lit(0)),
     )
@@ -61,18 +62,18 @@ def _summed(value: Column | str, frame: Callable[[WindowSpec], WindowSpec], star
 
 def position() -> Running:
     """The row's place in its group, from 1."""
-    return _summed(F.lit(1), _earlier, start=1)
-
-
-def sum_before(value: Column | str) -> Running:
-    """The sum over earlier rows; 0 for the first."""
-    return _summed(value, _earlier, start=0)
+    return sum_before(F.lit(1), start=1)
 
 
 def group_total(value: Column | str) -> Running:
     """The sum over the whole group."""
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return _summed(value, lambda window: window.rowsBetween(*everything), start=0)
+    return Running(
+        value,
+        lambda v, window: _sum_over(v, window.rowsBetween(*everything)),
+        lambda v, _: F.sum(v),
+        lambda local, carried: F.coalesce(carried, local),
+    )
 
 
 def max_before(value: Column | str) -> Running:

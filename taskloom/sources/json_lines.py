@@ -17,7 +17,10 @@ def write_json_lines(rows: DataFrame, folder: str, key: Sequence[str]) -> None:
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read such a folder as rows of `schema`, each with its line as `doc`."""
-    lines = tenant_from_folder(spark.read.schema("doc string, tenant string").text(folder))
+    lines = spark.read.schema("doc string, tenant string").text(folder)
+    if not lines.inputFiles():
+        # With no tenant folder to find, Spark would look for the tenant within the lines.
+        lines = spark.createDataFrame([], lines.schema)
     document = StructType([field for field in schema if field.name != "tenant"])
     decoded = F.from_json("doc", document, LOSSLESS_JSON | {"mode": "FAILFAST"})
-    return lines.withColumn("row", decoded).select("tenant", "row.*", "doc")
+    return tenant_from_folder(lines).withColumn("row", decoded).select("tenant", "row.*", "doc")
