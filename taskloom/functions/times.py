@@ -33,12 +33,13 @@ def instant(moment: date | datetime) -> Column:
 
 
 def _parse(text: Column, pattern: str) -> Column:
-    # Spark's cast is too lenient about form and refuses offsets over 18 hours, so the pattern
-    # decides the form, the cast only checks the calendar, and the offset is applied by hand.
+    """The pattern decides the form, about which Spark's cast is lenient; the cast checks the date."""
+    # The cast refuses offsets beyond 18 hours, so those are applied by hand.
     local = F.regexp_extract(text, pattern, 1).try_cast("timestamp")
     hhmm = F.rpad(F.replace(F.regexp_extract(text, pattern, 2), F.lit(":")), 5, "0").cast("long")
     offset_minutes = hhmm - 40 * (hhmm / 100).cast("long")
-    return F.timestamp_micros(F.unix_micros(local) - offset_minutes * MICROS_PER_MINUTE)
+    shifted = F.timestamp_micros(F.unix_micros(local) - offset_minutes * MICROS_PER_MINUTE)
+    return F.when(text.rlike(pattern), F.coalesce(text.try_cast("timestamp"), shifted))
 
 
 def parse_rfc3339(text: Column) -> Column:

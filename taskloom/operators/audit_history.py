@@ -28,7 +28,7 @@ def _histories(audit: DataFrame, fields: tuple[str, ...] = IMAGE_FIELDS) -> Orde
     """Each task's distinct entries with `image`, `entry_no` and the entry before as `prior`."""
     entries = log_entries(audit)
     distinct = entries.groupBy(*TASK_ID, *LOG_ORDER, "operation").agg(F.min("userid").alias("userid"))
-    histories = OrderedGroups.of(with_image(distinct, fields), TASK_ID, LOG_ORDER, like=entries)
+    histories = OrderedGroups.of(with_image(distinct, fields), TASK_ID, LOG_ORDER, source=entries)
     return histories.scan(entry_no=position(), prior=previous("operation", "image"))
 
 

@@ -13,6 +13,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from taskloom.functions.values import evaluate_once
 from taskloom.sources.scratch import materialize
 
 # Groups of up to this many rows are never cut. The session setting overrides the default.
@@ -119,31 +120,32 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        source: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Group rows, counting and probing them first to find out where to cut.
+        """Group rows, counting and probing them first to find out whether and where to cut.
 
-        `like` is probed in their place where it is cheaper to read, such as the table they are
-        derived from. It needs some of the `by` columns and the first of `order`. Cuts affect only
-        how evenly the work is shared, never the result.
+        Cut groups are read more than once. If the rows are costly to compute, name the table that
+        they derive from as `source`: it is counted in their place, and also probed if it has the
+        first column of `order`, and the rows are then written out once if they need cutting.
+        Cuts affect only how evenly the work is shared, never the result.
         """
-        like = rows if like is None else like
-        cut_by = [name for name in by if name in like.columns]
-        cut_on = list(takewhile(like.columns.__contains__, order))
-        cuts = _find_cuts(like, cut_by, cut_on)
-        return cls(rows if cuts is None else _with_slice(rows, cuts, cut_by, cut_on), by, order)
-
-    @classmethod
-    def of_result(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], source: DataFrame
-    ) -> "OrderedGroups":
-        """Group rows that are costly to compute and no more numerous than those of `source`.
-
-        Unless `source` is too small to need cuts, they are written out once and probed there.
-        """
-        if source.count() <= _min_slice_rows(source):
+        probed = rows if source is None else source
+        n_rows = probed.count()
+        if n_rows <= _min_slice_rows(probed):
+            return cls(rows, by, order)
+        cut_by = [name for name in by if name in probed.columns]
+        cut_on = list(takewhile(probed.columns.__contains__, order))
+        if not (cut_by and cut_on):
+            return cls.of(materialize(rows), by, order)
+        cuts = _find_cuts(probed, n_rows, cut_by, cut_on)
+        if cuts is None:
             return cls(rows, by, order)
-        return cls.of(materialize(rows), by, order)
+        sliced = _with_slice(rows, cuts, cut_by, cut_on)
+        return cls(sliced if source is None else materialize(sliced), by, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -156,7 +158,8 @@ class OrderedGroups:
     def scan(self, **columns: Running) -> "OrderedGroups":
         """Add running columns under the given names."""
         is_cut = "_slice" in self._rows.columns
-        part = [*self._by, "_slice"] if is_cut else self._by
+        # The last of `by` tells rows apart best, which speeds up the sort if it leads.
+        part = [*reversed(self._by), *(["_slice"] if is_cut else [])]
         window = Window.partitionBy(*part).orderBy(*self._order)
         rows = self._rows.withColumns(
             {name: column.across(column.value, window) for name, column in columns.items()}
@@ -187,13 +190,13 @@ def _min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
-def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _find_cuts(
+    rows: DataFrame, n_rows: int, by: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
     """A sorted array `_cuts` of sort keys for each group that outgrows a slice, if any does."""
-    n_rows, min_rows = rows.count(), _min_slice_rows(rows)
-    if n_rows <= min_rows:
-        return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(min_rows, n_rows // min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2))
+    n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2)
+    slice_rows = max(_min_slice_rows(rows), n_rows // n_slices)
     stride = min(_PROBES_PER_SLICE, slice_rows)
     probes = rows.select(*by, F.struct(*order).alias("_cut")).sample(stride / slice_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*by).orderBy("_cut"))
@@ -207,13 +210,15 @@ def _with_slice(
 ) -> DataFrame:
     """Add `_slice`, the number of its group's cuts at or below the row; null in uncut groups."""
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    rows = _attach(rows, cuts, by).withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    search = _attach(rows, cuts, by).withColumns(
+        {"_sort_key": F.struct(*order), "_passed": F.when(F.col("_cuts").isNotNull(), 0)}
+    )
     # A binary search with one projection per step stays in generated code.
     for power in reversed(range(most_cuts.bit_length())):
-        ahead = F.col("_slice") + 2**power
-        is_past = F.get("_cuts", ahead - 1) <= F.struct(*order)
-        rows = rows.withColumn("_slice", F.when(is_past, ahead).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+        is_past = F.get("_cuts", F.col("_passed") + (2**power - 1)) <= F.col("_sort_key")
+        step = F.when(is_past, 2**power).otherwise(0)
+        search = search.withColumn("_passed", F.col("_passed") + step)
+    return evaluate_once(search, "_slice", F.col("_passed")).select(*rows.columns, "_slice")
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ def rank_values(
     `weight` is how often the value occurs. A row for the null value is kept but not ranked.
     """
     ranked_weight = F.when(F.col(value).isNotNull(), F.col(weight))
-    groups = OrderedGroups.of_result(histogram, by, [value], source)
+    groups = OrderedGroups.of(histogram, by, [value], source)
     return groups.scan(n_below=sum_before(ranked_weight), n_values=group_total(ranked_weight)).rows
 
 

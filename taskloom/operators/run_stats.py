@@ -111,7 +111,7 @@ def failure_streaks(runs: DataFrame, min_runs: int) -> DataFrame:
         )
         .where(F.col("n_runs") >= min_runs)
     )
-    in_order = OrderedGroups.of_result(streaks, ["tenant"], ["n_successes"], source=runs)
+    in_order = OrderedGroups.of(streaks, ["tenant"], ["n_successes"], source=runs)
     return in_order.scan(streak_no=position()).rows.select(
         "tenant", "streak_no", *streaks.drop("tenant", "n_successes").columns
     )

@@ -47,7 +47,7 @@ def retried_submissions(requests: DataFrame, max_gap: timedelta) -> DataFrame:
         calls.distinct(),
         ["tenant", "request_id", "digest"],
         ["received_at", "request_key"],
-        like=requests,
+        source=requests,
     )
     is_retry = is_true(F.col("received_at") <= F.col("prior.received_at") + max_gap)
     chain_start = F.when(~is_retry, F.struct("request_key", "received_at", "call_no"))

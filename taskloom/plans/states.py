@@ -146,4 +146,4 @@ def paginate_all_tasks(
     inputs = Inputs(spark, data_dir)
     tasks = inputs.read("tasks")
     states = unique_states(tasks, inputs.read("task_queue"), as_of)
-    return listing.page_bounds(states, page_size, like=tasks.select("tenant", "id"))
+    return listing.page_bounds(states, page_size, source=tasks.select("tenant", "id"))
