@@ -1,4 +1,4 @@
-"""Default moments for the jobs.
+"""Default arguments of the jobs.
 
 Batch jobs never read the wall clock, so that a rerun or a retried Spark task gives the same rows.
 Each takes its moments as arguments; these defaults describe an export taken on 2024-01-31.
@@ -14,3 +14,6 @@ TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 FIRST_REPORT_DAY = date(2023, 7, 1)
 LAST_REPORT_DAY = date(2024, 1, 30)
 FIRST_FORECAST_DAY = date(2024, 1, 17)
+
+# For the jobs that look at a single tenant.
+EXAMPLE_TENANT = "quorvane"

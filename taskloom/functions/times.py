@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -33,7 +33,7 @@ def forecast_arrivals(tasks: DataFrame, first_day: date, days: int) -> DataFrame
         "tenant",
         "forecast_date",
         F.coalesce("n_actual", F.lit(0)).alias("n_actual"),
-        (F.greatest(weekly_total, F.lit(0.0)) * share).alias("n_forecast"),
+        F.round(F.greatest(weekly_total, F.lit(0.0)) * share, 6).alias("n_forecast"),
     )
 
 

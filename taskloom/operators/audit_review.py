@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.times import month_start
 from taskloom.operators.audit_log import with_image
+from taskloom.operators.joins import join_null_safe
 from taskloom.operators.ordering import top_k
 
 
@@ -53,7 +54,7 @@ def stratified_sample(rows: DataFrame, strata: list[str], size: int, seed: int)
         ["draw", *values],
         size,
     )
-    return drawn.join(sizes, strata).select(
+    return join_null_safe(drawn, sizes, strata, "inner").select(
         *strata,
         F.col("pos").alias("sample_no"),
         "stratum_size",

@@ -75,3 +75,13 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The other calls as they came, with the outcome as `reason`."""
     rejected = parsed.where(F.col("outcome") != "accepted")
     return rejected.select(*CREATE_CALL.names, F.col("outcome").alias("reason"))
+
+
+def outcome_summary(parsed: DataFrame) -> DataFrame:
+    """The calls per tenant and outcome, with the earliest as an example."""
+    earliest = F.min(F.struct("received_at", "request_key", "body"))
+    return parsed.groupBy("tenant", "outcome").agg(
+        F.count("*").alias("n_calls"),
+        earliest["request_key"].alias("example_key"),
+        earliest["body"].alias("example_body"),
+    )

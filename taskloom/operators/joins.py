@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskloom.sources.scratch import materialize
+
 # About 100 MB of tenant names and ids.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_KEY_HASH = "_key_hash"
+
+def _aliases(keys: Sequence[str]) -> dict[str, str]:
+    return {key: f"_other_{key}" for key in keys}
 
 
 def lookup(rows: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,9 +24,18 @@ def lookup(rows: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "l
     partitioning and run the hot key in one task. Joining on a hash of the keys as well gives the
     index a shuffle of its own, and gives the sort a cheap leading column.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), index.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    aliases = _aliases(keys)
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*aliases.values())
+    same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    joined = rows.join(index.withColumnsRenamed(aliases), [same_hash, *same_key], how)
+    return joined.drop(*aliases.values())
+
+
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which nulls in a key equal each other."""
+    aliases = _aliases(keys)
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def mark_present(rows: DataFrame, index: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -33,9 +46,7 @@ def mark_present(rows: DataFrame, index: DataFrame, keys: Sequence[str], name: s
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Nulls in a key equal each other."""
-    known = others.select([F.col(key).alias(f"_known_{key}") for key in keys])
-    same_key = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
-    return rows.join(known, same_key, "left_anti")
+    return join_null_safe(rows, others.select(*keys), keys, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -61,5 +72,5 @@ def having_keys(wanted: DataFrame, columns: Sequence[str]) -> KeyFilter:
     The keys are counted first. Up to `MAX_BROADCAST_KEYS` they are broadcast, so that the filtered
     table is not shuffled; beyond that it is.
     """
-    keys = wanted.select(*columns).distinct()
+    keys = materialize(wanted.select(*columns).distinct())
     return KeyFilter(keys, keys.count() <= MAX_BROADCAST_KEYS)

@@ -47,13 +47,13 @@ def first_pages(states: DataFrame, per_page: int = DEFAULT_PAGE_SIZE) -> DataFra
     return page.select("tenant", "pos", "id", "typ", "state", cursor.alias("next_anchor"))
 
 
-def page_bounds(states: DataFrame, page_size: int, source: DataFrame | None = None) -> DataFrame:
+def page_bounds(states: DataFrame, page_size: int, source: DataFrame) -> DataFrame:
     """Cut each tenant's listing of each state into the pages that following cursors would give.
 
-    `source` holds the tenants and ids of the table that the states were derived from.
+    `source` is the table that the states were derived from.
     """
     listed = states.select("tenant", "state", "id")
-    listings = OrderedGroups.of(listed, ["tenant", "state"], ["id"], source)
+    listings = OrderedGroups.of_result(listed, ["tenant", "state"], ["id"], source)
     ranked = listings.scan(from_oldest=position(), n_listed=group_total(F.lit(1))).rows
     page_no = floor_div(F.col("n_listed") - F.col("from_oldest"), page_size) + 1
     pages = ranked.groupBy("tenant", "state", "n_listed", page_no.alias("page_no")).agg(

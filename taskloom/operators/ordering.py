@@ -8,12 +8,12 @@ the plain window, and the rows are still shuffled only once.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taskloom.functions.values import evaluate_once
+from taskloom.operators.joins import join_null_safe
 from taskloom.sources.scratch import materialize
 
 # Groups of up to this many rows are never cut. The session setting overrides the default.
@@ -120,32 +120,31 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        source: DataFrame | None = None,
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], like: DataFrame | None = None
     ) -> "OrderedGroups":
         """Group rows, counting and probing them first to find out whether and where to cut.
 
-        Cut groups are read more than once. If the rows are costly to compute, name the table that
-        they derive from as `source`: it is counted in their place, and also probed if it has the
-        first column of `order`, and the rows are then written out once if they need cutting.
-        Cuts affect only how evenly the work is shared, never the result.
+        For rows that are costly to compute, pass a cheap table with the same columns and about the
+        same rows as `like`. It is probed in their place, and they are written out once if they turn
+        out to need cutting. Cuts affect only how evenly the work is shared, never the result.
         """
-        probed = rows if source is None else source
-        n_rows = probed.count()
-        if n_rows <= _min_slice_rows(probed):
-            return cls(rows, by, order)
-        cut_by = [name for name in by if name in probed.columns]
-        cut_on = list(takewhile(probed.columns.__contains__, order))
-        if not (cut_by and cut_on):
-            return cls.of(materialize(rows), by, order)
-        cuts = _find_cuts(probed, n_rows, cut_by, cut_on)
+        cuts = _find_cuts(rows if like is None else like, by, order)
         if cuts is None:
             return cls(rows, by, order)
-        sliced = _with_slice(rows, cuts, cut_by, cut_on)
-        return cls(sliced if source is None else materialize(sliced), by, order)
+        sliced = _with_slice(rows, cuts, by, order)
+        return cls(sliced if like is None else materialize(sliced), by, order)
+
+    @classmethod
+    def of_result(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], source: DataFrame
+    ) -> "OrderedGroups":
+        """Group costly rows that have no cheap likeness, but are no more than those of `source`.
+
+        Unless `source` is too small to need cuts, they are written out once and probed there.
+        """
+        if source.count() <= _min_slice_rows(source):
+            return cls(rows, by, order)
+        return cls.of(materialize(rows), by, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -190,10 +189,14 @@ def _min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
-def _find_cuts(
-    rows: DataFrame, n_rows: int, by: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """A sorted array `_cuts` of sort keys for each group that outgrows a slice, if any does."""
+def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """A sorted array `_cuts` of sort keys for each group that outgrows a slice, if any does.
+
+    As in range partitioning, the cuts are evenly spaced picks from a sample of bounded size.
+    """
+    n_rows = rows.count()
+    if n_rows <= _min_slice_rows(rows):
+        return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2)
     slice_rows = max(_min_slice_rows(rows), n_rows // n_slices)
@@ -222,11 +225,8 @@ def _with_slice(
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size `MAX_CUTS` bounds. Nulls in a key equal each other."""
-    aliases = {key: f"_key_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, "left")
-    return joined.drop(*aliases.values())
+    """Left-join a table whose size `MAX_CUTS` bounds."""
+    return join_null_safe(rows, F.broadcast(bounded), keys, "left")
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

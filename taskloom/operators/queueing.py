@@ -79,7 +79,8 @@ def admission_schedule(
     Each minute takes the lowest ids left, so a task's minute, `round_no`, follows from its rank and
     one sort stands in for the whole loop. `source` is the table that `waiting` was taken from.
     """
-    ranked = OrderedGroups.of(waiting, ["tenant"], ["id"], source).scan(rank=position()).rows
+    backlogs = OrderedGroups.of_result(waiting, ["tenant"], ["id"], source)
+    ranked = backlogs.scan(rank=position()).rows
     numbered = ranked.withColumn("round_no", floor_div(F.col("rank") - 1, limit) + 1)
     queued_at = instant(start) + (F.col("round_no") - 1) * F.lit(timedelta(minutes=1))
     return queue_rows(numbered, queued_at, "round_no")

@@ -12,6 +12,7 @@ from taskloom.operators.constraints import by_queue_key
 from taskloom.operators.joins import lookup
 from taskloom.operators.ordering import OrderedGroups, max_before, min_before
 from taskloom.operators.states import earliest_tasks
+from taskloom.sources.scratch import materialize
 
 
 def attempts(runs: DataFrame) -> OrderedGroups:
@@ -119,7 +120,7 @@ def with_deadline_met(deadlines: DataFrame, runs: DataFrame) -> DataFrame:
     """
     starts = runs.select("tenant", F.col("task").alias("task_id"), "started_at")
     timeline = deadlines.unionByName(starts, allowMissingColumns=True)
-    timeline = timeline.withColumn("moment", F.coalesce("started_at", "deadline"))
+    timeline = materialize(timeline.withColumn("moment", F.coalesce("started_at", "deadline")))
     # Nulls sort first, so a start comes before a deadline of the same instant.
     timelines = OrderedGroups.of(timeline, QUEUED_ID, ["moment", "task_created_at"])
     scanned = timelines.scan(latest_start=max_before("started_at")).rows

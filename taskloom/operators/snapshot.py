@@ -63,7 +63,7 @@ def blind_spots(
 ) -> DataFrame:
     """Per tenant and state, how many tasks the snapshot holds and why it lacks the others."""
     states = current_states(tasks, queue, as_of)
-    states = mark_present(states, check_unique(tasks, TASK_ID), TASK_ID, "is_repeated")
+    states = mark_present(states, materialize(check_unique(tasks, TASK_ID)), TASK_ID, "is_repeated")
     states = mark_present(states, tenants, ["tenant"], "is_registered")
     settled_class = (
         F.when(~F.col("is_registered"), "unregistered")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taskloom.domain import TASK_ID
 from taskloom.functions.times import floor_div, micros_between
-from taskloom.functions.values import is_true
+from taskloom.functions.values import is_true, stack
 from taskloom.operators.ordering import OrderedGroups, last_before, position, previous
 from taskloom.operators.percentiles import nearest_rank, rank_values
 from taskloom.sources.schemas import CALL
@@ -17,12 +17,13 @@ CALL_KINDS = ("create", "get", "delete", "list")
 
 def all_calls(creates: DataFrame, by_id: DataFrame, lists: DataFrame) -> DataFrame:
     """The three request tables as one, with each call's `kind`. Unknown methods are left out."""
-    served = by_id.where(F.col("http_method").isin("GET", "DELETE"))
-    return (
-        creates.withColumn("kind", F.lit("create"))
-        .unionByName(served.withColumn("kind", F.lower("http_method")), allowMissingColumns=True)
-        .unionByName(lists.withColumn("kind", F.lit("list")), allowMissingColumns=True)
-    )
+    method = F.col("http_method")
+    # Unlike lower(), this can never be null, so a stream's state has the same key type whichever
+    # of the tables a batch has rows from.
+    kind = F.when(method == "GET", "get").otherwise("delete")
+    served = by_id.where(method.isin("GET", "DELETE")).withColumn("kind", kind)
+    others = stack({"create": creates, "list": lists}, "kind")
+    return others.unionByName(served, allowMissingColumns=True)
 
 
 def call_rates(calls: DataFrame, period: str, slide: str) -> DataFrame:
@@ -43,7 +44,7 @@ def retried_submissions(requests: DataFrame, max_gap: timedelta) -> DataFrame:
     """
     usable = requests.where((F.col("request_id") != "") & F.col("body").isNotNull())
     calls = usable.select(*CALL.names, "request_id", F.unhex(F.sha2("body", 256)).alias("digest"))
-    submissions = OrderedGroups.of(
+    submissions = OrderedGroups.of_result(
         calls.distinct(),
         ["tenant", "request_id", "digest"],
         ["received_at", "request_key"],

@@ -24,6 +24,7 @@ from taskloom.plans.audit import (
     task_version_history,
 )
 from taskloom.plans.calls import (
+    check_create_requests,
     create_tasks,
     delete_outcomes,
     get_tasks,
@@ -37,6 +38,7 @@ from taskloom.plans.integrity import (
     check_foreign_keys,
     check_unique_keys,
     id_clock_skew,
+    register_missing_tenants,
     validate_stored_rows,
 )
 from taskloom.plans.legacy import migrate_legacy_tasks, recode_legacy_states, rekey_legacy_ids
@@ -72,6 +74,7 @@ from taskloom.plans.runs import (
 )
 from taskloom.plans.states import (
     filter_tasks,
+    list_tenant_page,
     newest_pending_page,
     paginate_all_tasks,
     publish_state_snapshot,
@@ -98,6 +101,7 @@ __all__ = [
     "audit_actor_activity",
     "audit_field_changes",
     "capture_task_audit",
+    "check_create_requests",
     "check_foreign_keys",
     "check_unique_keys",
     "cluster_tenant_workloads",
@@ -120,6 +124,7 @@ __all__ = [
     "lifecycle_funnel",
     "list_partitions",
     "list_tasks",
+    "list_tenant_page",
     "load_job_dump",
     "load_queue_dump",
     "load_task_dump",
@@ -139,6 +144,7 @@ __all__ = [
     "recode_legacy_states",
     "reconcile_audit_with_tasks",
     "refresh_state_snapshot",
+    "register_missing_tenants",
     "rekey_legacy_ids",
     "relational_store_round_trip",
     "repeated_submissions",

@@ -11,13 +11,13 @@ from taskloom.operators import queueing
 from taskloom.operators.joins import mark_present
 from taskloom.operators.snapshot import build_snapshot, queue_as_of
 from taskloom.operators.states import registered, unique_tasks
-from taskloom.plans.states import write_snapshot
+from taskloom.plans.states import published_snapshot
 from taskloom.sources.inputs import Inputs
 from taskloom.sources.layout import Table
 from taskloom.sources.schemas import BIGINT, QUEUE_ROW, schema
 from taskloom.sources.scratch import materialize
 from taskloom.sources.store import Store
-from taskloom.sources.tables import QUEUE, SNAPSHOT, TASKS
+from taskloom.sources.tables import QUEUE, TASKS, TENANTS
 
 DRAINED_TASKS = Table("drained_tasks", schema(QUEUE_ROW, round_no=BIGINT), QUEUE_KEY)
 
@@ -42,10 +42,8 @@ def populate_queue(
     refreshed, another run picks the same tasks and adds nothing.
     """
     store = Store(spark, data_dir, out_dir)
-    if not store.holds(SNAPSHOT):
-        write_snapshot(store, as_of)
-        store.publish()
-    store.append(QUEUE, queueing.enqueue(store.read(SNAPSHOT), store.read(QUEUE), as_of, limit))
+    snapshot = published_snapshot(store, as_of)
+    store.append(QUEUE, queueing.enqueue(snapshot, store.read(QUEUE), as_of, limit))
     store.publish()
     return grown_queue(store)
 
@@ -65,7 +63,7 @@ def admit_from_stale_snapshot(
     that have ended since are admitted all the same, which is the price of a stale snapshot.
     """
     store = Store(spark, data_dir, out_dir)
-    backup, tenants = store.inputs.read("task_backup"), store.inputs.read("tenants")
+    backup, tenants = store.inputs.read("task_backup"), store.read(TENANTS)
     queue = store.read(QUEUE)
     # Admission reads only created tasks, which the cap never drops.
     stale = build_snapshot(backup, queue_as_of(queue, backup_time), tenants, backup_time, cap=None)
@@ -90,7 +88,7 @@ def drain_backlog(
     """
     store = Store(spark, data_dir, out_dir)
     tasks = store.read(TASKS)
-    listable = unique_tasks(registered(tasks, store.inputs.read("tenants")))
+    listable = unique_tasks(registered(tasks, store.read(TENANTS)))
     waiting = queueing.waiting_tasks(listable, store.read(QUEUE))
     schedule = materialize(queueing.admission_schedule(waiting, as_of, limit, source=tasks))
     store.append(QUEUE, schedule)

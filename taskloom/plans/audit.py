@@ -53,7 +53,7 @@ def restore_to_point_in_time(
     """
     store = Store(spark, data_dir, out_dir)
     executed_at = F.col("executed_at")
-    replayed = store.inputs.read("task_audit").where(
+    replayed = store.inputs.read("task_audit", spread=True).where(
         (executed_at > instant(backup_time)) & (executed_at <= instant(restore_time))
     )
     with cached(audit_log.keyed_entries(replayed)) as entries:
@@ -86,7 +86,7 @@ def reconcile_audit_with_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     `removal_not_logged`, or have values in which it `differs` from its last image.
     """
     inputs = Inputs(spark, data_dir)
-    return audit_log.reconcile(inputs.read("task_audit"), inputs.read("tasks"))
+    return audit_log.reconcile(inputs.read("task_audit", spread=True), inputs.read("tasks"))
 
 
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:

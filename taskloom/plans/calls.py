@@ -34,6 +34,15 @@ def create_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def check_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the create calls without storing anything, to see beforehand what would be rejected.
+
+    Returns the number of calls per tenant and outcome, with the key and body of the earliest.
+    """
+    parsed = ingest.parse_requests(Inputs(spark, data_dir).read("create_requests").distinct())
+    return ingest.outcome_summary(parsed)
+
+
 def get_tasks(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Answer every fetch call with its task's live state, reporting misses and invalid ids."""
     inputs = Inputs(spark, data_dir)

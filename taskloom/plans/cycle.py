@@ -17,9 +17,16 @@ from taskloom.operators.joins import having_keys, without_keys
 from taskloom.operators.queueing import enqueue
 from taskloom.plans.admission import grown_queue
 from taskloom.plans.states import write_snapshot
-from taskloom.sources.scratch import cached
+from taskloom.sources.scratch import materialize, scratch_scope
 from taskloom.sources.store import Store
-from taskloom.sources.tables import CAPTURED_AUDIT, QUEUE, REJECTED_REQUESTS, SNAPSHOT, TASKS
+from taskloom.sources.tables import (
+    CAPTURED_AUDIT,
+    QUEUE,
+    REJECTED_REQUESTS,
+    SNAPSHOT,
+    TASKS,
+    TENANTS,
+)
 
 
 def service_cycle(
@@ -35,8 +42,10 @@ def service_cycle(
     cycle = as_utc(as_of).isoformat()
     finished = store.marks["stages_finished"] if store.marks.get("cycle") == cycle else 0
     for number, stage in enumerate(STAGES[finished:], start=finished + 1):
-        stage(store, as_of)
-        store.publish({"cycle": cycle, "stages_finished": number})
+        with scratch_scope():
+            stage(store, as_of)
+        store.marks.update(cycle=cycle, stages_finished=number)
+        store.publish()
     return _totals(store)
 
 
@@ -46,23 +55,22 @@ def _audit(store: Store, rows: DataFrame, operation: str, as_of: datetime) -> No
 
 
 def _create(store: Store, as_of: datetime) -> None:
-    requests = store.inputs.read("create_requests").distinct()
-    with cached(ingest.parse_requests(requests)) as parsed:
-        store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
-        with cached(store.missing(TASKS, ingest.accepted_tasks(parsed))) as added:
-            _audit(store, added, "I", as_of)
-            store.append(TASKS, added)
+    parsed = materialize(ingest.parse_requests(store.inputs.read("create_requests").distinct()))
+    added = materialize(store.missing(TASKS, ingest.accepted_tasks(parsed)))
+    store.append(TASKS, added)
+    store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
+    _audit(store, added, "I", as_of)
 
 
 def _delete(store: Store, as_of: datetime) -> None:
     # No caller can have been told the id of a task that this very cycle made.
     is_just_added = (F.col("operation") == "I") & (F.col("executed_at") == instant(as_of))
     calls = valid_id_calls(store.inputs.read("id_requests"), "DELETE")
-    calls = without_keys(calls, store.read(CAPTURED_AUDIT).where(is_just_added), TASK_ID)
-    with cached(calls), cached(store.read(TASKS, having_keys(calls, TASK_ID))) as named:
-        with cached(deleted_rows(named, store.read(QUEUE), calls).where("is_changed")) as changed:
-            _audit(store, changed, "U", as_of)
-            store.upsert(TASKS, changed)
+    spared = store.read(CAPTURED_AUDIT).where(is_just_added)
+    named = materialize(store.read(TASKS, having_keys(without_keys(calls, spared, TASK_ID), TASK_ID)))
+    changed = materialize(deleted_rows(named, store.read(QUEUE), calls).where("is_changed"))
+    store.upsert(TASKS, changed)
+    _audit(store, changed, "U", as_of)
 
 
 def _admit(store: Store, as_of: datetime) -> None:
@@ -74,7 +82,7 @@ STAGES = (_create, _delete, write_snapshot, _admit, write_snapshot)
 
 def _totals(store: Store) -> DataFrame:
     parts = {
-        "tenants": store.inputs.read("tenants").select("tenant"),
+        "tenants": store.read(TENANTS).select("tenant"),
         "tasks": store.read(TASKS).select("tenant"),
         "rejected": store.read(REJECTED_REQUESTS).select("tenant"),
         "admitted": grown_queue(store).where("is_new").select("tenant"),

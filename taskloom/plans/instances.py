@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.defaults import EXPORT_TIME
-from taskloom.domain import ADMISSION_LIMIT, QUEUE_KEY, TASK_KEY
+from taskloom.domain import ADMISSION_LIMIT, QUEUE_KEY, QUEUED_ID, TASK_KEY
 from taskloom.functions.times import instant
 from taskloom.functions.values import stack
 from taskloom.operators.constraints import by_queue_key
@@ -29,8 +29,9 @@ from taskloom.operators.states import registered, unique_states
 from taskloom.sources.layout import Table
 from taskloom.sources.schemas import TEXT, TIME, schema
 from taskloom.sources.scratch import cached, materialize, scratch_scope
-from taskloom.sources.store import ConcurrentUpdate, Store
-from taskloom.sources.tables import QUEUE, TASKS
+from taskloom.sources.store import Store
+from taskloom.sources.tables import QUEUE, TASKS, TENANTS
+from taskloom.sources.versions import ConcurrentUpdate
 
 ACTIONS = Table(
     "instance_actions",
@@ -53,12 +54,10 @@ class Instance:
     def take_turn(self, store: Store, as_of: datetime) -> None:
         """Apply delete calls, admit waiting tasks and claim due ones, all in one version."""
         while True:
-            seen = store.version
+            store.reload()
             with scratch_scope():
-                actions = self.prepare(store, as_of)
-                if self.try_publish(store, actions, seen):
+                if self.try_publish(store, self.prepare(store, as_of)):
                     return
-            store.reload()
 
     def prepare(self, store: Store, as_of: datetime) -> DataFrame:
         """Write a turn's changes without publishing them, and return its `ACTIONS` rows."""
@@ -69,7 +68,7 @@ class Instance:
         ):
             deleted = materialize(deleted_rows(tasks, queue, calls))
             left = without_keys(tasks, deleted, TASK_KEY)
-            states = unique_states(registered(left, store.inputs.read("tenants")), queue, as_of)
+            states = unique_states(registered(left, store.read(TENANTS)), queue, as_of)
             admitted = materialize(enqueue(states, queue, as_of, self.admission_limit))
             due = due_tasks(left, queue.unionByName(admitted), as_of)
             claimed = materialize(due.withColumn("is_running", F.lit(True)))
@@ -88,9 +87,9 @@ class Instance:
         return actions
 
     @staticmethod
-    def try_publish(store: Store, actions: DataFrame, seen: int) -> bool:
-        """Publish a prepared turn, unless others have acted on its tasks since version `seen`."""
-        task_id = ["tenant", "task_id"]
+    def try_publish(store: Store, actions: DataFrame) -> bool:
+        """Publish a prepared turn, unless others have acted on any of its tasks meanwhile."""
+        seen = store.version
         while True:
             try:
                 store.publish()
@@ -98,8 +97,8 @@ class Instance:
             except ConcurrentUpdate:
                 if not store.rebase():
                     return False
-                theirs = store.appended_since(ACTIONS, seen).select(task_id).distinct()
-                if not lookup(actions, theirs, task_id, "left_semi").isEmpty():
+                theirs = store.appended_since(ACTIONS, seen).select(QUEUED_ID).distinct()
+                if not lookup(actions, theirs, QUEUED_ID, "left_semi").isEmpty():
                     return False
 
     def _own(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -121,7 +120,7 @@ def parallel_service_instances(
     instance did what to which task.
     """
     store = Store(spark, data_dir, out_dir)
-    store.settle(TASKS, QUEUE, ACTIONS)
+    store.initialize(TASKS, QUEUE, ACTIONS)
 
     def run(share: int) -> None:
         instance = Instance(f"instance-{share + 1}", share, instances)

@@ -1,11 +1,17 @@
 """Jobs that check stored rows against the constraints that they ought to satisfy."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskloom.defaults import EXPORT_TIME
+from taskloom.functions.times import instant
 from taskloom.functions.values import stack
 from taskloom.operators import constraints, task_stats
 from taskloom.sources.inputs import Inputs
+from taskloom.sources.store import Store
+from taskloom.sources.tables import TASKS, TENANTS
 
 # The id and time by which a finding points to a row of each table.
 _ROW_NAMES = {
@@ -68,6 +74,20 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _findings(orphans, "reason")
 
 
+def register_missing_tenants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Register the tenants that have tasks but are missing from the registry, and return it.
+
+    Snapshots and admission serve only registered tenants, so until then their tasks never run.
+    """
+    store = Store(spark, data_dir, out_dir)
+    with_tasks = store.read(TASKS).select("tenant").distinct()
+    store.insert_missing(TENANTS, with_tasks.withColumn("created_at", instant(as_of)))
+    store.publish()
+    return store.read(TENANTS)
+
+
 def id_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the time inside each id with its creation time, to show where id order is reliable."""
     return task_stats.id_clock_skew(Inputs(spark, data_dir).read("tasks"))

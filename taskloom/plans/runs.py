@@ -42,8 +42,7 @@ def settle_finished_tasks(
     settled = materialize(run_checks.settled_rows(store.read(TASKS), store.read(RUNS), as_of - grace))
     store.upsert(TASKS, settled)
     store.publish()
-    marked = mark_present(store.read(TASKS), settled, TASK_KEY, "is_settled")
-    return marked.select(*TASKS.columns, "is_settled")
+    return mark_present(store.read(TASKS), settled, TASK_KEY, "is_settled")
 
 
 def stuck_runs(

@@ -3,8 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskloom.defaults import BACKUP_TIME, EXPORT_TIME
+from taskloom.defaults import BACKUP_TIME, EXAMPLE_TENANT, EXPORT_TIME
 from taskloom.domain import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, SNAPSHOT_CAP, TASK_KEY
 from taskloom.operators import listing, snapshot
 from taskloom.operators.states import current_states, task_state, unique_states
@@ -17,6 +18,7 @@ from taskloom.sources.tables import (
     SNAPSHOT_CHANGES,
     STATE_VIEW,
     TASKS,
+    TENANTS,
 )
 
 # The lowest id that a task created in 2024 can have.
@@ -25,10 +27,18 @@ _START_OF_2024 = "018cc251-f400-0000-0000-000000000000"
 
 def write_snapshot(store: Store, as_of: datetime, cap: int | None = SNAPSHOT_CAP) -> None:
     """Replace a store's snapshot with one of its present tasks and queue."""
-    tasks, queue, tenants = store.read(TASKS), store.read(QUEUE), store.inputs.read("tenants")
+    tasks, queue, tenants = store.read(TASKS), store.read(QUEUE), store.read(TENANTS)
     store.replace(SNAPSHOT, snapshot.build_snapshot(tasks, queue, tenants, as_of, cap))
 
 
+def published_snapshot(store: Store, as_of: datetime) -> DataFrame:
+    """A store's snapshot, however old. If it has none, that of `as_of` is published first."""
+    if not store.holds(SNAPSHOT):
+        write_snapshot(store, as_of)
+        store.publish()
+    return store.read(SNAPSHOT)
+
+
 def task_state_view(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
@@ -76,7 +86,7 @@ def refresh_state_snapshot(
     task backup is published first.
     """
     store = Store(spark, data_dir, out_dir)
-    tasks, queue, tenants = store.read(TASKS), store.read(QUEUE), store.inputs.read("tenants")
+    tasks, queue, tenants = store.read(TASKS), store.read(QUEUE), store.read(TENANTS)
     if not store.holds(SNAPSHOT):
         backup, old_queue = store.inputs.read("task_backup"), snapshot.queue_as_of(queue, backup_time)
         store.replace(SNAPSHOT, snapshot.build_snapshot(backup, old_queue, tenants, backup_time, cap))
@@ -118,6 +128,28 @@ def filter_tasks(
     return listing.filter_tasks(states, typ, state, anchor).select(*TASK_KEY, "typ", "state")
 
 
+def list_tenant_page(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tenant: str = EXAMPLE_TENANT,
+    typ: str | None = None,
+    state: str | None = None,
+    anchor: str | None = None,
+    per_page: int = DEFAULT_PAGE_SIZE,
+    as_of: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Show one page of a tenant's tasks from the published snapshot, as a list call does.
+
+    Pass a page's `next_anchor` as `anchor` to get the next. Only that tenant's folder is read. If
+    no snapshot has been published yet, that of `as_of` is.
+    """
+    store = Store(spark, data_dir, out_dir)
+    own = published_snapshot(store, as_of).where(F.col("tenant") == tenant)
+    return listing.first_pages(listing.filter_tasks(own, typ, state, anchor), per_page).orderBy("pos")
+
+
 def newest_pending_page(
     spark: SparkSession,
     data_dir: str,
@@ -146,4 +178,4 @@ def paginate_all_tasks(
     inputs = Inputs(spark, data_dir)
     tasks = inputs.read("tasks")
     states = unique_states(tasks, inputs.read("task_queue"), as_of)
-    return listing.page_bounds(states, page_size, source=tasks.select("tenant", "id"))
+    return listing.page_bounds(states, page_size, source=tasks)

@@ -5,6 +5,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# On local disks, leave out the checksum file that Hadoop puts beside every data file. Parquet pages
+# carry their own checksums, and creating files is most of the cost of a finely partitioned write.
+WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def unique_name(prefix: str) -> str:
     """A folder name that no other run uses, and that lists in order of creation."""

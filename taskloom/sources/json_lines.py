@@ -12,7 +12,8 @@ from taskloom.sources.layout import arrange, tenant_from_folder
 
 def write_json_lines(rows: DataFrame, folder: str, key: Sequence[str]) -> None:
     """Write a line per row into a new folder. The tenant names the subfolder and is no JSON key."""
-    arrange(rows, ["tenant"], key).write.partitionBy("tenant").options(**LOSSLESS_JSON).json(folder)
+    writer = arrange(rows, ["tenant"], key).write.partitionBy("tenant")
+    writer.options(**LOSSLESS_JSON).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

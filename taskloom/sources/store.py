@@ -10,27 +10,23 @@ Readers follow the highest number. A job that stops before publishing leaves no
 nothing that was published is ever overwritten or removed.
 """
 
-import json
+import dataclasses
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.operators.changes import apply_changes
 from taskloom.operators.joins import without_keys
-from taskloom.sources.files import Folder
+from taskloom.sources.files import WRITE_OPTIONS
 from taskloom.sources.inputs import Inputs
 from taskloom.sources.layout import RowFilter, Table, arrange, tenant_from_folder
 from taskloom.sources.schemas import TEXT, schema
 from taskloom.sources.scratch import materialize, output_folder, scratch_scope
+from taskloom.sources.versions import Version, Versions, Write
 
-# Readers apply change folders on the fly; at this many, the next merge rewrites the table instead.
-MAX_CHANGE_FOLDERS = 64
-
-
-class ConcurrentUpdate(RuntimeError):
-    """Another writer published after this one had read."""
+# When a table has this many folders of changes, or of like-sized appends, they are compacted.
+COMPACT_AT = 64
 
 
 class Store:
@@ -40,105 +36,96 @@ class Store:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.root = output_folder(spark, out_dir)
-        self._versions = Folder(spark, f"{self.root}/_versions")
-        self._scans: dict[tuple[str, ...], DataFrame] = {}
-        self.version = 0
-        self.reload()
+        self._versions = Versions(spark, self.root)
+        self._move_to(self._versions.latest())
+
+    def _move_to(self, version: Version) -> None:
+        self.version = version
+        self.marks = dict(version.marks)
+        self._writes = dict(version.tables)
 
     def reload(self) -> None:
         """Move to the latest published version, forgetting unpublished changes."""
-        # Versions have no gaps, so doubling and halving a stride finds the last without a listing.
-        stride = 1
-        while stride:
-            if self._versions.has(_manifest(self.version + stride)):
-                self.version, stride = self.version + stride, stride * 2
-            else:
-                stride //= 2
-        published = self._load(self.version)
-        self.marks: dict = published["marks"]
-        self._published: dict[str, list[dict]] = published["tables"]
-        self._folders = dict(self._published)
-
-    def publish(self, marks: Mapping | None = None) -> None:
-        """Make all changes visible at once, along with `marks` that record how far a job has come.
-
-        Of several writers that read the same version only one can rename its folder to the next
-        number. The others get `ConcurrentUpdate`.
-        """
-        draft = f"_{uuid.uuid4().hex}"
-        marks = {**self.marks, **(marks or {})}
-        text = json.dumps({"writer": draft, "tables": self._folders, "marks": marks})
-        self._versions.write_text(f"{draft}/tables.json", text)
-        self._versions.rename(draft, _version_folder(self.version + 1))
-        if self._versions.read_text(_manifest(self.version + 1)) != text:
-            raise ConcurrentUpdate(f"{self.root} has moved on from version {self.version}")
-        self.version += 1
-        self.marks, self._published = marks, dict(self._folders)
+        self._move_to(self._versions.latest(self.version.number))
+
+    def publish(self) -> None:
+        """Make all changes and `marks` visible at once, or raise `ConcurrentUpdate`."""
+        version = Version(self.version.number + 1, self._writes, self.marks)
+        self._versions.publish(version)
+        self._move_to(version)
 
     def rebase(self) -> bool:
-        """Carry unpublished appends and merges over to the latest version, without writing again.
+        """Carry unpublished appends and merges over to the latest version without writing again.
 
         The caller must then check that the other writers touched different rows. Returns False if
         this writer has rewritten a table, which cannot be carried over.
         """
         added = {}
-        for name, folders in self._folders.items():
-            base = self._published.get(name, [])
-            if folders != base:
-                if not base or folders[: len(base)] != base:
-                    return False
-                added[name] = folders[len(base) :]
+        for name, writes in self._writes.items():
+            base = self.version.tables.get(name)
+            if base is None or writes[: len(base)] != base:
+                return False
+            added[name] = writes[len(base) :]
         self.reload()
-        self._folders |= {name: self._folders[name] + folders for name, folders in added.items()}
+        self._writes |= {name: self._writes[name] + writes for name, writes in added.items()}
         return True
 
-    def settle(self, *tables: Table) -> None:
-        """Write and publish the starting rows of those tables that have not been written yet."""
-        unwritten = [table for table in tables if not self.holds(table)]
-        for table in unwritten:
-            self.replace(table, self._seed(table))
-        if unwritten:
-            self.publish()
-
     def holds(self, table: Table) -> bool:
         """Whether the table has been written."""
-        return table.name in self._folders
+        return table.name in self._writes
 
     def read(self, table: Table, only: RowFilter = lambda rows: rows) -> DataFrame:
         """The table's rows. They stay readable, unchanged, whatever is published later.
 
-        `only` narrows the files by key or month before changes are applied to them.
+        `only` narrows the files by key or by month before changes are applied to them.
         """
         if not self.holds(table):
             return only(table.partitioning.assign(self._seed(table))).select(table.columns)
-        folders = self._folders[table.name]
-        rows = only(self._scan(table, [f for f in folders if not f["is_change"]]))
-        rows = rows.select(table.columns)
-        changes = [folder for folder in folders if folder["is_change"]]
+        writes = self._writes[table.name]
+        rows = only(self._scan(table, [w for w in writes if not w.is_change])).select(table.columns)
+        changes = [write for write in writes if write.is_change]
         if not changes:
             return rows
         latest = only(self._scan(table, changes))
         if len(changes) > 1:
-            age = F.array_position(F.lit([folder["id"] for folder in changes]), F.col("write"))
-            newest = F.max_by(F.struct("operation", *table.columns), age).alias("newest")
+            recency = F.array_position(F.lit([write.id for write in changes]), F.col("write"))
+            newest = F.max_by(F.struct("operation", *table.columns), recency).alias("newest")
             latest = latest.groupBy(*table.key).agg(newest).select("newest.*")
         return apply_changes(rows, latest, table.key)
 
-    def appended_since(self, table: Table, version: int) -> DataFrame:
-        """The rows published to an append-only table after that version."""
-        known = self._load(version)["tables"].get(table.name, [])
-        folders = [folder for folder in self._published[table.name] if folder not in known]
-        rows = self._scan(table, folders) if folders else self._seed(table).limit(0)
-        return rows.select(table.columns)
+    def appended_since(self, table: Table, earlier: Version) -> DataFrame:
+        """At least those rows of an append-only table that were published after that version."""
+        known = earlier.tables.get(table.name, [])
+        writes = [write for write in self.version.tables[table.name] if write not in known]
+        return self._scan(table, writes).select(table.columns) if writes else self._empty(table)
+
+    def missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key the table lacks. Only the months they fall in are searched."""
+        if not (self.holds(table) or table.seed):
+            return rows
+        in_reach = F.lit(True)
+        if self.holds(table) and table.partitioning.is_monthly:
+            months = table.partitioning.assign(rows).agg(F.min("year_month"), F.max("year_month"))
+            in_reach = F.col("year_month").between(*months.first())
+        return without_keys(rows, self.read(table, lambda old: old.where(in_reach)), table.key)
+
+    def initialize(self, *tables: Table) -> None:
+        """Write and publish the starting rows of those tables that have not been written yet."""
+        unwritten = [table for table in tables if not self.holds(table)]
+        for table in unwritten:
+            self.replace(table, self._seed(table))
+        if unwritten:
+            self.publish()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._folders[table.name] = [self._write(table, rows)]
+        self._writes[table.name] = [self._write(table, rows)]
 
     def replace_partitions(self, table: Table, partitions: DataFrame, rewrite: RowFilter) -> None:
         """Pass the rows of some partitions through `rewrite`, leaving all other files alone.
 
         `partitions` has the partition columns, and must cover every row that `rewrite` returns.
+        Its distinct values are collected; there is one per folder.
         """
         label = _partition_label(table)
         labels = [row[0] for row in partitions.select(label).distinct().collect()]
@@ -148,98 +135,85 @@ class Store:
             self.replace(table, others.unionByName(rewritten.select(table.columns)))
             return
         older = [
-            folder | {"superseded": sorted({*folder["superseded"], *labels})}
-            for folder in self._folders[table.name]
+            dataclasses.replace(write, superseded=sorted({*write.superseded, *labels}))
+            for write in self._writes[table.name]
         ]
-        self._folders[table.name] = [*older, self._write(table, rewritten)]
+        self._writes[table.name] = [*older, self._write(table, rewritten)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        rows = rows.select(table.columns)
         if not self.holds(table):
-            self.replace(table, self._seed(table).unionByName(rows))
-        elif any(folder["is_change"] for folder in self._folders[table.name]):
+            self.replace(table, self._seed(table).unionByName(rows.select(table.columns)))
+        elif any(write.is_change for write in self._writes[table.name]):
             self.upsert(table, rows)
         else:
-            self._folders[table.name] = [*self._folders[table.name], self._write(table, rows)]
-
-    def missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key the table lacks. Only the months they fall in are searched."""
-        if not (self.holds(table) or table.seed):
-            return rows
-        in_reach = F.lit(True)
-        if self.holds(table) and table.partitioning.is_monthly:
-            months = table.partitioning.assign(rows).agg(F.min("year_month"), F.max("year_month"))
-            in_reach = F.col("year_month").between(*months.first())
-        return without_keys(rows, self.read(table, lambda old: old.where(in_reach)), table.key)
+            writes = [*self._writes[table.name], self._write(table, rows)]
+            self._writes[table.name] = self._gather_appends(table, writes)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, so that doing it again adds nothing."""
         self.append(table, self.missing(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows or replace those with the same key."""
+        """Insert rows, or replace those with the same key."""
         self.merge(table, rows.withColumn("operation", F.lit("U")))
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply at most one change per key: `operation` D removes a row, and I or U upserts it.
 
-        Only the changes are written, so the cost follows their size and not the table's.
+        Only the changes are written, and readers apply them, until it is time to compact.
         """
         changes = changes.select("operation", *table.columns)
-        folders = self._folders.get(table.name)
-        if folders and sum(folder["is_change"] for folder in folders) < MAX_CHANGE_FOLDERS:
-            self._folders[table.name] = [*folders, self._write(table, changes, is_change=True)]
-        elif folders or table.seed:
+        writes = self._writes.get(table.name)
+        if writes and sum(write.is_change for write in writes) < COMPACT_AT:
+            self._writes[table.name] = [*writes, self._write(table, changes, is_change=True)]
+        elif writes or table.seed:
             with scratch_scope():
-                self.replace(table, apply_changes(self.read(table), materialize(changes), table.key))
+                merged = apply_changes(self.read(table), materialize(changes), table.key)
+                self.replace(table, merged)
         else:
             self.replace(table, changes.where(F.col("operation") != "D"))
 
-    def _load(self, version: int) -> dict:
-        if version == 0:
-            return {"tables": {}, "marks": {}}
-        return json.loads(self._versions.read_text(_manifest(version)))
+    def _empty(self, table: Table) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop joins and unions with them."""
+        return self.spark.createDataFrame([], table.schema).where(F.lit(False))
 
     def _seed(self, table: Table) -> DataFrame:
-        if table.seed:
-            return self.inputs.read(table.seed)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return self.spark.range(1).select(nulls).limit(0)
+        return self.inputs.read(table.seed) if table.seed else self._empty(table)
 
-    def _write(self, table: Table, rows: DataFrame, is_change: bool = False) -> dict:
-        write_id = uuid.uuid4().hex
+    def _write(self, table: Table, rows: DataFrame, is_change: bool = False) -> Write:
+        """Changes are few, so they keep the partition columns in their files and get no folders."""
+        write = Write(uuid.uuid4().hex, is_change)
         rows = table.partitioning.assign(rows if is_change else rows.select(table.columns))
-        partition_by = table.partitioning.columns
-        writer = arrange(rows, partition_by, table.key).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{table.name}/write={write_id}")
-        return {"id": write_id, "is_change": is_change, "superseded": []}
-
-    def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
+        partition_by = () if is_change else table.partitioning.columns
+        writer = arrange(rows, partition_by, table.key).write.options(**WRITE_OPTIONS)
+        writer.partitionBy(*partition_by).parquet(f"{self.root}/{table.name}/write={write.id}")
+        return write
+
+    def _gather_appends(self, table: Table, writes: list[Write]) -> list[Write]:
+        """Keep the folders of an ever-growing table few, while rewriting each row only rarely."""
+        older, newest = writes[:-COMPACT_AT], writes[-COMPACT_AT:]
+        if [write.n_appends for write in newest] != [newest[0].n_appends] * COMPACT_AT:
+            return writes
+        gathered = self._write(table, self._scan(table, newest))
+        gathered = dataclasses.replace(gathered, n_appends=newest[0].n_appends * COMPACT_AT)
+        return self._gather_appends(table, [*older, gathered])
+
+    def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
+        """The files of folders of one kind, with the folder's id as `write`."""
         home = f"{self.root}/{table.name}"
-        paths = tuple(f"{home}/write={folder['id']}" for folder in folders)
-        if paths not in self._scans:
-            extra = ["operation"] if folders[0]["is_change"] else []
-            extra += ["write", *table.partitioning.columns[1:]]
-            reader = self.spark.read.schema(schema(table.schema, **dict.fromkeys(extra, TEXT)))
-            self._scans[paths] = reader.option("basePath", home).parquet(*paths)
-        rows = self._scans[paths]
+        extra = ["write", *table.partitioning.columns[1:]]
+        extra += ["operation"] if writes[0].is_change else []
+        reader = self.spark.read.schema(schema(table.schema, **dict.fromkeys(extra, TEXT)))
+        rows = reader.option("basePath", home).parquet(*(f"{home}/write={w.id}" for w in writes))
         if table.partitioning.columns:
             rows = tenant_from_folder(rows)
-        for folder in folders:
-            if folder["superseded"]:
-                is_superseded = _partition_label(table).isin(folder["superseded"])
-                rows = rows.where((F.col("write") != folder["id"]) | ~is_superseded)
+        for write in writes:
+            if write.superseded:
+                is_superseded = _partition_label(table).isin(write.superseded)
+                rows = rows.where((F.col("write") != write.id) | ~is_superseded)
         return rows
 
 
-def _version_folder(version: int) -> str:
-    return f"{version:09d}"
-
-
-def _manifest(version: int) -> str:
-    return f"{_version_folder(version)}/tables.json"
-
-
 def _partition_label(table: Table) -> Column:
     return F.concat_ws("/", *table.partitioning.columns)

@@ -10,6 +10,7 @@ from taskloom.sources.schemas import (
     QUEUE_ROW,
     RUN,
     TASK,
+    TENANT,
     TEXT,
     TEXTS,
     TIME,
@@ -19,6 +20,7 @@ from taskloom.sources.schemas import (
 _ENTRY_KEY = ["tenant", "id", "executed_at", "operation", "row_data"]
 
 # The service's own tables. Each starts out as the input of the same name.
+TENANTS = Table("tenants", TENANT, ["tenant"], seed="tenants")
 TASKS = Table("tasks", TASK, TASK_KEY, by_month("created_at"), seed="tasks")
 QUEUE = Table("task_queue", QUEUE_ROW, QUEUE_KEY, BY_TENANT, seed="task_queue")
 RUNS = Table("job_runs", RUN, RUN_KEY, by_month("started_at"), seed="job_runs")

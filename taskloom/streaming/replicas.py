@@ -38,7 +38,7 @@ def stream_audit_replica(
         store.insert_missing(SKIPPED_ENTRIES, last.where(~is_usable).select("skipped.*"))
 
     # Each unusable entry is a group of its own, so that it passes through the aggregation whole.
-    entries = audit_log.keyed_entries(feed.read("task_audit"))
+    entries = audit_log.keyed_entries(feed.read("task_audit", spread=True))
     entries = entries.withColumn("skipped", F.when(~is_usable, F.struct(AUDIT_ENTRY.names)))
     feed.run(audit_log.last_entries(entries, [*TASK_KEY, "skipped"], "image"), apply, "update")
     return store.read(REPLICA)

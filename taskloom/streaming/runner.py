@@ -1,6 +1,7 @@
 """Runs a Structured Streaming query whose batches update a `Store` exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from taskloom.sources.scratch import materialize, scratch_scope
 from taskloom.sources.store import Store
+from taskloom.sources.versions import ConcurrentUpdate
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,9 @@ class Feed:
     def __init__(self, name: str, store: Store, pace: Pace):
         self.name, self.store, self.pace = name, store, pace
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, spread: bool = False) -> DataFrame:
         """An input table as a stream."""
-        return self.store.inputs.stream(table, self.pace.files_per_batch)
+        return self.store.inputs.stream(table, self.pace.files_per_batch, spread)
 
     def without_copies(self, stream: DataFrame, key: Sequence[str], time_column: str) -> DataFrame:
         """Drop rows whose key was seen before, in this batch or an earlier one."""
@@ -57,38 +59,46 @@ class Feed:
         mark = f"{self.name}.clock"
         latest = F.greatest(F.max(F.unix_micros(time_column)), F.lit(self.store.marks.get(mark)))
         micros = self.store.marks[mark] = arrivals.select(latest).first()[0]
-        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
     def run(
         self, stream: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append"
     ) -> None:
-        """Call `apply` with each batch, and publish what it did to the store as one version.
+        """Call `apply` with each batch, and publish what it did to the store as one version."""
 
-        The batch's number is published along with its changes. Spark replays the last batch after a
-        stop, and the number tells whether that batch has taken effect already.
-        """
-        store, last_batch = self.store, f"{self.name}.last_batch"
-
-        def commit(batch: DataFrame, batch_id: int) -> None:
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 # Writing the batch out advances Spark's state exactly once, even for a replay. It
                 # is read back in the job's own session, since stateful streams turn off adaptive
                 # execution in theirs.
-                arrivals = materialize(batch, store.spark)
-                store.reload()
-                if batch_id > store.marks.get(last_batch, -1):
-                    apply(arrivals)
-                    store.publish({last_batch: batch_id})
+                arrivals = materialize(batch, self.store.spark)
+                if not arrivals.isEmpty():
+                    self._publish_once(batch_id, lambda: apply(arrivals))
 
         interval = self.pace.interval
         query = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(commit)
+            .foreachBatch(on_batch)
             .start()
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _publish_once(self, batch_id: int, apply: Callable[[], None]) -> None:
+        """Publish a batch's changes together with its number, unless that has been done.
+
+        Spark replays the last batch after a stop, and the number tells whether it took effect. If
+        another job publishes first, the batch is applied again to that job's version.
+        """
+        last_batch = f"{self.name}.last_batch"
+        self.store.reload()
+        while batch_id > self.store.marks.get(last_batch, -1):
+            apply()
+            self.store.marks[last_batch] = batch_id
+            with suppress(ConcurrentUpdate):
+                self.store.publish()
+            self.store.reload()

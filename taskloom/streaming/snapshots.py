@@ -13,7 +13,7 @@ from taskloom.operators.states import derived_state, registered
 from taskloom.sources.layout import Table
 from taskloom.sources.schemas import BIGINT, FLAG, TASK, schema
 from taskloom.sources.store import Store
-from taskloom.sources.tables import SNAPSHOT
+from taskloom.sources.tables import SNAPSHOT, TENANTS
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock
 
 # All that has arrived about each id: how many task rows, one of them, and the queue's flag.
@@ -41,7 +41,7 @@ def stream_refresh_snapshot(
     feed = Feed("refresh_snapshot", store, pace)
 
     def apply(changed: DataFrame) -> None:
-        changed = registered(changed.where(F.col("n_rows") > 0), store.inputs.read("tenants"))
+        changed = registered(changed.where(F.col("n_rows") > 0), store.read(TENANTS))
         unchanged = without_keys(_contenders(store, changed), changed, TASK_ID)
         contenders = unchanged.unionByName(changed).where(F.col("n_rows") == 1)
         state = derived_state(clock(as_of))

@@ -99,3 +99,7 @@ class DataFolder:
             file = f"{self.path}/{name}.parquet/part-{self._deliveries:03d}.parquet"
             pq.write_table(arrow_table(name, rows), file)
         return self.path
+
+    def add_empty_files(self) -> str:
+        """Deliver a file without rows for every table."""
+        return self.add(**{name: [] for name in INPUT_SCHEMAS})

@@ -18,9 +18,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        files = [str(file) for file in (path, *path.glob("*.parquet")) if file.is_file()]
+        if files:
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet({files})")
     return pa.table(connection.sql(sql))
 
 
@@ -67,6 +67,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result equals that of the plain SQL statement with this name."""
     assert_same_rows(actual, run_sql(plain_sql(statement), data_dir))

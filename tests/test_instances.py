@@ -1,0 +1,60 @@
+"""Instances that work at once lose no update and claim no task twice."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from taskloom import plans
+from taskloom.plans.instances import ACTIONS, Instance
+from taskloom.sources.store import Store
+from taskloom.sources.tables import QUEUE, TASKS
+from tests.build import NOW, DataFolder, id_call, queued, registry, task, uid
+from tests.compare import assert_matches_sql, assert_same_rows, values
+
+
+@pytest.fixture
+def opened(spark, data, out):
+    """Task 0 is queued and due; tasks 1 to 5 wait for admission."""
+    data.add(tenants=registry("acme"), tasks=list(map(task, range(6))), task_queue=[queued(0)])
+    Store(spark, data.path, out).initialize(TASKS, QUEUE, ACTIONS)
+    return lambda folder=data.path: Store(spark, folder, out)
+
+
+def test_the_tables_hold_every_action_of_every_instance(spark, awkward_dir, out):
+    actions = plans.parallel_service_instances(spark, awkward_dir, out, instances=3)
+    store = Store(spark, awkward_dir, out)
+    before, after = store.inputs.read("task_queue"), store.read(QUEUE)
+
+    def keys(action: str):
+        return actions.where(actions.action == action).select(QUEUE.key)
+
+    assert len(set(values(actions, "instance", "action"))) == 9
+    assert_matches_sql(store.read(TASKS), "soft_delete_tasks", awkward_dir)
+    assert_same_rows(after.select(QUEUE.key), before.select(QUEUE.key).union(keys("admit")))
+    running_before, running_after = (q.where("is_running").select(QUEUE.key) for q in (before, after))
+    assert_same_rows(running_after, running_before.union(keys("claim")))
+    assert keys("claim").intersect(keys("delete")).isEmpty()
+
+
+def test_instances_that_race_for_the_same_tasks_end_up_taking_turns(opened):
+    def work(name: str) -> None:
+        Instance(name, admission_limit=2).take_turn(opened(), NOW)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(work, "abc"))
+    admitted, claimed = [("admit", uid(n)) for n in range(1, 6)], [("claim", uid(n)) for n in range(6)]
+    assert values(opened().read(ACTIONS), "action", "task_id") == admitted + claimed
+    assert values(opened().read(QUEUE), "task_id", "is_running") == [(uid(n), True) for n in range(6)]
+
+
+@pytest.mark.parametrize("winner", ["claim", "delete"])
+def test_a_task_is_never_both_claimed_and_deleted(opened, tmp_path, winner):
+    with_call = DataFolder(tmp_path / "calls").add(id_requests=[id_call("k", "DELETE", 0)])
+    stores = {"claim": opened(), "delete": opened(with_call)}
+    prepared = {name: Instance(name).prepare(store, NOW) for name, store in stores.items()}
+    [loser] = stores.keys() - {winner}
+
+    assert Instance.try_publish(stores[winner], prepared[winner])
+    assert not Instance.try_publish(stores[loser], prepared[loser])
+    Instance(loser).take_turn(stores[loser], NOW)
+    assert values(opened().read(ACTIONS).where(f"task_id = '{uid(0)}'"), "action") == [winner]
