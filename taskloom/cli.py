@@ -28,7 +28,9 @@ _READERS = {
 }
 
 
-def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+def _add_flag(
+    parser: argparse.ArgumentParser, name: str, annotation: type, default: object
+) -> None:
     is_optional = type(None) in typing.get_args(annotation)
     kind = typing.get_args(annotation)[0] if is_optional else annotation
     read, metavar = _READERS.get(kind, (json.loads, "JSON"))

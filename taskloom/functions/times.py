@@ -32,7 +32,7 @@ def instant(moment: date | datetime) -> Column:
 
 
 def _parse(text: Column, pattern: str) -> Column:
-    """The pattern decides the form, about which Spark's cast is lenient; the cast checks the date."""
+    """The pattern decides the form, as Spark's cast is too lenient; the cast checks the date."""
     # The cast refuses offsets beyond 18 hours, so those are applied by hand.
     local = F.regexp_extract(text, pattern, 1).try_cast("timestamp")
     hhmm = F.rpad(F.replace(F.regexp_extract(text, pattern, 2), F.lit(":")), 5, "0").cast("long")

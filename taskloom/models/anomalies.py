@@ -25,7 +25,8 @@ _MIN_LATENCY_SPREAD = 0.1
 
 def _surprise(observed: Column, expected: Column) -> Column:
     """Half the Poisson deviance of a count."""
-    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0) - observed + expected
+    log_ratio = F.when(observed > 0, F.log(observed / expected)).otherwise(0)
+    return observed * log_ratio - observed + expected
 
 
 def _signed_root(excess: Column, surprise: Column) -> Column:
@@ -95,7 +96,8 @@ def volume_residuals(tasks: DataFrame, as_of: datetime) -> DataFrame:
 def failure_residuals(runs: DataFrame, as_of: datetime) -> DataFrame:
     """The share of failures among the runs that ended in an hour, against the tenant's overall."""
     ended = runs.where(F.col("state").isin(*RUN_RESULTS))
-    hours = _hourly(ended, "finished_at", as_of, F.count_if(F.col("state") == "failed").alias("bad"))
+    n_failed = F.count_if(F.col("state") == "failed")
+    hours = _hourly(ended, "finished_at", as_of, n_failed.alias("bad"))
     n, bad, rate = F.col("n_rows"), F.col("bad"), F.col("rate")
     always = Window.partitionBy("tenant")
     hours = hours.withColumn("rate", (F.sum(bad).over(always) + 1) / (F.sum(n).over(always) + 2))

@@ -44,7 +44,8 @@ def _recent_weeks(daily: DataFrame, first_day: date) -> DataFrame:
     since = F.greatest(F.min("week"), F.lit(-_HISTORY_WEEKS))
     calendar = past.groupBy("tenant").agg(F.explode(F.sequence(since, F.lit(-1))).alias("week"))
     count = F.coalesce("n_actual", F.lit(0))
-    by_weekday = [F.sum(F.when(F.weekday("forecast_date") == d, count).otherwise(0)) for d in range(7)]
+    weekday = F.weekday("forecast_date")
+    by_weekday = [F.sum(F.when(weekday == day, count).otherwise(0)) for day in range(7)]
     return (
         calendar.join(past, ["tenant", "week"], "left")
         .groupBy("tenant", "week")
@@ -66,7 +67,8 @@ def _fit(daily: DataFrame, first_day: date) -> DataFrame:
     slope_noise = F.try_divide(mean(total), spread * F.sum(weight))
     trust = F.try_divide(slope**2, slope**2 + slope_noise)
     all_days = F.sum(weight * total) + 7 * _WEEKDAY_PRIOR
-    shares = [(F.sum(weight * F.col("by_weekday")[d]) + _WEEKDAY_PRIOR) / all_days for d in range(7)]
+    each_day = [F.sum(weight * F.col("by_weekday")[day]) + _WEEKDAY_PRIOR for day in range(7)]
+    shares = [one_day / all_days for one_day in each_day]
     return (
         _recent_weeks(daily, first_day)
         .groupBy("tenant")

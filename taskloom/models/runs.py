@@ -36,7 +36,9 @@ def _fit(
     training: DataFrame, features: Sequence[str], estimator: Estimator, penalty: float
 ) -> PipelineModel | None:
     """Fit one additive effect per feature value to cells with a `label` and a `weight`, if any."""
-    names, indexes, codes = ([f"{f}_{step}" for f in features] for step in ("name", "index", "code"))
+    names, indexes, codes = (
+        [f"{feature}_{step}" for feature in features] for step in ("name", "index", "code")
+    )
     # The encoder refuses an empty value, so each is prefixed.
     prefixed = ", ".join(f"concat('=', {feature}) AS {feature}_name" for feature in features)
     encoding = [
@@ -66,7 +68,9 @@ def with_failures_before(runs: DataFrame) -> DataFrame:
     """
     has_failed = (F.col("state") == "failed") & F.col("finished_at").isNotNull()
     failures = runs.where(has_failed).select(
-        *RUN_TASK, F.greatest("started_at", "finished_at").alias("moment"), F.lit(1).alias("failures")
+        *RUN_TASK,
+        F.greatest("started_at", "finished_at").alias("moment"),
+        F.lit(1).alias("failures"),
     )
     starts = runs.withColumns({"moment": F.col("started_at"), "failures": F.lit(0)})
     timeline = starts.unionByName(failures, allowMissingColumns=True)

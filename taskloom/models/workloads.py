@@ -17,7 +17,8 @@ def hourly_profiles(tasks: DataFrame, min_tasks: int) -> DataFrame:
     hourly = tasks.groupBy("tenant", F.hour("created_at").alias("hour")).count()
     counts = [F.sum(F.when(F.col("hour") == h, F.col("count")).otherwise(0)) for h in range(24)]
     profile = F.array(*(count / F.sum("count") for count in counts))
-    profiles = hourly.groupBy("tenant").agg(F.sum("count").alias("n_tasks"), profile.alias("profile"))
+    n_tasks = F.sum("count").alias("n_tasks")
+    profiles = hourly.groupBy("tenant").agg(n_tasks, profile.alias("profile"))
     return profiles.where(F.col("n_tasks") >= min_tasks)
 
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and serve all tenants at once."""
+"""Transformations from DataFrames to DataFrames. Each serves all tenants at once."""

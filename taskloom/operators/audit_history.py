@@ -27,7 +27,8 @@ from taskloom.operators.ordering import (
 def _histories(audit: DataFrame, fields: tuple[str, ...] = IMAGE_FIELDS) -> OrderedGroups:
     """Each task's distinct entries with `image`, `entry_no` and the entry before as `prior`."""
     entries = log_entries(audit)
-    distinct = entries.groupBy(*TASK_ID, *LOG_ORDER, "operation").agg(F.min("userid").alias("userid"))
+    copies = entries.groupBy(*TASK_ID, *LOG_ORDER, "operation")
+    distinct = copies.agg(F.min("userid").alias("userid"))
     histories = OrderedGroups.of(with_image(distinct, fields), TASK_ID, LOG_ORDER, like=entries)
     return histories.scan(entry_no=position(), prior=previous("operation", "image"))
 
@@ -59,7 +60,9 @@ def field_changes(audit: DataFrame) -> DataFrame:
     def change(name: str) -> Column:
         old, new = F.col("prior.image")[name], F.col("image")[name]
         texts = (format_rfc3339(old), format_rfc3339(new)) if name in TIME_FIELDS else (old, new)
-        described = F.struct(F.lit(name).alias("name"), texts[0].alias("old"), texts[1].alias("new"))
+        described = F.struct(
+            F.lit(name).alias("name"), texts[0].alias("old"), texts[1].alias("new")
+        )
         return F.when(~old.eqNullSafe(new), described)
 
     updates = _histories(audit).rows.where((F.col("operation") == "U") & (F.col("entry_no") > 1))

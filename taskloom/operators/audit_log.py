@@ -48,11 +48,11 @@ def audit_changes(
 def log_entries(audit: DataFrame) -> DataFrame:
     """The rows with a known operation, ready to be sorted by `LOG_ORDER`. Copies are kept."""
     known = audit.where(F.col("operation").isin(*OPERATIONS))
-    return known.withColumn("operation_rank", F.instr(F.lit("".join(OPERATIONS)), F.col("operation")))
+    return known.withColumn("operation_rank", F.position("operation", F.lit("".join(OPERATIONS))))
 
 
 def with_image(entries: DataFrame, fields: Sequence[str] = IMAGE_FIELDS) -> DataFrame:
-    """Add the struct `image` with these fields of `row_data`, each null if missing or unreadable."""
+    """Add the struct `image` with these fields of `row_data`, null if missing or unreadable."""
 
     def read(name: str) -> Column:
         raw = F.col("image")[name]

@@ -38,6 +38,6 @@ def diff_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after changes of that shape, at most one per key. Applying them twice is harmless."""
+    """The table after such changes, at most one per key. Applying them twice is harmless."""
     upserts = changes.where(F.col("operation") != "D").select(rows.columns)
     return without_keys(rows, changes, key).unionByName(upserts)

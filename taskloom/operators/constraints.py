@@ -47,7 +47,8 @@ def queue_rules() -> dict[str, Column]:
 
 
 def run_rules() -> dict[str, Column]:
-    return _not_null("id", "task", "started_at") | {"state_check": F.col("state").isin(*RUN_RESULTS)}
+    state_check = F.col("state").isin(*RUN_RESULTS)
+    return _not_null("id", "task", "started_at") | {"state_check": state_check}
 
 
 def check_rows(rows: DataFrame, rules: Rules) -> DataFrame:

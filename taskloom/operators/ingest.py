@@ -53,13 +53,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def assign_ids(rows: DataFrame, time_column: str, key_column: str, name: str = "id") -> DataFrame:
     """Add an id that sorts by `time_column`. `key_column` must be unique within a tenant."""
-    return rows.withColumn(name, sortable_id(F.col(time_column), F.col("tenant"), F.col(key_column)))
+    new_id = sortable_id(F.col(time_column), F.col("tenant"), F.col(key_column))
+    return rows.withColumn(name, new_id)
 
 
 def accepted_tasks(parsed: DataFrame) -> DataFrame:
     """A live task for each accepted call, created when the call came in, with its `request_key`."""
-    accepted = assign_ids(parsed.where(F.col("outcome") == "accepted"), "received_at", "request_key")
-    return accepted.select(
+    accepted = parsed.where(F.col("outcome") == "accepted")
+    return assign_ids(accepted, "received_at", "request_key").select(
         "request_key",
         "tenant",
         "id",

@@ -43,7 +43,8 @@ def first_pages(states: DataFrame, per_page: int = DEFAULT_PAGE_SIZE) -> DataFra
     """Each tenant's first page of `states`. Use `filter_tasks` first to filter or to page on."""
     page_size = min(max(per_page, 1), MAX_PAGE_SIZE)
     page = top_k(states, ["tenant"], [F.desc("id")], page_size)
-    cursor = F.max(F.when(F.col("pos") == page_size, F.col("id"))).over(Window.partitionBy("tenant"))
+    id_that_fills = F.when(F.col("pos") == page_size, F.col("id"))
+    cursor = F.max(id_that_fills).over(Window.partitionBy("tenant"))
     return page.select("tenant", "pos", "id", "typ", "state", cursor.alias("next_anchor"))
 
 
@@ -151,5 +152,5 @@ def _blocks(numbered_tasks: DataFrame) -> DataFrame:
     members = numbered_tasks.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
     return members.groupBy(*_LISTING, "block").agg(
         F.max("n_below").alias("block_top"),
-        F.sort_array(F.collect_list(F.struct("id", "typ", "state")), asc=False).alias("block_tasks"),
+        F.sort_array(F.collect_list(F.struct("id", "typ", "state")), False).alias("block_tasks"),
     )

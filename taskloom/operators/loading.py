@@ -9,7 +9,9 @@ from taskloom.operators.constraints import Rules, check_rows
 from taskloom.operators.joins import lookup
 
 
-def judge_lines(decoded: DataFrame, rules: Rules, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def judge_lines(
+    decoded: DataFrame, rules: Rules, stored: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Add `violations` and an `outcome`, the first of these that applies:
 
         rejected   the line is malformed or breaks a rule

@@ -79,7 +79,9 @@ def group_total(value: Column | str) -> Running:
 
 def max_before(value: Column | str) -> Running:
     """The greatest value among earlier rows."""
-    return Running(value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest)
+    return Running(
+        value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest
+    )
 
 
 def min_before(value: Column | str) -> Running:

@@ -21,7 +21,7 @@ def attempts(runs: DataFrame) -> OrderedGroups:
 
 
 def with_task(runs: DataFrame, tasks: DataFrame, *columns: str) -> DataFrame:
-    """Add these columns of each run's task, prefixed with `task_`; null if there is no such task."""
+    """Add these columns of each run's task, prefixed with `task_`; null if it has no task."""
     renamed = [F.col(name).alias(f"task_{name}") for name in columns]
     index = earliest_tasks(tasks, *columns).select("tenant", F.col("id").alias("task"), *renamed)
     return lookup(runs, index, RUN_TASK)
@@ -51,9 +51,10 @@ def untimely_runs(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     def breach(finding: str, applies: Column, limit: Column) -> Column:
         return F.when(applies, F.struct(F.lit(finding).alias("finding"), limit.alias("limit_at")))
 
+    is_deleted = F.col("task_state") == "deleted"
     breaches = F.array(
         breach("too_early", started_at < not_before, not_before),
-        breach("after_delete", (F.col("task_state") == "deleted") & (started_at > ended_at), ended_at),
+        breach("after_delete", is_deleted & (started_at > ended_at), ended_at),
     )
     judged = with_task(runs, tasks, "state", "not_before", "inactive_since")
     found = judged.withColumn("breach", F.explode(breaches)).where(F.col("breach").isNotNull())
@@ -105,7 +106,7 @@ def stuck_runs(queue: DataFrame, runs: DataFrame, overdue_before: datetime) -> D
 
 
 def start_deadlines(queue: DataFrame, tasks: DataFrame, grace: timedelta) -> DataFrame:
-    """Each queue row's `deadline`, `grace` after it became due, unless its task had ended by then."""
+    """Each queue row's `deadline`, `grace` after it became due, unless its task ended by then."""
     timed = queue.withColumn("deadline", F.greatest("not_before", "queued_at") + grace)
     joined = timed.join(by_queue_key(tasks, "inactive_since"), QUEUE_KEY, "left")
     is_excused = is_true(F.col("inactive_since") <= F.col("deadline"))

@@ -35,7 +35,7 @@ def retry_outcomes(runs: DataFrame, tasks: DataFrame, last_attempt: int) -> Data
 
 
 def peak_concurrency(runs: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per tenant and day: the most runs in progress at once, when that first was, and the busy time.
+    """Per tenant and day: the most runs in progress at once, when that first was, and busy time.
 
     A sweep over starts (+1) and ends (-1) gives stretches of constant load. A tenant's stretches do
     not overlap, so splitting them at midnight adds at most a row per day, however long runs last.

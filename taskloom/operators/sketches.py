@@ -9,6 +9,7 @@ from taskloom.functions.times import micros_between, month_start
 _QUANTILE_ACCURACY = 1000
 # 2^14 registers, for a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
+_MERGE_FAN_IN = 128
 _ID_LENGTH = 36
 
 
@@ -34,7 +35,8 @@ def distinct_polled(lookups: DataFrame, days: int) -> DataFrame:
     daily = lookups.groupBy("tenant", F.to_date("received_at").alias("lookup_date")).agg(
         F.count("*").alias("n_lookups"), F.hll_sketch_agg("id", _DISTINCT_PRECISION).alias("ids")
     )
-    period = Window.partitionBy("tenant").orderBy(F.unix_date("lookup_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("tenant").orderBy(F.unix_date("lookup_date"))
+    period = by_day.rangeBetween(1 - days, Window.currentRow)
     return daily.select(
         "tenant",
         "lookup_date",
@@ -50,10 +52,16 @@ def hot_tasks(lookups: DataFrame, share: float) -> DataFrame:
     keep that below a quarter of `share`, and the line is drawn midway between the two bounds.
     """
     counters, candidates = int(16 / share), int(2 / share) + 1
-    item = F.concat("id", "tenant")
-    top = F.call_function("approx_top_k", item, F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.concat("id", "tenant"), F.lit(counters))
+    # Merging in two steps keeps any one task from receiving the sketches of all partitions.
+    merged = lookups.groupBy(F.spark_partition_id() % _MERGE_FAN_IN).agg(
+        sketch.alias("sketch"), F.count("*").alias("n")
+    )
+    whole = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", whole, F.lit(candidates))
     return (
-        lookups.agg(top.alias("top"), F.count("*").alias("n_total"))
+        merged.groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top"), "n_total")
         .where(F.col("count") >= 0.75 * share * F.col("n_total"))
         .select(

@@ -16,7 +16,7 @@ from taskloom.sources.scratch import materialize
 
 
 def state_snapshot(states: DataFrame, cap: int | None = SNAPSHOT_CAP) -> DataFrame:
-    """Every `created` task, so that none misses admission, plus each tenant's `cap` newest others."""
+    """All `created` tasks, which admission needs, plus each tenant's `cap` newest other tasks."""
     if cap is None:
         return states
     is_waiting = F.col("state") == "created"

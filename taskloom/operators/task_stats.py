@@ -104,10 +104,11 @@ def lifecycle_funnel(tasks: DataFrame, queue: DataFrame, runs: DataFrame) -> Dat
 
 
 def monthly_usage(tasks: DataFrame, runs: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Each tenant's tasks, runs and worker time per month, with its share and the change in tasks."""
+    """Each tenant's tasks, runs and worker time per month, with its share and its growth."""
     created = tasks.select("tenant", month_start("created_at").alias("month_start"))
     # Summed as a decimal: a large tenant's microseconds overflow 64 bits.
-    worked = F.greatest(micros_between("started_at", "finished_at"), F.lit(0)).cast("decimal(20, 0)")
+    duration = micros_between("started_at", "finished_at")
+    worked = F.greatest(duration, F.lit(0)).cast("decimal(20, 0)")
     ran = runs.select(
         "tenant", month_start("started_at").alias("month_start"), worked.alias("run_us")
     )

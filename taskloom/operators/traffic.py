@@ -82,7 +82,7 @@ def polling_bursts(lookups: DataFrame, max_gap: timedelta) -> DataFrame:
 
 
 def unite_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Unite a task's spans, be they bursts or earlier sessions, that are at most `max_gap` apart."""
+    """Unite a task's spans, whether bursts or earlier sessions, at most `max_gap` apart."""
     in_order = Window.partitionBy(TASK_ID).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + max_gap
     return (

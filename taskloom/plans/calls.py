@@ -93,7 +93,9 @@ def soft_delete_tasks(
     return store.read(TASKS)
 
 
-def delete_outcomes(spark: SparkSession, data_dir: str, *, protect_running: bool = True) -> DataFrame:
+def delete_outcomes(
+    spark: SparkSession, data_dir: str, *, protect_running: bool = True
+) -> DataFrame:
     """Give each delete call its verdict: deleted, already deleted, forbidden, not found or bad id.
 
     A repeated delete succeeds and reports the time of the original one.

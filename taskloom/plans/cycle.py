@@ -67,7 +67,8 @@ def _delete(store: Store, as_of: datetime) -> None:
     is_just_added = (F.col("operation") == "I") & (F.col("executed_at") == instant(as_of))
     calls = valid_id_calls(store.inputs.read("id_requests"), "DELETE")
     spared = store.read(CAPTURED_AUDIT).where(is_just_added)
-    named = materialize(store.read(TASKS, having_keys(without_keys(calls, spared, TASK_ID), TASK_ID)))
+    requested = having_keys(without_keys(calls, spared, TASK_ID), TASK_ID)
+    named = materialize(store.read(TASKS, requested))
     changed = materialize(deleted_rows(named, store.read(QUEUE), calls).where("is_changed"))
     store.upsert(TASKS, changed)
     _audit(store, changed, "U", as_of)

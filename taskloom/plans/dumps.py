@@ -22,11 +22,12 @@ from taskloom.sources.tables import QUEUE, REJECTED_LINES, RUNS, TASKS
 def load_task_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dump's task lines under the null, check and uniqueness constraints."""
     store = Store(spark, data_dir, out_dir)
-    return _load(store, TASKS, decode_lines(store.inputs.read("dump_lines"), TASK_DUMP), task_rules())
+    decoded = decode_lines(store.inputs.read("dump_lines"), TASK_DUMP)
+    return _load(store, TASKS, decoded, task_rules())
 
 
 def load_queue_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the dump's queue lines under the null, check, primary key and foreign key constraints."""
+    """Load the dump's queue lines under the null, check, primary and foreign key constraints."""
     store = Store(spark, data_dir, out_dir)
     decoded = decode_lines(store.inputs.read("dump_lines"), QUEUE_DUMP)
     decoded = mark_present(decoded, by_queue_key(store.read(TASKS)), QUEUE_KEY, "has_task")

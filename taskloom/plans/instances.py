@@ -10,6 +10,7 @@ not rest on that: two that hold the same share, as after a failover, still canno
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,7 +32,7 @@ from taskloom.sources.schemas import TEXT, TIME, schema
 from taskloom.sources.scratch import cached, materialize, scratch_scope
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, TASKS, TENANTS
-from taskloom.sources.versions import ConcurrentUpdate
+from taskloom.sources.versions import ConcurrentUpdate, Version
 
 ACTIONS = Table(
     "instance_actions",
@@ -41,6 +42,12 @@ ACTIONS = Table(
     [*QUEUE_KEY, "action"],
 )
 
+_TURNS = "instance_turns"
+
+
+def _turns(version: Version) -> int:
+    return version.marks.get(_TURNS, 0)
+
 
 @dataclass(frozen=True)
 class Instance:
@@ -91,15 +98,18 @@ class Instance:
         """Publish a prepared turn, unless others have acted on any of its tasks meanwhile."""
         seen = store.version
         while True:
-            try:
+            store.marks[_TURNS] = _turns(store.version) + 1
+            with suppress(ConcurrentUpdate):
                 store.publish()
                 return True
-            except ConcurrentUpdate:
-                if not store.rebase():
-                    return False
-                theirs = store.appended_since(ACTIONS, seen).select(QUEUED_ID).distinct()
-                if not lookup(actions, theirs, QUEUED_ID, "left_semi").isEmpty():
-                    return False
+            if not store.rebase():
+                return False
+            # Other jobs keep no log of actions, so whatever they published counts as a clash.
+            if store.version.number - seen.number != _turns(store.version) - _turns(seen):
+                return False
+            theirs = store.appended_since(ACTIONS, seen).select(QUEUED_ID).distinct()
+            if not lookup(actions, theirs, QUEUED_ID, "left_semi").isEmpty():
+                return False
 
     def _own(self, rows: DataFrame, id_column: str) -> DataFrame:
         owner = F.pmod(F.crc32(F.col(id_column).cast("binary")), F.lit(self.shares))
@@ -116,8 +126,8 @@ def parallel_service_instances(
 ) -> DataFrame:
     """Let several instances delete, admit and claim tasks at once, losing no update.
 
-    Between them the instances cover every task, and none is claimed twice. Returns the log of which
-    instance did what to which task.
+    Between them the instances cover every task, and none is claimed twice. Each has an admission
+    limit of its own. Returns the log of which instance did what to which task.
     """
     store = Store(spark, data_dir, out_dir)
     store.initialize(TASKS, QUEUE, ACTIONS)

@@ -47,7 +47,7 @@ def validate_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "task_queue": constraints.queue_rules(),
         "job_runs": constraints.run_rules(),
     }
-    broken = {table: constraints.violating_rows(inputs.read(table), rules[table]) for table in rules}
+    broken = {name: constraints.violating_rows(inputs.read(name), rules[name]) for name in rules}
     return _findings(broken, "violations")
 
 
@@ -89,5 +89,5 @@ def register_missing_tenants(
 
 
 def id_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the time inside each id with its creation time, to show where id order is reliable."""
+    """Compare the time inside each id with its creation time, to show where id order holds."""
     return task_stats.id_clock_skew(Inputs(spark, data_dir).read("tasks"))

@@ -33,7 +33,7 @@ def migrate_legacy_tasks(
 
 
 def rekey_legacy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the legacy tasks' random ids to time-sortable ones, so that listing by id lists by age."""
+    """Map the legacy tasks' random ids to time-sortable ones, so that id order is age order."""
     legacy = Inputs(spark, data_dir).read("legacy_tasks")
     old = legacy.select(
         "tenant",

@@ -35,7 +35,7 @@ def forecast_task_arrivals(
 def cluster_tenant_workloads(
     spark: SparkSession, data_dir: str, *, clusters: int = 4, min_tasks: int = 10
 ) -> DataFrame:
-    """Group tenants by when in the day they create tasks, so that unlike peaks can share workers."""
+    """Group tenants by when in the day they create tasks, so unlike peaks can share workers."""
     profiles = workloads.hourly_profiles(Inputs(spark, data_dir).read("tasks"), min_tasks)
     return workloads.cluster_profiles(profiles, clusters)
 

@@ -37,7 +37,8 @@ def upcoming_releases(
     """Show hour by hour how many deferred tasks the clock alone will make pending."""
     inputs = Inputs(spark, data_dir)
     is_postponed = F.col("state").isNull() & (F.col("not_before") > instant(as_of))
-    states = current_states(inputs.read("tasks").where(is_postponed), inputs.read("task_queue"), as_of)
+    postponed = inputs.read("tasks").where(is_postponed)
+    states = current_states(postponed, inputs.read("task_queue"), as_of)
     return task_stats.upcoming_releases(states.where(F.col("state") == "deferred"))
 
 
@@ -48,12 +49,14 @@ def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each tenant's tasks, runs and worker time per month, and its share of that time."""
+    """Account for each tenant's tasks, runs and share of all worker time per month."""
     inputs = Inputs(spark, data_dir)
     return task_stats.monthly_usage(*map(inputs.read, ("tasks", "job_runs", "tenants")))
 
 
-def completion_curve(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def completion_curve(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Estimate by type the share of tasks still open at each age, allowing for unfinished ones."""
     return task_stats.completion_curve(Inputs(spark, data_dir).read("tasks"), as_of)
 

@@ -39,7 +39,8 @@ def settle_finished_tasks(
     table, with `is_settled` for the rows that changed.
     """
     store = Store(spark, data_dir, out_dir)
-    settled = materialize(run_checks.settled_rows(store.read(TASKS), store.read(RUNS), as_of - grace))
+    tasks, runs = store.read(TASKS), store.read(RUNS)
+    settled = materialize(run_checks.settled_rows(tasks, runs, finished_by=as_of - grace))
     store.upsert(TASKS, settled)
     store.publish()
     return mark_present(store.read(TASKS), settled, TASK_KEY, "is_settled")
@@ -54,7 +55,8 @@ def stuck_runs(
 ) -> DataFrame:
     """Hold running flags against open runs to find tasks whose worker has died or lost track."""
     inputs = Inputs(spark, data_dir)
-    return run_checks.stuck_runs(inputs.read("task_queue"), inputs.read("job_runs"), as_of - timeout)
+    queue, runs = inputs.read("task_queue"), inputs.read("job_runs")
+    return run_checks.stuck_runs(queue, runs, overdue_before=as_of - timeout)
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str, *, last_attempt: int = 5) -> DataFrame:

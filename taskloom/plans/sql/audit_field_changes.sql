@@ -5,6 +5,7 @@ WITH fields AS (
     FROM ({{log_entries}})
 )
 SELECT tenant, id, entry_no, field_name, executed_at, userid,
-    lag(new_value) OVER (PARTITION BY tenant, id, field_name ORDER BY entry_no) AS old_value, new_value
+    lag(new_value) OVER (PARTITION BY tenant, id, field_name ORDER BY entry_no) AS old_value,
+    new_value
 FROM fields
 QUALIFY operation = 'U' AND entry_no > 1 AND old_value IS DISTINCT FROM new_value

@@ -5,7 +5,8 @@ WITH aged AS (
     FROM (SELECT *, ({{now}}) AS now FROM tasks) WHERE created_at <= now
 ), steps AS (
     SELECT typ, age_hours,
-        (SELECT count(*) FROM aged o WHERE o.typ = a.typ AND o.age_hours >= a.age_hours) AS n_at_risk,
+        (SELECT count(*) FROM aged o WHERE o.typ = a.typ AND o.age_hours >= a.age_hours)
+            AS n_at_risk,
         count(*) AS n_ended
     FROM aged a WHERE has_ended GROUP BY typ, age_hours
 )

@@ -7,6 +7,7 @@ WITH single AS (
     WHERE state IS NULL
 )
 SELECT tenant, id AS task_id, created_at AS task_created_at,
-    coalesce(not_before, created_at) AS not_before, ({{now}}) + to_minutes(round_no - 1) AS queued_at,
+    coalesce(not_before, created_at) AS not_before,
+    ({{now}}) + to_minutes(round_no - 1) AS queued_at,
     false AS is_running, 0::SMALLINT AS retries, round_no
 FROM waiting

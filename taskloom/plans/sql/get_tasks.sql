@@ -1,5 +1,6 @@
 SELECT c.request_key, c.tenant, c.id,
-    CASE WHEN c.id IS NULL THEN 'bad_id' WHEN s.id IS NULL THEN 'not_found' ELSE 'found' END AS outcome,
+    CASE WHEN c.id IS NULL THEN 'bad_id' WHEN s.id IS NULL THEN 'not_found' ELSE 'found' END
+        AS outcome,
     s.typ, s.state, s.created_at, s.not_before, s.inactive_since
 FROM ({{id_calls}}) c
 LEFT JOIN ({{task_states}}) s ON s.tenant = c.tenant AND s.id = c.id

@@ -1,7 +1,8 @@
 WITH filled AS (
     SELECT tenant, 'task' AS kind, date_trunc('month', created_at) AS range_start, count(*) AS n
     FROM tasks GROUP BY ALL
-    UNION ALL SELECT tenant, 'job', date_trunc('month', started_at), count(*) FROM job_runs GROUP BY ALL
+    UNION ALL SELECT tenant, 'job', date_trunc('month', started_at), count(*)
+    FROM job_runs GROUP BY ALL
 ), wanted AS (
     SELECT tenant, kind, true AS is_wanted,
         unnest([TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-02-01 00:00:00+00'])

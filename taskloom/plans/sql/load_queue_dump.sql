@@ -20,13 +20,15 @@ WITH lines AS (
         if(task_id IS NOT NULL AND task_created_at IS NOT NULL AND t.id IS NULL, 'task_fk', NULL),
         if(task_id IS NULL, 'task_id_not_null', NULL)] IF v IS NOT NULL]) AS violations
     FROM decoded d
-    LEFT JOIN tasks t ON t.tenant = d.tenant AND t.id = d.task_id AND t.created_at = d.task_created_at
+    LEFT JOIN tasks t ON t.tenant = d.tenant AND t.id = d.task_id
+        AND t.created_at = d.task_created_at
 )
 SELECT line_id,
     CASE WHEN len(violations) > 0 THEN 'rejected'
          WHEN EXISTS (FROM task_queue q WHERE q.tenant = c.tenant AND q.task_id = c.task_id
                       AND q.task_created_at = c.task_created_at) THEN 'exists'
-         WHEN line_id > min(line_id) OVER (PARTITION BY tenant, task_id, task_created_at, violations)
+         WHEN line_id > min(line_id)
+             OVER (PARTITION BY tenant, task_id, task_created_at, violations)
              THEN 'repeated'
          ELSE 'inserted' END AS outcome,
     violations, * EXCLUDE (line_id, violations)

@@ -6,5 +6,6 @@ SELECT c.request_key, c.tenant, c.id,
     if(operation <> 'D', not_before, NULL) AS not_before,
     if(operation <> 'D', inactive_since, NULL) AS inactive_since
 FROM ({{lookups}}) c
-LEFT JOIN ({{log_entries}}) e ON e.tenant = c.tenant AND e.id = c.id AND e.executed_at <= c.received_at
+LEFT JOIN ({{log_entries}}) e
+    ON e.tenant = c.tenant AND e.id = c.id AND e.executed_at <= c.received_at
 QUALIFY row_number() OVER (PARTITION BY c.request_key ORDER BY entry_no DESC) = 1

@@ -1,6 +1,6 @@
 WITH days AS (
-    SELECT *, unnest(range(TIMESTAMPTZ '2023-07-01 00:00:00+00', TIMESTAMPTZ '2024-01-31 00:00:00+00',
-        INTERVAL 24 HOURS)) AS midnight
+    SELECT *, unnest(range(TIMESTAMPTZ '2023-07-01 00:00:00+00',
+        TIMESTAMPTZ '2024-01-31 00:00:00+00', INTERVAL 24 HOURS)) AS midnight
     FROM job_runs
 ), pieces AS (
     SELECT tenant, midnight, greatest(started_at, midnight) AS opens,

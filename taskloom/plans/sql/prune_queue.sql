@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT q.*, t.id IS NULL AS is_orphan, t.id IS NOT NULL AND t.state IS NULL AS is_live
     FROM task_queue q
-    LEFT JOIN tasks t ON t.tenant = q.tenant AND t.id = q.task_id AND t.created_at = q.task_created_at
+    LEFT JOIN tasks t ON t.tenant = q.tenant AND t.id = q.task_id
+        AND t.created_at = q.task_created_at
 )
 SELECT tenant,
     count(*) FILTER (is_live) AS n_live,

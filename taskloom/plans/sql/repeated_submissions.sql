@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT *, coalesce(received_at <= lag(received_at) OVER alike + INTERVAL 10 MINUTES, false) AS is_retry
+    SELECT *, coalesce(received_at <= lag(received_at) OVER alike + INTERVAL 10 MINUTES, false)
+        AS is_retry
     FROM (SELECT DISTINCT * FROM create_requests WHERE request_id <> '' AND body IS NOT NULL)
     WINDOW alike AS (PARTITION BY tenant, request_id, body ORDER BY received_at, request_key)
 ), chained AS (

@@ -13,12 +13,14 @@ final_snapshot AS (
 counts AS (
     SELECT tenant,
         (SELECT count(*) FROM added WHERE tenant = a.tenant) AS n_accepted,
-        (SELECT count(DISTINCT request_key) FROM create_requests WHERE tenant = a.tenant) AS n_calls,
+        (SELECT count(DISTINCT request_key) FROM create_requests WHERE tenant = a.tenant)
+            AS n_calls,
         (SELECT count(*) FROM changed WHERE tenant = a.tenant) AS n_deleted,
         (SELECT count(*) FROM final_queue WHERE tenant = a.tenant AND is_new) AS n_admitted,
         (SELECT count(*) FROM final_tasks WHERE tenant = a.tenant) AS n_tasks,
         (SELECT count(*) FROM final_snapshot WHERE tenant = a.tenant) AS n_snapshot,
-        (SELECT count(*) FROM final_snapshot WHERE tenant = a.tenant AND state = 'created') AS n_waiting
+        (SELECT count(*) FROM final_snapshot WHERE tenant = a.tenant AND state = 'created')
+            AS n_waiting
     FROM (SELECT tenant FROM tenants UNION SELECT tenant FROM tasks
           UNION SELECT tenant FROM create_requests) a
 )

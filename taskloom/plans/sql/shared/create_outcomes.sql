@@ -1,6 +1,7 @@
 -- The verdict on each distinct create call, without the new id.
 WITH bodies AS (
-    SELECT *, {{strict_object}} AS object FROM (SELECT DISTINCT *, body AS text FROM create_requests)
+    SELECT *, {{strict_object}} AS object
+    FROM (SELECT DISTINCT *, body AS text FROM create_requests)
 ), fields AS (
     SELECT *, object ->> 'task_type' AS asked_type, object ->> 'not_before' AS asked_text,
         list_transform([object ->> 'not_before'], {{rfc3339_reader}})[1] AS asked_time,

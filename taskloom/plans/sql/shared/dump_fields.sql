@@ -6,6 +6,7 @@ SELECT *,
         THEN TRY_CAST(f AS TIMESTAMPTZ) END FOR f IN texts] AS times,
     [CASE WHEN regexp_full_match(f, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
         THEN lower(f) END FOR f IN texts] AS ids,
-    [CASE WHEN regexp_full_match(f, '-?[0-9]+') THEN TRY_CAST(f AS BIGINT) END FOR f IN texts] AS ints,
+    [CASE WHEN regexp_full_match(f, '-?[0-9]+') THEN TRY_CAST(f AS BIGINT) END FOR f IN texts]
+        AS ints,
     [CASE f WHEN 't' THEN true WHEN 'f' THEN false END FOR f IN texts] AS flags
 FROM dump_lines

@@ -1,6 +1,7 @@
 WITH delays AS (
     SELECT tenant, typ, (SELECT epoch_us(min(started_at)) FROM job_runs r
-        WHERE r.tenant = t.tenant AND r.task = t.id) - epoch_us(greatest(created_at, not_before)) AS delay
+        WHERE r.tenant = t.tenant AND r.task = t.id) - epoch_us(greatest(created_at, not_before))
+            AS delay
     FROM tasks t
 ), sorted AS (
     SELECT tenant, typ, count(*) AS n_tasks, count(delay) AS n_started, list_sort(list(delay)) AS d

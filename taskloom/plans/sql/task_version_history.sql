@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT *, operation <> 'D' AND NOT coalesce(lag(operation) OVER log <> 'D'
         AND lag((typ, state, created_at, not_before, inactive_since)) OVER log
-            IS NOT DISTINCT FROM (typ, state, created_at, not_before, inactive_since), false) AS starts
+            IS NOT DISTINCT FROM (typ, state, created_at, not_before, inactive_since), false)
+                AS starts
     FROM ({{log_entries}}) WINDOW log AS (PARTITION BY tenant, id ORDER BY entry_no)
 )
 SELECT tenant, id, row_number() OVER (PARTITION BY tenant, id ORDER BY entry_no) AS version_no,

@@ -88,8 +88,10 @@ def refresh_state_snapshot(
     store = Store(spark, data_dir, out_dir)
     tasks, queue, tenants = store.read(TASKS), store.read(QUEUE), store.read(TENANTS)
     if not store.holds(SNAPSHOT):
-        backup, old_queue = store.inputs.read("task_backup"), snapshot.queue_as_of(queue, backup_time)
-        store.replace(SNAPSHOT, snapshot.build_snapshot(backup, old_queue, tenants, backup_time, cap))
+        backup = store.inputs.read("task_backup")
+        old_queue = snapshot.queue_as_of(queue, backup_time)
+        old = snapshot.build_snapshot(backup, old_queue, tenants, backup_time, cap)
+        store.replace(SNAPSHOT, old)
         store.publish()
 
     changes = snapshot.refresh_snapshot(store.read(SNAPSHOT), tasks, queue, tenants, as_of, cap)
@@ -147,7 +149,7 @@ def list_tenant_page(
     """
     store = Store(spark, data_dir, out_dir)
     own = published_snapshot(store, as_of).where(F.col("tenant") == tenant)
-    return listing.first_pages(listing.filter_tasks(own, typ, state, anchor), per_page).orderBy("pos")
+    return listing.first_pages(listing.filter_tasks(own, typ, state, anchor), per_page).sort("pos")
 
 
 def newest_pending_page(

@@ -82,7 +82,8 @@ def decode_lines(lines: DataFrame, dump: DumpFormat) -> DataFrame:
     is_readable = F.size("fields") == len(dump.fields)
     for name, text in texts.items():
         is_readable &= (text == NULL_FIELD) | F.col("values")[name].isNotNull()
-    judged = evaluate_once(split, "values", values).withColumn("is_malformed", ~is_true(is_readable))
+    judged = evaluate_once(split, "values", values)
+    judged = judged.withColumn("is_malformed", ~is_true(is_readable))
     return judged.select(
         *lines.columns,
         "is_malformed",

@@ -25,7 +25,8 @@ class Folder:
         self.path = path
         self._jvm = spark._jvm
         self._folder = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._folder.getFileSystem(settings)
 
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._folder, name)

@@ -29,20 +29,19 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """The whole table. Ask to `spread` it if costly work on each row comes before any shuffle."""
+        """The whole table. Have it `spread` if costly work on each row precedes any shuffle."""
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return self._spread(name, rows) if spread else rows
 
-    def stream(self, name: str, files_per_batch: int | None, spread: bool = False) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int, spread: bool = False) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a glob may also match a single file.
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
         return self._spread(name, rows) if spread else rows
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a table that is too small to be read by all cores. A large one is left alone."""
+        """Share out a table that is too small to be read by all cores; leave a large one alone."""
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores) if self.read(name).rdd.getNumPartitions() < cores else rows

@@ -47,7 +47,7 @@ class Versions:
         self._folder = Folder(spark, f"{root}/_versions")
 
     def latest(self, at_least: int = 0) -> Version:
-        """The newest version, found by doubling and halving a stride instead of listing them all."""
+        """The newest version, found by doubling and halving a stride rather than by listing."""
         number, stride = at_least, 1
         while stride:
             if self._folder.has(_file(number + stride)):

@@ -82,7 +82,7 @@ def stream_request_rates(
     slide: str = "15 minutes",
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep sliding counts of each tenant's create, fetch, delete and list calls, and return them."""
+    """Keep and return sliding counts of each tenant's create, fetch, delete and list calls."""
     store = Store(spark, data_dir, out_dir)
     feed = Feed("request_rates", store, pace)
     calls = traffic.all_calls(*map(feed.read, ("create_requests", "id_requests", "list_requests")))
@@ -113,7 +113,8 @@ def stream_polling_sessions(
     def apply(lookups: DataFrame) -> None:
         stored = store.read(SESSIONS, having_keys(lookups, TASK_ID))
         spans = stored.unionByName(traffic.polling_bursts(lookups, max_gap))
-        store.merge(SESSIONS, diff_rows(stored, traffic.unite_sessions(spans, max_gap), SESSIONS.key))
+        united = traffic.unite_sessions(spans, max_gap)
+        store.merge(SESSIONS, diff_rows(stored, united, SESSIONS.key))
 
     calls = valid_id_calls(feed.read("id_requests"), "GET")
     feed.run(feed.without_copies(calls, ["request_key"], "received_at"), apply)

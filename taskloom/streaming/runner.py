@@ -19,14 +19,14 @@ class Pace:
 
     interval          Such as "1 minute": look for new files that often, without end. By default the
                       stream works off the files that are there, and returns.
-    files_per_batch   The most files of each input in one batch. By default there is no limit.
+    files_per_batch   The most files of each input in one batch; the rest follow in later ones.
     max_lateness      Such as "7 days": remember rows only for so long to recognise their copies,
                       which bounds that state, and ignore rows that come later still. By default no
                       row is too late.
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     max_lateness: str | None = None
 
 

@@ -33,10 +33,10 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Serve create, delete, fetch and list calls while timers refresh the snapshot and admit tasks.
 
-    Fetch and delete calls see the tables as the calls received before them left them. List calls
-    see the last snapshot, and so lag until the next refresh. The clock is the latest `received_at`,
-    and in an endless stream also the wall clock. The timers fire after each batch that takes the
-    clock into a new minute; minutes that a batch skips are not made up for.
+    In each batch, creates take effect first; fetch and delete calls then act in order of receipt.
+    List calls see the last snapshot, and so lag until the next refresh. The clock is the latest
+    `received_at`, and in an endless stream also the wall clock. The timers fire after each batch
+    that takes the clock into a new minute; minutes that a batch skips are not made up for.
 
     A batch's answers and its changes to the tables are published together, so each call is served
     once. Returns the log of answers, whose `body` is the JSON that a successful call gets.
@@ -58,7 +58,7 @@ def stream_serve_requests(
     calls = feed.without_copies(calls, ["kind", "request_key"], "received_at")
     if pace.interval is not None:
         # Spark starts no batch without input, so a pulse keeps the timers going in quiet times.
-        pulse = spark.readStream.format("rate").load().select(F.col("timestamp").alias("received_at"))
+        pulse = spark.readStream.format("rate").load().select("timestamp").toDF("received_at")
         calls = calls.unionByName(pulse, allowMissingColumns=True)
     feed.run(calls, apply)
     return store.read(RESPONSES)
@@ -114,7 +114,7 @@ def _after_deletes(fetched: DataFrame, deletions: DataFrame) -> DataFrame:
     return lookup(fetched, times, TASK_ID).withColumns(
         {
             "state": F.when(is_later, "deleted").otherwise(F.col("state")),
-            "inactive_since": F.when(is_later, F.col("deleted_at")).otherwise(F.col("inactive_since")),
+            "inactive_since": F.coalesce(F.when(is_later, F.col("deleted_at")), "inactive_since"),
         }
     )
 

@@ -8,7 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta, timezone
 
-from tests.build import DAY, HOUR, MICRO, MINUTE, NOW, entry, registry, uid, utc
+from tests.build import DAY, HOUR, MICRO, MINUTE, NOW, call, entry, registry, uid, utc
 
 BIG_TENANT = "quorvane"
 REGISTERED = [BIG_TENANT, "", "007", "a/b=c%20 ", "Zoë🕒"]
@@ -101,7 +101,7 @@ class _Maker(random.Random):
         return row | {"userid": self.choice("aBé"), "app": self.choice([None, "", "api"])}
 
     def call(self, key: int) -> dict:
-        return {"request_key": f"k{key}", "tenant": self.choice(TENANTS), "received_at": self.time()}
+        return call(f"k{key}", tenant=self.choice(TENANTS), received_at=self.time())
 
     def create_call(self, key: int) -> dict:
         if self.random() < 0.35:
@@ -155,7 +155,7 @@ class _Maker(random.Random):
         state = self.choice(STATES) or r"\N"
         layouts = {
             "task": [created, self.choice([first, created]), second, task_id, task["typ"], state],
-            "queue": [self.choice("tf"), self.choice(["0", "007"]), first, second, created, task_id],
+            "queue": [self.choice("tf"), self.choice(["0", "07"]), first, second, created, task_id],
             "job": [time(run["started_at"]), first, task_id, str(run["id"]), state],
         }
         target = self.choice(list(layouts))
@@ -204,7 +204,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "task_backup": backup,
         "task_queue": _unique(queue, "tenant", "task_id", "task_created_at"),
         "job_runs": runs,
-        "task_audit": make.with_copies([make.audit_entry(make.choice(pool[:120])) for _ in range(700)]),
+        "task_audit": make.with_copies(
+            [make.audit_entry(make.choice(pool[:120])) for _ in range(700)]
+        ),
         "legacy_tasks": [
             row | {"state": row["state"] or "finished", "deleted_at": row["inactive_since"]}
             for row in _unique(pool + bulk[-122:], "tenant", "id")
@@ -214,6 +216,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "list_requests": make.with_copies([make.list_call(n) for n in range(400)]),
         "service_log": make.with_copies([make.log_line() for _ in range(600)]),
         "dump_lines": [
-            make.dump_line(n, make.choice(pool[:60]), make.choice(all_runs[:40])) for n in range(600)
+            make.dump_line(n, make.choice(pool[:60]), make.choice(all_runs[:40]))
+            for n in range(600)
         ],
     }

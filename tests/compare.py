@@ -61,7 +61,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     have, want = _tuples(actual), _tuples(expected)
     extra = sorted((have - want).elements(), key=_sort_key)
     missing = sorted((want - have).elements(), key=_sort_key)
-    message = f"{len(extra)} extra rows, like {extra[:2]}; {len(missing)} missing, like {missing[:2]}"
+    message = f"{len(extra)} extra, like {extra[:2]}; {len(missing)} missing, like {missing[:2]}"
     assert len(extra) == len(missing), message
     for got, wanted in zip(extra, missing, strict=True):
         assert all(map(_is_close, got, wanted)), f"{got} is not {wanted}"

@@ -16,7 +16,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the data set in TEST_DATA_DIR to run jobs on")
+    parser.addoption("--scale", default="sf0.001", help="the sample data set in TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")

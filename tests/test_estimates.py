@@ -50,9 +50,11 @@ def test_polled_tasks_are_counted_over_the_trailing_week(spark, folder):
 
 
 def test_hot_tasks_are_all_found_and_cold_ones_never(spark, folder):
-    exact = Counter((row["tenant"], row["id"]) for row in rows(run_sql(plain_sql("lookups"), folder)))
+    lookups = rows(run_sql(plain_sql("lookups"), folder))
+    exact = Counter((lookup["tenant"], lookup["id"]) for lookup in lookups)
     total = exact.total()
-    reported = {(row["tenant"], row["id"]): row for row in rows(plans.approx_hot_tasks(spark, folder))}
+    estimates = rows(plans.approx_hot_tasks(spark, folder))
+    reported = {(row["tenant"], row["id"]): row for row in estimates}
     assert reported.keys() >= {task for task, count in exact.items() if count >= 0.005 * total}
     for task, row in reported.items():
         assert row["n_total"] == total
@@ -91,7 +93,7 @@ def test_each_stratum_gives_twenty_different_rows_or_all(spark, folder):
 
 
 def test_the_draw_is_fair_and_ignores_order_and_copies(spark):
-    table = spark.range(5000).select((F.col("id") % 500).alias("stratum"), F.expr("id div 500 AS row"))
+    table = spark.range(5000).selectExpr("id % 500 AS stratum", "id div 500 AS row")
     sample = stratified_sample(table, ["stratum"], 2, seed=0)
     times_drawn = Counter(values(sample, "row"))
     assert all(65 <= times_drawn[row] <= 135 for row in range(10))

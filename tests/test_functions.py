@@ -22,7 +22,7 @@ def check(spark):
     """Asserts that a column function maps each input to the value beside it."""
 
     def apply(function, expected: dict, kind: str = "string"):
-        inputs = spark.createDataFrame([(value,) for value in expected], f"value {kind}").coalesce(1)
+        inputs = spark.createDataFrame([(value,) for value in expected], f"value {kind}")
         results = rows(inputs.withColumn("result", function(F.col("value"))))
         assert {row["value"]: row["result"] for row in results} == expected
 
@@ -77,7 +77,8 @@ def test_dump_times_have_a_form_of_their_own(check):
         "2024-01-01 00:00:00+20": utc("2023-12-31 04:00"),
         "2024-01-01 00:00:00+05:30": utc("2023-12-31 18:30"),
     }
-    unreadable = ["2024-01-01 00:00:00Z", "2024-01-01T00:00:00+00", "2024-01-01 00:00:00.1234567+00"]
+    unreadable = ["2024-01-01 00:00:00Z", "2024-01-01T00:00:00+00"]
+    unreadable += ["2024-01-01 00:00:00.1234567+00"]
     check(times.parse_dump_time, readable | dict.fromkeys(unreadable))
 
 
@@ -95,7 +96,8 @@ def test_tiers_are_calendar_quarters(check):
 
 
 def test_floor_division_is_exact_and_downward(check):
-    check(lambda n: times.floor_div(n, 7), {n: n // 7 for n in (-8, -7, -1, 0, 6, 2**62 + 1)}, "long")
+    expected = {number: number // 7 for number in (-8, -7, -1, 0, 6, 2**62 + 1)}
+    check(lambda number: times.floor_div(number, 7), expected, "long")
 
 
 def test_moments_without_a_zone_are_utc():

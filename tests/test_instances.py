@@ -31,7 +31,8 @@ def test_the_tables_hold_every_action_of_every_instance(spark, awkward_dir, out)
     assert len(set(values(actions, "instance", "action"))) == 9
     assert_matches_sql(store.read(TASKS), "soft_delete_tasks", awkward_dir)
     assert_same_rows(after.select(QUEUE.key), before.select(QUEUE.key).union(keys("admit")))
-    running_before, running_after = (q.where("is_running").select(QUEUE.key) for q in (before, after))
+    running_before = before.where("is_running").select(QUEUE.key)
+    running_after = after.where("is_running").select(QUEUE.key)
     assert_same_rows(running_after, running_before.union(keys("claim")))
     assert keys("claim").intersect(keys("delete")).isEmpty()
 
@@ -42,9 +43,11 @@ def test_instances_that_race_for_the_same_tasks_end_up_taking_turns(opened):
 
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(work, "abc"))
-    admitted, claimed = [("admit", uid(n)) for n in range(1, 6)], [("claim", uid(n)) for n in range(6)]
+    admitted = [("admit", uid(number)) for number in range(1, 6)]
+    claimed = [("claim", uid(number)) for number in range(6)]
     assert values(opened().read(ACTIONS), "action", "task_id") == admitted + claimed
-    assert values(opened().read(QUEUE), "task_id", "is_running") == [(uid(n), True) for n in range(6)]
+    queue = opened().read(QUEUE)
+    assert values(queue, "task_id", "is_running") == [(uid(number), True) for number in range(6)]
 
 
 @pytest.mark.parametrize("winner", ["claim", "delete"])
@@ -58,3 +61,11 @@ def test_a_task_is_never_both_claimed_and_deleted(opened, tmp_path, winner):
     assert not Instance.try_publish(stores[loser], prepared[loser])
     Instance(loser).take_turn(stores[loser], NOW)
     assert values(opened().read(ACTIONS).where(f"task_id = '{uid(0)}'"), "action") == [winner]
+
+
+def test_a_turn_is_not_published_over_the_change_of_another_job(opened, frame):
+    store, other = opened(), opened()
+    prepared = Instance("a").prepare(store, NOW)
+    other.upsert(TASKS, frame("tasks", task(0, state="done", inactive_since=NOW)))
+    other.publish()
+    assert not Instance.try_publish(store, prepared)

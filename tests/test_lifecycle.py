@@ -75,7 +75,8 @@ def test_checks_fail_only_when_false(frame):
         task(3, state="bogus", typ=None),
     )
     found = values(check_rows(tasks, task_rules()), "id", "violations")
-    assert [names for _, names in found] == [[], ["not_before_check"], ["state_check", "typ_not_null"]]
+    expected = [[], ["not_before_check"], ["state_check", "typ_not_null"]]
+    assert [names for _, names in found] == expected
 
 
 @pytest.mark.parametrize(
@@ -87,9 +88,12 @@ def test_all_given_filters_apply(frame, typ, state, anchor):
     expected = [
         row["id"]
         for row in tasks
-        if typ in (None, row["typ"]) and state in (None, row["state"]) and row["id"] < (anchor or "g")
+        if typ in (None, row["typ"])
+        and state in (None, row["state"])
+        and (anchor is None or row["id"] < anchor)
     ]
-    assert values(listing.filter_tasks(frame("tasks", *tasks), typ, state, anchor), "id") == expected
+    found = listing.filter_tasks(frame("tasks", *tasks), typ, state, anchor)
+    assert values(found, "id") == expected
 
 
 def test_filters_know_their_values(frame):
@@ -145,7 +149,8 @@ def test_due_tasks_are_live_idle_and_at_or_past_their_time(frame):
     tasks = frame("tasks", task(1), task(2), task(3), task(4, state="deleted"))
     queue = [queued(1, not_before=NOW), queued(2, not_before=NOW + MICRO)]
     queue += [queued(3, is_running=True), queued(4), queued(5)]
-    assert values(queueing.due_tasks(tasks, frame("task_queue", *queue), NOW), "task_id") == [uid(1)]
+    due = queueing.due_tasks(tasks, frame("task_queue", *queue), NOW)
+    assert values(due, "task_id") == [uid(1)]
 
 
 class TestDeleting:

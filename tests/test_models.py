@@ -37,7 +37,8 @@ def test_failure_predictions_beat_the_base_rate_and_ignore_the_future(spark, inp
     assert all(0 <= chance <= 1 for chance in values(predicted, "p_fail"))
     base = fmean(r["state"] == "failed" for r in past_runs if r["state"] in ("failed", "done"))
     labelled = values(predicted.dropna(), "label", "p_fail")
-    assert fmean((p - y) ** 2 for y, p in labelled) < 0.8 * fmean((base - y) ** 2 for y, _ in labelled)
+    error = fmean((chance - label) ** 2 for label, chance in labelled)
+    assert error < 0.8 * fmean((base - label) ** 2 for label, _ in labelled)
 
     is_later = F.greatest("started_at", "finished_at") >= utc("2024-01-15")
     rewritten = runs.withColumn("state", F.when(is_later, "failed").otherwise(F.col("state")))
@@ -57,7 +58,8 @@ def test_a_run_knows_only_failures_that_were_over_before_it_started(frame):
 
 
 def test_duration_predictions_beat_the_overall_mean_and_ignore_the_future(spark, inputs, past_runs):
-    seconds = [(r["finished_at"] - r["started_at"]).total_seconds() for r in past_runs if r["state"] == "done"]
+    successes = [past for past in past_runs if past["state"] == "done"]
+    seconds = [(past["finished_at"] - past["started_at"]).total_seconds() for past in successes]
     base = fmean(math.log(value) for value in seconds if value > 0)
     predicted = plans.predict_run_duration(spark, inputs.folder)
     assert all(0 < value < math.inf for value in values(predicted, "predicted_seconds"))
@@ -82,9 +84,10 @@ def test_new_tenants_get_predictions_even_with_next_to_no_history(spark, data, n
 
 def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, inputs):
     tasks = inputs.read("tasks")
-    counts = Counter((tenant, moment.date()) for tenant, moment in values(tasks, "tenant", "created_at"))
+    counts = Counter((row["tenant"], row["created_at"].date()) for row in rows(tasks))
     forecast = plans.forecast_task_arrivals(spark, inputs.folder)
-    assert forecast.count() == 14 * len({tenant for tenant, day in counts if day < FIRST_FORECAST_DAY})
+    known_tenants = {tenant for tenant, day in counts if day < FIRST_FORECAST_DAY}
+    assert forecast.count() == 14 * len(known_tenants)
     error = naive_error = 0
     for tenant, day, actual, expected in values(forecast, *forecast.columns):
         assert actual == counts[tenant, day] and expected >= 0
@@ -103,7 +106,8 @@ def test_every_tenant_is_nearest_to_its_own_cluster(spark, inputs):
     for tenant, moment in values(inputs.read("tasks"), "tenant", "created_at"):
         hours[tenant][moment.hour] += 1
     result = plans.cluster_tenant_workloads(spark, inputs.folder)
-    tenants, sizes, numbers, distances = map(np.array, zip(*values(result, *result.columns), strict=True))
+    columns = zip(*values(result, *result.columns), strict=True)
+    tenants, sizes, numbers, distances = map(np.array, columns)
     assert list(tenants) == sorted(tenant for tenant in hours if hours[tenant].sum() >= 10)
     assert list(dict.fromkeys(numbers)) == [0, 1, 2, 3]
 
@@ -115,7 +119,9 @@ def test_every_tenant_is_nearest_to_its_own_cluster(spark, inputs):
     assert_same_rows(plans.cluster_tenant_workloads(spark, inputs.folder), result)
 
 
-@pytest.mark.parametrize(("peaks", "clusters"), [([5, 5], [0, 0]), ([9, 3, 9, 9, 1], [0, 1, 0, 0, 2])])
+@pytest.mark.parametrize(
+    ("peaks", "clusters"), [([5, 5], [0, 0]), ([9, 3, 9, 9, 1], [0, 1, 0, 0, 2])]
+)
 def test_there_are_no_more_clusters_than_different_profiles(spark, data, peaks, clusters):
     tasks = [
         task(number, tenant=f"t{tenant}", created_at=NOW + peak * HOUR)
@@ -137,11 +143,13 @@ def test_planted_anomalies_are_flagged_and_little_else(spark, data):
             has_failed = make.random() < (0.9 if hour == failing else 0.1)
             latency = int(make.lognormvariate(5 if hour == slow else 3, 0.5))
             tasks.append(task(len(tasks), created_at=hour))
-            runs.append(run(len(runs), 0, hour, finished_at=hour, state=["done", "failed"][has_failed]))
+            result = "failed" if has_failed else "done"
+            runs.append(run(len(runs), 0, hour, finished_at=hour, state=result))
             line = {"tenant": "acme", "int_id": str(len(log)), "message": "response"}
             log.append(line | {"logged_at": hour, "latency_ms": latency})
 
-    hours = plans.detect_workload_anomalies(spark, data.add(tasks=tasks, job_runs=runs, service_log=log))
+    data.add(tasks=tasks, job_runs=runs, service_log=log)
+    hours = plans.detect_workload_anomalies(spark, data.path)
     flagged = set(values(hours.where("is_anomaly"), "hour_start", "metric"))
     planted = {(surge, "task_volume"), (outage, "task_volume"), (failing, "failure_rate")}
     assert flagged >= planted | {(slow, "latency_ms")}

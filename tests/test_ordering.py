@@ -93,4 +93,5 @@ def test_top_k_equals_brute_force(spark, records):
         for group in sorted_groups(records)
         for place, row in enumerate(group[:3], start=1)
     ]
-    assert values(top_k(table, ["group"], ["major", "minor"], 3), "minor", "pos") == sorted(expected)
+    best = top_k(table, ["group"], ["major", "minor"], 3)
+    assert values(best, "minor", "pos") == sorted(expected)

@@ -13,7 +13,9 @@ from tests.build import task, utc
 from tests.compare import values
 
 READ_ONLY_JOBS = [
-    name for name in plans.__all__ if "out_dir" not in inspect.signature(getattr(plans, name)).parameters
+    name
+    for name in plans.__all__
+    if "out_dir" not in inspect.signature(getattr(plans, name)).parameters
 ]
 
 
@@ -48,7 +50,9 @@ def test_a_lookup_of_a_hot_key_is_split(spark, setting, plan_of):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
-def test_keys_are_broadcast_only_up_to_the_limit(spark, setting, monkeypatch, plan_of, limit, is_broadcast):
+def test_keys_are_broadcast_only_up_to_the_limit(
+    spark, setting, monkeypatch, plan_of, limit, is_broadcast
+):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     kept = joins.having_keys(spark.range(3).union(spark.range(3)), ["id"])(spark.range(100))

@@ -15,18 +15,23 @@ from tests.compare import rows, run_sql, values
 def test_create_list_fetch_and_delete(spark, data, out):
     def serve(**calls) -> dict:
         answers = rows(stream_serve_requests(spark, data.add(**calls), out))
-        return {a["request_key"]: (a["http_status"], json.loads(a["body"] or "null")) for a in answers}
+        return {
+            answer["request_key"]: (answer["http_status"], json.loads(answer["body"] or "null"))
+            for answer in answers
+        }
 
     types = ["type_c", "type_b", "type_a"] * 2
     creates = [create_call(n, typ, received_at=NOW + n * SECOND) for n, typ in enumerate(types)]
     creates[2]["body"] = json.dumps({"task_type": "type_a", "not_before": (NOW + DAY).isoformat()})
-    answers = serve(tenants=registry("acme"), create_requests=creates, list_requests=[call("early")])
+    data.add(tenants=registry("acme"))
+    answers = serve(create_requests=creates, list_requests=[call("early")])
     assert [answers[str(n)][0] for n in range(6)] == [202] * 6
     assert answers["early"] == (200, {"tasks": [], "anchor": None, "per_page": 10})
     ids = [answers[str(n)][1]["id"] for n in range(6)]
 
     def by_id(key: str, method: str, task_id: str, second: int) -> dict:
-        return call(key, http_method=method, raw_id=task_id, received_at=NOW + MINUTE + second * SECOND)
+        received_at = NOW + MINUTE + second * SECOND
+        return call(key, http_method=method, raw_id=task_id, received_at=received_at)
 
     answers = serve(
         create_requests=creates[:1],

@@ -123,7 +123,8 @@ def test_exactly_one_of_many_racing_writers_gets_each_number(spark, out):
         for number in range(1, 30):
             results = list(pool.map(wins, range(start.parties), [number] * start.parties))
             assert results.count(True) == 1
-            assert Versions(spark, out).latest() == Version(number, {}, {"writer": results.index(True)})
+            winner = Version(number, marks={"writer": results.index(True)})
+            assert Versions(spark, out).latest() == winner
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):

@@ -67,7 +67,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, data, out, s
 
 
 @pytest.mark.parametrize("direction", [1, -1])
-@pytest.mark.parametrize("name", [name for name, feeds in STREAMED_TABLES.items() if len(feeds) > 1])
+@pytest.mark.parametrize("name", [job for job, feeds in STREAMED_TABLES.items() if len(feeds) > 1])
 def test_feeds_may_arrive_in_separate_batches(spark, data, out, name, direction):
     static = awkward_tables(seed=2)
     streamed = [{table: static.pop(table)} for table in STREAMED_TABLES[name]]
@@ -80,7 +80,8 @@ def test_feeds_may_arrive_in_separate_batches(spark, data, out, name, direction)
 def test_a_bad_call_is_quarantined_once_however_often_it_comes(spark, data, out):
     for _ in range(2):
         data.add(create_requests=[create_call("good"), create_call("bad", "type_z")])
-        assert values(streaming.stream_create_tasks(spark, data.path, out), "request_key") == ["good"]
+        tasks = streaming.stream_create_tasks(spark, data.path, out)
+        assert values(tasks, "request_key") == ["good"]
     rejected = Store(spark, data.path, out).read(tables.REJECTED_REQUESTS)
     assert values(rejected, "request_key", "reason") == [("bad", "bad_type")]
 
@@ -88,14 +89,16 @@ def test_a_bad_call_is_quarantined_once_however_often_it_comes(spark, data, out)
 def test_a_lateness_bound_is_opt_in_and_ignores_older_calls(spark, data, out):
     for key, age in enumerate([0, 0, 2, 4]):
         data.add(create_requests=[create_call(key, received_at=NOW - age * DAY)])
-        tasks = streaming.stream_create_tasks(spark, data.path, out, pace=Pace(max_lateness="3 days"))
+        pace = Pace(max_lateness="3 days")
+        tasks = streaming.stream_create_tasks(spark, data.path, out, pace=pace)
     assert values(tasks, "request_key") == ["0", "1", "2"]
 
 
 def test_a_late_entry_does_not_revive_a_removed_row(spark, data, out):
     # The empty image is made up for the test.
     unusable = entry("U", NOW, task(3), row_data="")
-    data.add(task_audit=[entry("D", NOW, task(1)), entry("U", NOW, task(2, state="done")), unusable])
+    ended = task(2, state="done")
+    data.add(task_audit=[entry("D", NOW, task(1)), entry("U", NOW, ended), unusable])
     streaming.stream_audit_replica(spark, data.path, out)
     data.add(task_audit=[entry("I", CREATED, task(1)), entry("I", CREATED, task(2)), unusable])
     replica = streaming.stream_audit_replica(spark, data.path, out)
@@ -116,7 +119,8 @@ def test_a_late_run_withdraws_an_alert_only_if_it_was_in_time(spark, data, out):
     data.add(task_queue=[queued(1), queued(2)])
     assert streaming.stream_missed_starts(spark, data.path, out).count() == 2
     deadline = CREATED + 15 * MINUTE
-    data.add(job_runs=[run(1, 1, deadline), run(2, 2, deadline + MICRO), run(3, 2, CREATED - MICRO)])
+    out_of_time = [run(2, 2, deadline + MICRO), run(3, 2, CREATED - MICRO)]
+    data.add(job_runs=[run(1, 1, deadline), *out_of_time])
     alerts = streaming.stream_missed_starts(spark, data.path, out)
     assert values(alerts, "task_id", "deadline") == [(uid(2), deadline)]
 

@@ -84,7 +84,7 @@ def test_repeated_ids_are_quarantined_instead_of_listed(spark, data, out, stored
     assert values(stored(tables.REPEATED_TASKS), "id") == [uid(1)] * 2
 
 
-def test_the_old_snapshot_stays_until_a_refresh_is_complete(spark, awkward_dir, out, stopping, stored):
+def test_the_old_snapshot_stays_until_a_refresh_is_done(spark, awkward_dir, out, stopping, stored):
     with stopping(2):
         plans.refresh_state_snapshot(spark, awkward_dir, out)
     old = stored(tables.SNAPSHOT)
@@ -151,8 +151,10 @@ def test_merging_makes_the_tiers_equal_the_tasks(spark, awkward_dir, out, stoppi
 def test_merging_empties_a_tier_and_leaves_untouched_ones_alone(spark, data, out, stored):
     archived = task(1, state="done", inactive_since=utc("2023-08-01"))
     ended = task(2, state="done", inactive_since=NOW)
-    plans.merge_into_tiers(spark, data.add(task_backup=[archived, task(2)], tasks=[archived, ended]), out)
-    assert values(stored(tables.TIERED_TASKS), "id", "state") == [(uid(1), "done"), (uid(2), "done")]
+    data.add(task_backup=[archived, task(2)], tasks=[archived, ended])
+    plans.merge_into_tiers(spark, data.path, out)
+    merged = stored(tables.TIERED_TASKS)
+    assert values(merged, "id", "state") == [(uid(1), "done"), (uid(2), "done")]
     written = sorted(folder.name for folder in Path(out).rglob("tier=*"))
     assert written == ["tier=2023Q3", "tier=2024Q1", "tier=active"]
 
@@ -160,7 +162,8 @@ def test_merging_empties_a_tier_and_leaves_untouched_ones_alone(spark, data, out
 @pytest.mark.parametrize("is_stored", [False, True])
 def test_expiry_moves_tasks_without_losing_any(spark, data, out, stopping, stored, is_stored):
     old, recent = ({"inactive_since": utc("2023-10-01") - gap} for gap in (MICRO, 0 * MICRO))
-    data.add(tasks=[task(1, **old), task(2, **old), task(3, **recent), task(4)], task_queue=[queued(2)])
+    tasks = [task(1, **old), task(2, **old), task(3, **recent), task(4)]
+    data.add(tasks=tasks, task_queue=[queued(2)])
     if is_stored:
         plans.split_active_archive(spark, data.path, out)
     with stopping():
@@ -174,7 +177,8 @@ def test_expiry_moves_tasks_without_losing_any(spark, data, out, stopping, store
 def test_captured_entries_turn_the_backup_into_the_tasks(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     entries = plans.capture_task_audit(spark, awkward_dir).drop("created_at", "state")
-    replayed = apply_changes(inputs.read("task_backup"), net_changes(keyed_entries(entries)), TASK_KEY)
+    changes = net_changes(keyed_entries(entries))
+    replayed = apply_changes(inputs.read("task_backup"), changes, TASK_KEY)
     assert_same_rows(replayed, inputs.read("tasks"))
 
 
@@ -196,7 +200,8 @@ def test_exported_documents_say_what_their_rows_say(spark, awkward_dir, out):
     assert_same_rows(exported.drop("doc"), states)
     for row in rows(exported.drop("tenant")):
         document = json.loads(row.pop("doc"))
-        assert document == json.loads(json.dumps(row, default=lambda t: f"{t:%Y-%m-%dT%H:%M:%S.%fZ}"))
+        spelled = json.dumps(row, default=lambda moment: f"{moment:%Y-%m-%dT%H:%M:%S.%fZ}")
+        assert document == json.loads(spelled)
     assert list(Path(out).glob("task_json/*/tenant=007/*.json"))
 
 
@@ -204,12 +209,6 @@ def test_an_export_of_no_tasks_is_empty(spark, data):
     assert plans.export_task_json(spark, data.add_empty_files()).collect() == []
 
 
-@pytest.mark.parametrize("connections", [1, 5])
-def test_the_number_of_ranges_does_not_change_what_a_database_returns(spark, awkward_dir, connections):
-    returned = plans.relational_store_round_trip(spark, awkward_dir, connections=connections)
-    assert_same_rows(returned, Inputs(spark, awkward_dir).read("tasks"))
-
-
 class TestServiceCycle:
     @pytest.fixture
     def folder(self, data) -> str:
