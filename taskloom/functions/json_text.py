@@ -34,6 +34,6 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_object(*columns: Column | str) -> Column:
+def json_object(*columns: Column | str, time_format: str = RFC3339_FORMAT) -> Column:
     """The columns as a JSON object, with nulls written out and times to the microsecond."""
-    return F.to_json(F.struct(*columns), LOSSLESS_JSON)
+    return F.to_json(F.struct(*columns), LOSSLESS_JSON | {"timestampFormat": time_format})

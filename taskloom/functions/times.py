@@ -1,6 +1,6 @@
 """Instants: strict parsing, formatting and UTC calendar arithmetic."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+# Answers to callers end their times in `Z`, and the audit log's images in `+00:00`.
 RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+RFC3339_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 # Each pattern captures the local time and then the numeric offset, if there is one.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -26,6 +28,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def from_micros(epoch_micros: int) -> datetime:
+    """The moment that `unix_micros` stands for. Spark itself would return it in local time."""
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=epoch_micros)
+
+
 def instant(moment: date | datetime) -> Column:
     """A timestamp literal that does not depend on the machine's time zone."""
     return F.lit(as_utc(moment))

@@ -1,4 +1,4 @@
-"""Small helpers for column values."""
+"""Small general helpers for columns and DataFrames."""
 
 from collections.abc import Mapping
 from functools import reduce

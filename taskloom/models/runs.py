@@ -16,7 +16,7 @@ from taskloom.functions.times import MICROS_PER_SECOND, instant, micros_between
 from taskloom.functions.values import mapped
 from taskloom.operators.ordering import OrderedGroups, sum_before
 from taskloom.operators.run_checks import with_task
-from taskloom.sources.scratch import cached, materialize
+from taskloom.scratch import cached, materialize
 
 _FAILURE_FEATURES = ("tenant", "typ", "failures_before")
 _DURATION_FEATURES = ("tenant", "typ")

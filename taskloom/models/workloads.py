@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.functions.values import mapped
-from taskloom.sources.scratch import cached, materialize
+from taskloom.scratch import cached, materialize
 
 _TENANTS_PER_TASK = 100_000
 _MAX_SEEDS = 25

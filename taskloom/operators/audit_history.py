@@ -14,6 +14,7 @@ from taskloom.operators.audit_log import (
     log_entries,
     with_image,
 )
+from taskloom.operators.joins import having_keys
 from taskloom.operators.ordering import (
     OrderedGroups,
     following,
@@ -113,7 +114,8 @@ def stored_as_of(calls: DataFrame, audit: DataFrame) -> DataFrame:
     Calls are sorted into their task's log, after any entries of the same instant, and take over the
     latest entry. A much-polled task with a long log thus costs the sum of the two, not the product.
     """
-    entries = log_entries(audit).select(*TASK_ID, *LOG_ORDER, "operation")
+    relevant = log_entries(audit).transform(having_keys(calls, TASK_ID))
+    entries = relevant.select(*TASK_ID, *LOG_ORDER, "operation").distinct()
     probes = calls.select(
         *TASK_ID,
         "request_key",
@@ -123,7 +125,8 @@ def stored_as_of(calls: DataFrame, audit: DataFrame) -> DataFrame:
     timeline = entries.unionByName(probes, allowMissingColumns=True)
     is_entry = F.col("operation").isNotNull()
     latest = last_before(F.when(is_entry, F.struct("executed_at", "operation", "row_data")))
-    timelines = OrderedGroups.of(timeline, TASK_ID, [*LOG_ORDER, "request_key"])
+    both = audit.select("tenant").union(calls.select("tenant"))
+    timelines = OrderedGroups.of_result(timeline, TASK_ID, [*LOG_ORDER, "request_key"], source=both)
     answered = timelines.scan(entry=latest).rows.where(~is_entry)
 
     is_present = F.col("entry.operation") != "D"

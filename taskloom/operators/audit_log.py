@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from taskloom.domain import TASK_KEY
 from taskloom.functions.json_text import json_object, string_value, with_json_object
-from taskloom.functions.times import instant, parse_rfc3339
+from taskloom.functions.times import RFC3339_OFFSET_FORMAT, instant, parse_rfc3339
 from taskloom.functions.values import evaluate_once
 from taskloom.operators.changes import diff_rows
-from taskloom.sources.schemas import AUDIT_ENTRY, TASK
+from taskloom.schemas import AUDIT_ENTRY, TASK
 
 OPERATIONS = ("I", "U", "D")
 LOG_ORDER = ["executed_at", "operation_rank", "row_data"]
@@ -34,7 +34,7 @@ def audit_entries(changes: DataFrame, as_of: datetime, userid: str, app: str | N
         instant(as_of).alias("executed_at"),
         F.lit(userid).alias("userid"),
         F.lit(app).cast("string").alias("app"),
-        json_object("id", *IMAGE_FIELDS).alias("row_data"),
+        json_object("id", *IMAGE_FIELDS, time_format=RFC3339_OFFSET_FORMAT).alias("row_data"),
     )
 
 

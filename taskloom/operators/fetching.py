@@ -9,7 +9,7 @@ from taskloom.domain import TASK_ID
 from taskloom.functions.ids import is_valid_spelling, normal_id
 from taskloom.operators.joins import lookup
 from taskloom.operators.states import earliest_tasks, with_state
-from taskloom.sources.schemas import CALL
+from taskloom.schemas import CALL
 
 
 def id_calls(requests: DataFrame, method: str) -> DataFrame:
@@ -26,12 +26,13 @@ def valid_id_calls(requests: DataFrame, method: str) -> DataFrame:
 def get_tasks(calls: DataFrame, tasks: DataFrame, queue: DataFrame, as_of: datetime) -> DataFrame:
     """Add each call's task in its live state, and an `outcome`: found, not_found or bad_id."""
     stored = earliest_tasks(tasks, "typ", "state", "not_before", "inactive_since")
+    requested = stored.join(calls.select(TASK_ID).distinct(), TASK_ID, "left_semi")
     outcome = (
         F.when(F.col("id").isNull(), "bad_id")
         .when(F.col("created_at").isNull(), "not_found")
         .otherwise("found")
     )
-    return lookup(calls, with_state(stored, queue, as_of), TASK_ID).select(
+    return lookup(calls, with_state(requested, queue, as_of), TASK_ID).select(
         *calls.columns,
         outcome.alias("outcome"),
         "typ",

@@ -9,7 +9,7 @@ from taskloom.functions.json_text import with_json_object
 from taskloom.functions.times import parse_rfc3339
 from taskloom.functions.values import evaluate_once, is_true
 from taskloom.operators.constraints import within_horizon
-from taskloom.sources.schemas import CREATE_CALL
+from taskloom.schemas import CREATE_CALL
 
 _BODY_FIELDS = ("task_type", "not_before")
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.sources.scratch import materialize
+from taskloom.scratch import materialize
 
 # About 100 MB of tenant names and ids.
 MAX_BROADCAST_KEYS = 1_000_000

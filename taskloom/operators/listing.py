@@ -13,8 +13,8 @@ from taskloom.functions.times import floor_div
 from taskloom.functions.values import is_true, mapped
 from taskloom.operators.joins import having_keys, lookup
 from taskloom.operators.ordering import OrderedGroups, group_total, position, sum_before, top_k
-from taskloom.sources.schemas import CALL
-from taskloom.sources.scratch import materialize
+from taskloom.schemas import CALL
+from taskloom.scratch import materialize
 
 # A listing is what one combination of filters shows; `_ANY` stands for an absent filter.
 _LISTING = ["tenant", "typ_filter", "state_filter"]

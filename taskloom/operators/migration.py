@@ -10,7 +10,7 @@ from taskloom.domain import RUN_RESULTS, TERMINAL_STATES
 from taskloom.functions.times import instant
 from taskloom.functions.values import mapped
 from taskloom.operators.constraints import check_rows, legacy_rules, violating_rows
-from taskloom.sources.schemas import TASK
+from taskloom.schemas import TASK
 
 
 def recode_column(

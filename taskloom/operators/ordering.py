@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.values import evaluate_once
 from taskloom.operators.joins import join_null_safe
-from taskloom.sources.scratch import materialize
+from taskloom.scratch import materialize
 
 # Groups of up to this many rows are never cut. The session setting overrides the default.
 MIN_SLICE_ROWS_SETTING = "spark.taskloom.minSliceRows"

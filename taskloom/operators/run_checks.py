@@ -12,7 +12,7 @@ from taskloom.operators.constraints import by_queue_key
 from taskloom.operators.joins import lookup
 from taskloom.operators.ordering import OrderedGroups, max_before, min_before
 from taskloom.operators.states import earliest_tasks
-from taskloom.sources.scratch import materialize
+from taskloom.scratch import materialize
 
 
 def attempts(runs: DataFrame) -> OrderedGroups:

@@ -12,7 +12,7 @@ from taskloom.operators.constraints import check_unique
 from taskloom.operators.joins import lookup, mark_present
 from taskloom.operators.ordering import top_k
 from taskloom.operators.states import current_states, registered, unique_states
-from taskloom.sources.scratch import materialize
+from taskloom.scratch import materialize
 
 
 def state_snapshot(states: DataFrame, cap: int | None = SNAPSHOT_CAP) -> DataFrame:

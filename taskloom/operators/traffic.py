@@ -10,7 +10,7 @@ from taskloom.functions.times import floor_div, micros_between
 from taskloom.functions.values import is_true, stack
 from taskloom.operators.ordering import OrderedGroups, last_before, position, previous
 from taskloom.operators.percentiles import nearest_rank, rank_values
-from taskloom.sources.schemas import CALL
+from taskloom.schemas import CALL
 
 CALL_KINDS = ("create", "get", "delete", "list")
 

@@ -12,10 +12,10 @@ from taskloom.operators.joins import mark_present
 from taskloom.operators.snapshot import build_snapshot, queue_as_of
 from taskloom.operators.states import registered, unique_tasks
 from taskloom.plans.states import published_snapshot
+from taskloom.schemas import BIGINT, QUEUE_ROW, schema
+from taskloom.scratch import materialize
 from taskloom.sources.inputs import Inputs
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import BIGINT, QUEUE_ROW, schema
-from taskloom.sources.scratch import materialize
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, TASKS, TENANTS
 

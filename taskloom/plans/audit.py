@@ -11,8 +11,8 @@ from taskloom.functions.times import instant
 from taskloom.operators import audit_history, audit_log, audit_review
 from taskloom.operators.changes import apply_changes
 from taskloom.operators.fetching import valid_id_calls
+from taskloom.scratch import cached
 from taskloom.sources.inputs import Inputs
-from taskloom.sources.scratch import cached
 from taskloom.sources.store import Store
 from taskloom.sources.tables import CAPTURED_AUDIT, RESTORED_TASKS, SKIPPED_ENTRIES
 

@@ -9,12 +9,19 @@ from taskloom.defaults import EXPORT_TIME
 from taskloom.domain import SNAPSHOT_CAP
 from taskloom.operators import deletion, fetching, ingest, listing
 from taskloom.operators.snapshot import build_snapshot
+from taskloom.scratch import cached, materialize
 from taskloom.sources.inputs import Inputs
-from taskloom.sources.scratch import cached, materialize
 from taskloom.sources.store import Store
 from taskloom.sources.tables import NEW_TASKS, QUEUE, REJECTED_REQUESTS, TASKS
 
 
+def store_new_tasks(store: Store, requests: DataFrame) -> None:
+    """Add the tasks of create calls, and quarantine bad calls, unless they are there already."""
+    with cached(ingest.parse_requests(requests.distinct())) as parsed:
+        store.insert_missing(NEW_TASKS, ingest.accepted_tasks(parsed))
+        store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
+
+
 def create_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn create calls into stored tasks with time-sortable ids, and quarantine the bad ones.
 
@@ -22,9 +29,7 @@ def create_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     stored once. Returns every call's outcome, read back from the task table and the quarantine.
     """
     store = Store(spark, data_dir, out_dir)
-    with cached(ingest.parse_requests(store.inputs.read("create_requests").distinct())) as parsed:
-        store.insert_missing(NEW_TASKS, ingest.accepted_tasks(parsed))
-        store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
+    store_new_tasks(store, store.inputs.read("create_requests"))
     store.publish()
 
     accepted = store.read(NEW_TASKS).withColumn("outcome", F.lit("accepted"))

@@ -17,7 +17,7 @@ from taskloom.operators.joins import having_keys, without_keys
 from taskloom.operators.queueing import enqueue
 from taskloom.plans.admission import grown_queue
 from taskloom.plans.states import write_snapshot
-from taskloom.sources.scratch import materialize, scratch_scope
+from taskloom.scratch import materialize, scratch_scope
 from taskloom.sources.store import Store
 from taskloom.sources.tables import (
     CAPTURED_AUDIT,

@@ -12,9 +12,9 @@ from taskloom.domain import QUEUE_KEY
 from taskloom.operators.constraints import Rules, by_queue_key, queue_rules, run_rules, task_rules
 from taskloom.operators.joins import mark_present
 from taskloom.operators.loading import judge_lines
+from taskloom.scratch import cached, materialize
 from taskloom.sources.dumps import JOB_DUMP, QUEUE_DUMP, TASK_DUMP, decode_lines
 from taskloom.sources.layout import Table
-from taskloom.sources.scratch import cached, materialize
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, REJECTED_LINES, RUNS, TASKS
 

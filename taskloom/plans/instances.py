@@ -24,12 +24,12 @@ from taskloom.functions.values import stack
 from taskloom.operators.constraints import by_queue_key
 from taskloom.operators.deletion import deleted_rows
 from taskloom.operators.fetching import valid_id_calls
-from taskloom.operators.joins import lookup, without_keys
+from taskloom.operators.joins import without_keys
 from taskloom.operators.queueing import due_tasks, enqueue
 from taskloom.operators.states import registered, unique_states
+from taskloom.schemas import TEXT, TIME, schema
+from taskloom.scratch import cached, materialize, scratch_scope
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import TEXT, TIME, schema
-from taskloom.sources.scratch import cached, materialize, scratch_scope
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, TASKS, TENANTS
 from taskloom.sources.versions import ConcurrentUpdate, Version
@@ -107,8 +107,8 @@ class Instance:
             # Other jobs keep no log of actions, so whatever they published counts as a clash.
             if store.version.number - seen.number != _turns(store.version) - _turns(seen):
                 return False
-            theirs = store.appended_since(ACTIONS, seen).select(QUEUED_ID).distinct()
-            if not lookup(actions, theirs, QUEUED_ID, "left_semi").isEmpty():
+            ours = actions.select(QUEUED_ID).distinct()
+            if not ours.join(store.appended_since(ACTIONS, seen), QUEUED_ID).isEmpty():
                 return False
 
     def _own(self, rows: DataFrame, id_column: str) -> DataFrame:

@@ -8,8 +8,8 @@ from taskloom.defaults import EXPORT_TIME, FIRST_REPORT_DAY, LAST_REPORT_DAY
 from taskloom.domain import TASK_KEY
 from taskloom.operators import run_checks, run_stats, sketches
 from taskloom.operators.joins import mark_present
+from taskloom.scratch import materialize
 from taskloom.sources.inputs import Inputs
-from taskloom.sources.scratch import materialize
 from taskloom.sources.store import Store
 from taskloom.sources.tables import RUNS, TASKS
 

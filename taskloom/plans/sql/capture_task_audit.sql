@@ -7,7 +7,8 @@ WITH changes AS (
 SELECT tenant, id, created_at, operation, state, ({{now}}) AS executed_at, 'dba' AS userid,
     'batch' AS app,
     json_object('id', id, 'typ', typ, 'state', state,
-        'created_at', strftime(created_at, '%Y-%m-%dT%H:%M:%S.%fZ'),
-        'not_before', strftime(not_before, '%Y-%m-%dT%H:%M:%S.%fZ'),
-        'inactive_since', strftime(inactive_since, '%Y-%m-%dT%H:%M:%S.%fZ'))::VARCHAR AS row_data
+        'created_at', strftime(created_at, '%Y-%m-%dT%H:%M:%S.%f+00:00'),
+        'not_before', strftime(not_before, '%Y-%m-%dT%H:%M:%S.%f+00:00'),
+        'inactive_since', strftime(inactive_since, '%Y-%m-%dT%H:%M:%S.%f+00:00')
+    )::VARCHAR AS row_data
 FROM changes

@@ -7,8 +7,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taskloom.files import ScratchFolder, unique_name
 from taskloom.session import is_local
-from taskloom.sources.files import ScratchFolder, unique_name
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taskloom import schemas
 from taskloom.session import configure
-from taskloom.sources import schemas
 
 INPUT_SCHEMAS = {
     "tenants": schemas.TENANT,

@@ -16,13 +16,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskloom.files import WRITE_OPTIONS
+from taskloom.functions.times import from_micros
 from taskloom.operators.changes import apply_changes
 from taskloom.operators.joins import without_keys
-from taskloom.sources.files import WRITE_OPTIONS
+from taskloom.schemas import TEXT, schema
+from taskloom.scratch import materialize, output_folder, scratch_scope
 from taskloom.sources.inputs import Inputs
-from taskloom.sources.layout import RowFilter, Table, arrange, tenant_from_folder
-from taskloom.sources.schemas import TEXT, schema
-from taskloom.sources.scratch import materialize, output_folder, scratch_scope
+from taskloom.sources.layout import RowFilter, Table, arrange, tenant_from_folder, within
 from taskloom.sources.versions import Version, Versions, Write
 
 # When a table has this many folders of changes, or of like-sized appends, they are compacted.
@@ -100,14 +101,18 @@ class Store:
         return self._scan(table, writes).select(table.columns) if writes else self._empty(table)
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key the table lacks. Only the months they fall in are searched."""
-        if not (self.holds(table) or table.seed):
+        """Those of `rows` whose key the table lacks.
+
+        A monthly table has its time in its key, and is searched only over the span of `rows`.
+        """
+        if not (self.holds(table) and table.partitioning.is_monthly):
+            return without_keys(rows, self.read(table), table.key)
+        micros = F.unix_micros(table.partitioning.time_column)
+        first, last = rows.agg(F.min(micros), F.max(micros)).first()
+        if first is None:
             return rows
-        in_reach = F.lit(True)
-        if self.holds(table) and table.partitioning.is_monthly:
-            months = table.partitioning.assign(rows).agg(F.min("year_month"), F.max("year_month"))
-            in_reach = F.col("year_month").between(*months.first())
-        return without_keys(rows, self.read(table, lambda old: old.where(in_reach)), table.key)
+        span = within(table, start=from_micros(first), end=from_micros(last + 1))
+        return without_keys(rows, self.read(table, span), table.key)
 
     def initialize(self, *tables: Table) -> None:
         """Write and publish the starting rows of those tables that have not been written yet."""

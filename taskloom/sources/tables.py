@@ -1,8 +1,7 @@
 """The tables that the batch jobs keep in an output folder."""
 
 from taskloom.domain import QUEUE_KEY, RUN_KEY, TASK_ID, TASK_KEY
-from taskloom.sources.layout import BY_TENANT, Table, by_month, by_tier
-from taskloom.sources.schemas import (
+from taskloom.schemas import (
     AUDIT_ENTRY,
     CREATE_CALL,
     DUMP_LINE,
@@ -16,6 +15,7 @@ from taskloom.sources.schemas import (
     TIME,
     schema,
 )
+from taskloom.sources.layout import BY_TENANT, Table, by_month, by_tier
 
 _ENTRY_KEY = ["tenant", "id", "executed_at", "operation", "row_data"]
 

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
-from taskloom.sources.files import Folder
+from taskloom.files import Folder
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -37,7 +37,7 @@ class Version:
 
     number: int = 0
     tables: dict[str, list[Write]] = field(default_factory=dict)
-    marks: dict[str, int | str | None] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
 
 
 class Versions:

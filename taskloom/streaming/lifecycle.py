@@ -1,6 +1,7 @@
 """Streams that move tasks through their life: creation, admission, release and deletion."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,17 @@ from taskloom.defaults import EXPORT_TIME
 from taskloom.domain import QUEUE_KEY, QUEUED_ID, TASK_ID
 from taskloom.functions.times import instant, year_month
 from taskloom.functions.values import stack
-from taskloom.operators import ingest, queueing
+from taskloom.operators import queueing
 from taskloom.operators.deletion import deleted_rows
 from taskloom.operators.fetching import valid_id_calls
 from taskloom.operators.joins import having_keys, without_keys
 from taskloom.plans.admission import grown_queue
+from taskloom.plans.calls import store_new_tasks
+from taskloom.schemas import TEXT, TIME, schema
+from taskloom.scratch import materialize
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import TEXT, TIME, schema
-from taskloom.sources.scratch import materialize
 from taskloom.sources.store import Store
-from taskloom.sources.tables import NEW_TASKS, QUEUE, REJECTED_REQUESTS, TASKS
+from taskloom.sources.tables import NEW_TASKS, QUEUE, TASKS
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock
 
 _RELEASE = schema(tenant=TEXT, task_id=TEXT, task_created_at=TIME, not_before=TIME, queued_at=TIME)
@@ -32,17 +34,12 @@ def stream_create_tasks(
 ) -> DataFrame:
     """Turn arriving create calls into stored tasks, each exactly once, and quarantine bad calls.
 
-    The tasks and their ids are those that the batch job would make. Returns the task table.
+    The tasks and their ids are those that the batch job would make. Copies of a call are recognised
+    in the stored tables, so the stream keeps no state. Returns the task table.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("create_tasks", store, pace)
-
-    def apply(parsed: DataFrame) -> None:
-        store.append(NEW_TASKS, ingest.accepted_tasks(parsed))
-        store.append(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
-
-    requests = feed.without_copies(feed.read("create_requests"), ["request_key"], "received_at")
-    feed.run(ingest.parse_requests(requests), apply)
+    feed.run(feed.read("create_requests"), partial(store_new_tasks, store))
     return store.read(NEW_TASKS).select(
         "request_key", *TASKS.columns, year_month("created_at").alias("year_month")
     )
@@ -58,7 +55,7 @@ def stream_enqueue(
 ) -> DataFrame:
     """Admit each arriving live task to the queue exactly once, and return the whole queue.
 
-    A task is held against the queue as it was at the start, so rows that share an id are treated
+    Whether an id is queued is judged by the exported queue, so rows that share an id are treated
     alike whichever batch they come in.
     """
     store = Store(spark, data_dir, out_dir)
@@ -79,7 +76,7 @@ def stream_soft_delete(
 ) -> DataFrame:
     """Merge arriving delete calls into the task table, and return that table.
 
-    Spark's state keeps the earliest call per id. Calls are judged against the starting tables, so
+    Spark's state keeps the earliest call per id. Calls are judged against the exported tables, so
     an earlier call that arrives late moves the time of a deletion back.
     """
     store = Store(spark, data_dir, out_dir)

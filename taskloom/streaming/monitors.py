@@ -15,8 +15,8 @@ from taskloom.operators import run_checks, traffic
 from taskloom.operators.changes import diff_rows
 from taskloom.operators.fetching import valid_id_calls
 from taskloom.operators.joins import having_keys
+from taskloom.schemas import BIGINT, CALL, TEXT, TIME, schema
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import BIGINT, CALL, TEXT, TIME, schema
 from taskloom.sources.store import Store
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock
 

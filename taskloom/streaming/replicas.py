@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from taskloom.domain import TASK_ID, TASK_KEY, TERMINAL_STATES
 from taskloom.operators import audit_log
 from taskloom.operators.joins import having_keys
+from taskloom.schemas import AUDIT_ENTRY, BIGINT, TASK, TEXT, TIME, schema
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import AUDIT_ENTRY, BIGINT, TASK, TEXT, TIME, schema
 from taskloom.sources.store import Store
 from taskloom.sources.tables import SKIPPED_ENTRIES
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace

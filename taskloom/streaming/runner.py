@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.sources.scratch import materialize, scratch_scope
+from taskloom.functions.times import from_micros
+from taskloom.scratch import materialize, scratch_scope
 from taskloom.sources.store import Store
 from taskloom.sources.versions import ConcurrentUpdate
 
@@ -20,8 +21,8 @@ class Pace:
     interval          Such as "1 minute": look for new files that often, without end. By default the
                       stream works off the files that are there, and returns.
     files_per_batch   The most files of each input in one batch; the rest follow in later ones.
-    max_lateness      Such as "7 days": remember rows only for so long to recognise their copies,
-                      which bounds that state, and ignore rows that come later still. By default no
+    max_lateness      Such as "7 days". Streams that remember rows to recognise their copies then do
+                      so only for that long, and ignore rows that come later still. By default no
                       row is too late.
     """
 
@@ -58,8 +59,8 @@ class Feed:
         """The latest time in this batch or an earlier one. It is published with the batch."""
         mark = f"{self.name}.clock"
         latest = F.greatest(F.max(F.unix_micros(time_column)), F.lit(self.store.marks.get(mark)))
-        micros = self.store.marks[mark] = arrivals.select(latest).first()[0]
-        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+        self.store.marks[mark] = arrivals.select(latest).first()[0]
+        return from_micros(self.store.marks[mark])
 
     def run(
         self, stream: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append"

@@ -14,9 +14,9 @@ from taskloom.operators.joins import having_keys, lookup
 from taskloom.operators.queueing import enqueue
 from taskloom.operators.traffic import all_calls
 from taskloom.plans.states import write_snapshot
+from taskloom.schemas import CALL, CREATE_CALL, INT, LIST_CALL, TEXT, schema
+from taskloom.scratch import materialize
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import CALL, CREATE_CALL, INT, LIST_CALL, TEXT, schema
-from taskloom.sources.scratch import materialize
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, REJECTED_REQUESTS, SNAPSHOT, TASKS
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace
@@ -87,8 +87,8 @@ def _list(store: Store, requests: DataFrame) -> DataFrame:
 
 def _create(store: Store, requests: DataFrame) -> DataFrame:
     parsed = materialize(ingest.parse_requests(requests))
-    store.append(TASKS, ingest.accepted_tasks(parsed))
-    store.append(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
+    store.insert_missing(TASKS, ingest.accepted_tasks(parsed))
+    store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
     return _respond(ingest.assign_ids(parsed, "received_at", "request_key"), "create", "id")
 
 

@@ -10,8 +10,8 @@ from taskloom.domain import SNAPSHOT_CAP, TASK_ID
 from taskloom.operators.joins import having_keys, without_keys
 from taskloom.operators.snapshot import state_snapshot
 from taskloom.operators.states import derived_state, registered
+from taskloom.schemas import BIGINT, FLAG, TASK, schema
 from taskloom.sources.layout import Table
-from taskloom.sources.schemas import BIGINT, FLAG, TASK, schema
 from taskloom.sources.store import Store
 from taskloom.sources.tables import SNAPSHOT, TENANTS
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock

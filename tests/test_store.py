@@ -9,8 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from taskloom.scratch import materialize, scratch_scope, shared_folder
 from taskloom.sources import store as store_module
-from taskloom.sources.scratch import materialize, scratch_scope, shared_folder
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, RESTORED_TASKS, TASKS
 from taskloom.sources.versions import ConcurrentUpdate, Version, Versions

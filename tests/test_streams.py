@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from taskloom import streaming
+from taskloom import plans, streaming
 from taskloom.plain_sql import has_plain_sql
 from taskloom.sources import tables
 from taskloom.sources.store import Store
@@ -86,12 +86,20 @@ def test_a_bad_call_is_quarantined_once_however_often_it_comes(spark, data, out)
     assert values(rejected, "request_key", "reason") == [("bad", "bad_type")]
 
 
-def test_a_lateness_bound_is_opt_in_and_ignores_older_calls(spark, data, out):
+def test_the_stream_takes_over_from_the_batch_job(spark, data, out):
+    plans.create_tasks(spark, data.add(create_requests=[create_call("old")]), out)
+    data.add(create_requests=[create_call("new")])
+    tasks = streaming.stream_create_tasks(spark, data.path, out)
+    assert values(tasks, "request_key") == ["new", "old"]
+
+
+def test_a_lateness_bound_ignores_only_older_calls(spark, data, out):
     for key, age in enumerate([0, 0, 2, 4]):
         data.add(create_requests=[create_call(key, received_at=NOW - age * DAY)])
-        pace = Pace(max_lateness="3 days")
-        tasks = streaming.stream_create_tasks(spark, data.path, out, pace=pace)
-    assert values(tasks, "request_key") == ["0", "1", "2"]
+        rates = streaming.stream_request_rates(
+            spark, data.path, out, period="1 day", slide="1 day", pace=Pace(max_lateness="3 days")
+        )
+    assert values(rates, "period_start", "n_create") == [(NOW - 2 * DAY, 1), (NOW, 2)]
 
 
 def test_a_late_entry_does_not_revive_a_removed_row(spark, data, out):
