@@ -11,22 +11,28 @@ from taskloom.functions.values import evaluate_once
 # Without these, Spark leaves out null fields and cuts times to milliseconds.
 LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": RFC3339_FORMAT, "timeZone": "UTC"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = uuid.uuid4().hex[:16]
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_NONCE = f"_{uuid.uuid4().hex[:12]}"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add a struct of the given top-level fields; null unless `text` is exactly one JSON object.
 
-    `fields` is DDL such as `a string, b variant`. Spark stops reading at the end of the first
-    value and would overlook trailing text. So the text is read as the first of two array elements:
-    the second, a mark that no caller knows, is reached only if nothing stands between them.
+    `fields` is DDL such as `a string, b variant`. Left to itself Spark is lenient in two ways. It
+    reads on after an error within a field, so its mark for a corrupt record is asked for. And it
+    overlooks text after the first value, so that value is read as the first of a pair. The second
+    is reached only if nothing stands between them, and no text can imitate it or its frame.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _end string>>", _STRICT_JSON)
-    elements = F.col(name)
-    is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["_end"] == _END_MARK)
-    return evaluate_once(rows, name, parsed).withColumn(name, F.when(is_whole, F.get(elements, 0)))
+    framed = F.concat(F.lit(f'{{"{_NONCE}":['), text, F.lit(f',{{"{_NONCE}":true}}]}}'))
+    frame = f"{_NONCE} array<struct<{fields}, {_NONCE} boolean>>, corrupt string"
+    parsed = evaluate_once(rows, name, F.from_json(framed, frame, _STRICT_JSON))
+    pair, corrupt = F.col(name)[_NONCE], F.col(name)["corrupt"]
+    is_whole = corrupt.isNull() & F.get(pair, 1)[_NONCE]
+    return parsed.withColumn(name, F.when(is_whole, F.get(pair, 0)))
 
 
 def string_value(value: Column) -> Column:

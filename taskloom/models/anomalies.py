@@ -21,6 +21,8 @@ _TELLING_ROWS = 3
 _TELLING_HOURS = 48
 # The least spread of log latencies assumed, so that a constant latency can still be scored.
 _MIN_LATENCY_SPREAD = 0.1
+# The distance between the quartiles of a standard normal distribution.
+_NORMAL_QUARTILE_RANGE = 1.349
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
@@ -33,7 +35,9 @@ def _signed_root(excess: Column, surprise: Column) -> Column:
     return F.signum(excess) * F.sqrt(F.greatest(2 * surprise, F.lit(0.0)))
 
 
-def _metric(hours: DataFrame, name: str, observed: Column, expected: Column, residual: Column):
+def _metric(
+    hours: DataFrame, name: str, observed: Column, expected: Column, residual: Column
+) -> DataFrame:
     return hours.select(
         "tenant",
         "hour_start",
@@ -52,43 +56,56 @@ def _hourly(rows: DataFrame, moment: str, as_of: datetime, *aggregates: Column)
     return hours.agg(F.count("*").alias("n_rows"), *aggregates)
 
 
-def volume_residuals(tasks: DataFrame, as_of: datetime) -> DataFrame:
-    """New tasks in every hour since the tenant's first day, silent hours included.
-
-    Expected is the daily level of the surrounding weeks, times the tenant's factor for the weekday,
-    times its share for the hour of day.
-    """
-    counts = F.map_from_entries(F.collect_list(F.struct(F.hour("hour_start"), "n_rows")))
+def _daily_volumes(tasks: DataFrame, as_of: datetime) -> DataFrame:
+    """Every day since each tenant's first, with its `total` of new tasks and 24 `counts`."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("hour_start"), "n_rows")))
     busy_days = (
         _hourly(tasks, "created_at", as_of)
         .groupBy("tenant", F.to_date("hour_start").alias("day"))
-        .agg(counts.alias("counts"), F.sum("n_rows").alias("total"))
+        .agg(by_hour.alias("by_hour"), F.sum("n_rows").alias("total"))
     )
     all_days = F.explode(F.sequence(F.min("day"), F.to_date(instant(as_of) - timedelta(hours=1))))
     calendar = busy_days.groupBy("tenant").agg(all_days.alias("day"))
+    counts = [F.coalesce(F.try_element_at("by_hour", F.lit(h)), F.lit(0)) for h in range(24)]
     days = calendar.join(busy_days, ["tenant", "day"], "left").fillna({"total": 0})
+    return days.select("tenant", "day", "total", F.array(*counts).alias("counts"))
+
+
+def _with_usual_volume(days: DataFrame) -> DataFrame:
+    """Add the `usual_total` of each day and the tenant's `shares` of the 24 hours.
 
+    One imagined task is added to each count, which keeps every expectation above zero.
+    """
     always = Window.partitionBy("tenant")
     nearby = always.orderBy("day").rowsBetween(-_LEVEL_REACH_DAYS, _LEVEL_REACH_DAYS)
-    same_weekday = Window.partitionBy("tenant", F.weekday("day"))
-    by_hour = [F.coalesce(F.try_element_at("counts", F.lit(h)), F.lit(0)) for h in range(24)]
-    # One imagined task per weekday and per hour keeps every expectation above zero.
-    overall = F.sum("total").over(always)
-    level = (F.sum("total").over(nearby) + 1) / F.count("*").over(nearby)
-    shares = [(F.sum(count).over(always) + 1) / (overall + 24) for count in by_hour]
+    all_hours = F.sum("total").over(always) + 24
+    shares = [(F.sum(F.col("counts")[h]).over(always) + 1) / all_hours for h in range(24)]
     levelled = days.withColumns(
-        {"level": level, "mean": F.avg("total").over(always), "shares": F.array(*shares)}
-    )
-    weekday_factor = (F.sum("total").over(same_weekday) + 1) / (
-        F.count("*").over(same_weekday) * F.col("mean") + 1
+        {
+            "level": (F.sum("total").over(nearby) + 1) / F.count("*").over(nearby),
+            "mean": F.avg("total").over(always),
+            "shares": F.array(*shares),
+        }
     )
+    same_weekday = Window.partitionBy("tenant", F.weekday("day"))
+    if_average = F.count("*").over(same_weekday) * F.col("mean")
+    weekday_factor = (F.sum("total").over(same_weekday) + 1) / (if_average + 1)
+    return levelled.withColumn("usual_total", F.col("level") * weekday_factor)
+
+
+def volume_residuals(tasks: DataFrame, as_of: datetime) -> DataFrame:
+    """New tasks in every hour since the tenant's first day, silent hours included.
+
+    Expected is the daily level of the surrounding weeks, times the tenant's factor for the weekday,
+    times its share for the hour of day.
+    """
     hours = (
-        levelled.withColumn("level", F.col("level") * weekday_factor)
-        .select("*", F.posexplode(F.array(*by_hour)).alias("hour", "n_rows"))
+        _with_usual_volume(_daily_volumes(tasks, as_of))
+        .select("*", F.posexplode("counts").alias("hour", "n_rows"))
         .withColumn("hour_start", F.timestamp_add("HOUR", "hour", F.col("day").cast("timestamp")))
         .where(F.col("hour_start") < F.date_trunc("hour", instant(as_of)))
     )
-    observed, expected = F.col("n_rows"), F.col("level") * F.get("shares", F.col("hour"))
+    observed, expected = F.col("n_rows"), F.col("usual_total") * F.get("shares", F.col("hour"))
     residual = _signed_root(observed - expected, _surprise(observed, expected))
     return _metric(hours, "task_volume", observed, expected, residual)
 
@@ -136,7 +153,7 @@ def flag_anomalies(residuals: DataFrame, threshold: float) -> DataFrame:
     telling = F.when(F.col("n_rows") >= _TELLING_ROWS, residual)
     quartiles = F.percentile(telling, [0.25, 0.75]).over(history)
     is_known = F.count(telling).over(history) >= _TELLING_HOURS
-    typical = F.when(is_known, (quartiles[1] - quartiles[0]) / 1.349)
+    typical = F.when(is_known, (quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE)
     scored = candidates.withColumn("score", residual / F.greatest(typical, F.lit(1.0)))
     flagged = scored.withColumn("is_anomaly", F.abs("score") >= threshold).drop("residual")
     return flagged.where(is_active | F.col("is_anomaly"))

@@ -97,6 +97,8 @@ class Feed:
         """
         last_batch = f"{self.name}.last_batch"
         self.store.reload()
+        if batch_id < self.store.marks.get(last_batch, -1):
+            raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
         while batch_id > self.store.marks.get(last_batch, -1):
             apply()
             self.store.marks[last_batch] = batch_id

@@ -115,7 +115,7 @@ def test_only_one_strict_object_is_read(spark):
         '{"b": {"a": "x"}}': None,
         '{"A": "x"}': None,
     }
-    others = [None, "", "null", '"a"', '[{"a": "x"}]', '{"a": "x"}{}', '{"a": "x"},{"_end": ""}]']
+    others = [None, "", "null", '"a"', '[{"a": "x"}]', '{"a": "x"}{}', '{"a": "x"},{}],"b":[{}']
     others += ["{'a': 'x'}", '{a: "x"}', '{"a": "x",}', '{"b": 01}', '{"b": NaN}', '{"b": "\\q"}']
     texts = spark.createDataFrame([(text,) for text in [*objects, *others]], "text string")
     read = with_json_object(texts, "object", F.col("text"), "a variant").dropna(subset="object")
