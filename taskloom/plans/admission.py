@@ -36,10 +36,10 @@ def populate_queue(
     as_of: datetime = EXPORT_TIME,
     limit: int | None = ADMISSION_LIMIT,
 ) -> DataFrame:
-    """Admit each tenant's oldest waiting tasks to the queue, and return the whole queue.
+    """Do one tick of the admission timer: queue each tenant's `limit` oldest created tasks.
 
     Tasks are picked from the published snapshot, which is made first if there is none. Until it is
-    refreshed, another run picks the same tasks and adds nothing.
+    refreshed, another run picks the same tasks and adds nothing. Returns the whole queue.
     """
     store = Store(spark, data_dir, out_dir)
     snapshot = published_snapshot(store, as_of)
@@ -57,7 +57,7 @@ def admit_from_stale_snapshot(
     backup_time: datetime = BACKUP_TIME,
     limit: int | None = ADMISSION_LIMIT,
 ) -> DataFrame:
-    """Admit tasks from the snapshot of the task backup, and return what became of each pick.
+    """Run admission on a snapshot as old as the task backup, and return what became of each pick.
 
     Picks that have been queued or removed since use up their place without being admitted. Picks
     that have ended since are admitted all the same, which is the price of a stale snapshot.
@@ -98,15 +98,19 @@ def drain_backlog(
 
 
 def due_tasks(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
-    """List the queue rows that may run now: at or past their time, not running and not ended."""
+    """Return the work that workers could pick up at `as_of`.
+
+    That is every queue row whose time has come, which is not running, and whose task is still live.
+    """
     inputs = Inputs(spark, data_dir)
     return queueing.due_tasks(inputs.read("tasks"), inputs.read("task_queue"), as_of)
 
 
 def prune_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove the queue rows of ended and missing tasks, and report per tenant what was done.
+    """Clear the queue of rows whose task has ended or is gone, which nothing else ever removes.
 
-    A row flagged as running is always kept, since a worker may still hold it.
+    A row flagged as running is always kept, since a worker may still hold it. Returns how many rows
+    each tenant keeps and loses.
     """
     store = Store(spark, data_dir, out_dir)
     fates = materialize(queueing.with_pruning_fate(store.read(QUEUE), store.read(TASKS)))

@@ -26,10 +26,10 @@ def capture_task_audit(
     userid: str = "dba",
     app: str | None = "batch",
 ) -> DataFrame:
-    """Log every insert, update and removal between the task backup and the tasks, with row images.
+    """Write the audit entries that lead from the task backup to the present tasks.
 
-    The entries are appended to an audit table by tenant and month, which is returned. Capturing the
-    same two versions again adds nothing.
+    This stands in for a trigger where only exports are at hand. The entries are appended to a
+    table by tenant and month, which is returned. Capturing the same versions again adds nothing.
     """
     store = Store(spark, data_dir, out_dir)
     before, after = store.inputs.read("task_backup"), store.inputs.read("tasks")
@@ -47,7 +47,7 @@ def restore_to_point_in_time(
     backup_time: datetime = BACKUP_TIME,
     restore_time: datetime = RESTORE_TIME,
 ) -> DataFrame:
-    """Rebuild the task table as of `restore_time` by replaying the audit log over the backup.
+    """Recover the task table of `restore_time` by replaying the audit log over the backup.
 
     An entry whose image has no readable `created_at` matches no row, and is quarantined.
     """
@@ -65,22 +65,32 @@ def restore_to_point_in_time(
 
 
 def task_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the audit log into a history of each task's versions and when each of them held."""
+    """Build a slowly changing dimension of tasks: a row per version, with the span it held for.
+
+    Updates that change nothing start no version. `valid_to` is null while a version still holds.
+    """
     return audit_history.version_history(Inputs(spark, data_dir).read("task_audit"))
 
 
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who changed which field of a task, when, and from what to what."""
+    """Break logged updates down into single fields, each with its old and new value and its author.
+
+    An update is compared with the task's entry before it; `entry_no` is its place in that log.
+    """
     return audit_history.field_changes(Inputs(spark, data_dir).read("task_audit"))
 
 
 def illegal_audit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find logged changes that the lifecycle forbids, such as reopening a task that had ended."""
+    """Flag audit entries that cannot follow from the entry before them.
+
+    They point to a lost entry or a write that bypassed the service: a log that starts without an
+    insert, a second insert, a change after removal, or an ended task that changes its state.
+    """
     return audit_history.illegal_transitions(Inputs(spark, data_dir).read("task_audit"))
 
 
 def reconcile_audit_with_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the audit log and the task table disagree, which reveals lost entries.
+    """Check that replaying the audit log would give the task table, and list the rows where not.
 
     A row may be `never_logged`, be `still_present` after its removal, be gone with its
     `removal_not_logged`, or have values in which it `differs` from its last image.
@@ -90,20 +100,30 @@ def reconcile_audit_with_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fetch call, recover from the audit log how its task was stored at that moment."""
+    """Look back in the audit log to the stored row that each fetch call would have found.
+
+    This settles what a caller could have seen at the time. `outcome` is `present`, `removed` or
+    `no_entry`, and `as_of` is the time of the entry that decided it.
+    """
     inputs = Inputs(spark, data_dir)
     calls = valid_id_calls(inputs.read("id_requests"), "GET").distinct()
     return audit_history.stored_as_of(calls, inputs.read("task_audit"))
 
 
 def audit_actor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each month what every database user and application did to tasks."""
+    """Total the logged inserts, updates and removals by month, user and application.
+
+    The numbers of tenants and tasks touched show whether an actor's reach fits its role.
+    """
     return audit_review.actor_activity(Inputs(spark, data_dir).read("task_audit"))
 
 
 def sample_audit_entries(
     spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of audit entries from every tenant and operation."""
+    """Pick `size` audit entries at random per tenant and operation, for spot checks by hand.
+
+    The same seed picks the same entries. `sample_weight` is how many entries each pick stands for.
+    """
     audit = Inputs(spark, data_dir).read("task_audit")
     return audit_review.stratified_sample(audit, ["tenant", "operation"], size, seed)

@@ -23,10 +23,10 @@ def store_new_tasks(store: Store, requests: DataFrame) -> None:
 
 
 def create_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn create calls into stored tasks with time-sortable ids, and quarantine the bad ones.
+    """Ingest the backlog of create calls: good ones become tasks, bad ones go to a quarantine.
 
-    Tasks are appended by tenant and month. A call that comes twice, or again in a later run, is
-    stored once. Returns every call's outcome, read back from the task table and the quarantine.
+    Tasks get time-sortable ids and are appended by tenant and month. A call that comes twice, or
+    again in a later run, is stored once. Returns every call's outcome, read back from both tables.
     """
     store = Store(spark, data_dir, out_dir)
     store_new_tasks(store, store.inputs.read("create_requests"))
@@ -49,7 +49,11 @@ def check_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def get_tasks(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
-    """Answer every fetch call with its task's live state, reporting misses and invalid ids."""
+    """Look up the task that each fetch call asks for, in the state it has at `as_of`.
+
+    Returns a row per call; one whose id is unknown or misspelled says so in `outcome`. Where an id
+    is shared, the task created first answers.
+    """
     inputs = Inputs(spark, data_dir)
     calls = fetching.id_calls(inputs.read("id_requests"), "GET").distinct()
     answers = fetching.get_tasks(calls, inputs.read("tasks"), inputs.read("task_queue"), as_of)
@@ -63,7 +67,7 @@ def list_tasks(
     as_of: datetime = EXPORT_TIME,
     cap: int | None = SNAPSHOT_CAP,
 ) -> DataFrame:
-    """Answer every list call with a filtered page of the state snapshot and a cursor to the next.
+    """Serve all list calls at once, each with the page and cursor that the snapshot gives it.
 
     Returns a row per call and listed task, `pos` counting from 1. An empty page or a bad request
     gives a single row with `pos` 0.
@@ -86,9 +90,10 @@ def list_tasks(
 def soft_delete_tasks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, protect_running: bool = True
 ) -> DataFrame:
-    """Merge all delete calls into the task table as soft deletes, sparing running and ended tasks.
+    """Carry out the delete calls by marking their tasks as deleted; no row is removed.
 
-    The queue is left as it is. Returns the new version of the task table.
+    Tasks that are running or have ended stay as they are, and so does the queue. Returns the new
+    version of the task table.
     """
     store = Store(spark, data_dir, out_dir)
     calls = fetching.valid_id_calls(store.inputs.read("id_requests"), "DELETE")
@@ -101,9 +106,10 @@ def soft_delete_tasks(
 def delete_outcomes(
     spark: SparkSession, data_dir: str, *, protect_running: bool = True
 ) -> DataFrame:
-    """Give each delete call its verdict: deleted, already deleted, forbidden, not found or bad id.
+    """Work out the answer that each delete call gets, with its HTTP status, and change nothing.
 
-    A repeated delete succeeds and reports the time of the original one.
+    The first call for a task deletes it. Later ones succeed too and report the first one's time, so
+    that callers can safely try again. A task that is running or has run is `forbidden`.
     """
     inputs = Inputs(spark, data_dir)
     calls = fetching.id_calls(inputs.read("id_requests"), "DELETE").distinct()

@@ -32,11 +32,14 @@ from taskloom.sources.tables import (
 def service_cycle(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Run the whole service once: create, delete, refresh, admit and refresh, with an audit trail.
+    """Take the tables through one whole turn of the service, keeping an audit trail.
 
-    Each stage publishes its tables together with a note that it is finished. Started again with the
-    same `out_dir` and `as_of`, the cycle goes on after the last finished stage; with another
-    `as_of` it is a new cycle on the same tables. Returns each tenant's totals in those tables.
+    Create and delete calls are applied, the snapshot is refreshed, tasks are admitted from it, and
+    it is refreshed again. Each stage publishes its tables together with a note that it is finished.
+    Started again with the same `out_dir` and `as_of`, the cycle goes on after the last finished
+    stage; with another `as_of` it is a new cycle on the same tables.
+
+    Returns each tenant's totals in those tables.
     """
     store = Store(spark, data_dir, out_dir)
     cycle = as_utc(as_of).isoformat()

@@ -20,14 +20,14 @@ from taskloom.sources.tables import QUEUE, REJECTED_LINES, RUNS, TASKS
 
 
 def load_task_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the dump's task lines under the null, check and uniqueness constraints."""
+    """Bulk-load the dump's task lines, letting in only those that the task table would accept."""
     store = Store(spark, data_dir, out_dir)
     decoded = decode_lines(store.inputs.read("dump_lines"), TASK_DUMP)
     return _load(store, TASKS, decoded, task_rules())
 
 
 def load_queue_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the dump's queue lines under the null, check, primary and foreign key constraints."""
+    """Bulk-load the dump's queue lines, which must also refer to a stored task."""
     store = Store(spark, data_dir, out_dir)
     decoded = decode_lines(store.inputs.read("dump_lines"), QUEUE_DUMP)
     decoded = mark_present(decoded, by_queue_key(store.read(TASKS)), QUEUE_KEY, "has_task")
@@ -37,7 +37,7 @@ def load_queue_dump(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def load_job_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the dump's job lines under the null, check and uniqueness constraints."""
+    """Bulk-load the dump's job lines, letting in only those that the table of runs would accept."""
     store = Store(spark, data_dir, out_dir)
     return _load(store, RUNS, decode_lines(store.inputs.read("dump_lines"), JOB_DUMP), run_rules())
 

@@ -124,10 +124,10 @@ def parallel_service_instances(
     as_of: datetime = EXPORT_TIME,
     instances: int = 3,
 ) -> DataFrame:
-    """Let several instances delete, admit and claim tasks at once, losing no update.
+    """Run several instances side by side, each deleting, admitting and claiming its share of tasks.
 
-    Between them the instances cover every task, and none is claimed twice. Each has an admission
-    limit of its own. Returns the log of which instance did what to which task.
+    Between them they cover every task, no change is lost, and no task is claimed twice. Each has an
+    admission limit of its own. Returns the log of which instance did what to which task.
     """
     store = Store(spark, data_dir, out_dir)
     store.initialize(TASKS, QUEUE, ACTIONS)

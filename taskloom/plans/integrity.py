@@ -39,7 +39,10 @@ def _findings(rows_by_table: dict[str, DataFrame], detail: str) -> DataFrame:
 
 
 def validate_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored rows that break a check constraint, naming every rule that each breaks."""
+    """Audit the task, legacy, queue and run tables for values that should never have been stored.
+
+    Returns each offending row's table, id and time, with the names of the rules that it breaks.
+    """
     inputs = Inputs(spark, data_dir)
     rules = {
         "tasks": constraints.task_rules(),
@@ -52,7 +55,10 @@ def validate_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids that occur more than once within a tenant, and would multiply rows in a join."""
+    """Report each id that a tenant uses more than once in a table, and how often.
+
+    The tables' keys include a time, so they do not rule this out, but joins and cursors assume it.
+    """
     inputs = Inputs(spark, data_dir)
 
     def repeats(table: str, column: str) -> DataFrame:
@@ -63,7 +69,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find queue rows and runs without their task, and tasks without a registered tenant."""
+    """Report dangling rows: those that point to a task or a tenant that does not exist.
+
+    For a queue row, `reason` tells a missing task from one whose creation time merely differs.
+    """
     inputs = Inputs(spark, data_dir)
     tasks = inputs.read("tasks")
     orphans = {
@@ -89,5 +98,8 @@ def register_missing_tenants(
 
 
 def id_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the time inside each id with its creation time, to show where id order holds."""
+    """Measure per tenant how well the times inside task ids agree with `created_at`.
+
+    Listings and admission take id order for age order, which is only as true as this report shows.
+    """
     return task_stats.id_clock_skew(Inputs(spark, data_dir).read("tasks"))

@@ -20,9 +20,10 @@ from taskloom.sources.tables import MIGRATED_TASKS, REJECTED_LEGACY
 def migrate_legacy_tasks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Move legacy tasks to the current layout, by tenant and tier, and return the new table.
+    """Convert legacy tasks, which stored every state, to the layout that stores only their end.
 
-    Rows of an unknown type or state are quarantined with the rules that they break.
+    Rows of an unknown type or state are quarantined with the rules that they break. Returns the new
+    table, which is partitioned by tenant and tier.
     """
     store = Store(spark, data_dir, out_dir)
     migrated, rejected = migrate_legacy(store.inputs.read("legacy_tasks"), as_of)

@@ -12,7 +12,10 @@ from taskloom.sources.inputs import Inputs
 def predict_run_failure(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from the runs before `cutoff` how likely each later run is to fail."""
+    """Score each run from `cutoff` on with its chance of failing, from a model of the earlier ones.
+
+    Only what was known when the run started is used. The true `label` comes along for evaluation.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.predict_failure(inputs.read("job_runs"), inputs.read("tasks"), cutoff)
 
@@ -20,7 +23,10 @@ def predict_run_failure(
 def predict_run_duration(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from the runs before `cutoff` how long each later run will take, to set timeouts by."""
+    """Predict the length of each run from `cutoff` on, from a model of the earlier ones.
+
+    This gives timeouts that fit the tenant and type. `actual_seconds` comes along for evaluation.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.predict_duration(inputs.read("job_runs"), inputs.read("tasks"), cutoff)
 
@@ -28,14 +34,20 @@ def predict_run_duration(
 def forecast_task_arrivals(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_FORECAST_DAY, days: int = 14
 ) -> DataFrame:
-    """Forecast each tenant's daily new tasks, and set the forecast beside what came."""
+    """Project each tenant's number of new tasks over the `days` from `first_day`, to plan capacity.
+
+    Only earlier tasks shape the forecast. `n_actual` is what the table holds for the day.
+    """
     return arrivals.forecast_arrivals(Inputs(spark, data_dir).read("tasks"), first_day, days)
 
 
 def cluster_tenant_workloads(
     spark: SparkSession, data_dir: str, *, clusters: int = 4, min_tasks: int = 10
 ) -> DataFrame:
-    """Group tenants by when in the day they create tasks, so unlike peaks can share workers."""
+    """Cluster tenants by their daily rhythm, so that those with unlike peaks can share workers.
+
+    A tenant with fewer than `min_tasks` tasks has no rhythm to speak of, and gets no row.
+    """
     profiles = workloads.hourly_profiles(Inputs(spark, data_dir).read("tasks"), min_tasks)
     return workloads.cluster_profiles(profiles, clusters)
 

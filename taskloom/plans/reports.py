@@ -14,7 +14,10 @@ from taskloom.sources.inputs import Inputs
 
 
 def state_counts(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
-    """Count tasks for every combination of tenant, type and state, with all subtotals."""
+    """Build a cube of task counts by tenant, type and state, for dashboards to read any total from.
+
+    A null in one of the three columns means all of its values.
+    """
     inputs = Inputs(spark, data_dir)
     states = current_states(inputs.read("tasks"), inputs.read("task_queue"), as_of)
     return task_stats.state_counts(states)
@@ -27,14 +30,20 @@ def daily_backlog(
     first_day: date = FIRST_REPORT_DAY,
     last_day: date = LAST_REPORT_DAY,
 ) -> DataFrame:
-    """Track each tenant's new, closed and still open tasks for every day."""
+    """Chart each tenant's backlog day by day: tasks opened, tasks closed, and the balance.
+
+    Days without activity have a row too, so that the series has no gaps.
+    """
     return task_stats.daily_backlog(Inputs(spark, data_dir).read("tasks"), first_day, last_day)
 
 
 def upcoming_releases(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Show hour by hour how many deferred tasks the clock alone will make pending."""
+    """Preview the load that is already booked: deferred tasks by the hour in which they come due.
+
+    Returns a row per tenant and hour, split by type, with the number still deferred after it.
+    """
     inputs = Inputs(spark, data_dir)
     is_postponed = F.col("state").isNull() & (F.col("not_before") > instant(as_of))
     postponed = inputs.read("tasks").where(is_postponed)
@@ -43,13 +52,19 @@ def upcoming_releases(
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each week's new tasks through admission, first run and end."""
+    """Count how far each weekly cohort of a tenant's tasks has come, to show where tasks get stuck.
+
+    The steps are admitted, started and each way of ending. The mean wait for admission is included.
+    """
     inputs = Inputs(spark, data_dir)
     return task_stats.lifecycle_funnel(*map(inputs.read, ("tasks", "task_queue", "job_runs")))
 
 
 def tenant_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each tenant's tasks, runs and share of all worker time per month."""
+    """Meter each tenant's use per month: tasks, runs, worker seconds and its share of that time.
+
+    A run counts wholly in the month in which it started.
+    """
     inputs = Inputs(spark, data_dir)
     return task_stats.monthly_usage(*map(inputs.read, ("tasks", "job_runs", "tenants")))
 
@@ -57,29 +72,38 @@ def tenant_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def completion_curve(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Estimate by type the share of tasks still open at each age, allowing for unfinished ones."""
+    """Draw a survival curve per task type: the chance that a task is still open at each age.
+
+    Unlike a histogram of ended tasks, it is not flattered by leaving out those that are still open.
+    """
     return task_stats.completion_curve(Inputs(spark, data_dir).read("tasks"), as_of)
 
 
 def repeated_submissions(
     spark: SparkSession, data_dir: str, *, max_gap: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
-    """Find create calls that are a caller's retries and would make the same task more than once."""
+    """Trace create calls that a caller sent again back to the original call.
+
+    The service takes every call as new, so each such retry makes a surplus task.
+    """
     return traffic.retried_submissions(Inputs(spark, data_dir).read("create_requests"), max_gap)
 
 
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily call volume, errors and exact latency percentiles per endpoint."""
+    """Summarise the service log by day and route: calls, 4xx and 5xx answers, and latencies."""
     return traffic.endpoint_health(Inputs(spark, data_dir).read("service_log"))
 
 
 def approx_distinct_polled_tasks(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
-    """Estimate how many different tasks each tenant's callers watched over each trailing week."""
+    """Sketch the number of different tasks that a tenant fetched in the `days` up to each day.
+
+    Beside the exact number of fetches, it tells how large a cache would have to be, and its gain.
+    """
     lookups = valid_id_calls(Inputs(spark, data_dir).read("id_requests"), "GET").distinct()
     return sketches.distinct_polled(lookups, days)
 
 
 def approx_hot_tasks(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
-    """Find the few tasks that draw a large share of all fetch calls."""
+    """Spot the heavy hitters: tasks that alone get at least `share` of all tenants' fetch calls."""
     lookups = valid_id_calls(Inputs(spark, data_dir).read("id_requests"), "GET").distinct()
     return sketches.hot_tasks(lookups, share)

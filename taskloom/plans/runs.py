@@ -15,7 +15,10 @@ from taskloom.sources.tables import RUNS, TASKS
 
 
 def run_once_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that overlap an earlier run of their task or follow a successful one."""
+    """Report runs that should not have started, as their task was being run or had succeeded.
+
+    Every earlier run of the task counts. A retry after a failed run has finished is in order.
+    """
     return run_checks.repeated_runs(Inputs(spark, data_dir).read("job_runs"))
 
 
@@ -53,14 +56,21 @@ def stuck_runs(
     as_of: datetime = EXPORT_TIME,
     timeout: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Hold running flags against open runs to find tasks whose worker has died or lost track."""
+    """Report tasks that look abandoned by their worker.
+
+    Either the queue's running flag and the open runs contradict each other, or they agree but the
+    latest open run is older than `timeout`.
+    """
     inputs = Inputs(spark, data_dir)
     queue, runs = inputs.read("task_queue"), inputs.read("job_runs")
     return run_checks.stuck_runs(queue, runs, overdue_before=as_of - timeout)
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str, *, last_attempt: int = 5) -> DataFrame:
-    """Show by task type how often each further attempt succeeds, and how long it waited."""
+    """Tell whether retrying pays: the success rate and mean wait by task type and attempt number.
+
+    Attempts beyond `last_attempt` are counted with it, and runs without a task as type `unknown`.
+    """
     inputs = Inputs(spark, data_dir)
     return run_stats.retry_outcomes(inputs.read("job_runs"), inputs.read("tasks"), last_attempt)
 
@@ -72,21 +82,33 @@ def peak_concurrency(
     first_day: date = FIRST_REPORT_DAY,
     last_day: date = LAST_REPORT_DAY,
 ) -> DataFrame:
-    """Find how many runs each tenant had in progress at once per day, to size its workers."""
+    """Give each tenant's daily peak of simultaneous runs, which is the number of workers it needed.
+
+    Also returns when the peak was first reached, and for how long anything ran that day.
+    """
     return run_stats.peak_concurrency(Inputs(spark, data_dir).read("job_runs"), first_day, last_day)
 
 
 def start_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how long tasks wait between becoming due and their first run."""
+    """Give the exact median and tail of how late tasks start, per tenant and type.
+
+    A task's delay runs from when it was due to its first run, and is negative if that was early.
+    """
     inputs = Inputs(spark, data_dir)
     return run_stats.start_delays(inputs.read("tasks"), inputs.read("job_runs"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str, *, min_runs: int = 5) -> DataFrame:
-    """Find incidents: stretches in which all of a tenant's runs failed, and when it recovered."""
+    """Detect outages as `min_runs` or more failures in a row among all of a tenant's runs.
+
+    Returns each streak's span, its runs and tasks, and the time of the success that ended it.
+    """
     return run_stats.failure_streaks(Inputs(spark, data_dir).read("job_runs"), min_runs)
 
 
 def approx_run_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail run durations of every tenant and month."""
+    """Sketch how long runs take: the 50th, 90th and 99th percentile per tenant and month.
+
+    Each is the duration of a real run, within a thousandth of the true rank.
+    """
     return sketches.duration_quantiles(Inputs(spark, data_dir).read("job_runs"))

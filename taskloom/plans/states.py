@@ -80,8 +80,9 @@ def refresh_state_snapshot(
     backup_time: datetime = BACKUP_TIME,
     cap: int | None = SNAPSHOT_CAP,
 ) -> DataFrame:
-    """Bring the published snapshot up to date, and return the inserts, updates and removals.
+    """Move the published snapshot on to `as_of` by writing only what differs, and return that.
 
+    `operation` is I for a task that enters, U for one that changes and D for one that drops out.
     Readers see the old snapshot until the new one is complete. If there is none yet, that of the
     task backup is published first.
     """
@@ -104,9 +105,10 @@ def refresh_state_snapshot(
 def snapshot_blind_spots(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME, cap: int = SNAPSHOT_CAP
 ) -> DataFrame:
-    """Count the tasks that a fetch call finds but no list call can show, by reason.
+    """Explain, per tenant and state, how many tasks are missing from listings and for what reason.
 
-    The tenant may be unregistered, the id repeated, or the task beyond the snapshot's cap.
+    Callers can fetch such tasks but never come across them: the tenant may be unregistered, the id
+    repeated, or the task older than the snapshot's cap allows.
     """
     inputs = Inputs(spark, data_dir)
     return snapshot.blind_spots(*map(inputs.read, ("tasks", "task_queue", "tenants")), as_of, cap)
@@ -121,7 +123,7 @@ def filter_tasks(
     state: str | None = "pending",
     anchor: str | None = _START_OF_2024,
 ) -> DataFrame:
-    """Select all tasks of a type and live state with ids below an anchor, without paging.
+    """Search every tenant's live states by type, state and upper id bound, with no page limit.
 
     A filter that is None does not apply, and `processing` is accepted for `running`.
     """
@@ -160,7 +162,10 @@ def newest_pending_page(
     typ: str | None = "type_a",
     per_page: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """Give each tenant the first page of its pending tasks of one type, from the live states."""
+    """Show the top of each tenant's list of pending tasks as it is now, bypassing the snapshot.
+
+    Returns up to `per_page` rows per tenant, newest first, and a cursor where the page is full.
+    """
     inputs = Inputs(spark, data_dir)
     states = unique_states(inputs.read("tasks"), inputs.read("task_queue"), as_of)
     return listing.first_pages(listing.filter_tasks(states, typ, "pending"), per_page)

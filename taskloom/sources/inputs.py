@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taskloom import schemas
+from taskloom.files import Folder
 from taskloom.session import configure
 
 INPUT_SCHEMAS = {
@@ -35,6 +36,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int, spread: bool = False) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.folder} has no {name}.parquet")
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a glob may also match a single file.

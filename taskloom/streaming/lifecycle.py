@@ -32,7 +32,7 @@ RELEASED_TASKS = Table("released_tasks", _RELEASE, QUEUE_KEY)
 def stream_create_tasks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn arriving create calls into stored tasks, each exactly once, and quarantine bad calls.
+    """Ingest create calls as they arrive: good ones become tasks, bad ones go to a quarantine.
 
     The tasks and their ids are those that the batch job would make. Copies of a call are recognised
     in the stored tables, so the stream keeps no state. Returns the task table.
@@ -53,7 +53,7 @@ def stream_enqueue(
     as_of: datetime | None = EXPORT_TIME,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Admit each arriving live task to the queue exactly once, and return the whole queue.
+    """Queue live tasks as they arrive, with no timer or limit, and return the whole queue.
 
     Whether an id is queued is judged by the exported queue, so rows that share an id are treated
     alike whichever batch they come in.
@@ -74,7 +74,7 @@ def stream_enqueue(
 def stream_soft_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Merge arriving delete calls into the task table, and return that table.
+    """Carry out delete calls as they arrive, and return the task table.
 
     Spark's state keeps the earliest call per id. Calls are judged against the exported tables, so
     an earlier call that arrives late moves the time of a deletion back.
@@ -96,10 +96,10 @@ def stream_soft_delete(
 def stream_release_due_tasks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Hand each queued task to the workers exactly once, and only at or after its time.
+    """Act as a delay line: log each arriving queue row for the workers once its time has come.
 
     The clock is the latest `queued_at` seen. Rows whose time has not come wait in a table of their
-    own, which survives a stop. Returns the log of releases.
+    own, which survives a stop. Returns the log, in which no row appears twice.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("release_due_tasks", store, pace)

@@ -44,7 +44,7 @@ def stream_missed_starts(
     grace: timedelta = timedelta(minutes=15),
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Raise an alert for each queued task that no worker starts within `grace` of becoming due.
+    """Watch the queue and the runs for tasks that were left waiting more than `grace` past due.
 
     The stored table holds every deadline that no run has met so far, and the current alerts, which
     are returned, are those of them that have passed. A run that arrives late withdraws its alert,
@@ -82,7 +82,7 @@ def stream_request_rates(
     slide: str = "15 minutes",
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep and return sliding counts of each tenant's create, fetch, delete and list calls."""
+    """Meter each tenant's calls of all four kinds in overlapping periods, and return the counts."""
     store = Store(spark, data_dir, out_dir)
     feed = Feed("request_rates", store, pace)
     calls = traffic.all_calls(*map(feed.read, ("create_requests", "id_requests", "list_requests")))
@@ -102,7 +102,7 @@ def stream_polling_sessions(
     max_gap: timedelta = timedelta(minutes=30),
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Group the fetch calls for each task into polling sessions, and return them.
+    """Track how callers poll: each spell of fetches for one task, with its span and its calls.
 
     A pause of more than `max_gap` ends a session. Each batch is united with the stored sessions of
     its tasks, so that a call, however late, can extend a session or join two.
@@ -124,9 +124,10 @@ def stream_polling_sessions(
 def stream_api_calls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Assemble the service log's lines into one record per call, marking calls with a lost half.
+    """Pair up request and response lines of the service log, and return a record for every call.
 
-    A record is stored as soon as either half arrives, and completed when the other does.
+    A record is stored as soon as either half arrives, and completed when the other does, so lost
+    lines show as `no_request` or `no_response`.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("api_calls", store, pace)

@@ -22,7 +22,7 @@ STATUS_COUNTS = Table(
 def stream_audit_replica(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a replica of the task table up to date from the audit feed, and return it.
+    """Mirror the task table by applying the audit feed to a copy that starts empty, and return it.
 
     Spark's state keeps each row's last entry in log order, removals included, so a late entry
     neither overwrites a newer one nor revives a removed row. Entries that match no row, for lack of
@@ -47,7 +47,7 @@ def stream_audit_replica(
 def stream_state_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep live counts of each tenant's tasks by stored state, and return the last.
+    """Maintain from the audit feed how many tasks each tenant has in each status, and return that.
 
     A task is `live`, `deleted`, `failed`, `done`, `other` or `removed` by its last entry. Each
     batch takes its tasks out of their old counts and puts them into their new ones.

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from taskloom import plans, streaming
 from taskloom.plain_sql import has_plain_sql
@@ -77,6 +78,19 @@ def test_feeds_may_arrive_in_separate_batches(spark, data, out, name, direction)
     assert_matches_sql(result, name, data.path)
 
 
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="service_log"):
+        streaming.stream_api_calls(spark, str(tmp_path))
+
+
+def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, data, out):
+    store = Store(spark, data.add(create_requests=[create_call("call")]), out)
+    store.marks["create_tasks.last_batch"] = 7
+    store.publish()
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        streaming.stream_create_tasks(spark, data.path, out)
+
+
 def test_a_bad_call_is_quarantined_once_however_often_it_comes(spark, data, out):
     for _ in range(2):
         data.add(create_requests=[create_call("good"), create_call("bad", "type_z")])
