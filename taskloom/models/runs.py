@@ -102,7 +102,7 @@ def predict_failure(runs: DataFrame, tasks: DataFrame, cutoff: datetime) -> Data
         .groupBy(*_FAILURE_FEATURES, "label")
         .agg(F.count("*").alias("weight"))
     )
-    regression = LogisticRegression(family="binomial", tol=1e-4)
+    regression = LogisticRegression(family="binomial", maxIter=25)
     model = _fit(cells, _FAILURE_FEATURES, regression, _FAILURE_PENALTY)
 
     scored, p_fail = described.where(~is_past), F.lit(0.5)

@@ -29,8 +29,8 @@ def migrate_legacy(legacy: DataFrame, as_of: datetime) -> tuple[DataFrame, DataF
     """Split legacy tasks into rows of the current layout and rejects with their `violations`.
 
     Live states are dropped, as the queue now decides them. The old layout did not record when a
-    task failed or was done, so those become inactive at `as_of`. It also knew no limit on
-    postponement, so a distant `not_before` is no reason to reject.
+    task failed or was done, so those become inactive at `as_of`. A task is not rejected for being
+    postponed too far, since it was accepted once.
     """
     rules = {name: rule for name, rule in legacy_rules().items() if name != "not_before_check"}
     valid = check_rows(legacy, rules).where(F.size("violations") == 0)

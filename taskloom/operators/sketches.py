@@ -59,6 +59,7 @@ def hot_tasks(lookups: DataFrame, share: float) -> DataFrame:
     )
     whole = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     top = F.call_function("approx_top_k_estimate", whole, F.lit(candidates))
+    # Grouping by a constant gives no row for no lookups, where there is no sketch to read.
     return (
         merged.groupBy(F.lit(True))
         .agg(top.alias("top"), F.sum("n").alias("n_total"))

@@ -37,6 +37,7 @@ def derived_state(as_of: datetime) -> Column:
 
 def _with_ended(tasks: DataFrame, flagged_live: DataFrame, as_of: datetime) -> DataFrame:
     """Ended tasks, most of the table, need nothing from the queue and so are never shuffled."""
+    # With the null spelled out, the optimizer drops the live half for a filter on an ended state.
     live = flagged_live.withColumn("state", F.lit(None)).withColumn("state", derived_state(as_of))
     return tasks.where(F.col("state").isNotNull()).unionByName(live.select(tasks.columns))
 

@@ -84,6 +84,7 @@ from taskloom.plans.states import (
 )
 from taskloom.plans.storage import (
     expire_archives,
+    export_service_tables,
     export_task_json,
     list_partitions,
     merge_into_tiers,
@@ -114,6 +115,7 @@ __all__ = [
     "due_tasks",
     "endpoint_health",
     "expire_archives",
+    "export_service_tables",
     "export_task_json",
     "failure_streaks",
     "filter_tasks",

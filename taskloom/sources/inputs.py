@@ -29,15 +29,18 @@ class Inputs:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """The whole table. Have it `spread` if costly work on each row precedes any shuffle."""
-        rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
         return self._spread(name, rows) if spread else rows
 
     def stream(self, name: str, files_per_batch: int, spread: bool = False) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
         if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
-            raise FileNotFoundError(f"{self.folder} has no {name}.parquet")
+            raise FileNotFoundError(self.path(name))
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a glob may also match a single file.

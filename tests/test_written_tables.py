@@ -105,6 +105,15 @@ def test_a_stale_snapshot_admits_its_picks_once(spark, awkward_dir, out, stored)
     assert_same_rows(added, picks.where("outcome = 'admitted'").select(tables.QUEUE.key))
 
 
+def test_a_tenant_is_served_once_it_is_registered(spark, data, out):
+    data.add(tasks=[task(1)])
+    assert plans.populate_queue(spark, data.path, out).isEmpty()
+    plans.register_missing_tenants(spark, data.path, out)
+    plans.refresh_state_snapshot(spark, data.path, out)
+    assert values(plans.list_tenant_page(spark, data.path, out, tenant="acme"), "id") == [uid(1)]
+    assert values(plans.populate_queue(spark, data.path, out), "task_id") == [uid(1)]
+
+
 def test_pruning_again_removes_nothing(spark, awkward_dir, out, stored):
     report = rows(plans.prune_queue(spark, awkward_dir, out))
     assert stored(tables.QUEUE).count() == sum(row["n_live"] + row["n_held"] for row in report)
@@ -234,3 +243,10 @@ class TestServiceCycle:
         assert values(plans.service_cycle(spark, folder, out), *counts) == [(1, 1, 1, 100, 151, 50)]
         later = plans.service_cycle(spark, folder, out, as_of=NOW + MINUTE)
         assert values(later, *counts) == [(1, 1, 1, 150, 151, 0)]
+
+    def test_reports_run_on_an_export_of_its_tables(self, spark, folder, out, tmp_path):
+        plans.service_cycle(spark, folder, out)
+        plans.export_service_tables(spark, folder, out, target_dir=str(tmp_path / "export"))
+        counts = plans.state_counts(spark, str(tmp_path / "export")).dropna()
+        expected = [("created", 50), ("deleted", 1), ("pending", 100)]
+        assert values(counts, "state", "n_tasks") == expected
