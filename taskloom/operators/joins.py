@@ -57,9 +57,8 @@ class KeyFilter:
     is_small: bool
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        if self.is_small:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-        return lookup(rows, self.keys, self.keys.columns, "left_semi")
+        keys = F.broadcast(self.keys) if self.is_small else self.keys
+        return join_null_safe(rows, keys, keys.columns, "left_semi")
 
     def named(self, columns: Sequence[str]) -> "KeyFilter":
         """The same filter for a table that calls the key columns differently."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from taskloom.files import WRITE_OPTIONS
 from taskloom.functions.times import from_micros
 from taskloom.operators.changes import apply_changes
-from taskloom.operators.joins import without_keys
+from taskloom.operators.joins import having_keys, without_keys
 from taskloom.schemas import TEXT, schema
 from taskloom.scratch import materialize, output_folder, scratch_scope
 from taskloom.sources.inputs import Inputs
@@ -103,16 +103,20 @@ class Store:
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table lacks.
 
-        A monthly table has its time in its key, and is searched only over the span of `rows`.
+        A stored table is first narrowed by its leading key columns, so that it is not shuffled for
+        the sake of a few rows. A monthly one is also read only over the span of `rows`.
         """
-        if not (self.holds(table) and table.partitioning.is_monthly):
+        if not self.holds(table):
             return without_keys(rows, self.read(table), table.key)
+        alike = having_keys(rows, table.key[:2])
+        if not table.partitioning.is_monthly:
+            return without_keys(rows, self.read(table, alike), table.key)
         micros = F.unix_micros(table.partitioning.time_column)
         first, last = rows.agg(F.min(micros), F.max(micros)).first()
         if first is None:
             return rows
         span = within(table, start=from_micros(first), end=from_micros(last + 1))
-        return without_keys(rows, self.read(table, span), table.key)
+        return without_keys(rows, self.read(table, lambda old: alike(span(old))), table.key)
 
     def initialize(self, *tables: Table) -> None:
         """Write and publish the starting rows of those tables that have not been written yet."""

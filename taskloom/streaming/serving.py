@@ -56,14 +56,20 @@ def stream_serve_requests(
 
     calls = all_calls(*map(feed.read, ("create_requests", "id_requests", "list_requests")))
     calls = feed.without_copies(calls, ["kind", "request_key"], "received_at")
-    if pace.interval is not None:
-        # Spark starts no batch without input, so a pulse keeps the timers going in quiet times.
-        pulse = spark.readStream.format("rate").load().select("timestamp").toDF("received_at")
-        calls = calls.unionByName(pulse, allowMissingColumns=True)
-    feed.run(calls, apply)
+    feed.run(calls.unionByName(_pulse(spark, pace), allowMissingColumns=True), apply)
     return store.read(RESPONSES)
 
 
+def _pulse(spark: SparkSession, pace: Pace) -> DataFrame:
+    """A row with the wall clock in each batch of an endless stream, so that timers fire unasked.
+
+    The source is there in any case, because a checkpoint is tied to its number of sources.
+    """
+    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    beats = beats.where(F.lit(pace.interval is not None))
+    return beats.select(F.current_timestamp().alias("received_at"))
+
+
 def _of_kind(calls: DataFrame, *kinds: str) -> DataFrame:
     return calls.where(F.col("kind").isin(*kinds))
 

@@ -86,16 +86,21 @@ def test_every_call_is_answered_once_despite_a_stop(spark, awkward_dir, out, sto
     assert values(answers, "kind", "request_key") == sorted(tuple(c.values()) for c in rows(calls))
 
 
-def test_an_endless_stream_fires_its_timers_without_any_call(spark, data, out):
-    store = Store(spark, data.add(tenants=registry("acme"), tasks=[task(1)]), out)
+def test_a_stream_that_has_caught_up_can_keep_running_and_fires_timers_unasked(spark, data, out):
+    data.add(tenants=registry("acme"), tasks=list(map(task, range(101))), list_requests=[call(0)])
+    data.add(list_requests=[call(1, received_at=NOW + 59 * SECOND)])
+    stream_serve_requests(spark, data.path, out, pace=Pace(files_per_batch=1))
+    store = Store(spark, data.path, out)
+    # Two batches within one minute make one admission.
+    assert (store.version.number, store.read(QUEUE).count()) == (2, 100)
+
     with ThreadPoolExecutor(1) as pool:
-        serving = pool.submit(stream_serve_requests, spark, data.path, out, pace=Pace("2 seconds"))
+        serving = pool.submit(stream_serve_requests, spark, data.path, out, pace=Pace("1 hour"))
         give_up = time.monotonic() + 120
-        while not (store.holds(QUEUE) or serving.done() or time.monotonic() > give_up):
-            time.sleep(0.05)
+        while not (store.version.number > 2 or serving.done() or time.monotonic() > give_up):
+            time.sleep(0.2)
             store.reload()
         for query in spark.streams.active:
             query.stop()
-    [(task_id, queued_at)] = values(store.read(QUEUE), "task_id", "queued_at")
-    assert task_id == uid(1)
-    assert abs(queued_at.timestamp() - time.time()) < 180
+    queued_at = dict(values(store.read(QUEUE), "task_id", "queued_at"))
+    assert abs(queued_at[uid(100)].timestamp() - time.time()) < 180
