@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Answers to callers end their times in `Z`, and the audit log's images in `+00:00`.
 RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,12 +31,12 @@ def as_utc(moment: date | datetime) -> datetime:
 
 def from_micros(epoch_micros: int) -> datetime:
     """The moment that `unix_micros` stands for. Spark itself would return it in local time."""
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=epoch_micros)
+    return _EPOCH + timedelta(microseconds=epoch_micros)
 
 
 def instant(moment: date | datetime) -> Column:
     """A timestamp literal that does not depend on the machine's time zone."""
-    return F.lit(as_utc(moment))
+    return F.timestamp_micros(F.lit((as_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
 
 
 def _parse(text: Column, pattern: str) -> Column:

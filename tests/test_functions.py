@@ -105,6 +105,11 @@ def test_moments_without_a_zone_are_utc():
     assert {times.as_utc(moment) for moment in moments} == {utc("2024-01-01")}
 
 
+@pytest.mark.parametrize("moment", [utc("1500-03-01"), utc("1970-01-01"), utc("2024-03-31 01:30")])
+def test_a_literal_names_the_same_instant(check, moment):
+    check(lambda value: value == times.instant(moment), {moment: True}, "timestamp")
+
+
 def test_only_one_strict_object_is_read(spark):
     objects = {
         '{"a": "x"}': "x",
