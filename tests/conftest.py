@@ -12,8 +12,6 @@ from taskloom.sources.versions import Versions
 from tests.awkward import awkward_tables
 from tests.build import DataFolder, arrow_table
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the sample data set in TEST_DATA_DIR")
@@ -27,6 +25,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        # These three only save time: generated code is reused, and call sites are not recorded.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -1,21 +1,46 @@
 """Every job whose result SQL can state is held against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from taskloom import plans
 from taskloom.cli import JOBS
+from taskloom.operators.ordering import MIN_SLICE_ROWS_SETTING
 from taskloom.plain_sql import has_plain_sql
 from tests.compare import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, sample_dir, awkward_dir):
+    """Runs the jobs of the selected tests a few at a time, as one alone leaves most cores idle."""
+
+    def run(test: pytest.Function) -> pa.Table:
+        job, session = JOBS[test.callspec.params["name"]], spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        if test.function is test_on_sample_data:
+            return job(session, sample_dir).toArrow()
+        session.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+        return job(session, awkward_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    selected = [test for test in request.session.items if test.module is request.module]
+    yield {test: pool.submit(run, test) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_jobs) -> pa.Table:
+    return started_jobs[request.node].result()
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_plain_sql(name)])
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_data(result, sample_dir, name):
+    assert_matches_sql(result, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in plans.__all__ if has_plain_sql(name)])
-def test_on_awkward_data_with_hot_groups_cut(spark, awkward_dir, tiny_slices, setting, name):
-    setting("spark.sql.session.timeZone", "Pacific/Auckland")
-    result = JOBS[name](spark, awkward_dir).toArrow()
+def test_on_awkward_data_with_hot_groups_cut(result, awkward_dir, name):
     assert result.num_rows > 0
     assert_matches_sql(result, name, awkward_dir)
