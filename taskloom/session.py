@@ -1,5 +1,8 @@
 """Session settings that the jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Days, months and quarters are UTC; timestamps are written in a form that has Parquet statistics;
@@ -45,3 +48,17 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -68,7 +68,7 @@ class Versions:
         """
         draft = f"_{uuid.uuid4().hex}"
         text = json.dumps(asdict(version) | {"draft": draft})
-        self._folder.write_text(f"{draft}/tables.json", text)
+        self._folder.write(f"{draft}/tables.json", text.encode())
         self._folder.rename(draft, f"{version.number:09d}")
         if self._folder.read_text(_file(version.number)) != text:
             raise ConcurrentUpdate(f"{self._folder.path} already has a version {version.number}")
