@@ -38,6 +38,8 @@ SHARD_TOKENS = 1_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _START_HASH = xxh3_64_intdigest(b" ")
+# Short repeats among numbers are chance, and cost more to refer to than to spell out.
+_FEW_REPEATS = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
 
 _BLOCK = """role long, n_documents long, n_tokens long, starts binary, vocabulary binary,
     tokens binary"""
@@ -72,10 +74,13 @@ class CountedBlock:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Non-negative integers, compressed one byte position after the other."""
+    """Non-negative integers, with each byte position compressed by a code of its own."""
     narrow = values.astype(np.min_scalar_type(values.max()).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.ravel(), 1)
+    stream = zstandard.ZstdCompressor(compression_params=_FEW_REPEATS).compressobj(narrow.nbytes)
+    parts = [bytes([narrow.itemsize])]
+    for plane in narrow.view(np.uint8).reshape(-1, narrow.itemsize).T:
+        parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def _unpack(packed: pa.Scalar) -> np.ndarray:
@@ -90,15 +95,16 @@ def _encode_block(batches: Sequence[pa.RecordBatch], role: Role) -> pa.RecordBat
     ended = pc.binary_join_element_wise(pc.ascii_lower(rows["text"].cast(pa.string())), "", " ")
     tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
     coded = tokens.flatten().cast(pa.binary()).dictionary_encode()
-    vocabulary = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
+    by_frequency = np.argsort(-np.bincount(coded.indices), kind="stable")
+    vocabulary = b" ".join(coded.dictionary.take(by_frequency).to_numpy(zero_copy_only=False))
     return pa.record_batch(
         {
             "role": [int(role)],
             "n_documents": [len(rows)],
             "n_tokens": [len(coded)],
             "starts": [_pack(tokens.offsets.to_numpy()[:-1])],
-            "vocabulary": [_pack(vocabulary)],
-            "tokens": [_pack(coded.indices.to_numpy())],
+            "vocabulary": [zstandard.compress(vocabulary)],
+            "tokens": [_pack(by_frequency.argsort()[coded.indices.to_numpy()])],
             "documents": pa.ListArray.from_arrays([0, len(rows)], rows["document"]),
         }
     )
@@ -114,11 +120,13 @@ def _gather_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
                 yield _encode_block(waiting.pop(role), role)
     for role, parts in waiting.items():
         yield _encode_block(parts, role)
+    pa.default_memory_pool().release_unused()
 
 
 def _ngram_hashes(block: pa.StructScalar, max_order: int) -> Iterator[np.ndarray]:
     """For each order, the hash of the n-gram that ends at each position."""
-    words = _unpack(block["vocabulary"]).astype(np.uint64)[_unpack(block["tokens"])]
+    vocabulary = map(xxh3_64_intdigest, zstandard.decompress(block["vocabulary"]).split(b" "))
+    words = np.fromiter(vocabulary, np.uint64)[_unpack(block["tokens"])]
     hashes = words
     yield hashes
     for _ in range(1, max_order):
