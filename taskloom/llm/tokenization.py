@@ -2,16 +2,18 @@
 
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, filterfalse, pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A worker remembers the ids of about this many words, which takes some 70 MB.
+# A worker remembers two generations of words, each of this size, which takes some 130 MB.
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class Vocabulary:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each whole text, with no special token added but the end."""
         encoder, end = _encoder(self), self.end_id.to_bytes(self.id_bytes, "little")
-        encode = encoder.by_words if self.ignores_spacing else encoder.whole
-        return [encode(text) + end for text in texts]
+        encoded = encoder.by_words(texts) if self.ignores_spacing else map(encoder.whole, texts)
+        return [ids + end for ids in encoded]
 
 
 class _Encoder:
@@ -54,30 +56,47 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        if vocabulary.ignores_spacing:
+            # As a token of its own, the space shows where one word's ids end.
+            self._tokenizer.add_special_tokens([" "])
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        self._recent_bytes = 0
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        decoded = [text.decode(errors="replace")]
+        return np.array(self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)[0].ids)
 
     def whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type).tobytes()
-
-    def by_words(self, text: bytes) -> bytes:
-        if len(self._known) > _MAX_REMEMBERED_WORDS or self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        new = list(set(filterfalse(self._known.__contains__, words)))
+        return self._ids(text).astype(self._id_type).tobytes()
+
+    def by_words(self, texts: list[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._remember(distinct)
+        ids = pa.array(list(map(self._recent.get, distinct)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _remember(self, words: list[bytes]) -> None:
+        """Put words in the recent generation. Those that are in neither are encoded."""
+        if len(self._recent) > _MAX_REMEMBERED_WORDS or self._recent_bytes > _MAX_REMEMBERED_BYTES:
+            self._older, self._recent, self._recent_bytes = self._recent, {}, 0
+        wanted = list(filterfalse(self._recent.__contains__, words))
+        known = dict(zip(wanted, map(self._older.get, wanted), strict=True))
+        new = [word for word, ids in known.items() if ids is None]
         for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type).tobytes()
-        n_ids = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        bounds = pairwise(chain([0], (n_ids.cumsum() * self._id_type.itemsize).tolist()))
-        self._known.update(zip(words, (ids[start:end] for start, end in bounds), strict=True))
-        self._known_bytes += len(ids) + sum(map(len, words))
+            some = new[start : start + _WORDS_PER_CALL]
+            known.update(zip(some, self._encode_each(some), strict=True))
+        self._recent.update(known)
+        self._recent_bytes += sum(map(len, wanted))
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        ids = self._ids(b" ".join([b"", *words, b""]))
+        spaces = np.flatnonzero(ids == self._tokenizer.token_to_id(" "))
+        packed = np.delete(ids, spaces).astype(self._id_type).tobytes()
+        bounds = (spaces - np.arange(len(spaces))) * self._id_type.itemsize
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 @lru_cache(maxsize=1)

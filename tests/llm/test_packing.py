@@ -39,7 +39,8 @@ def test_encoding_word_by_word_equals_encoding_whole(vocabulary, monkeypatch):
     parts += [" ", " ", "\n", "\x0b", "\x1c", " ", " "]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=40)).encode() for _ in range(300)]
-    assert vocabulary.encode(texts) == Vocabulary.load(tokenizer_file(), end_id=1).encode(texts)
+    in_batches = [ids for n in range(0, 300, 10) for ids in vocabulary.encode(texts[n : n + 10])]
+    assert in_batches == Vocabulary.load(tokenizer_file(), end_id=1).encode(texts)
 
 
 def test_pieces_hold_every_id_once_and_leave_no_gap(
