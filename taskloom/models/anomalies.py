@@ -16,9 +16,10 @@ from taskloom.operators.traffic import responses
 
 # The usual volume of a day is judged from this many days on either side.
 _LEVEL_REACH_DAYS = 14
-# The typical residual is judged from hours with this many rows, if the tenant has enough of them.
-_TELLING_ROWS = 3
-_TELLING_HOURS = 48
+# An hour with this many rows says half as much about the typical residual as a very busy one.
+_HALF_WEIGHT_ROWS = 3
+# So many imagined hours that vary by chance alone draw a short history's typical residual to 1.
+_PRIOR_HOURS = 24
 # The least spread of log latencies assumed, so that a constant latency can still be scored.
 _MIN_LATENCY_SPREAD = 0.1
 # The distance between the quartiles of a standard normal distribution.
@@ -144,16 +145,16 @@ def latency_residuals(log: DataFrame, as_of: datetime) -> DataFrame:
 def flag_anomalies(residuals: DataFrame, threshold: float) -> DataFrame:
     """Add `score` and `is_anomaly`. A silent hour is kept only if it is an anomaly.
 
-    The typical residual is a standard deviation estimated from the quartiles, which the anomalies
-    themselves hardly move. It is never taken as less than chance alone would give.
+    The typical residual is a standard deviation estimated from the quartiles of all hours, weighted
+    by their rows, which anomalies hardly move. It is never less than chance alone would give.
     """
     residual, is_active = F.col("residual"), F.col("n_rows") > 0
     candidates = residuals.where(is_active | (F.abs(residual) >= threshold))
     history = Window.partitionBy("tenant", "metric")
-    telling = F.when(F.col("n_rows") >= _TELLING_ROWS, residual)
-    quartiles = F.percentile(telling, [0.25, 0.75]).over(history)
-    is_known = F.count(telling).over(history) >= _TELLING_HOURS
-    typical = F.when(is_known, (quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE)
+    weight = F.col("n_rows") / (F.col("n_rows") + _HALF_WEIGHT_ROWS)
+    quartiles = F.percentile(residual, [0.25, 0.75], F.ceil(100 * weight)).over(history)
+    trust = F.sum(weight).over(history) / (F.sum(weight).over(history) + _PRIOR_HOURS)
+    typical = 1 + trust * ((quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE - 1)
     scored = candidates.withColumn("score", residual / F.greatest(typical, F.lit(1.0)))
     flagged = scored.withColumn("is_anomaly", F.abs("score") >= threshold).drop("residual")
     return flagged.where(is_active | F.col("is_anomaly"))

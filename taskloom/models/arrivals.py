@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.times import floor_div
 
-_HISTORY_WEEKS = 12
 # Each week counts this much of the one after it.
 _WEEKLY_DECAY = 0.75
 # Tasks imagined on every weekday, which flatten the weekly pattern of a tenant with few tasks.
@@ -17,7 +16,8 @@ _WEEKDAY_PRIOR = 3.0
 def forecast_arrivals(tasks: DataFrame, first_day: date, days: int) -> DataFrame:
     """`n_forecast` beside `n_actual` for `days` days from `first_day`, from earlier tasks alone.
 
-    A line is fitted to the tenant's recent weekly totals and shared out by its weekday pattern.
+    A line is fitted to all of the tenant's weekly totals, recent ones counting most, and shared out
+    by its weekday pattern.
     """
     daily = tasks.groupBy("tenant", F.to_date("created_at").alias("forecast_date")).agg(
         F.count("*").alias("n_actual")
@@ -37,12 +37,12 @@ def forecast_arrivals(tasks: DataFrame, first_day: date, days: int) -> DataFrame
     )
 
 
-def _recent_weeks(daily: DataFrame, first_day: date) -> DataFrame:
+def _past_weeks(daily: DataFrame, first_day: date) -> DataFrame:
     """Each tenant's weeks -1, -2, ... back to its first, with a `total` and counts `by_weekday`."""
     week = floor_div(F.datediff("forecast_date", F.lit(first_day)), 7)
     past = daily.withColumn("week", week).where(F.col("week") < 0)
-    since = F.greatest(F.min("week"), F.lit(-_HISTORY_WEEKS))
-    calendar = past.groupBy("tenant").agg(F.explode(F.sequence(since, F.lit(-1))).alias("week"))
+    weeks = F.sequence(F.min("week"), F.lit(-1))
+    calendar = past.groupBy("tenant").agg(F.explode(weeks).alias("week"))
     count = F.coalesce("n_actual", F.lit(0))
     weekday = F.weekday("forecast_date")
     by_weekday = [F.sum(F.when(weekday == day, count).otherwise(0)) for day in range(7)]
@@ -70,7 +70,7 @@ def _fit(daily: DataFrame, first_day: date) -> DataFrame:
     each_day = [F.sum(weight * F.col("by_weekday")[day]) + _WEEKDAY_PRIOR for day in range(7)]
     shares = [one_day / all_days for one_day in each_day]
     return (
-        _recent_weeks(daily, first_day)
+        _past_weeks(daily, first_day)
         .groupBy("tenant")
         .agg(
             mean(total).alias("level"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from taskloom import plans
 from taskloom.defaults import FIRST_FORECAST_DAY, TRAINING_CUTOFF
+from taskloom.models.anomalies import flag_anomalies
 from taskloom.models.arrivals import forecast_arrivals
 from taskloom.models.runs import predict_duration, predict_failure, with_failures_before
 from taskloom.sources.inputs import Inputs
@@ -101,6 +102,23 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, in
     assert_same_rows(blind.drop("n_actual"), forecast.drop("n_actual"))
 
 
+def test_no_task_is_too_old_to_move_the_forecast(frame):
+    def forecast(*ages_in_weeks: int) -> list[float]:
+        moments = (utc("2024-01-16") - 7 * age * DAY for age in ages_in_weeks)
+        tasks = frame("tasks", *(task(n, created_at=at) for n, at in enumerate(moments)))
+        return values(forecast_arrivals(tasks, FIRST_FORECAST_DAY, 1), "n_forecast")
+
+    assert forecast(0, 20) != forecast(0, 13, 20)
+
+
+def test_anomaly_scores_change_smoothly_with_the_length_of_the_history(spark):
+    hours = [(n, "any", 5, 3.0 * (-1) ** hour) for n in range(6, 70) for hour in range(n)]
+    residuals = spark.createDataFrame(hours, ["tenant", "metric", "n_rows", "residual"])
+    highest = flag_anomalies(residuals, 4).groupBy("tenant").agg(F.max("score").alias("score"))
+    steps = np.diff([score for _, score in values(highest, "tenant", "score")])
+    assert -0.1 < steps.min() <= steps.max() < 0
+
+
 def test_every_tenant_is_nearest_to_its_own_cluster(spark, inputs):
     hours = defaultdict(lambda: np.zeros(24))
     for tenant, moment in values(inputs.read("tasks"), "tenant", "created_at"):
