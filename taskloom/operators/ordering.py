@@ -22,6 +22,8 @@ MIN_SLICE_ROWS = 200_000
 
 # Bounds both broadcasts below: the cuts, and the carries, of which there are at most twice as many.
 MAX_CUTS = 20_000
+# A cut need not be an actual row, so it keeps only this many characters of each text.
+_CUT_TEXT_LENGTH = 256
 
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
@@ -203,7 +205,9 @@ def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
     n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2)
     slice_rows = max(_min_slice_rows(rows), n_rows // n_slices)
     stride = min(_PROBES_PER_SLICE, slice_rows)
-    probes = rows.select(*by, F.struct(*order).alias("_cut")).sample(stride / slice_rows, seed=0)
+    texts = [name for name, kind in rows.dtypes if name in order and kind == "string"]
+    brief = rows.withColumns({name: F.substring(name, 1, _CUT_TEXT_LENGTH) for name in texts})
+    probes = brief.select(*by, F.struct(*order).alias("_cut")).sample(stride / slice_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*by).orderBy("_cut"))
     picked = probes.withColumn("_place", place).where(F.col("_place") % stride == 0).limit(MAX_CUTS)
     cuts = materialize(picked.groupBy(*by).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
