@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 from datetime import UTC, datetime
 
@@ -38,6 +39,15 @@ class Folder:
         """The bytes of a file, or of all files in a folder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, relative to it."""
+        apache = self._jvm.org.apache
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(apache.hadoop.fs.Path(f"{literal}/{pattern}"))
+        # All paths come as one text, `{a,b}`, since each call into the JVM takes a round trip.
+        text = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return f",{text[1:-1]}".split(f",{self._files.makeQualified(self._folder)}/")[1:]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

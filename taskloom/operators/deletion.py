@@ -12,6 +12,7 @@ from taskloom.functions.values import is_true, mapped
 from taskloom.operators.changes import apply_changes
 from taskloom.operators.joins import lookup
 from taskloom.operators.states import queue_flags
+from taskloom.scratch import materialize
 
 
 def _deletability(tasks: DataFrame, queue: DataFrame, protect_running: bool) -> DataFrame:
@@ -39,8 +40,10 @@ def deleted_rows(
     `is_changed` is false for a row that already read so and only shares its id with an open one.
     """
     requested = calls.groupBy(TASK_ID).agg(F.min("received_at").alias("deleted_at"))
-    deletable = _deletability(tasks, queue, protect_running).where("is_deletable").select(TASK_ID)
-    hit = lookup(tasks, requested.join(deletable, TASK_ID), TASK_ID, "inner")
+    # The task table is joined once; only the rows that were asked for are judged.
+    named = materialize(lookup(tasks, requested, TASK_ID, "inner"))
+    deletable = _deletability(named, queue, protect_running).where("is_deletable").select(TASK_ID)
+    hit = lookup(named, deletable, TASK_ID, "inner")
     reads_so = (F.col("state") == "deleted") & (F.col("inactive_since") == F.col("deleted_at"))
     return hit.withColumns(
         {

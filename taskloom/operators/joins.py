@@ -60,10 +60,6 @@ class KeyFilter:
         keys = F.broadcast(self.keys) if self.is_small else self.keys
         return join_null_safe(rows, keys, keys.columns, "left_semi")
 
-    def named(self, columns: Sequence[str]) -> "KeyFilter":
-        """The same filter for a table that calls the key columns differently."""
-        return KeyFilter(self.keys.toDF(*columns), self.is_small)
-
 
 def having_keys(wanted: DataFrame, columns: Sequence[str]) -> KeyFilter:
     """A filter for the keys that occur in `wanted`.

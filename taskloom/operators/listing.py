@@ -48,6 +48,12 @@ def first_pages(states: DataFrame, per_page: int = DEFAULT_PAGE_SIZE) -> DataFra
     return page.select("tenant", "pos", "id", "typ", "state", cursor.alias("next_anchor"))
 
 
+def single_page(states: DataFrame, per_page: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """`first_pages` for the states of one tenant, which need no shuffle."""
+    page_size = min(max(per_page, 1), MAX_PAGE_SIZE)
+    return first_pages(states.orderBy(F.desc("id")).limit(page_size), page_size).sort("pos")
+
+
 def page_bounds(states: DataFrame, page_size: int, source: DataFrame) -> DataFrame:
     """Cut each tenant's listing of each state into the pages that following cursors would give.
 
@@ -141,7 +147,7 @@ def _number_listings(calls: DataFrame, snapshot: DataFrame) -> DataFrame:
     anchors = calls.withColumnRenamed("anchor", "id").withColumn("is_task", F.lit(False))
     merged = listed.unionByName(anchors, allowMissingColumns=True)
     # A call without an anchor comes after all tasks, and an anchor before the task that it names.
-    merged = merged.withColumn("is_unbounded", F.col("id").isNull())
+    merged = materialize(merged.withColumn("is_unbounded", F.col("id").isNull()))
     listings = OrderedGroups.of(merged, _LISTING, ["is_unbounded", "id", "is_task", "request_key"])
     return listings.scan(n_below=sum_before(F.col("is_task").cast("int"))).rows
 

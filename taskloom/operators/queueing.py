@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.domain import ADMISSION_LIMIT, QUEUE_KEY, TASK_ID
-from taskloom.functions.times import floor_div, instant
+from taskloom.functions.times import MICROS_PER_MINUTE, floor_div, instant
+from taskloom.functions.values import stack
 from taskloom.operators.constraints import by_queue_key
 from taskloom.operators.joins import lookup, mark_present
-from taskloom.operators.ordering import OrderedGroups, position, top_k
+from taskloom.operators.ordering import OrderedGroups, max_before, position, top_k
 from taskloom.operators.states import queue_flags
 
 
@@ -86,6 +87,24 @@ def admission_schedule(
     return queue_rows(numbered, queued_at, "round_no")
 
 
+def book_ticks(arrivals: DataFrame, booked: DataFrame, limit: int = ADMISSION_LIMIT) -> DataFrame:
+    """Move the `queued_at` of arriving queue rows on to the first later minute that has room.
+
+    A minute has `limit` seats per tenant. Rows take them in order of arrival and id, after those
+    that are `booked` already. A row's seat is the first of its minute or the one after its
+    predecessor's, which a running maximum gives for any number of minutes at once.
+    """
+    waiting = stack({"booked": booked, "new": arrivals}, "origin")
+    line = OrderedGroups.of(waiting, ["tenant"], ["origin", "queued_at", "task_id"])
+    is_new = F.col("origin") == "new"
+    minute = floor_div(F.unix_micros("queued_at"), MICROS_PER_MINUTE) + is_new.cast("int")
+    lead = minute * limit - F.col("rank")
+    seated = line.scan(rank=position()).scan(earlier_lead=max_before(lead)).rows.where(is_new)
+    seat = F.col("rank") + F.greatest(lead, "earlier_lead")
+    tick = F.timestamp_micros(floor_div(seat, limit) * MICROS_PER_MINUTE)
+    return seated.withColumn("queued_at", tick).select(booked.columns)
+
+
 def idle_live_rows(queue: DataFrame, tasks: DataFrame) -> DataFrame:
     """The queue rows that are not running and whose task exists and has not ended."""
     live = by_queue_key(tasks.where(F.col("state").isNull()))

@@ -105,10 +105,9 @@ def stuck_runs(queue: DataFrame, runs: DataFrame, overdue_before: datetime) -> D
     )
 
 
-def start_deadlines(queue: DataFrame, tasks: DataFrame, grace: timedelta) -> DataFrame:
-    """Each queue row's `deadline`, `grace` after it became due, unless its task ended by then."""
-    timed = queue.withColumn("deadline", F.greatest("not_before", "queued_at") + grace)
-    joined = timed.join(by_queue_key(tasks, "inactive_since"), QUEUE_KEY, "left")
+def unexcused_deadlines(deadlines: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The queue rows with a `deadline` whose task had not ended by then."""
+    joined = deadlines.join(by_queue_key(tasks, "inactive_since"), QUEUE_KEY, "left")
     is_excused = is_true(F.col("inactive_since") <= F.col("deadline"))
     return joined.where(~is_excused).select(*QUEUE_KEY, "queued_at", "deadline")
 

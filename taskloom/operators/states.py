@@ -24,12 +24,13 @@ def queue_flags(queue: DataFrame) -> DataFrame:
     return by_id.agg(F.bool_or("is_running").alias("is_running"))
 
 
-def derived_state(as_of: datetime) -> Column:
+def derived_state(as_of: datetime | Column) -> Column:
     """The state of a task row that has its id's `is_running`, which is null if it is not queued."""
+    clock = as_of if isinstance(as_of, Column) else instant(as_of)
     live_state = (
         F.when(F.col("is_running").isNull(), "created")
         .when(F.col("is_running"), "running")
-        .when(F.col("not_before") > instant(as_of), "deferred")
+        .when(F.col("not_before") > clock, "deferred")
         .otherwise("pending")
     )
     return F.coalesce("state", live_state)

@@ -2,7 +2,8 @@
 
 Each takes a Spark session and the folder of input tables, and returns its result as a DataFrame.
 Those that keep tables also take `out_dir`; without it they use a new folder under
-`spark.checkpoint.dir`. Jobs that are given the same `out_dir` build on each other's tables.
+`spark.checkpoint.dir`. Jobs that are given the same `out_dir` build on each other's tables. Jobs
+that only read take it as a keyword, and then see those tables in place of the inputs.
 """
 
 from taskloom.plans.admission import (
@@ -33,7 +34,6 @@ from taskloom.plans.calls import (
 )
 from taskloom.plans.cycle import service_cycle
 from taskloom.plans.dumps import load_job_dump, load_queue_dump, load_task_dump
-from taskloom.plans.instances import parallel_service_instances
 from taskloom.plans.integrity import (
     check_foreign_keys,
     check_unique_keys,
@@ -93,6 +93,12 @@ from taskloom.plans.storage import (
     split_active_archive,
     write_monthly_tables,
 )
+from taskloom.plans.workflows import (
+    audit_every_change,
+    cut_over_legacy_tasks,
+    roll_back_service,
+    track_created_tasks,
+)
 
 __all__ = [
     "admit_from_stale_snapshot",
@@ -100,6 +106,7 @@ __all__ = [
     "approx_hot_tasks",
     "approx_run_duration_quantiles",
     "audit_actor_activity",
+    "audit_every_change",
     "audit_field_changes",
     "capture_task_audit",
     "check_create_requests",
@@ -108,6 +115,7 @@ __all__ = [
     "cluster_tenant_workloads",
     "completion_curve",
     "create_tasks",
+    "cut_over_legacy_tasks",
     "daily_backlog",
     "delete_outcomes",
     "detect_workload_anomalies",
@@ -135,7 +143,6 @@ __all__ = [
     "migrate_legacy_tasks",
     "newest_pending_page",
     "paginate_all_tasks",
-    "parallel_service_instances",
     "peak_concurrency",
     "populate_queue",
     "predict_run_duration",
@@ -152,6 +159,7 @@ __all__ = [
     "repeated_submissions",
     "restore_to_point_in_time",
     "retry_outcomes",
+    "roll_back_service",
     "run_once_violations",
     "sample_audit_entries",
     "service_cycle",
@@ -165,6 +173,7 @@ __all__ = [
     "task_state_view",
     "task_version_history",
     "tenant_monthly_usage",
+    "track_created_tasks",
     "untimely_runs",
     "upcoming_releases",
     "validate_stored_rows",

@@ -14,7 +14,7 @@ from taskloom.operators.states import registered, unique_tasks
 from taskloom.plans.states import published_snapshot
 from taskloom.schemas import BIGINT, QUEUE_ROW, schema
 from taskloom.scratch import materialize
-from taskloom.sources.inputs import Inputs
+from taskloom.sources.current import CurrentTables
 from taskloom.sources.layout import Table
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, TASKS, TENANTS
@@ -97,12 +97,14 @@ def drain_backlog(
     return store.read(DRAINED_TASKS)
 
 
-def due_tasks(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def due_tasks(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Return the work that workers could pick up at `as_of`.
 
     That is every queue row whose time has come, which is not running, and whose task is still live.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     return queueing.due_tasks(inputs.read("tasks"), inputs.read("task_queue"), as_of)
 
 

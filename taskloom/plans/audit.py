@@ -11,8 +11,9 @@ from taskloom.functions.times import instant
 from taskloom.operators import audit_history, audit_log, audit_review
 from taskloom.operators.changes import apply_changes
 from taskloom.operators.fetching import valid_id_calls
+from taskloom.plans.task_changes import logged_by
 from taskloom.scratch import cached
-from taskloom.sources.inputs import Inputs
+from taskloom.sources.current import CurrentTables
 from taskloom.sources.store import Store
 from taskloom.sources.tables import CAPTURED_AUDIT, RESTORED_TASKS, SKIPPED_ENTRIES
 
@@ -28,15 +29,15 @@ def capture_task_audit(
 ) -> DataFrame:
     """Write the audit entries that lead from the task backup to the present tasks.
 
-    This stands in for a trigger where only exports are at hand. The entries are appended to a
-    table by tenant and month, which is returned. Capturing the same versions again adds nothing.
+    This stands in for a trigger where only exports are at hand. The entries are appended to the
+    log, and those of `app` are returned. Capturing the same versions again adds nothing.
     """
     store = Store(spark, data_dir, out_dir)
     before, after = store.inputs.read("task_backup"), store.inputs.read("tasks")
     entries = audit_log.audit_changes(before, after, as_of, userid, app)
     store.insert_missing(CAPTURED_AUDIT, entries)
     store.publish()
-    return store.read(CAPTURED_AUDIT).select(entries.columns)
+    return logged_by(store, app).select(entries.columns)
 
 
 def restore_to_point_in_time(
@@ -52,10 +53,10 @@ def restore_to_point_in_time(
     An entry whose image has no readable `created_at` matches no row, and is quarantined.
     """
     store = Store(spark, data_dir, out_dir)
+    log = CurrentTables(spark, data_dir, out_dir).read("task_audit", spread=True)
     executed_at = F.col("executed_at")
-    replayed = store.inputs.read("task_audit", spread=True).where(
-        (executed_at > instant(backup_time)) & (executed_at <= instant(restore_time))
-    )
+    replayed = log.where(executed_at > instant(backup_time))
+    replayed = replayed.where(executed_at <= instant(restore_time))
     with cached(audit_log.keyed_entries(replayed)) as entries:
         backup, changes = store.inputs.read("task_backup"), audit_log.net_changes(entries)
         store.replace(RESTORED_TASKS, apply_changes(backup, changes, TASK_KEY))
@@ -64,66 +65,82 @@ def restore_to_point_in_time(
     return store.read(RESTORED_TASKS)
 
 
-def task_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_version_history(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Build a slowly changing dimension of tasks: a row per version, with the span it held for.
 
     Updates that change nothing start no version. `valid_to` is null while a version still holds.
     """
-    return audit_history.version_history(Inputs(spark, data_dir).read("task_audit"))
+    audit = CurrentTables(spark, data_dir, out_dir).read("task_audit")
+    return audit_history.version_history(audit)
 
 
-def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_field_changes(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Break logged updates down into single fields, each with its old and new value and its author.
 
     An update is compared with the task's entry before it; `entry_no` is its place in that log.
     """
-    return audit_history.field_changes(Inputs(spark, data_dir).read("task_audit"))
+    audit = CurrentTables(spark, data_dir, out_dir).read("task_audit")
+    return audit_history.field_changes(audit)
 
 
-def illegal_audit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def illegal_audit_transitions(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Flag audit entries that cannot follow from the entry before them.
 
     They point to a lost entry or a write that bypassed the service: a log that starts without an
     insert, a second insert, a change after removal, or an ended task that changes its state.
     """
-    return audit_history.illegal_transitions(Inputs(spark, data_dir).read("task_audit"))
+    audit = CurrentTables(spark, data_dir, out_dir).read("task_audit")
+    return audit_history.illegal_transitions(audit)
 
 
-def reconcile_audit_with_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_audit_with_tasks(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Check that replaying the audit log would give the task table, and list the rows where not.
 
     A row may be `never_logged`, be `still_present` after its removal, be gone with its
     `removal_not_logged`, or have values in which it `differs` from its last image.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     return audit_log.reconcile(inputs.read("task_audit", spread=True), inputs.read("tasks"))
 
 
-def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_as_of_request(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Look back in the audit log to the stored row that each fetch call would have found.
 
     This settles what a caller could have seen at the time. `outcome` is `present`, `removed` or
     `no_entry`, and `as_of` is the time of the entry that decided it.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     calls = valid_id_calls(inputs.read("id_requests"), "GET").distinct()
     return audit_history.stored_as_of(calls, inputs.read("task_audit"))
 
 
-def audit_actor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_actor_activity(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Total the logged inserts, updates and removals by month, user and application.
 
     The numbers of tenants and tasks touched show whether an actor's reach fits its role.
     """
-    return audit_review.actor_activity(Inputs(spark, data_dir).read("task_audit"))
+    audit = CurrentTables(spark, data_dir, out_dir).read("task_audit")
+    return audit_review.actor_activity(audit)
 
 
 def sample_audit_entries(
-    spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Pick `size` audit entries at random per tenant and operation, for spot checks by hand.
 
     The same seed picks the same entries. `sample_weight` is how many entries each pick stands for.
     """
-    audit = Inputs(spark, data_dir).read("task_audit")
+    audit = CurrentTables(spark, data_dir, out_dir).read("task_audit")
     return audit_review.stratified_sample(audit, ["tenant", "operation"], size, seed)

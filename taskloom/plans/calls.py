@@ -6,33 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.defaults import EXPORT_TIME
-from taskloom.domain import SNAPSHOT_CAP
+from taskloom.domain import SNAPSHOT_CAP, TASK_KEY
 from taskloom.operators import deletion, fetching, ingest, listing
 from taskloom.operators.snapshot import build_snapshot
-from taskloom.scratch import cached, materialize
+from taskloom.plans.task_changes import add_tasks, update_tasks
+from taskloom.scratch import materialize
+from taskloom.sources.current import CurrentTables
 from taskloom.sources.inputs import Inputs
 from taskloom.sources.store import Store
-from taskloom.sources.tables import NEW_TASKS, QUEUE, REJECTED_REQUESTS, TASKS
+from taskloom.sources.tables import ACCEPTED_REQUESTS, QUEUE, REJECTED_REQUESTS, TASKS
 
 
-def store_new_tasks(store: Store, requests: DataFrame) -> None:
-    """Add the tasks of create calls, and quarantine bad calls, unless they are there already."""
-    with cached(ingest.parse_requests(requests.distinct())) as parsed:
-        store.insert_missing(NEW_TASKS, ingest.accepted_tasks(parsed))
-        store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
+def store_new_tasks(store: Store, requests: DataFrame, as_of: datetime, app: str) -> DataFrame:
+    """Add the tasks of create calls, and quarantine bad calls, unless they are there already.
 
+    Returns the distinct calls with their outcomes.
+    """
+    parsed = materialize(ingest.parse_requests(requests.distinct()))
+    accepted = ingest.accepted_tasks(parsed)
+    add_tasks(store, store.missing(TASKS, accepted), as_of, app)
+    store.insert_missing(ACCEPTED_REQUESTS, accepted)
+    store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
+    return parsed
+
+
+def created_tasks(store: Store) -> DataFrame:
+    """The stored tasks that create calls have made, each with its call's `request_key`."""
+    accepted = store.read(ACCEPTED_REQUESTS)
+    return accepted.join(store.read(TASKS, store.partitions_of(TASKS, accepted)), TASK_KEY)
 
-def create_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def create_tasks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Ingest the backlog of create calls: good ones become tasks, bad ones go to a quarantine.
 
-    Tasks get time-sortable ids and are appended by tenant and month. A call that comes twice, or
-    again in a later run, is stored once. Returns every call's outcome, read back from both tables.
+    Tasks get time-sortable ids and join the task table, which is logged at `as_of`. A call that
+    comes twice, or again in a later run, is stored once. Returns every call's outcome, read back.
     """
     store = Store(spark, data_dir, out_dir)
-    store_new_tasks(store, store.inputs.read("create_requests"))
+    store_new_tasks(store, store.inputs.read("create_requests"), as_of, "create_tasks")
     store.publish()
 
-    accepted = store.read(NEW_TASKS).withColumn("outcome", F.lit("accepted"))
+    accepted = created_tasks(store).withColumn("outcome", F.lit("accepted"))
     rejected = store.read(REJECTED_REQUESTS).withColumnRenamed("reason", "outcome")
     return accepted.unionByName(rejected, allowMissingColumns=True).select(
         "request_key", "tenant", "outcome", "id", "typ", "created_at", "not_before"
@@ -48,13 +64,15 @@ def check_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outcome_summary(parsed)
 
 
-def get_tasks(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def get_tasks(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Look up the task that each fetch call asks for, in the state it has at `as_of`.
 
     Returns a row per call; one whose id is unknown or misspelled says so in `outcome`. Where an id
     is shared, the task created first answers.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     calls = fetching.id_calls(inputs.read("id_requests"), "GET").distinct()
     answers = fetching.get_tasks(calls, inputs.read("tasks"), inputs.read("task_queue"), as_of)
     return answers.drop("received_at")
@@ -64,6 +82,7 @@ def list_tasks(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     as_of: datetime = EXPORT_TIME,
     cap: int | None = SNAPSHOT_CAP,
 ) -> DataFrame:
@@ -72,7 +91,7 @@ def list_tasks(
     Returns a row per call and listed task, `pos` counting from 1. An empty page or a bad request
     gives a single row with `pos` 0.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     tasks, queue, tenants = map(inputs.read, ("tasks", "task_queue", "tenants"))
     snapshot = materialize(build_snapshot(tasks, queue, tenants, as_of, cap))
     pages = listing.list_tasks(inputs.read("list_requests").distinct(), snapshot)
@@ -88,30 +107,35 @@ def list_tasks(
 
 
 def soft_delete_tasks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, protect_running: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = EXPORT_TIME,
+    protect_running: bool = True,
 ) -> DataFrame:
     """Carry out the delete calls by marking their tasks as deleted; no row is removed.
 
-    Tasks that are running or have ended stay as they are, and so does the queue. Returns the new
-    version of the task table.
+    Tasks that are running or have ended stay as they are, and so does the queue. The changes are
+    logged at `as_of`. Returns the new version of the task table.
     """
     store = Store(spark, data_dir, out_dir)
     calls = fetching.valid_id_calls(store.inputs.read("id_requests"), "DELETE")
     deleted = deletion.deleted_rows(store.read(TASKS), store.read(QUEUE), calls, protect_running)
-    store.upsert(TASKS, deleted)
+    update_tasks(store, deleted.where("is_changed"), as_of, "soft_delete_tasks")
     store.publish()
     return store.read(TASKS)
 
 
 def delete_outcomes(
-    spark: SparkSession, data_dir: str, *, protect_running: bool = True
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, protect_running: bool = True
 ) -> DataFrame:
     """Work out the answer that each delete call gets, with its HTTP status, and change nothing.
 
     The first call for a task deletes it. Later ones succeed too and report the first one's time, so
     that callers can safely try again. A task that is running or has run is `forbidden`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     calls = fetching.id_calls(inputs.read("id_requests"), "DELETE").distinct()
     tasks, queue = inputs.read("tasks"), inputs.read("task_queue")
     return deletion.delete_outcomes(calls, tasks, queue, protect_running).drop("received_at")

@@ -9,24 +9,19 @@ from taskloom.defaults import EXPORT_TIME
 from taskloom.domain import TASK_ID
 from taskloom.functions.times import as_utc, instant
 from taskloom.functions.values import stack
-from taskloom.operators import ingest
-from taskloom.operators.audit_log import audit_entries
 from taskloom.operators.deletion import deleted_rows
 from taskloom.operators.fetching import valid_id_calls
-from taskloom.operators.joins import having_keys, without_keys
+from taskloom.operators.joins import without_keys
 from taskloom.operators.queueing import enqueue
 from taskloom.plans.admission import grown_queue
+from taskloom.plans.calls import store_new_tasks
 from taskloom.plans.states import write_snapshot
-from taskloom.scratch import materialize, scratch_scope
+from taskloom.plans.task_changes import logged_by, update_tasks
+from taskloom.scratch import scratch_scope
 from taskloom.sources.store import Store
-from taskloom.sources.tables import (
-    CAPTURED_AUDIT,
-    QUEUE,
-    REJECTED_REQUESTS,
-    SNAPSHOT,
-    TASKS,
-    TENANTS,
-)
+from taskloom.sources.tables import QUEUE, REJECTED_REQUESTS, SNAPSHOT, TASKS, TENANTS
+
+_APP = "service_cycle"
 
 
 def service_cycle(
@@ -52,29 +47,17 @@ def service_cycle(
     return _totals(store)
 
 
-def _audit(store: Store, rows: DataFrame, operation: str, as_of: datetime) -> None:
-    changes = rows.withColumn("operation", F.lit(operation))
-    store.append(CAPTURED_AUDIT, audit_entries(changes, as_of, "service", "service_cycle"))
-
-
 def _create(store: Store, as_of: datetime) -> None:
-    parsed = materialize(ingest.parse_requests(store.inputs.read("create_requests").distinct()))
-    added = materialize(store.missing(TASKS, ingest.accepted_tasks(parsed)))
-    store.append(TASKS, added)
-    store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
-    _audit(store, added, "I", as_of)
+    store_new_tasks(store, store.inputs.read("create_requests"), as_of, _APP)
 
 
 def _delete(store: Store, as_of: datetime) -> None:
     # No caller can have been told the id of a task that this very cycle made.
-    is_just_added = (F.col("operation") == "I") & (F.col("executed_at") == instant(as_of))
+    is_just_added = (F.col("operation") == "I") & (F.col("executed_at") >= instant(as_of))
     calls = valid_id_calls(store.inputs.read("id_requests"), "DELETE")
-    spared = store.read(CAPTURED_AUDIT).where(is_just_added)
-    requested = having_keys(without_keys(calls, spared, TASK_ID), TASK_ID)
-    named = materialize(store.read(TASKS, requested))
-    changed = materialize(deleted_rows(named, store.read(QUEUE), calls).where("is_changed"))
-    store.upsert(TASKS, changed)
-    _audit(store, changed, "U", as_of)
+    calls = without_keys(calls, logged_by(store, _APP).where(is_just_added), TASK_ID)
+    deleted = deleted_rows(store.read(TASKS), store.read(QUEUE), calls)
+    update_tasks(store, deleted.where("is_changed"), as_of, _APP)
 
 
 def _admit(store: Store, as_of: datetime) -> None:
@@ -91,7 +74,7 @@ def _totals(store: Store) -> DataFrame:
         "rejected": store.read(REJECTED_REQUESTS).select("tenant"),
         "admitted": grown_queue(store).where("is_new").select("tenant"),
         "snapshot": store.read(SNAPSHOT).select("tenant", "state"),
-        "audit": store.read(CAPTURED_AUDIT).select("tenant", "operation"),
+        "audit": logged_by(store, _APP).select("tenant", "operation"),
     }
     table = F.col("table_name")
     counted = {

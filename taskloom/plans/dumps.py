@@ -5,13 +5,17 @@ Inserted rows join the stored table and rejected lines the quarantine, so that l
 again finds that every good line exists.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskloom.defaults import EXPORT_TIME
 from taskloom.domain import QUEUE_KEY
 from taskloom.operators.constraints import Rules, by_queue_key, queue_rules, run_rules, task_rules
 from taskloom.operators.joins import mark_present
 from taskloom.operators.loading import judge_lines
+from taskloom.plans.task_changes import add_tasks
 from taskloom.scratch import cached, materialize
 from taskloom.sources.dumps import JOB_DUMP, QUEUE_DUMP, TASK_DUMP, decode_lines
 from taskloom.sources.layout import Table
@@ -19,11 +23,13 @@ from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, REJECTED_LINES, RUNS, TASKS
 
 
-def load_task_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_task_dump(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Bulk-load the dump's task lines, letting in only those that the task table would accept."""
     store = Store(spark, data_dir, out_dir)
     decoded = decode_lines(store.inputs.read("dump_lines"), TASK_DUMP)
-    return _load(store, TASKS, decoded, task_rules())
+    return _load(store, TASKS, decoded, task_rules(), as_of)
 
 
 def load_queue_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,10 +48,16 @@ def load_job_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _load(store, RUNS, decode_lines(store.inputs.read("dump_lines"), JOB_DUMP), run_rules())
 
 
-def _load(store: Store, table: Table, decoded: DataFrame, rules: Rules) -> DataFrame:
+def _load(
+    store: Store, table: Table, decoded: DataFrame, rules: Rules, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     with cached(decoded):
         verdicts = materialize(judge_lines(decoded, rules, store.read(table), table.key))
-    store.append(table, verdicts.where(F.col("outcome") == "inserted"))
+    inserted = verdicts.where(F.col("outcome") == "inserted")
+    if table is TASKS:
+        add_tasks(store, inserted, as_of, "load_task_dump")
+    else:
+        store.append(table, inserted)
     store.insert_missing(REJECTED_LINES, verdicts.where(F.col("outcome") == "rejected"))
     store.publish()
     return verdicts.select("line_id", "outcome", "violations", *table.columns)

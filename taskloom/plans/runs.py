@@ -8,6 +8,7 @@ from taskloom.defaults import EXPORT_TIME, FIRST_REPORT_DAY, LAST_REPORT_DAY
 from taskloom.domain import TASK_KEY
 from taskloom.operators import run_checks, run_stats, sketches
 from taskloom.operators.joins import mark_present
+from taskloom.plans.task_changes import update_tasks
 from taskloom.scratch import materialize
 from taskloom.sources.inputs import Inputs
 from taskloom.sources.store import Store
@@ -35,16 +36,17 @@ def settle_finished_tasks(
     *,
     as_of: datetime = EXPORT_TIME,
     grace: timedelta = timedelta(hours=1),
+    logged_at: datetime | None = None,
 ) -> DataFrame:
     """Record the result of tasks whose last run has ended but which are still stored as live.
 
     `grace` leaves a worker time to do so itself, or to retry. Returns the new version of the task
-    table, with `is_settled` for the rows that changed.
+    table, with `is_settled` for the rows that changed. They are logged at `logged_at`, or `as_of`.
     """
     store = Store(spark, data_dir, out_dir)
     tasks, runs = store.read(TASKS), store.read(RUNS)
     settled = materialize(run_checks.settled_rows(tasks, runs, finished_by=as_of - grace))
-    store.upsert(TASKS, settled)
+    update_tasks(store, settled, logged_at or as_of, "settle_finished_tasks")
     store.publish()
     return mark_present(store.read(TASKS), settled, TASK_KEY, "is_settled")
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.defaults import BACKUP_TIME, EXAMPLE_TENANT, EXPORT_TIME
-from taskloom.domain import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, SNAPSHOT_CAP, TASK_KEY
+from taskloom.domain import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, SNAPSHOT_CAP, TASK_ID, TASK_KEY
 from taskloom.operators import listing, snapshot
+from taskloom.operators.constraints import check_unique
+from taskloom.operators.joins import lookup
 from taskloom.operators.states import current_states, task_state, unique_states
-from taskloom.sources.inputs import Inputs
+from taskloom.sources.current import CurrentTables
+from taskloom.sources.layout import PartitionFilter
 from taskloom.sources.store import Store
 from taskloom.sources.tables import (
     QUEUE,
@@ -31,12 +34,14 @@ def write_snapshot(store: Store, as_of: datetime, cap: int | None = SNAPSHOT_CAP
     store.replace(SNAPSHOT, snapshot.build_snapshot(tasks, queue, tenants, as_of, cap))
 
 
-def published_snapshot(store: Store, as_of: datetime) -> DataFrame:
+def published_snapshot(
+    store: Store, as_of: datetime, only: PartitionFilter | None = None
+) -> DataFrame:
     """A store's snapshot, however old. If it has none, that of `as_of` is published first."""
     if not store.holds(SNAPSHOT):
         write_snapshot(store, as_of)
         store.publish()
-    return store.read(SNAPSHOT)
+    return store.read(SNAPSHOT, only)
 
 
 def task_state_view(
@@ -80,7 +85,7 @@ def refresh_state_snapshot(
     backup_time: datetime = BACKUP_TIME,
     cap: int | None = SNAPSHOT_CAP,
 ) -> DataFrame:
-    """Move the published snapshot on to `as_of` by writing only what differs, and return that.
+    """Move the published snapshot on to `as_of` for the tenants that differ; return the changes.
 
     `operation` is I for a task that enters, U for one that changes and D for one that drops out.
     Readers see the old snapshot until the new one is complete. If there is none yet, that of the
@@ -103,14 +108,19 @@ def refresh_state_snapshot(
 
 
 def snapshot_blind_spots(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME, cap: int = SNAPSHOT_CAP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = EXPORT_TIME,
+    cap: int = SNAPSHOT_CAP,
 ) -> DataFrame:
     """Explain, per tenant and state, how many tasks are missing from listings and for what reason.
 
     Callers can fetch such tasks but never come across them: the tenant may be unregistered, the id
     repeated, or the task older than the snapshot's cap allows.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     return snapshot.blind_spots(*map(inputs.read, ("tasks", "task_queue", "tenants")), as_of, cap)
 
 
@@ -118,6 +128,7 @@ def filter_tasks(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     as_of: datetime = EXPORT_TIME,
     typ: str | None = "type_a",
     state: str | None = "pending",
@@ -127,7 +138,7 @@ def filter_tasks(
 
     A filter that is None does not apply, and `processing` is accepted for `running`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     states = current_states(inputs.read("tasks"), inputs.read("task_queue"), as_of)
     return listing.filter_tasks(states, typ, state, anchor).select(*TASK_KEY, "typ", "state")
 
@@ -150,14 +161,15 @@ def list_tenant_page(
     no snapshot has been published yet, that of `as_of` is.
     """
     store = Store(spark, data_dir, out_dir)
-    own = published_snapshot(store, as_of).where(F.col("tenant") == tenant)
-    return listing.first_pages(listing.filter_tasks(own, typ, state, anchor), per_page).sort("pos")
+    own = published_snapshot(store, as_of, lambda partition: partition == (tenant,))
+    return listing.single_page(listing.filter_tasks(own, typ, state, anchor), per_page)
 
 
 def newest_pending_page(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     as_of: datetime = EXPORT_TIME,
     typ: str | None = "type_a",
     per_page: int = DEFAULT_PAGE_SIZE,
@@ -166,15 +178,18 @@ def newest_pending_page(
 
     Returns up to `per_page` rows per tenant, newest first, and a cursor where the page is full.
     """
-    inputs = Inputs(spark, data_dir)
-    states = unique_states(inputs.read("tasks"), inputs.read("task_queue"), as_of)
-    return listing.first_pages(listing.filter_tasks(states, typ, "pending"), per_page)
+    inputs = CurrentTables(spark, data_dir, out_dir)
+    tasks, queue = inputs.read("tasks"), inputs.read("task_queue")
+    pending = listing.filter_tasks(current_states(tasks, queue, as_of), typ, "pending")
+    listable = lookup(pending, check_unique(tasks, TASK_ID), TASK_ID, "left_anti")
+    return listing.first_pages(listable, per_page)
 
 
 def paginate_all_tasks(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     as_of: datetime = EXPORT_TIME,
     page_size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
@@ -182,7 +197,7 @@ def paginate_all_tasks(
 
     An export can then fetch pages in parallel instead of following one cursor after another.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = CurrentTables(spark, data_dir, out_dir)
     tasks = inputs.read("tasks")
     states = unique_states(tasks, inputs.read("task_queue"), as_of)
     return listing.page_bounds(states, page_size, source=tasks)

@@ -14,13 +14,18 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session that runs in one process may leave it unset. It gets a folder that ends with it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="taskloom-"))
+        own = ScratchFolder(spark, tempfile.gettempdir())
+        own.remove_at_exit()
+        context.setCheckpointDir(own.path)
         folder = context.getCheckpointDir()
     return f"{folder.rstrip('/')}/taskloom"
 

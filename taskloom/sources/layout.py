@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taskloom.functions.times import instant, tier, year_month
+from taskloom.functions.times import as_utc, tier, year_month
 
 RowFilter = Callable[[DataFrame], DataFrame]
+# Decides by the values of a partition's columns whether it is wanted.
+PartitionFilter = Callable[[tuple[str, ...]], bool]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Partition folders: none, one per tenant, or one per tenant and period of `time_column`."""
+    """Partition folders: by tenant, by a period that follows from `time_column`, or by both."""
 
     columns: tuple[str, ...] = ()
     time_column: str | None = None
@@ -27,10 +29,6 @@ class Partitioning:
             return rows
         return rows.withColumn(self.columns[-1], self.period(self.time_column))
 
-    @property
-    def is_monthly(self) -> bool:
-        return self.period is year_month
-
 
 UNPARTITIONED = Partitioning()
 BY_TENANT = Partitioning(("tenant",))
@@ -41,6 +39,16 @@ def by_month(time_column: str) -> Partitioning:
     return Partitioning(("tenant", "year_month"), time_column, year_month)
 
 
+def by_id(id_column: str) -> Partitioning:
+    """Folders like `tenant=acme/id_prefix=018d`. A prefix covers the ids of about 50 days."""
+    return Partitioning(("tenant", "id_prefix"), id_column, lambda name: F.substring(name, 1, 4))
+
+
+def by_day(time_column: str) -> Partitioning:
+    """Folders like `day=2023-12-31`, for tables that are used by time across all tenants."""
+    return Partitioning(("day",), time_column, lambda name: F.date_format(name, "yyyy-MM-dd"))
+
+
 def by_tier(closed_column: str) -> Partitioning:
     """Folders like `tenant=acme/tier=active` and `tenant=acme/tier=2024Q1`."""
     return Partitioning(("tenant", "tier"), closed_column, tier)
@@ -80,26 +88,10 @@ def tenant_from_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tenant", F.coalesce("tenant", F.lit("")))
 
 
-def within(
-    table: Table,
-    tenant: str | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
-) -> RowFilter:
-    """A filter for one tenant's rows of a monthly table from `start` up to but excluding `end`.
-
-    Spark cannot tell that the month folder follows from the time, so each bound is repeated on the
-    partition column; other tenants and months are then never opened.
-    """
-    if not table.partitioning.is_monthly:
-        raise ValueError(f"{table.name} is not partitioned by month")
-    moment, month = F.col(table.partitioning.time_column), F.col("year_month")
-    wanted = F.lit(True)
-    if tenant is not None:
-        wanted &= F.col("tenant") == tenant
-    if start is not None:
-        wanted &= (moment >= instant(start)) & (month >= year_month(instant(start)))
-    if end is not None:
-        last = instant(end) - timedelta(microseconds=1)
-        wanted &= (moment < instant(end)) & (month <= year_month(last))
-    return lambda rows: rows.where(wanted)
+def months_within(
+    tenant: str | None = None, start: datetime | None = None, end: datetime | None = None
+) -> PartitionFilter:
+    """The partitions of a monthly table that hold a tenant's rows from `start` to before `end`."""
+    first = as_utc(start or datetime.min).isoformat()[:7]
+    last = (as_utc(end or datetime.max) - timedelta(microseconds=1)).isoformat()[:7]
+    return lambda partition: tenant in (None, partition[0]) and first <= partition[1] <= last

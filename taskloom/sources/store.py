@@ -1,7 +1,7 @@
-"""An output folder whose Parquet tables change together or not at all.
+"""An output folder of partitioned Parquet tables that change together or not at all.
 
-Parquet cannot be updated in place, so every write goes to a new folder, and a small numbered file
-says which folders make up each table::
+Parquet cannot be updated in place, so a change writes the partitions that it touches to a new
+folder. One small numbered file then points to the current folder of every partition::
 
     tasks/write=<id>/tenant=acme/year_month=2024-01/part-....parquet
     _versions/000000007/tables.json
@@ -10,24 +10,23 @@ Readers follow the highest number. A job that stops before publishing leaves no
 nothing that was published is ever overwritten or removed.
 """
 
-import dataclasses
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskloom.files import WRITE_OPTIONS
-from taskloom.functions.times import from_micros
+from taskloom.files import WRITE_OPTIONS, Folder
 from taskloom.operators.changes import apply_changes
 from taskloom.operators.joins import having_keys, without_keys
 from taskloom.schemas import TEXT, schema
 from taskloom.scratch import materialize, output_folder, scratch_scope
 from taskloom.sources.inputs import Inputs
-from taskloom.sources.layout import RowFilter, Table, arrange, tenant_from_folder, within
-from taskloom.sources.versions import Version, Versions, Write
+from taskloom.sources.layout import PartitionFilter, RowFilter, Table, arrange, tenant_from_folder
+from taskloom.sources.versions import Version, Versions
 
-# When a table has this many folders of changes, or of like-sized appends, they are compacted.
-COMPACT_AT = 64
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Store:
@@ -43,7 +42,7 @@ class Store:
     def _move_to(self, version: Version) -> None:
         self.version = version
         self.marks = dict(version.marks)
-        self._writes = dict(version.tables)
+        self._tables = dict(version.tables)
 
     def reload(self) -> None:
         """Move to the latest published version, forgetting unpublished changes."""
@@ -51,117 +50,104 @@ class Store:
 
     def publish(self) -> None:
         """Make all changes and `marks` visible at once, or raise `ConcurrentUpdate`."""
-        version = Version(self.version.number + 1, self._writes, self.marks)
+        version = Version(self.version.number + 1, self._tables, self.marks)
         self._versions.publish(version)
         self._move_to(version)
 
-    def rebase(self) -> bool:
-        """Carry unpublished appends and merges over to the latest version without writing again.
-
-        The caller must then check that the other writers touched different rows. Returns False if
-        this writer has rewritten a table, which cannot be carried over.
-        """
-        added = {}
-        for name, writes in self._writes.items():
-            base = self.version.tables.get(name)
-            if base is None or writes[: len(base)] != base:
-                return False
-            added[name] = writes[len(base) :]
-        self.reload()
-        self._writes |= {name: self._writes[name] + writes for name, writes in added.items()}
-        return True
-
     def holds(self, table: Table) -> bool:
         """Whether the table has been written."""
-        return table.name in self._writes
+        return table.name in self._tables
+
+    def folders(self, table: Table, only: PartitionFilter | None = None) -> list[str]:
+        """The folders of a written table. They hold exactly its rows, for any tool to read."""
+        return [
+            f"{self.root}/{table.name}/write={write}/{partition}"
+            for partition, write in self._tables[table.name].items()
+            if only is None or only(_values(partition))
+        ]
 
-    def read(self, table: Table, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def read(self, table: Table, only: PartitionFilter | None = None) -> DataFrame:
         """The table's rows. They stay readable, unchanged, whatever is published later.
 
-        `only` narrows the files by key or by month before changes are applied to them.
+        Partitions that `only` turns down are not even listed. A table that has not been written
+        has none, and is read whole.
         """
         if not self.holds(table):
-            return only(table.partitioning.assign(self._seed(table))).select(table.columns)
-        writes = self._writes[table.name]
-        rows = only(self._scan(table, [w for w in writes if not w.is_change])).select(table.columns)
-        changes = [write for write in writes if write.is_change]
-        if not changes:
-            return rows
-        latest = only(self._scan(table, changes))
-        if len(changes) > 1:
-            recency = F.array_position(F.lit([write.id for write in changes]), F.col("write"))
-            newest = F.max_by(F.struct("operation", *table.columns), recency).alias("newest")
-            latest = latest.groupBy(*table.key).agg(newest).select("newest.*")
-        return apply_changes(rows, latest, table.key)
-
-    def appended_since(self, table: Table, earlier: Version) -> DataFrame:
-        """At least those rows of an append-only table that were published after that version."""
-        known = earlier.tables.get(table.name, [])
-        writes = [write for write in self.version.tables[table.name] if write not in known]
-        return self._scan(table, writes).select(table.columns) if writes else self._empty(table)
+            return self.inputs.read(table.seed) if table.seed else self.empty(table)
+        folders = self.folders(table, only)
+        if not folders:
+            return self.empty(table)
+        extra = [c for c in ("write", *table.partitioning.columns) if c not in table.columns]
+        reader = self.spark.read.schema(schema(table.schema, **dict.fromkeys(extra, TEXT)))
+        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        if "tenant" in table.partitioning.columns:
+            rows = tenant_from_folder(rows)
+        return rows.select(table.columns)
 
-    def missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key the table lacks.
+    def empty(self, table: Table) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop joins and unions with them."""
+        return self.spark.createDataFrame([], table.schema).where(F.lit(False))
 
-        A stored table is first narrowed by its leading key columns, so that it is not shuffled for
-        the sake of a few rows. A monthly one is also read only over the span of `rows`.
+    def partitions_of(self, table: Table, rows: DataFrame) -> PartitionFilter:
+        """The table's partitions that agree with some row, as far as the rows' columns tell.
+
+        Their names are collected; there is at most one per folder.
         """
-        if not self.holds(table):
-            return without_keys(rows, self.read(table), table.key)
-        alike = having_keys(rows, table.key[:2])
-        if not table.partitioning.is_monthly:
-            return without_keys(rows, self.read(table, alike), table.key)
-        micros = F.unix_micros(table.partitioning.time_column)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        if first is None:
-            return rows
-        span = within(table, start=from_micros(first), end=from_micros(last + 1))
-        return without_keys(rows, self.read(table, lambda old: alike(span(old))), table.key)
+        if table.partitioning.time_column in rows.columns:
+            rows = table.partitioning.assign(rows)
+        known = {n: c for n, c in enumerate(table.partitioning.columns) if c in rows.columns}
+        if not known or not self._tables.get(table.name):
+            return lambda partition: True
+        wanted = set(map(tuple, rows.select(*known.values()).distinct().collect()))
+        return lambda partition: tuple(partition[n] for n in known) in wanted
+
+    def read_matching(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The table's rows that agree with one of `rows`, read from just their partitions."""
+        if not self.holds(table) and not table.seed:
+            return self.empty(table)
+        alike = having_keys(rows, columns)
+        return alike(self.read(table, self.partitions_of(table, alike.keys)))
+
+    def missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key the table lacks."""
+        return without_keys(rows, self.read(table, self.partitions_of(table, rows)), table.key)
 
     def initialize(self, *tables: Table) -> None:
         """Write and publish the starting rows of those tables that have not been written yet."""
         unwritten = [table for table in tables if not self.holds(table)]
         for table in unwritten:
-            self.replace(table, self._seed(table))
+            self.replace(table, self.read(table))
         if unwritten:
             self.publish()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._writes[table.name] = [self._write(table, rows)]
+        self._tables[table.name] = self._write(table, rows)
 
-    def replace_partitions(self, table: Table, partitions: DataFrame, rewrite: RowFilter) -> None:
-        """Pass the rows of some partitions through `rewrite`, leaving all other files alone.
+    def replace_partitions(self, table: Table, touched: DataFrame, rewrite: RowFilter) -> None:
+        """Pass the partitions of some rows through `rewrite`, leaving all other files alone.
 
-        `partitions` has the partition columns, and must cover every row that `rewrite` returns.
-        Its distinct values are collected; there is one per folder.
+        Every row that `rewrite` returns must belong to one of those partitions.
         """
-        label = _partition_label(table)
-        labels = [row[0] for row in partitions.select(label).distinct().collect()]
-        rewritten = rewrite(self.read(table, lambda rows: rows.where(label.isin(labels))))
-        if not self.holds(table):
-            others = self.read(table, lambda rows: rows.where(~label.isin(labels)))
-            self.replace(table, others.unionByName(rewritten.select(table.columns)))
-            return
-        older = [
-            dataclasses.replace(write, superseded=sorted({*write.superseded, *labels}))
-            for write in self._writes[table.name]
-        ]
-        self._writes[table.name] = [*older, self._write(table, rewritten)]
+        is_touched = self.partitions_of(table, touched)
+        written = self._write(table, rewrite(self.read(table, is_touched)))
+        before = self._tables.get(table.name, {})
+        others = {name: write for name, write in before.items() if not is_touched(_values(name))}
+        self._tables[table.name] = others | written
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        if not self.holds(table):
-            self.replace(table, self._seed(table).unionByName(rows.select(table.columns)))
-        elif any(write.is_change for write in self._writes[table.name]):
-            self.upsert(table, rows)
-        else:
-            writes = [*self._writes[table.name], self._write(table, rows)]
-            self._writes[table.name] = self._gather_appends(table, writes)
+        with scratch_scope():
+            rows = self._computed_once(table, rows.select(table.columns))
+            self.replace_partitions(table, rows, rows.unionByName)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, so that doing it again adds nothing."""
-        self.append(table, self.missing(table, rows))
+        with scratch_scope():
+            rows = self._computed_once(table, rows.select(table.columns))
+            self.replace_partitions(
+                table, rows, lambda old: old.unionByName(without_keys(rows, old, table.key))
+            )
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, or replace those with the same key."""
@@ -170,59 +156,29 @@ class Store:
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply at most one change per key: `operation` D removes a row, and I or U upserts it.
 
-        Only the changes are written, and readers apply them, until it is time to compact.
+        A change must leave its row in the same partition.
         """
-        changes = changes.select("operation", *table.columns)
-        writes = self._writes.get(table.name)
-        if writes and sum(write.is_change for write in writes) < COMPACT_AT:
-            self._writes[table.name] = [*writes, self._write(table, changes, is_change=True)]
-        elif writes or table.seed:
-            with scratch_scope():
-                merged = apply_changes(self.read(table), materialize(changes), table.key)
-                self.replace(table, merged)
-        else:
-            self.replace(table, changes.where(F.col("operation") != "D"))
-
-    def _empty(self, table: Table) -> DataFrame:
-        """No rows, in a form that lets the optimizer drop joins and unions with them."""
-        return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-
-    def _seed(self, table: Table) -> DataFrame:
-        return self.inputs.read(table.seed) if table.seed else self._empty(table)
-
-    def _write(self, table: Table, rows: DataFrame, is_change: bool = False) -> Write:
-        """Changes are few, so they keep the partition columns in their files and get no folders."""
-        write = Write(uuid.uuid4().hex, is_change)
-        rows = table.partitioning.assign(rows if is_change else rows.select(table.columns))
-        partition_by = () if is_change else table.partitioning.columns
+        with scratch_scope():
+            changes = self._computed_once(table, changes.select("operation", *table.columns))
+            self.replace_partitions(
+                table, changes, lambda old: apply_changes(old, changes, table.key)
+            )
+
+    def _computed_once(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows for a written table are needed twice: to find their partitions, and to write."""
+        return materialize(rows) if self.holds(table) else rows
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        write, partition_by = uuid.uuid4().hex, table.partitioning.columns
+        folder = Folder(self.spark, f"{self.root}/{table.name}/write={write}")
+        rows = table.partitioning.assign(rows.select(table.columns))
         writer = arrange(rows, partition_by, table.key).write.options(**WRITE_OPTIONS)
-        writer.partitionBy(*partition_by).parquet(f"{self.root}/{table.name}/write={write.id}")
-        return write
-
-    def _gather_appends(self, table: Table, writes: list[Write]) -> list[Write]:
-        """Keep the folders of an ever-growing table few, while rewriting each row only rarely."""
-        older, newest = writes[:-COMPACT_AT], writes[-COMPACT_AT:]
-        if [write.n_appends for write in newest] != [newest[0].n_appends] * COMPACT_AT:
-            return writes
-        gathered = self._write(table, self._scan(table, newest))
-        gathered = dataclasses.replace(gathered, n_appends=newest[0].n_appends * COMPACT_AT)
-        return self._gather_appends(table, [*older, gathered])
-
-    def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
-        """The files of folders of one kind, with the folder's id as `write`."""
-        home = f"{self.root}/{table.name}"
-        extra = ["write", *table.partitioning.columns[1:]]
-        extra += ["operation"] if writes[0].is_change else []
-        reader = self.spark.read.schema(schema(table.schema, **dict.fromkeys(extra, TEXT)))
-        rows = reader.option("basePath", home).parquet(*(f"{home}/write={w.id}" for w in writes))
-        if table.partitioning.columns:
-            rows = tenant_from_folder(rows)
-        for write in writes:
-            if write.superseded:
-                is_superseded = _partition_label(table).isin(write.superseded)
-                rows = rows.where((F.col("write") != write.id) | ~is_superseded)
-        return rows
+        writer.partitionBy(*partition_by).parquet(folder.path)
+        pattern = "/".join(f"{column}=*" for column in partition_by)
+        return dict.fromkeys(folder.find(pattern) if pattern else [""], write)
 
 
-def _partition_label(table: Table) -> Column:
-    return F.concat_ws("/", *table.partitioning.columns)
+def _values(partition: str) -> tuple[str, ...]:
+    """The values in a path like `tenant=acme/year_month=2024-01`."""
+    names = (step.partition("=")[2] for step in partition.split("/") if step)
+    return tuple("" if name == _EMPTY_PARTITION_VALUE else unquote(name) for name in names)

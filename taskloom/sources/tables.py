@@ -15,7 +15,7 @@ from taskloom.schemas import (
     TIME,
     schema,
 )
-from taskloom.sources.layout import BY_TENANT, Table, by_month, by_tier
+from taskloom.sources.layout import BY_TENANT, Table, by_day, by_month, by_tier
 
 _ENTRY_KEY = ["tenant", "id", "executed_at", "operation", "row_data"]
 
@@ -33,11 +33,18 @@ COLD_TASKS = Table("cold_tasks", TASK, TASK_KEY, by_tier("inactive_since"))
 MIGRATED_TASKS = Table("migrated_tasks", TASK, TASK_ID, by_tier("inactive_since"))
 
 # Derived tables.
-NEW_TASKS = Table("new_tasks", schema(TASK, request_key=TEXT), TASK_KEY, by_month("created_at"))
+ACCEPTED_REQUESTS = Table(
+    "accepted_requests",
+    schema(request_key=TEXT, tenant=TEXT, id=TEXT, created_at=TIME),
+    TASK_KEY,
+    by_day("created_at"),
+)
 RESTORED_TASKS = Table("restored_tasks", TASK, TASK_KEY, by_month("created_at"))
 STATE_VIEW = Table("task_states", TASK, TASK_KEY, BY_TENANT)
 SNAPSHOT = Table("state_snapshot", TASK, TASK_ID, BY_TENANT)
 SNAPSHOT_CHANGES = Table("state_snapshot_changes", schema(TASK, operation=TEXT), TASK_ID)
+
+# The part of the audit log that jobs have written. Reports read it together with `AUDIT_LOG`.
 CAPTURED_AUDIT = Table(
     "captured_audit",
     schema(AUDIT_ENTRY, created_at=TIME, state=TEXT),
@@ -46,7 +53,9 @@ CAPTURED_AUDIT = Table(
 )
 
 # Quarantines: rows that a job could not use, kept whole and with the reason.
-REJECTED_REQUESTS = Table("rejected_requests", schema(CREATE_CALL, reason=TEXT), ["request_key"])
+REJECTED_REQUESTS = Table(
+    "rejected_requests", schema(CREATE_CALL, reason=TEXT), ["request_key"], by_day("received_at")
+)
 REJECTED_LINES = Table("rejected_lines", schema(DUMP_LINE, violations=TEXTS), DUMP_LINE.names)
 REJECTED_LEGACY = Table("rejected_legacy_tasks", schema(LEGACY_TASK, violations=TEXTS), TASK_ID)
 REPEATED_TASKS = Table("repeated_tasks", TASK, TASK_KEY)

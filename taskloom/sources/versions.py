@@ -17,26 +17,12 @@ class ConcurrentUpdate(RuntimeError):
     """Another writer published after this one had read."""
 
 
-@dataclass(frozen=True)
-class Write:
-    """One folder of Parquet files, holding either rows or changes to the rows of earlier folders.
-
-    `superseded` names its partitions that a later folder has replaced, and `n_appends` counts the
-    appends that were gathered into it.
-    """
-
-    id: str
-    is_change: bool = False
-    superseded: list[str] = field(default_factory=list)
-    n_appends: int = 1
-
-
 @dataclass(frozen=True)
 class Version:
-    """The folders of every table, and the `marks` with which jobs note how far they have come."""
+    """Which write holds each partition of each table, and `marks` of how far jobs have come."""
 
     number: int = 0
-    tables: dict[str, list[Write]] = field(default_factory=dict)
+    tables: dict[str, dict[str, str]] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
 
@@ -57,8 +43,7 @@ class Versions:
         if number == 0:
             return Version()
         stored = json.loads(self._folder.read_text(_file(number)))
-        tables = {name: [Write(**w) for w in writes] for name, writes in stored["tables"].items()}
-        return Version(number, tables, stored["marks"])
+        return Version(number, stored["tables"], stored["marks"])
 
     def publish(self, version: Version) -> None:
         """Give a version its number. If several writers try, all but one get `ConcurrentUpdate`.

@@ -1,46 +1,59 @@
 """Streams that move tasks through their life: creation, admission, release and deletion."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.defaults import EXPORT_TIME
-from taskloom.domain import QUEUE_KEY, QUEUED_ID, TASK_ID
+from taskloom.domain import QUEUE_KEY, QUEUED_ID, TASK_ID, TASK_KEY
 from taskloom.functions.times import instant, year_month
-from taskloom.functions.values import stack
 from taskloom.operators import queueing
 from taskloom.operators.deletion import deleted_rows
 from taskloom.operators.fetching import valid_id_calls
-from taskloom.operators.joins import having_keys, without_keys
+from taskloom.operators.joins import lookup, without_keys
 from taskloom.plans.admission import grown_queue
-from taskloom.plans.calls import store_new_tasks
+from taskloom.plans.calls import created_tasks, store_new_tasks
+from taskloom.plans.task_changes import update_tasks
 from taskloom.schemas import TEXT, TIME, schema
 from taskloom.scratch import materialize
-from taskloom.sources.layout import Table
+from taskloom.sources.layout import BY_TENANT, Table, by_day, by_id
 from taskloom.sources.store import Store
-from taskloom.sources.tables import NEW_TASKS, QUEUE, TASKS
-from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock
+from taskloom.sources.tables import QUEUE, TASKS
+from taskloom.streaming.runner import CATCH_UP, Feed, Pace
 
 _RELEASE = schema(tenant=TEXT, task_id=TEXT, task_created_at=TIME, not_before=TIME, queued_at=TIME)
 
-HELD_TASKS = Table("held_tasks", _RELEASE, QUEUE_KEY)
-RELEASED_TASKS = Table("released_tasks", _RELEASE, QUEUE_KEY)
+HELD_TASKS = Table("held_tasks", _RELEASE, QUEUE_KEY, by_day("not_before"))
+RELEASED_TASKS = Table("released_tasks", _RELEASE, QUEUE_KEY, by_day("not_before"))
+STARTING_QUEUE = Table("starting_queue", schema(tenant=TEXT, task_id=TEXT), QUEUED_ID, BY_TENANT)
+# The ids that the stream of delete calls has itself deleted.
+DELETIONS = Table(
+    "streamed_deletions", schema(tenant=TEXT, id=TEXT, own_since=TIME), TASK_ID, by_id("id")
+)
 
 
 def stream_create_tasks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = EXPORT_TIME,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Ingest create calls as they arrive: good ones become tasks, bad ones go to a quarantine.
 
     The tasks and their ids are those that the batch job would make. Copies of a call are recognised
-    in the stored tables, so the stream keeps no state. Returns the task table.
+    in the stored tables, so the stream keeps no state. Returns the tasks that calls have made.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("create_tasks", store, pace)
-    feed.run(feed.read("create_requests"), partial(store_new_tasks, store))
-    return store.read(NEW_TASKS).select(
+
+    def apply(calls: DataFrame) -> None:
+        store_new_tasks(store, calls, feed.clock(as_of), "stream_create_tasks")
+
+    feed.run(feed.read("create_requests"), apply)
+    return created_tasks(store).select(
         "request_key", *TASKS.columns, year_month("created_at").alias("year_month")
     )
 
@@ -50,46 +63,58 @@ def stream_enqueue(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime | None = EXPORT_TIME,
+    as_of: datetime = EXPORT_TIME,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Queue live tasks as they arrive, with no timer or limit, and return the whole queue.
 
-    Whether an id is queued is judged by the exported queue, so rows that share an id are treated
-    alike whichever batch they come in.
+    Whether an id is queued is judged by the queue as the stream first found it, so rows that share
+    an id are treated alike whichever batch they come in.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("enqueue", store, pace)
 
     def apply(live: DataFrame) -> None:
-        arrived = having_keys(live, TASK_ID).named(QUEUED_ID)
-        waiting = queueing.waiting_tasks(live, arrived(store.inputs.read(QUEUE.seed)))
-        rows = queueing.queue_rows(waiting, instant(clock(as_of)))
-        store.append(QUEUE, without_keys(rows, store.read(QUEUE, arrived), QUEUE_KEY))
+        if not store.holds(STARTING_QUEUE):
+            store.replace(STARTING_QUEUE, store.read(QUEUE))
+        rows = queueing.queue_rows(live, instant(feed.clock(as_of)))
+        queued = store.read_matching(STARTING_QUEUE, rows, QUEUED_ID)
+        store.insert_missing(QUEUE, without_keys(rows, queued, QUEUED_ID))
 
     feed.run(feed.read("tasks").where(F.col("state").isNull()), apply)
     return grown_queue(store)
 
 
 def stream_soft_delete(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = EXPORT_TIME,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Carry out delete calls as they arrive, and return the task table.
 
-    Spark's state keeps the earliest call per id. Calls are judged against the exported tables, so
-    an earlier call that arrives late moves the time of a deletion back.
+    Spark's state keeps the earliest call per id. Calls are judged against the stored tables. An
+    earlier call that arrives late moves the time of a deletion back, if this stream made it.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("soft_delete", store, pace)
 
     def apply(calls: DataFrame) -> None:
-        requested = having_keys(calls, TASK_ID)
-        tasks = requested(store.inputs.read(TASKS.seed))
-        queue = requested.named(QUEUED_ID)(store.inputs.read(QUEUE.seed))
-        store.upsert(TASKS, deleted_rows(tasks, queue, calls))
-
-    by_id = valid_id_calls(feed.read("id_requests"), "DELETE").groupBy(TASK_ID)
-    feed.run(by_id.agg(F.min("received_at").alias("received_at")), apply, "update")
+        own = store.read_matching(DELETIONS, calls, TASK_ID).join(calls, TASK_ID)
+        overtaken = own.where("received_at < own_since").select(DELETIONS.columns)
+        tasks = lookup(store.read_matching(TASKS, calls, TASK_ID), overtaken, TASK_ID)
+        reopened = tasks.withColumn("inactive_since", F.nullif("inactive_since", "own_since"))
+        queue = store.read_matching(QUEUE, calls.withColumnRenamed("id", "task_id"), QUEUED_ID)
+        deleted = materialize(deleted_rows(reopened, queue, calls).where("is_changed"))
+        update_tasks(store, deleted, feed.clock(as_of), "stream_soft_delete")
+        store.upsert(
+            DELETIONS, deleted.selectExpr(*TASK_ID, "inactive_since AS own_since").distinct()
+        )
+
+    per_id = valid_id_calls(feed.read("id_requests"), "DELETE").groupBy(TASK_ID)
+    feed.run(per_id.agg(F.min("received_at").alias("received_at")), apply, "update")
     return store.read(TASKS)
 
 
@@ -99,18 +124,18 @@ def stream_release_due_tasks(
     """Act as a delay line: log each arriving queue row for the workers once its time has come.
 
     The clock is the latest `queued_at` seen. Rows whose time has not come wait in a table of their
-    own, which survives a stop. Returns the log, in which no row appears twice.
+    own, which survives a stop. A row is released only if its stored task is still live when its
+    time comes. Returns the log, in which no row appears twice.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("release_due_tasks", store, pace)
 
     def apply(queue: DataFrame) -> None:
-        is_due = F.col("not_before") <= instant(feed.advance_clock(queue, "queued_at"))
-        tasks = having_keys(queue, QUEUED_ID).named(TASK_ID)(store.inputs.read("tasks"))
-        waiting = materialize(queueing.idle_live_rows(queue, tasks).select(HELD_TASKS.columns))
-        let_go = store.read(HELD_TASKS).where(is_due)
-        store.append(RELEASED_TASKS, waiting.where(is_due).unionByName(let_go))
-        store.merge(HELD_TASKS, stack({"I": waiting.where(~is_due), "D": let_go}, "operation"))
+        now = feed.advance_clock(queue, "queued_at")
+        due = feed.hold_back(HELD_TASKS, queue.where(~F.col("is_running")), now)
+        tasks = store.read_matching(TASKS, due.select(QUEUE_KEY).toDF(*TASK_KEY), TASK_KEY)
+        judged = queueing.with_task_status(due, tasks)
+        store.append(RELEASED_TASKS, judged.where(F.col("task_status") == "live"))
 
     feed.run(feed.read("task_queue"), apply)
     return store.read(RELEASED_TASKS)

@@ -7,31 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.defaults import EXPORT_TIME
-from taskloom.domain import QUEUE_KEY, QUEUED_ID, RUN_TASK, TASK_ID
+from taskloom.domain import QUEUE_KEY, QUEUED_ID, RUN_TASK, TASK_ID, TASK_KEY
 from taskloom.functions.json_text import json_object
-from taskloom.functions.times import instant
 from taskloom.functions.values import stack
 from taskloom.operators import run_checks, traffic
 from taskloom.operators.changes import diff_rows
 from taskloom.operators.fetching import valid_id_calls
-from taskloom.operators.joins import having_keys
 from taskloom.schemas import BIGINT, CALL, TEXT, TIME, schema
-from taskloom.sources.layout import Table
+from taskloom.scratch import materialize
+from taskloom.sources.layout import BY_TENANT, Table, by_day, by_id
 from taskloom.sources.store import Store
-from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock
+from taskloom.sources.tables import TASKS
+from taskloom.streaming.runner import CATCH_UP, Feed, Pace
 
-RUN_STARTS = Table(
-    "run_starts", schema(tenant=TEXT, task=TEXT, started_at=TIME), [*RUN_TASK, "started_at"]
-)
-ALERTS = Table(
-    "missed_starts",
-    schema(tenant=TEXT, task_id=TEXT, task_created_at=TIME, queued_at=TIME, deadline=TIME),
-    QUEUE_KEY,
-)
+_START = schema(tenant=TEXT, task=TEXT, started_at=TIME)
+_DEADLINE = schema(tenant=TEXT, task_id=TEXT, task_created_at=TIME, queued_at=TIME, deadline=TIME)
+
+RUN_STARTS = Table("run_starts", _START, _START.names, by_id("task"))
+OPEN_DEADLINES = Table("open_deadlines", _DEADLINE, QUEUE_KEY, by_day("deadline"))
+ALERTS = Table("missed_starts", _DEADLINE, QUEUE_KEY, by_id("task_id"))
 SESSIONS = Table(
     "polling_sessions",
     schema(tenant=TEXT, id=TEXT, first_at=TIME, last_at=TIME, n_lookups=BIGINT),
     [*TASK_ID, "first_at"],
+    by_id("id"),
 )
 
 
@@ -40,15 +39,15 @@ def stream_missed_starts(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime | None = EXPORT_TIME,
+    as_of: datetime = EXPORT_TIME,
     grace: timedelta = timedelta(minutes=15),
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch the queue and the runs for tasks that were left waiting more than `grace` past due.
 
-    The stored table holds every deadline that no run has met so far, and the current alerts, which
-    are returned, are those of them that have passed. A run that arrives late withdraws its alert,
-    and a task that ended before its deadline raises none.
+    Deadlines wait in a table of their own, and are judged in the first batch after they pass. The
+    table of alerts, which is returned, holds only current ones: a run that arrives late withdraws
+    its alert, and a task that ended before its deadline raises none.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("missed_starts", store, pace)
@@ -58,19 +57,21 @@ def stream_missed_starts(
         starts = arrivals.where(F.col("table_name") == "runs").withColumnRenamed("task_id", "task")
         store.append(RUN_STARTS, starts)
 
-        touched = having_keys(arrivals, QUEUED_ID)
-        tasks = touched.named(TASK_ID)(store.inputs.read("tasks"))
-        runs = store.read(RUN_STARTS, touched.named(RUN_TASK))
+        deadlines = queue.withColumn("deadline", F.greatest("not_before", "queued_at") + grace)
+        passed = feed.hold_back(OPEN_DEADLINES, deadlines, feed.clock(as_of))
+        tasks = store.read_matching(TASKS, passed.select(QUEUE_KEY).toDF(*TASK_KEY), TASK_KEY)
+        new = run_checks.unexcused_deadlines(passed, tasks)
+        stored = store.read_matching(ALERTS, arrivals, QUEUED_ID)
         # A new deadline is inserted unless it is met, and a stored one is removed once it is.
-        new, stored = run_checks.start_deadlines(queue, tasks, grace), store.read(ALERTS, touched)
-        judged = run_checks.with_deadline_met(stack({"I": new, "D": stored}, "operation"), runs)
+        pending = materialize(stack({"I": new, "D": stored}, "operation"))
+        runs = store.read_matching(RUN_STARTS, pending.select(QUEUED_ID).toDF(*RUN_TASK), RUN_TASK)
+        judged = run_checks.with_deadline_met(pending, runs)
         store.merge(ALERTS, judged.where(F.col("is_met") == (F.col("operation") == "D")))
 
     queue = feed.read("task_queue").select(*QUEUE_KEY, "not_before", "queued_at")
     runs = feed.read("job_runs").select("tenant", F.col("task").alias("task_id"), "started_at")
     feed.run(stack({"queue": queue, "runs": runs}), apply)
-    passed = store.read(ALERTS).where(F.col("deadline") <= instant(clock(as_of)))
-    return passed.drop("queued_at")
+    return store.read(ALERTS).drop("queued_at")
 
 
 def stream_request_rates(
@@ -87,9 +88,9 @@ def stream_request_rates(
     feed = Feed("request_rates", store, pace)
     calls = traffic.all_calls(*map(feed.read, ("create_requests", "id_requests", "list_requests")))
     calls = calls.select("kind", *CALL.names)
-    distinct = feed.without_copies(calls, ["kind", "request_key"], "received_at")
+    distinct = calls.dropDuplicates(["kind", "request_key"])
     rates = traffic.call_rates(distinct, period, slide)
-    table = Table("request_rates", rates.schema, ["tenant", "period_start"])
+    table = Table("request_rates", rates.schema, ["tenant", "period_start"], by_day("period_start"))
     feed.run(rates, partial(store.upsert, table), "update")
     return store.read(table)
 
@@ -111,13 +112,13 @@ def stream_polling_sessions(
     feed = Feed("polling_sessions", store, pace)
 
     def apply(lookups: DataFrame) -> None:
-        stored = store.read(SESSIONS, having_keys(lookups, TASK_ID))
+        stored = store.read_matching(SESSIONS, lookups, TASK_ID)
         spans = stored.unionByName(traffic.polling_bursts(lookups, max_gap))
         united = traffic.unite_sessions(spans, max_gap)
         store.merge(SESSIONS, diff_rows(stored, united, SESSIONS.key))
 
     calls = valid_id_calls(feed.read("id_requests"), "GET")
-    feed.run(feed.without_copies(calls, ["request_key"], "received_at"), apply)
+    feed.run(calls.dropDuplicates(["request_key"]), apply)
     return store.read(SESSIONS)
 
 
@@ -134,8 +135,8 @@ def stream_api_calls(
     lines = feed.read("service_log")
     # Lines have no key and can be long, so the state remembers them by a digest.
     digest = F.unhex(F.sha2(json_object(*lines.columns), 256))
-    distinct = feed.without_copies(lines.withColumn("digest", digest), ["digest"], "logged_at")
+    distinct = lines.withColumn("digest", digest).dropDuplicates(["digest"])
     records = traffic.assemble_calls(distinct)
-    table = Table("api_calls", records.schema, ["tenant", "int_id"])
+    table = Table("api_calls", records.schema, ["tenant", "int_id"], BY_TENANT)
     feed.run(records, partial(store.upsert, table), "update")
     return store.read(table)

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from taskloom.domain import TASK_ID, TASK_KEY, TERMINAL_STATES
 from taskloom.operators import audit_log
-from taskloom.operators.joins import having_keys
 from taskloom.schemas import AUDIT_ENTRY, BIGINT, TASK, TEXT, TIME, schema
-from taskloom.sources.layout import Table
+from taskloom.sources.layout import Table, by_id, by_month
 from taskloom.sources.store import Store
 from taskloom.sources.tables import SKIPPED_ENTRIES
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace
 
-REPLICA = Table("task_replica", schema(TASK, changed_at=TIME), TASK_KEY)
-STATUSES = Table("task_statuses", schema(tenant=TEXT, id=TEXT, status=TEXT), TASK_ID)
+REPLICA = Table("task_replica", schema(TASK, changed_at=TIME), TASK_KEY, by_month("created_at"))
+STATUSES = Table("task_statuses", schema(tenant=TEXT, id=TEXT, status=TEXT), TASK_ID, by_id("id"))
 STATUS_COUNTS = Table(
     "status_counts", schema(tenant=TEXT, status=TEXT, n_tasks=BIGINT), ["tenant", "status"]
 )
@@ -56,7 +55,7 @@ def stream_state_counts(
     feed = Feed("state_counts", store, pace)
 
     def apply(statuses: DataFrame) -> None:
-        former = store.read(STATUSES, having_keys(statuses, TASK_ID))
+        former = store.read_matching(STATUSES, statuses, TASK_ID)
         counts = (
             store.read(STATUS_COUNTS)
             .union(statuses.select(*STATUS_COUNTS.key, F.lit(1)))

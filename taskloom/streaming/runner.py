@@ -1,6 +1,6 @@
 """Runs a Structured Streaming query whose batches update a `Store` exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -8,8 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.functions.times import from_micros
+from taskloom.functions.times import as_utc, from_micros, instant
+from taskloom.functions.values import stack
 from taskloom.scratch import materialize, scratch_scope
+from taskloom.sources.layout import Table
 from taskloom.sources.store import Store
 from taskloom.sources.versions import ConcurrentUpdate
 
@@ -21,24 +23,15 @@ class Pace:
     interval          Such as "1 minute": look for new files that often, without end. By default the
                       stream works off the files that are there, and returns.
     files_per_batch   The most files of each input in one batch; the rest follow in later ones.
-    max_lateness      Such as "7 days". Streams that remember rows to recognise their copies then do
-                      so only for that long, and ignore rows that come later still. By default no
-                      row is too late.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
-    max_lateness: str | None = None
 
 
 CATCH_UP = Pace()
 
 
-def clock(as_of: datetime | None) -> datetime:
-    """The time for one batch: `as_of`, or the wall clock if that is None."""
-    return as_of or datetime.now(UTC)
-
-
 class Feed:
     """One stream into a store: its inputs, its checkpoint and its batches."""
 
@@ -49,11 +42,21 @@ class Feed:
         """An input table as a stream."""
         return self.store.inputs.stream(table, self.pace.files_per_batch, spread)
 
-    def without_copies(self, stream: DataFrame, key: Sequence[str], time_column: str) -> DataFrame:
-        """Drop rows whose key was seen before, in this batch or an earlier one."""
-        if self.pace.max_lateness is not None:
-            stream = stream.withWatermark(time_column, self.pace.max_lateness)
-        return stream.dropDuplicates([*key, time_column])
+    def clock(self, as_of: datetime) -> datetime:
+        """The time for one batch: `as_of` while catching up, the wall clock when running on."""
+        return datetime.now(UTC) if self.pace.interval else as_of
+
+    def hold_back(self, table: Table, arrivals: DataFrame, now: datetime) -> DataFrame:
+        """A delay line: the rows, arriving or held, whose time has come. The table keeps the rest.
+
+        It must be partitioned by the day of that time, so that later days are not even opened.
+        """
+        is_due = F.col(table.partitioning.time_column) <= instant(now)
+        today = as_utc(now).date().isoformat()
+        arrivals = arrivals.select(table.columns)
+        let_go = self.store.read(table, lambda partition: partition[0] <= today).where(is_due)
+        self.store.merge(table, stack({"I": arrivals.where(~is_due), "D": let_go}, "operation"))
+        return arrivals.where(is_due).unionByName(let_go)
 
     def advance_clock(self, arrivals: DataFrame, time_column: str) -> datetime:
         """The latest time in this batch or an earlier one. It is published with the batch."""

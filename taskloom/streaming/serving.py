@@ -1,30 +1,39 @@
 """The service itself as a stream: all four kinds of call, and the timers."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskloom.domain import HTTP_STATUS, QUEUED_ID, TASK_ID
+from taskloom.domain import HTTP_STATUS, QUEUE_KEY, QUEUED_ID, TASK_ID, TASK_KEY
 from taskloom.functions.ids import normal_id
 from taskloom.functions.json_text import json_object
+from taskloom.functions.times import MICROS_PER_MINUTE, from_micros, instant
 from taskloom.functions.values import is_true, mapped
-from taskloom.operators import deletion, fetching, ingest, listing
-from taskloom.operators.joins import having_keys, lookup
-from taskloom.operators.queueing import enqueue
+from taskloom.operators import deletion, fetching, ingest, listing, queueing, states
+from taskloom.operators.constraints import by_queue_key
+from taskloom.operators.joins import lookup
 from taskloom.operators.traffic import all_calls
+from taskloom.plans.calls import store_new_tasks
 from taskloom.plans.states import write_snapshot
-from taskloom.schemas import CALL, CREATE_CALL, INT, LIST_CALL, TEXT, schema
+from taskloom.plans.task_changes import update_tasks
+from taskloom.schemas import CALL, CREATE_CALL, INT, LIST_CALL, QUEUE_ROW, TEXT, schema
 from taskloom.scratch import materialize
-from taskloom.sources.layout import Table
+from taskloom.sources.layout import Table, by_day
 from taskloom.sources.store import Store
-from taskloom.sources.tables import QUEUE, REJECTED_REQUESTS, SNAPSHOT, TASKS
+from taskloom.sources.tables import QUEUE, SNAPSHOT, TASKS, TENANTS
 from taskloom.streaming.runner import CATCH_UP, Feed, Pace
 
+_APP = "stream_serve_requests"
+_LAST_TICK = "serve_requests.last_tick"
+
+# Queue rows whose minute of admission is still to come.
+BOOKINGS = Table("booked_admissions", QUEUE_ROW, QUEUE_KEY, by_day("queued_at"))
 RESPONSES = Table(
     "responses",
     schema(CALL, kind=TEXT, outcome=TEXT, http_status=INT, body=TEXT),
     ["request_key", "kind"],
+    by_day("received_at"),
 )
 
 
@@ -33,10 +42,14 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Serve create, delete, fetch and list calls while timers refresh the snapshot and admit tasks.
 
-    In each batch, creates take effect first; fetch and delete calls then act in order of receipt.
-    List calls see the last snapshot, and so lag until the next refresh. The clock is the latest
-    `received_at`, and in an endless stream also the wall clock. The timers fire after each batch
-    that takes the clock into a new minute; minutes that a batch skips are not made up for.
+    The clock is the latest `received_at`, and in an endless stream also the wall clock. Every full
+    minute since the first call admits up to 100 waiting tasks per tenant, oldest first, however
+    many minutes a batch spans; one that is deleted while it waits still uses up its place. Fetch
+    and delete calls see the state at their own `received_at`. So for calls that come in order of
+    time, neither these answers nor the queue depend on how the calls are batched.
+
+    The snapshot is refreshed once in each batch that passes a full minute. List calls from before
+    that minute see the old one, and the others the new one, which may be later than the call.
 
     A batch's answers and its changes to the tables are published together, so each call is served
     once. Returns the log of answers, whose `body` is the JSON that a successful call gets.
@@ -46,16 +59,22 @@ def stream_serve_requests(
 
     def apply(calls: DataFrame) -> None:
         now = feed.advance_clock(calls, "received_at")
-        if not store.holds(SNAPSHOT):
-            write_snapshot(store, now)
-        listed = _list(store, _of_kind(calls, "list").select(LIST_CALL.names))
-        created = _create(store, _of_kind(calls, "create").select(CREATE_CALL.names))
-        by_id = _fetch_and_delete(store, _of_kind(calls, "get", "delete"), now)
+        backlog = _start(store, calls)
+        parsed = store_new_tasks(
+            store, _of_kind(calls, "create").select(CREATE_CALL.names), now, _APP
+        )
+        created = _respond(ingest.assign_ids(parsed, "received_at", "request_key"), "create", "id")
+        new = states.registered(ingest.accepted_tasks(parsed), store.read(TENANTS))
+        arrivals = backlog.unionByName(queueing.queue_rows(new, F.col("created_at")))
+        bookings = materialize(queueing.book_ticks(materialize(arrivals), store.read(BOOKINGS)))
+        due = feed.hold_back(BOOKINGS, bookings, now)
+        by_id = _fetch_and_delete(store, _of_kind(calls, "get", "delete"), due, now)
+        _admit(store, due)
+        listed = _refresh_and_list(store, _of_kind(calls, "list").select(LIST_CALL.names), now)
         store.append(RESPONSES, listed.unionByName(created).unionByName(by_id))
-        _fire_timers(store, now)
 
     calls = all_calls(*map(feed.read, ("create_requests", "id_requests", "list_requests")))
-    calls = feed.without_copies(calls, ["kind", "request_key"], "received_at")
+    calls = calls.dropDuplicates(["kind", "request_key"])
     feed.run(calls.unionByName(_pulse(spark, pace), allowMissingColumns=True), apply)
     return store.read(RESPONSES)
 
@@ -85,34 +104,75 @@ def _respond(answers: DataFrame, kind: str, *body: Column | str) -> DataFrame:
     )
 
 
-def _list(store: Store, requests: DataFrame) -> DataFrame:
-    pages = listing.list_tasks(requests, store.read(SNAPSHOT))
-    cursor, size = F.col("next_anchor").alias("anchor"), F.col("page_size").alias("per_page")
-    return _respond(pages, "list", "tasks", cursor, size)
+def _start(store: Store, calls: DataFrame) -> DataFrame:
+    """Start the timers at the very first call, and return queue rows for the tasks waiting then."""
+    if _LAST_TICK in store.marks:
+        return store.empty(BOOKINGS)
+    first = calls.agg(F.min(F.unix_micros("received_at"))).first()[0]
+    store.marks[_LAST_TICK] = first // MICROS_PER_MINUTE
+    write_snapshot(store, from_micros(first))
+    listable = states.unique_tasks(states.registered(store.read(TASKS), store.read(TENANTS)))
+    waiting = queueing.waiting_tasks(listable, store.read(QUEUE))
+    return queueing.queue_rows(waiting, instant(from_micros(first)))
+
+
+def _admit(store: Store, due: DataFrame) -> None:
+    """Queue the booked tasks that had not ended before their minute."""
+    tasks = store.read_matching(TASKS, due.select(QUEUE_KEY).toDF(*TASK_KEY), TASK_KEY)
+    booked = due.join(by_queue_key(tasks, "state", "inactive_since"), QUEUE_KEY)
+    store.insert_missing(QUEUE, booked.where("state IS NULL OR inactive_since >= queued_at"))
+
+
+def _refresh_and_list(store: Store, requests: DataFrame, now: datetime) -> DataFrame:
+    next_tick = from_micros((store.marks[_LAST_TICK] + 1) * MICROS_PER_MINUTE)
+    if now < next_tick:
+        return _list(store, requests)
+    is_early = F.col("received_at") < instant(next_tick)
+    early = _list(store, requests.where(is_early))
+    write_snapshot(store, now)
+    store.marks[_LAST_TICK] += 1 + (now - next_tick) // timedelta(minutes=1)
+    return early.unionByName(_list(store, requests.where(~is_early)))
 
 
-def _create(store: Store, requests: DataFrame) -> DataFrame:
-    parsed = materialize(ingest.parse_requests(requests))
-    store.insert_missing(TASKS, ingest.accepted_tasks(parsed))
-    store.insert_missing(REJECTED_REQUESTS, ingest.rejected_requests(parsed))
-    return _respond(ingest.assign_ids(parsed, "received_at", "request_key"), "create", "id")
+def _list(store: Store, requests: DataFrame) -> DataFrame:
+    if requests.isEmpty():
+        return store.empty(RESPONSES)
+    snapshot = store.read(SNAPSHOT, store.partitions_of(SNAPSHOT, requests))
+    cursor, size = F.col("next_anchor").alias("anchor"), F.col("page_size").alias("per_page")
+    return _respond(listing.list_tasks(requests, snapshot), "list", "tasks", cursor, size)
 
 
-def _fetch_and_delete(store: Store, requests: DataFrame, now: datetime) -> DataFrame:
-    requested = having_keys(requests.withColumn("id", normal_id(F.col("raw_id"))), TASK_ID)
-    tasks = materialize(store.read(TASKS, requested))
-    queue = store.read(QUEUE, requested.named(QUEUED_ID))
+def _fetch_and_delete(
+    store: Store, requests: DataFrame, due: DataFrame, now: datetime
+) -> DataFrame:
+    named = requests.select("tenant", normal_id(F.col("raw_id")).alias("id"))
+    tasks = materialize(store.read_matching(TASKS, named, TASK_ID))
+    queue = store.read_matching(QUEUE, named.toDF(*QUEUED_ID), QUEUED_ID)
 
     deletes = fetching.id_calls(requests, "DELETE")
     verdicts = materialize(deletion.delete_outcomes(deletes, tasks, queue))
-    store.upsert(TASKS, deletion.deleted_rows(tasks, queue, deletes))
+    update_tasks(store, deletion.deleted_rows(tasks, queue, deletes).where("is_changed"), now, _APP)
 
     fetched = fetching.get_tasks(fetching.id_calls(requests, "GET"), tasks, queue, now)
+    fetched = _at_receipt(fetched, tasks, due)
     fetched = _after_deletes(fetched, verdicts.where(F.col("outcome") == "deleted"))
     deleted = _respond(verdicts, "delete", "id", F.lit("deleted").alias("state"), "inactive_since")
     return deleted.unionByName(_respond(fetched, "get", *TASKS.columns[1:]))
 
 
+def _at_receipt(fetched: DataFrame, tasks: DataFrame, due: DataFrame) -> DataFrame:
+    """Derive live states anew by each call's own time, with this batch's admissions up to then."""
+    stored = states.earliest_tasks(tasks, "state").selectExpr(*TASK_ID, "state AS stored_state")
+    admissions = due.selectExpr("tenant", "task_id AS id", "queued_at")
+    was_queued = (F.col("state") != "created") | (F.col("queued_at") <= F.col("received_at"))
+    return (
+        lookup(lookup(fetched, stored, TASK_ID), admissions, TASK_ID)
+        .withColumn("is_running", F.when(was_queued, F.col("state") == "running"))
+        .withColumn("state", F.col("stored_state"))
+        .withColumn("state", states.derived_state(F.col("received_at")))
+    )
+
+
 def _after_deletes(fetched: DataFrame, deletions: DataFrame) -> DataFrame:
     """Show a deletion of this batch to the fetch calls that were received from then on."""
     times = deletions.select(*TASK_ID, F.col("inactive_since").alias("deleted_at"))
@@ -123,11 +183,3 @@ def _after_deletes(fetched: DataFrame, deletions: DataFrame) -> DataFrame:
             "inactive_since": F.coalesce(F.when(is_later, F.col("deleted_at")), "inactive_since"),
         }
     )
-
-
-def _fire_timers(store: Store, now: datetime) -> None:
-    minute = now.replace(second=0, microsecond=0)
-    if store.marks.get("timers_fired") != minute.isoformat():
-        write_snapshot(store, now)
-        store.append(QUEUE, enqueue(store.read(SNAPSHOT), store.read(QUEUE), now))
-        store.marks["timers_fired"] = minute.isoformat()

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from taskloom.defaults import EXPORT_TIME
 from taskloom.domain import SNAPSHOT_CAP, TASK_ID
-from taskloom.operators.joins import having_keys, without_keys
+from taskloom.functions.times import instant
+from taskloom.operators.joins import without_keys
 from taskloom.operators.snapshot import state_snapshot
 from taskloom.operators.states import derived_state, registered
-from taskloom.schemas import BIGINT, FLAG, TASK, schema
-from taskloom.sources.layout import Table
+from taskloom.schemas import BIGINT, FLAG, TASK, TEXT, TIME, schema
+from taskloom.scratch import materialize
+from taskloom.sources.layout import Table, by_id
 from taskloom.sources.store import Store
 from taskloom.sources.tables import SNAPSHOT, TENANTS
-from taskloom.streaming.runner import CATCH_UP, Feed, Pace, clock
+from taskloom.streaming.runner import CATCH_UP, Feed, Pace
 
 # All that has arrived about each id: how many task rows, one of them, and the queue's flag.
-KNOWN_IDS = Table("known_ids", schema(TASK, n_rows=BIGINT, is_running=FLAG), TASK_ID)
-# The part of that which the snapshot shows.
-LISTED_IDS = Table("listed_ids", KNOWN_IDS.schema, TASK_ID)
+KNOWN_IDS = Table("known_ids", schema(TASK, n_rows=BIGINT, is_running=FLAG), TASK_ID, by_id("id"))
+# The tenants that the snapshot covers, and when the clock alone will next change their part of it.
+SERVED_TENANTS = Table("served_tenants", schema(tenant=TEXT, next_due=TIME), ["tenant"])
 
 
 def stream_refresh_snapshot(
@@ -27,29 +29,24 @@ def stream_refresh_snapshot(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime | None = EXPORT_TIME,
+    as_of: datetime = EXPORT_TIME,
     cap: int | None = SNAPSHOT_CAP,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Publish a complete state snapshot after each batch of task and queue rows; return the last.
 
-    Spark's state joins the two streams by id, in whichever order they come. The next snapshot is
-    cut from the last one and the ids that changed. All of a tenant's tasks are read again only when
-    a listed id turns out to be repeated, so that an older task moves up into its place.
+    Spark's state joins the two streams by id, in whichever order they come. Only the tenants that
+    a batch affects are rewritten, from their last snapshot and the ids that changed. All of a
+    tenant's tasks are read again only when it is newly registered, or when a listed id turns out to
+    be repeated, so that an older task moves up into its place.
     """
     store = Store(spark, data_dir, out_dir)
     feed = Feed("refresh_snapshot", store, pace)
 
     def apply(changed: DataFrame) -> None:
-        changed = registered(changed.where(F.col("n_rows") > 0), store.read(TENANTS))
-        unchanged = without_keys(_contenders(store, changed), changed, TASK_ID)
-        contenders = unchanged.unionByName(changed).where(F.col("n_rows") == 1)
-        state = derived_state(clock(as_of))
-        ranked = contenders.withColumns({"stored_state": F.col("state"), "state": state})
-        listed = state_snapshot(ranked, cap).withColumn("state", F.col("stored_state"))
-        store.replace(LISTED_IDS, listed)
-        store.replace(SNAPSHOT, store.read(LISTED_IDS).withColumn("state", state))
+        changed = changed.where(F.col("n_rows") > 0)
         store.upsert(KNOWN_IDS, changed)
+        _refresh(store, registered(changed, store.read(TENANTS)), feed.clock(as_of), cap)
 
     feed.run(_known_ids(feed.read("tasks"), feed.read("task_queue")), apply, "update")
     return store.read(SNAPSHOT)
@@ -70,12 +67,23 @@ def _known_ids(tasks: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(store: Store, changed: DataFrame) -> DataFrame:
-    """The ids known before this batch that could be in the next snapshot."""
-    listed = store.read(LISTED_IDS)
-    lost = listed.join(changed.where(F.col("n_rows") > 1), TASK_ID, "left_semi")
-    if lost.isEmpty():
-        return listed
-    tenants = lost.select("tenant").distinct()
-    reopened = store.read(KNOWN_IDS, having_keys(tenants, ["tenant"]))
-    return without_keys(listed, tenants, ["tenant"]).unionByName(reopened)
+def _refresh(store: Store, changed: DataFrame, now: datetime, cap: int | None) -> None:
+    served = store.read(SERVED_TENANTS)
+    newcomers = without_keys(store.read(TENANTS), served, ["tenant"]).select("tenant")
+    outdated = served.where(F.col("next_due") <= instant(now)).select("tenant")
+    tenants = materialize(changed.select("tenant").union(newcomers).union(outdated).distinct())
+    affected = store.partitions_of(SNAPSHOT, tenants)
+    listed = store.read(SNAPSHOT, affected)
+
+    is_deferred, is_ahead = F.col("state") == "deferred", F.col("not_before") > instant(now)
+    lost = listed.join(changed.where(F.col("n_rows") > 1), TASK_ID, "left_semi").select("tenant")
+    reread = store.read(KNOWN_IDS, store.partitions_of(KNOWN_IDS, newcomers.union(lost)))
+    come_due = store.read_matching(KNOWN_IDS, listed.where(is_deferred & ~is_ahead), TASK_ID)
+    fresh = materialize(changed.unionByName(reread).unionByName(come_due).distinct())
+    states = fresh.where(F.col("n_rows") == 1).withColumn("state", derived_state(now))
+    contenders = without_keys(listed, fresh, TASK_ID).unionByName(states.select(SNAPSHOT.columns))
+    store.replace_partitions(SNAPSHOT, tenants, lambda _: state_snapshot(contenders, cap))
+
+    deferred = store.read(SNAPSHOT, affected).where(is_deferred & is_ahead)
+    next_due = deferred.groupBy("tenant").agg(F.min("not_before").alias("next_due"))
+    store.upsert(SERVED_TENANTS, tenants.join(next_due, "tenant", "left"))

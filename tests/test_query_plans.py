@@ -15,7 +15,7 @@ from tests.compare import values
 READ_ONLY_JOBS = [
     name
     for name in plans.__all__
-    if "out_dir" not in inspect.signature(getattr(plans, name)).parameters
+    if "out_dir" not in inspect.getfullargspec(getattr(plans, name)).args
 ]
 
 
@@ -74,6 +74,8 @@ def test_ended_tasks_are_found_without_the_queue(spark, sample_dir, plan_of):
 def test_pages_are_thinned_before_they_are_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(plans.newest_pending_page(spark, sample_dir))
     assert re.search(r"WindowGroupLimit \[tenant#\d+, _salt.*10, Partial", plan)
+    wide_scans = [s for s in plan.splitlines() if "/tasks.parquet" in s and "typ:string" in s]
+    assert wide_scans and all("EqualTo(typ,type_a)" in scan for scan in wide_scans)
 
 
 @pytest.mark.parametrize("name", ["reconcile_audit_with_tasks", "task_version_history"])
@@ -91,6 +93,7 @@ def test_a_range_read_opens_no_other_partition(spark, data, out, tmp_path):
     result = plans.read_tenant_range(spark, data.add(tasks=tasks), out, tenant="acme")
     unrestricted = plans.read_tenant_range(spark, data.path, out, tenant=None, start=None, end=None)
     assert unrestricted.count() == len(tasks)
+    assert len(result.inputFiles()) == 2
 
     # The files that must not be opened are corrupted on purpose.
     for file in tmp_path.glob("out/tasks/**/*.parquet"):

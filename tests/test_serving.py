@@ -3,13 +3,26 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE
 from taskloom.streaming import stream_serve_requests
 from taskloom.streaming.runner import Pace
-from tests.build import DAY, MINUTE, NOW, SECOND, call, create_call, registry, task, uid
-from tests.compare import rows, run_sql, values
+from tests.build import (
+    DAY,
+    MINUTE,
+    NOW,
+    SECOND,
+    DataFolder,
+    call,
+    create_call,
+    id_call,
+    registry,
+    task,
+    uid,
+)
+from tests.compare import assert_same_rows, rows, run_sql, values
 
 
 def test_create_list_fetch_and_delete(spark, data, out):
@@ -33,15 +46,16 @@ def test_create_list_fetch_and_delete(spark, data, out):
         received_at = NOW + MINUTE + second * SECOND
         return call(key, http_method=method, raw_id=task_id, received_at=received_at)
 
+    listing = partial(call, received_at=NOW + MINUTE)
     answers = serve(
         create_requests=creates[:1],
         list_requests=[
-            call("all"),
-            call("first", per_page="2"),
-            call("second", per_page="2", anchor=ids[4]),
-            call("by type", typ="type_c"),
-            call("by state", state="processing"),
-            call("nonsense", state="asleep"),
+            listing("all"),
+            listing("first", per_page="2"),
+            listing("second", per_page="2", anchor=ids[4]),
+            listing("by type", typ="type_c"),
+            listing("by state", state="processing"),
+            listing("nonsense", state="asleep"),
         ],
         id_requests=[
             by_id("before", "GET", ids[1], 0),
@@ -88,10 +102,10 @@ def test_every_call_is_answered_once_despite_a_stop(spark, awkward_dir, out, sto
 
 def test_a_stream_that_has_caught_up_can_keep_running_and_fires_timers_unasked(spark, data, out):
     data.add(tenants=registry("acme"), tasks=list(map(task, range(101))), list_requests=[call(0)])
-    data.add(list_requests=[call(1, received_at=NOW + 59 * SECOND)])
+    data.add(list_requests=[call(1, received_at=NOW + 119 * SECOND)])
     stream_serve_requests(spark, data.path, out, pace=Pace(files_per_batch=1))
     store = Store(spark, data.path, out)
-    # Two batches within one minute make one admission.
+    # One full minute has passed, which makes one admission.
     assert (store.version.number, store.read(QUEUE).count()) == (2, 100)
 
     with ThreadPoolExecutor(1) as pool:
@@ -103,4 +117,32 @@ def test_a_stream_that_has_caught_up_can_keep_running_and_fires_timers_unasked(s
         for query in spark.streams.active:
             query.stop()
     queued_at = dict(values(store.read(QUEUE), "task_id", "queued_at"))
-    assert abs(queued_at[uid(100)].timestamp() - time.time()) < 180
+    assert queued_at[uid(100)] == NOW + 2 * MINUTE
+
+
+def test_every_elapsed_minute_admits_however_the_calls_are_batched(spark, tmp_path):
+    def at(seconds: int) -> dict:
+        return {"received_at": NOW + seconds * SECOND}
+
+    deliveries = [
+        {"id_requests": [id_call("a", "GET", 150, **at(0)), id_call("b", "DELETE", 120, **at(70))]},
+        {"create_requests": [create_call(n, **at(80)) for n in range(60)]},
+        {"id_requests": [id_call("c", "GET", 150, **at(119)), id_call("d", "GET", 150, **at(900))]},
+    ]
+
+    def serve(files_per_batch: int, name: str) -> tuple:
+        data, out = DataFolder(tmp_path / name), str(tmp_path / f"{name}-out")
+        data.add(tenants=registry("acme"), tasks=list(map(task, range(250))))
+        for number, delivery in enumerate(deliveries, start=1):
+            data.add(**delivery)
+            if number % files_per_batch == 0:
+                answers = stream_serve_requests(spark, data.path, out)
+        return answers, Store(spark, data.path, out).read(QUEUE)
+
+    answers, queue = serve(3, "together")
+    for piecemeal, together in zip(serve(1, "apart"), (answers, queue), strict=True):
+        assert_same_rows(piecemeal, together)
+    admitted = values(queue.groupBy("queued_at").count(), "queued_at", "count")
+    assert admitted == [(NOW + n * MINUTE, size) for n, size in enumerate([100, 99, 100, 10], 1)]
+    fetched = values(answers.where("kind = 'get'"), "request_key", "body")
+    assert [json.loads(body)["state"] for _, body in fetched] == ["created", "created", "pending"]

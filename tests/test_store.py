@@ -1,4 +1,4 @@
-"""Output folders: atomic publication, merges, compaction and competing writers."""
+"""Output folders: atomic publication, merges, touched partitions and competing writers."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskloom.scratch import materialize, scratch_scope, shared_folder
-from taskloom.sources import store as store_module
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, RESTORED_TASKS, TASKS
 from taskloom.sources.versions import ConcurrentUpdate, Version, Versions
@@ -58,8 +57,7 @@ def test_rows_lie_in_folders_by_tenant_and_month(opened, frame, out):
     assert folders == {"tenant=acme/year_month=2023-12", "tenant=other/year_month=2024-01"}
 
 
-def test_merges_across_compactions_equal_a_dictionary(opened, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AT", 3)
+def test_merges_equal_a_dictionary(opened, frame):
     make, store = random.Random(0), opened()
     model = {uid(1): "type_a", uid(2): "type_a"}
     for step in range(8):
@@ -71,7 +69,7 @@ def test_merges_across_compactions_equal_a_dictionary(opened, frame, monkeypatch
         model |= {uid(number): str(step) for number in numbers}
         del model[uid(numbers[0])]
         assert values(opened().read(TASKS), "id", "typ") == sorted(model.items())
-        assert len(store.version.tables[TASKS.name]) <= 4
+        assert len(store.folders(TASKS)) == 1
 
 
 def test_a_removed_key_can_be_appended_again(opened, frame):
@@ -82,29 +80,26 @@ def test_a_removed_key_can_be_appended_again(opened, frame):
     assert values(store.read(TASKS), "id", "typ") == [(uid(1), "type_b"), (uid(2), "type_a")]
 
 
-def test_many_appends_are_gathered_into_few_folders(opened, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AT", 3)
-    store = opened()
-    for number in range(10):
-        store.append(RESTORED_TASKS, frame("tasks", task(number)))
-        store.publish()
-    assert [write.n_appends for write in opened().version.tables[RESTORED_TASKS.name]] == [9, 1]
-    assert values(opened().read(RESTORED_TASKS), "id") == [uid(number) for number in range(10)]
+def test_a_change_rewrites_only_its_partition_whatever_the_tenant_is_called(spark, opened, frame):
+    names, store = ["", "007", "a/b=c%41", "Zoë *[x]{y}"], opened()
+    store.replace(TASKS, frame("tasks", *(task(1, tenant=name) for name in names)))
+    for name in names:
+        before = set(store.folders(TASKS))
+        store.upsert(TASKS, frame("tasks", task(1, tenant=name, state="done")))
+        assert len(before ^ set(store.folders(TASKS))) == 2
+    assert values(store.read(TASKS), "tenant", "state") == [(n, "done") for n in sorted(names)]
+    store.merge(TASKS, frame("tasks", task(1, tenant="007")).withColumn("operation", F.lit("D")))
+    assert len(store.folders(TASKS)) == spark.read.parquet(*store.folders(TASKS)).count() == 3
 
 
-def test_the_second_of_two_writers_must_rebase(opened, frame):
-    opened().initialize(TASKS)
-    first, second, third = opened(), opened(), opened()
+def test_the_second_of_two_writers_is_refused(opened, frame):
+    first, second = opened(), opened()
     first.upsert(TASKS, frame("tasks", task(1, state="done")))
     second.upsert(TASKS, frame("tasks", task(2, state="failed")))
-    third.replace(TASKS, frame("tasks", task(3)))
     first.publish()
     with pytest.raises(ConcurrentUpdate):
         second.publish()
-    assert second.rebase()
-    second.publish()
-    assert values(opened().read(TASKS), "state") == ["done", "failed"]
-    assert not third.rebase()
+    assert values(opened().read(TASKS), "state") == [None, "done"]
 
 
 def test_exactly_one_of_many_racing_writers_gets_each_number(spark, out):

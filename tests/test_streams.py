@@ -107,13 +107,11 @@ def test_the_stream_takes_over_from_the_batch_job(spark, data, out):
     assert values(tasks, "request_key") == ["new", "old"]
 
 
-def test_a_lateness_bound_ignores_only_older_calls(spark, data, out):
-    for key, age in enumerate([0, 0, 2, 4]):
+def test_no_call_is_too_late_to_be_counted(spark, data, out):
+    for key, age in enumerate([0, 0, 400]):
         data.add(create_requests=[create_call(key, received_at=NOW - age * DAY)])
-        rates = streaming.stream_request_rates(
-            spark, data.path, out, period="1 day", slide="1 day", pace=Pace(max_lateness="3 days")
-        )
-    assert values(rates, "period_start", "n_create") == [(NOW - 2 * DAY, 1), (NOW, 2)]
+        rates = streaming.stream_request_rates(spark, data.path, out, period="1 day", slide="1 day")
+    assert values(rates, "period_start", "n_create") == [(NOW - 400 * DAY, 1), (NOW, 2)]
 
 
 def test_a_late_entry_does_not_revive_a_removed_row(spark, data, out):

@@ -65,7 +65,8 @@ def test_created_tasks_have_sortable_ids_and_are_stored_once(spark, awkward_dir,
     assert_matches_sql(first.drop("id"), "create_outcomes", awkward_dir)
     assert_same_rows(plans.create_tasks(spark, awkward_dir, out), first)
 
-    tasks = rows(stored(tables.NEW_TASKS))
+    tasks = rows(stored(tables.TASKS).exceptAll(Inputs(spark, awkward_dir).read("tasks")))
+    assert len(tasks) == first.where("outcome = 'accepted'").count()
     assert len({row["id"] for row in tasks}) == len(tasks)
     for row in tasks:
         assert re.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", row["id"])
@@ -73,7 +74,7 @@ def test_created_tasks_have_sortable_ids_and_are_stored_once(spark, awkward_dir,
         assert int(row["id"].replace("-", "")[:12], 16) == millis
         assert row["state"] is None and row["inactive_since"] is None
     requests = Inputs(spark, awkward_dir).read("create_requests").distinct()
-    refused = requests.join(stored(tables.NEW_TASKS), "request_key", "left_anti")
+    refused = requests.join(stored(tables.ACCEPTED_REQUESTS), "request_key", "left_anti")
     assert_same_rows(stored(tables.REJECTED_REQUESTS).drop("reason"), refused)
 
 
