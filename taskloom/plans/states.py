@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taskloom.defaults import BACKUP_TIME, EXAMPLE_TENANT, EXPORT_TIME
 from taskloom.domain import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, SNAPSHOT_CAP, TASK_ID, TASK_KEY
