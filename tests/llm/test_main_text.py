@@ -10,7 +10,7 @@ from taskloom.llm.queries import page_texts
 from tests.llm.expect import assert_rows
 
 # These pages, and the reader comments on them, are made up for the tests.
-A = "The river rose overnight, and by morning the lower town, with its market, was under water. " * 2
+A = "The river rose overnight, and by morning the lower town, with its market, was flooded. " * 2
 B = "Officials said that nobody was hurt, but that the bridge, built in 1890, will stay shut. " * 2
 MENU = "".join(f"<li><a href='/{n}'>Section {n}, news.</a>" for n in range(30))
 COMMENT = "<div><b>Kim</b><p>I saw it myself, and it was quite a sight, I must say.</p></div>"

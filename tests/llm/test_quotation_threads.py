@@ -23,7 +23,7 @@ def test_a_random_forest_of_replies_is_recovered(spark, tiny_slices):
         if parent is not None:
             _, _, said, thread, parent_head, parent_turn = expected[parent]
             rewrapped, part = textwrap.fill(said.upper(), 17), said.split(". ")[1] + "."
-            quoted = f"On Monday, Kim wrote:\n{quote(draw.choice([mails[parent], rewrapped, part]))}"
+            quoted = f"Today, Kim wrote:\n{quote(draw.choice([mails[parent], rewrapped, part]))}"
             text = draw.choice([f"{own}\n\n{quoted}", f"{quoted}\r\n\r\n{own}"])
             if all(row[1] != parent for row in expected):
                 head, turn = parent_head, parent_turn + 1
