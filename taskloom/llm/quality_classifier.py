@@ -119,10 +119,10 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: ChainCrf | None) -> DataFrame:
     """Each document's `doc_id`, its `score` from 0 to 1, and the `line_scores` that it averages.
 
-    A line's score is the chance that it is good; blank lines have none. Null and blank texts score
-    0. Without a model every line scores a half. Every row gives one row, even if it is repeated or
-    its id is null, and no rows give none. Texts of any length are read whole. Other columns are
-    ignored.
+    A line's score is the chance that it is good, and its weight is its trimmed length; blank lines
+    have none. Null and blank texts score 0. Without a model every line scores a half. Every row
+    gives one row, even if it is repeated or its id is null, and no rows give none. Texts of any
+    length are read whole. Other columns are ignored.
     """
     schema = "score double, line_scores array<float>"
     return map_texts(docs.select("doc_id", "text"), partial(_score, model), schema)

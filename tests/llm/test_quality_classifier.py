@@ -55,7 +55,8 @@ def test_lines_are_judged_and_weighed_by_length(spark, larger_dir, documents, od
 
     good, bad = by_id[0].line_scores
     assert good > 0.5 > bad
-    assert by_id[0].score == pytest.approx(np.average([good, bad], weights=list(map(len, lines))))
+    lengths = [len(line.strip()) for line in lines]
+    assert by_id[0].score == pytest.approx(np.average([good, bad], weights=lengths))
     assert len(scored) == len(odd_rows) + 1
     assert all(0 <= row.score <= 1 for row in scored)
     assert [by_id[n].score for n in (-1, -2, -3)] == [0, 0, 0]
