@@ -129,7 +129,9 @@ def _without_lines(text: Column, places: Column) -> Column:
 def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
     """Add statistics, verdicts and the `cleaned` text to rows that have `text` and `content`."""
     configure(rows.sparkSession)
-    joined = lookup(_with_statistics(rows), materialize(_boilerplate(rows, limits)), ["content"])
+    # This table grows with the corpus and is far larger in memory than on disk: never broadcast it.
+    boilerplate = materialize(_boilerplate(rows, limits)).hint("merge")
+    joined = lookup(_with_statistics(rows), boilerplate, ["content"])
     n_words, n_repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
     n_removed = F.coalesce("n_removed_words", F.lit(0))
     n_needed = F.greatest(F.lit(limits.min_words), limits.min_remaining_share * n_words)
