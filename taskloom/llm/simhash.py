@@ -82,5 +82,7 @@ def drop_near_duplicates(
     """
     _, groups = _grouped(docs, shingle_words, max_distance)
     leaders = materialize(groups.select(F.col("leader").alias("row_key")).distinct())
-    kept = set_aside(docs, row_key()).join(leaders, "row_key", "left_semi")
+    # With keys of the very same type, dropping repeated rows reuses the join's partitioning.
+    key = row_key().cast(leaders.schema["row_key"].dataType).alias("row_key")
+    kept = set_aside(docs, key).join(leaders, "row_key")
     return restore(kept.dropDuplicates(["row_key"]), docs)

@@ -9,7 +9,7 @@ from taskloom.llm.hamming_trie import trie_self_join
 from taskloom.llm.queries import simhash_components
 from taskloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from taskloom.scratch import materialize
-from tests.llm.expect import assert_rows, lowered, words_of
+from tests.llm.expect import assert_rows, lowered, plan_of, words_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -70,8 +70,11 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert_rows(roots, [(n, min(group)) for n, group in groups.items() if n != min(group)])
 
 
-def test_one_row_of_each_group_stays(documents, odd_rows):
+def test_one_row_of_each_group_stays(documents, odd_rows, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     kept = drop_near_duplicates(documents(*odd_rows, (None, "ONE\tid,"), (5, "no id at all.")))
+    # One shuffle of the texts, and one of the keys that stay.
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
     stay = [odd_rows[n] for n in (2, 3, 4, 5, 7, 8)]
     assert_rows(kept, map(tuple, documents(*stay, (5, "no id at all.")).collect()))
 
