@@ -4,6 +4,8 @@ Ids sort by creation time, so this is newest first. A full page always carries a
 id, even when nothing follows; the next page starts strictly below it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,20 +111,30 @@ def parse_list_calls(requests: DataFrame) -> DataFrame:
 
 
 def list_tasks(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Answer distinct list calls: `outcome`, `page_size`, the array `tasks` and `next_anchor`.
+    """Answer distinct list calls: `outcome`, `page_size`, the array `tasks` and `next_anchor`."""
+    return as_answers(find_pages(parse_list_calls(requests), snapshot))
+
+
+def find_pages(calls: DataFrame, snapshot: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add the array `tasks` to parsed calls, from the rows that share their columns `within`.
 
     Calls are never paired with all the tasks below their anchor. Tasks and anchors are sorted
     together once per listing, which numbers the tasks and tells each call at which number its page
     starts. The call then looks up the one block of tasks that holds its page.
     """
-    calls = parse_list_calls(requests)
-    numbered = materialize(_number_listings(calls, snapshot))
+    listing = [*_LISTING, *within]
+    numbered = materialize(_number_listings(calls, snapshot, listing))
     starts = numbered.where(~F.col("is_task")).withColumn("top", F.col("n_below") - 1)
     starts = starts.withColumn("block", floor_div(F.col("top"), MAX_PAGE_SIZE))
-    found = lookup(starts, _blocks(numbered.where("is_task")), [*_LISTING, "block"])
+    found = lookup(starts, _blocks(numbered.where("is_task"), listing), [*listing, "block"])
 
     page = F.slice("block_tasks", F.col("block_top") - F.col("top") + 1, F.col("page_size"))
-    return found.withColumn("tasks", F.coalesce(page, F.array())).select(
+    return found.select(*calls.drop("anchor").columns, F.coalesce(page, F.array()).alias("tasks"))
+
+
+def as_answers(pages: DataFrame) -> DataFrame:
+    """Give each call's page its `outcome` and the cursor to the next page."""
+    return pages.select(
         *CALL.names,
         F.when(F.col("page_size").isNull(), "bad_request").otherwise("ok").alias("outcome"),
         "page_size",
@@ -131,7 +143,7 @@ def list_tasks(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _number_listings(calls: DataFrame, snapshot: DataFrame) -> DataFrame:
+def _number_listings(calls: DataFrame, snapshot: DataFrame, listing: list[str]) -> DataFrame:
     """Calls and listed tasks, each with `n_below`: how many of the listing's ids are lower."""
 
     def filters_passed(column: str, known: tuple[str, ...]) -> Column:
@@ -139,24 +151,24 @@ def _number_listings(calls: DataFrame, snapshot: DataFrame) -> DataFrame:
         return F.explode(both.otherwise(F.array(F.lit(_ANY))))
 
     listed = (
-        snapshot.select("tenant", "id", "typ", "state", F.lit(True).alias("is_task"))
-        .withColumn("typ_filter", filters_passed("typ", TASK_TYPES))
+        snapshot.withColumn("typ_filter", filters_passed("typ", TASK_TYPES))
         .withColumn("state_filter", filters_passed("state", TASK_STATES))
-        .transform(having_keys(calls.where(F.col("page_size").isNotNull()), _LISTING))
+        .select(*listing, "id", "typ", "state", F.lit(True).alias("is_task"))
+        .transform(having_keys(calls.where(F.col("page_size").isNotNull()), listing))
     )
     anchors = calls.withColumnRenamed("anchor", "id").withColumn("is_task", F.lit(False))
     merged = listed.unionByName(anchors, allowMissingColumns=True)
     # A call without an anchor comes after all tasks, and an anchor before the task that it names.
     merged = materialize(merged.withColumn("is_unbounded", F.col("id").isNull()))
-    listings = OrderedGroups.of(merged, _LISTING, ["is_unbounded", "id", "is_task", "request_key"])
+    listings = OrderedGroups.of(merged, listing, ["is_unbounded", "id", "is_task", "request_key"])
     return listings.scan(n_below=sum_before(F.col("is_task").cast("int"))).rows
 
 
-def _blocks(numbered_tasks: DataFrame) -> DataFrame:
+def _blocks(numbered_tasks: DataFrame, listing: list[str]) -> DataFrame:
     """Overlapping runs of two full pages, highest id first, so that any page lies within one."""
     own_block = floor_div(F.col("n_below"), MAX_PAGE_SIZE)
     members = numbered_tasks.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-    return members.groupBy(*_LISTING, "block").agg(
+    return members.groupBy(*listing, "block").agg(
         F.max("n_below").alias("block_top"),
         F.sort_array(F.collect_list(F.struct("id", "typ", "state")), False).alias("block_tasks"),
     )

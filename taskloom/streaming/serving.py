@@ -1,6 +1,6 @@
 """The service itself as a stream: all four kinds of call, and the timers."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from taskloom.functions.ids import normal_id
 from taskloom.functions.json_text import json_object
 from taskloom.functions.times import MICROS_PER_MINUTE, from_micros, instant
 from taskloom.functions.values import is_true, mapped
-from taskloom.operators import deletion, fetching, ingest, listing, queueing, states
+from taskloom.operators import deletion, fetching, ingest, queueing, states
 from taskloom.operators.constraints import by_queue_key
 from taskloom.operators.joins import lookup
+from taskloom.operators.timed_listing import list_by_minute
 from taskloom.operators.traffic import all_calls
 from taskloom.plans.calls import store_new_tasks
 from taskloom.plans.states import write_snapshot
@@ -45,11 +46,10 @@ def stream_serve_requests(
     The clock is the latest `received_at`, and in an endless stream also the wall clock. Every full
     minute since the first call admits up to 100 waiting tasks per tenant, oldest first, however
     many minutes a batch spans; one that is deleted while it waits still uses up its place. Fetch
-    and delete calls see the state at their own `received_at`. So for calls that come in order of
-    time, neither these answers nor the queue depend on how the calls are batched.
-
-    The snapshot is refreshed once in each batch that passes a full minute. List calls from before
-    that minute see the old one, and the others the new one, which may be later than the call.
+    and delete calls see the state at their own `received_at`, and list calls the capped snapshot
+    of the full minute in which they came. So for calls that come in order of time, neither the
+    answers nor the queue depend on how the calls are batched. The stored snapshot, which other
+    jobs read, is refreshed at the end of each batch that passes a full minute.
 
     A batch's answers and its changes to the tables are published together, so each call is served
     once. Returns the log of answers, whose `body` is the JSON that a successful call gets.
@@ -70,7 +70,8 @@ def stream_serve_requests(
         due = feed.hold_back(BOOKINGS, bookings, now)
         by_id = _fetch_and_delete(store, _of_kind(calls, "get", "delete"), due, now)
         _admit(store, due)
-        listed = _refresh_and_list(store, _of_kind(calls, "list").select(LIST_CALL.names), now)
+        _refresh(store, now)
+        listed = _list(store, _of_kind(calls, "list").select(LIST_CALL.names))
         store.append(RESPONSES, listed.unionByName(created).unionByName(by_id))
 
     calls = all_calls(*map(feed.read, ("create_requests", "id_requests", "list_requests")))
@@ -110,7 +111,6 @@ def _start(store: Store, calls: DataFrame) -> DataFrame:
         return store.empty(BOOKINGS)
     first = calls.agg(F.min(F.unix_micros("received_at"))).first()[0]
     store.marks[_LAST_TICK] = first // MICROS_PER_MINUTE
-    write_snapshot(store, from_micros(first))
     listable = states.unique_tasks(states.registered(store.read(TASKS), store.read(TENANTS)))
     waiting = queueing.waiting_tasks(listable, store.read(QUEUE))
     return queueing.queue_rows(waiting, instant(from_micros(first)))
@@ -123,23 +123,21 @@ def _admit(store: Store, due: DataFrame) -> None:
     store.insert_missing(QUEUE, booked.where("state IS NULL OR inactive_since >= queued_at"))
 
 
-def _refresh_and_list(store: Store, requests: DataFrame, now: datetime) -> DataFrame:
-    next_tick = from_micros((store.marks[_LAST_TICK] + 1) * MICROS_PER_MINUTE)
-    if now < next_tick:
-        return _list(store, requests)
-    is_early = F.col("received_at") < instant(next_tick)
-    early = _list(store, requests.where(is_early))
-    write_snapshot(store, now)
-    store.marks[_LAST_TICK] += 1 + (now - next_tick) // timedelta(minutes=1)
-    return early.unionByName(_list(store, requests.where(~is_early)))
+def _refresh(store: Store, now: datetime) -> None:
+    tick = int(now.timestamp() // 60)
+    if tick > store.marks[_LAST_TICK] or not store.holds(SNAPSHOT):
+        write_snapshot(store, now)
+        store.marks[_LAST_TICK] = tick
 
 
 def _list(store: Store, requests: DataFrame) -> DataFrame:
     if requests.isEmpty():
         return store.empty(RESPONSES)
-    snapshot = store.read(SNAPSHOT, store.partitions_of(SNAPSHOT, requests))
+    callers = requests.select("tenant")
+    tasks, queue = (store.read(t, store.partitions_of(t, callers)) for t in (TASKS, QUEUE))
+    listable = states.unique_tasks(states.registered(tasks, store.read(TENANTS)))
     cursor, size = F.col("next_anchor").alias("anchor"), F.col("page_size").alias("per_page")
-    return _respond(listing.list_tasks(requests, snapshot), "list", "tasks", cursor, size)
+    return _respond(list_by_minute(requests, listable, queue), "list", "tasks", cursor, size)
 
 
 def _fetch_and_delete(

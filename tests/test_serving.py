@@ -129,6 +129,10 @@ def test_every_elapsed_minute_admits_however_the_calls_are_batched(spark, tmp_pa
         {"create_requests": [create_call(n, **at(80)) for n in range(60)]},
         {"id_requests": [id_call("c", "GET", 150, **at(119)), id_call("d", "GET", 150, **at(900))]},
     ]
+    deliveries[0]["list_requests"] = [call("e", state="pending", per_page="1", **at(61))]
+    deliveries[2]["list_requests"] = [
+        call(key, per_page="1", **at(seconds)) for key, seconds in {"f": 119, "g": 200}.items()
+    ]
 
     def serve(files_per_batch: int, name: str) -> tuple:
         data, out = DataFolder(tmp_path / name), str(tmp_path / f"{name}-out")
@@ -146,3 +150,7 @@ def test_every_elapsed_minute_admits_however_the_calls_are_batched(spark, tmp_pa
     assert admitted == [(NOW + n * MINUTE, size) for n, size in enumerate([100, 99, 100, 10], 1)]
     fetched = values(answers.where("kind = 'get'"), "request_key", "body")
     assert [json.loads(body)["state"] for _, body in fetched] == ["created", "created", "pending"]
+    created = [json.loads(body)["id"] for body in values(answers.where("kind = 'create'"), "body")]
+    listed = values(answers.where("kind = 'list'"), "request_key", "body")
+    newest = [json.loads(body)["tasks"][0]["id"] for _, body in listed]
+    assert newest == [uid(99), uid(249), max(created)]
