@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskloom import plans
-from taskloom.operators import joins
+from taskloom.operators import deletion, fetching, joins
+from taskloom.scratch import materialize
+from taskloom.sources.inputs import Inputs
 from tests.build import task, utc
 from tests.compare import values
 
@@ -78,6 +80,22 @@ def test_pages_are_thinned_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert wide_scans and all("EqualTo(typ,type_a)" in scan for scan in wide_scans)
 
 
+def test_a_delete_reads_and_joins_the_tasks_once(spark, sample_dir, setting, monkeypatch, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    steps = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        steps.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(deletion, "materialize", recording)
+    read = Inputs(spark, sample_dir).read
+    calls = fetching.id_calls(read("id_requests"), "DELETE")
+    recording(deletion.deleted_rows(read("tasks"), read("task_queue"), calls))
+    (plan,) = [step for step in steps if "/tasks.parquet" in step]
+    assert plan.count("/tasks.parquet") == plan.count("Join ") == 1
+
+
 @pytest.mark.parametrize("name", ["reconcile_audit_with_tasks", "task_version_history"])
 def test_images_are_parsed_once(spark, sample_dir, plan_of, name):
     assert plan_of(getattr(plans, name)(spark, sample_dir)).count("from_json(") == 1
