@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Days, months and quarters are UTC; timestamps are written in a form that has Parquet statistics;
-# hot join keys and hot output partitions are split by adaptive execution.
+# hot join keys and hot output partitions are split by adaptive execution; a repeated key deep
+# inside one JSON field does not make the other fields unreadable.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Used only where the session has no value of its own.

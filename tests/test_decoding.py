@@ -89,3 +89,11 @@ def test_audit_images(frame):
     texts = damaged(IMAGES, 8000)
     log = frame("task_audit", *(entry("U", NOW, task(0), row_data=text) for text in texts))
     assert values(with_image(log), "row_data", "image") == [(text, image(text)) for text in texts]
+
+
+def test_a_repeated_key_inside_one_field_spoils_no_other(frame):
+    # This damaged image is made up for the test.
+    text = '{"typ": {"a": 1, "a": 2}, "state": "done"}'
+    log = frame("task_audit", entry("U", NOW, task(0), row_data=text))
+    (image,) = values(with_image(log), "image")
+    assert (image["typ"], image["state"]) == (None, "done")
