@@ -10,10 +10,11 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskloom.llm.hilbert import hilbert_keys
+from taskloom.llm.spans import let
 from taskloom.llm.tokenization import Vocabulary
 from taskloom.llm.workers import map_texts
 from taskloom.scratch import materialize
@@ -66,6 +67,31 @@ def _places(documents: DataFrame) -> DataFrame:
     return ranged.join(F.broadcast(ranges), "range").select("serial", first.alias("first"))
 
 
+def _cut(ids: Column, id_bytes: int, sequence_length: int) -> Column:
+    """A placed document's pieces, as an array.
+
+    They are cut before they become rows. Otherwise every row would carry all of the document's
+    ids for a while, at a cost that grows with the square of its length.
+    """
+    first, end = F.col("first"), F.col("first") + F.col("doc_tokens")
+
+    def piece(sequence_id: Column) -> Column:
+        sequence_start = sequence_id * sequence_length
+        piece_start = F.greatest(first, sequence_start)
+        start = piece_start - first
+        length = F.least(end, sequence_start + sequence_length) - piece_start
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            F.substring(ids, start * id_bytes + 1, length * id_bytes).alias("ids"),
+            sequence_id.alias("sequence_id"),
+            (piece_start - sequence_start).alias("offset"),
+        )
+
+    spanned = (F.call_function("div", token, F.lit(sequence_length)) for token in (first, end - 1))
+    return F.transform(F.sequence(*spanned), piece)
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -86,24 +112,10 @@ def pack_documents(
             {"checksum": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
         )
     )
-    first, end = F.col("first"), F.col("first") + F.col("doc_tokens")
-    spanned = (F.call_function("div", token, F.lit(sequence_length)) for token in (first, end - 1))
     placed = documents.join(_places(documents), "serial")
-    pieces = placed.withColumn("sequence_id", F.explode(F.sequence(*spanned)))
-
-    sequence_start = F.col("sequence_id") * sequence_length
-    piece_start = F.greatest(first, sequence_start)
-    start, width = piece_start - first, vocabulary.id_bytes
-    length = F.least(end, sequence_start + sequence_length) - piece_start
-    return pieces.select(
-        "doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        F.substring("ids", start * width + 1, length * width).alias("ids"),
-        "doc_tokens",
-        "sequence_id",
-        (piece_start - sequence_start).alias("offset"),
-        "curve_key",
+    pieces = let(F.col("ids"), lambda ids: _cut(ids, vocabulary.id_bytes, sequence_length))
+    return placed.select("doc_id", "doc_tokens", "curve_key", F.inline(pieces)).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "curve_key"
     )
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from taskloom.llm import tokenization
 from taskloom.llm.hilbert import hilbert_keys
 from taskloom.llm.packing import assemble_sequences, pack_documents
-from taskloom.llm.queries import packed_pieces
+from taskloom.llm.queries import packed_pieces, packing_manifest
 from taskloom.llm.tokenization import Vocabulary
 from tests.compare import assert_same_rows
 
@@ -65,6 +65,12 @@ def test_pieces_hold_every_id_once_and_leave_no_gap(
     assert all(a.curve_key <= b.curve_key for a, b in pairwise(pieces))
 
 
+def test_a_text_of_thousands_of_sequences_fits_in_memory(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('a b ', int(id) + 2000000) AS text")
+    pieces = sorted(packing_manifest(docs).select("start", "length").collect())
+    assert pieces == [(n, min(2048, 4_000_001 - n)) for n in range(0, 4_000_001, 2048)]
+
+
 def test_neighbours_share_their_topic_however_the_rows_are_partitioned(documents, vocabulary):
     draw = random.Random(0)
     known = sorted(Tokenizer.from_file(tokenizer_file()).get_vocab())
