@@ -121,6 +121,24 @@ class Recognizer:
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|cvv|carte|kreditkarte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|mobile|call|fax|téléphone|telefon|teléfono"
 
+# Countries whose IBANs end with a full group of four, by the number of characters. Only their
+# length tells where they stop when a word like BIC follows.
+_EVEN_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_FORMS = (
+    "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{11,30}",
+    *(
+        f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in _EVEN_IBAN_COUNTRIES.items()
+    ),
+    "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
+
 # These stay at or above `MIN_SCORE` in any context. The look-behinds and possessive quantifiers
 # change no match; they keep the search linear and off the stack on long runs of letters or digits.
 BASE_RECOGNIZERS = (
@@ -148,7 +166,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"\b(?:{'|'.join(_IBAN_FORMS)})\b",
         0.8,
         supporting="iban|account|bank|compte|konto|cuenta",
         is_valid=passes_mod_97,

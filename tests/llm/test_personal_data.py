@@ -81,6 +81,8 @@ def test_checksums_confirm_and_context_adjusts(documents):
 def test_redaction_changes_nothing_but_the_spans(documents, odd_rows):
     cases = {
         f"﻿😀 {CARD}﻿, x@example.com": "﻿😀 [CARD]﻿, [EMAIL]",
+        "ES91 2100 0418 4502 0005 1332 BIC TESTESMM": "[IBAN] BIC TESTESMM",
+        "BE68539007547034 2024, GB82 WEST 1234 5698 7654 32 EUR": "[IBAN] 2024, [IBAN] EUR",
         "root@10.0.0.1.example.com!": "[EMAIL]!",
         "+1 22.33.44.55@example.com.": "[PHONE].",
         TRICKY[5]: "[EMAIL] [IP] " * 3_000,
