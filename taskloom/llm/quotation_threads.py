@@ -1,13 +1,14 @@
 """Rebuilding conversations from messages that are connected only by quoting one another.
 
-Lines are sorted into levels by their leading `>` marks. Each level is normalised and cut into
-passages, which are hashed. A quoted passage is joined to the latest earlier message that has it as
-its own text, and a message answers the one that accounts for most of its shallowest known quote.
+Lines are sorted into levels by their leading `>` marks, and by separators like "Original Message".
+Each level is normalised and cut into passages, which are hashed. A quoted passage is joined to the
+latest earlier message that has it as its own text, and a message answers the one that accounts for
+most of its shallowest known quote.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -28,20 +29,48 @@ _QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?]) ")
 # How mail programs introduce a quote, in English, French, German and Spanish.
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|a écrit|schrieb|escribió)\b")
+_SEPARATOR = re.compile(
+    r"\s*+-{2,}+ ?(original message|forwarded message|message d'origine|ursprüngliche nachricht"
+    r"|mensaje original) ?-{2,}+\s*+",
+    re.IGNORECASE,
+)
+_HEADER_FIELD = re.compile(
+    r"\s*+(from|sent|date|to|cc|subject|de|envoyé|à|objet|von|gesendet|an|betreff"
+    r"|enviado el|para|asunto) ?:",
+    re.IGNORECASE,
+)
 
 _PARSED = """text string,
     passages array<struct<passage: long, level: int, n_chars: long, level_chars: long>>"""
 
 
+def _quote_levels(message: str) -> Iterator[tuple[int, str]]:
+    """Each line's quote level and its text.
+
+    A separator quotes all that follows it, up to the end of the quote in which it stands. It is
+    left out, and so are the header fields below it.
+    """
+    separators: list[int] = []
+    in_header = False
+    for line in message.split("\n"):
+        marks = _QUOTE_MARKS.match(line)[0]
+        n_marks, text = marks.count(">"), line[len(marks) :].removesuffix("\r")
+        while separators and n_marks < separators[-1] and text.strip():
+            separators.pop()
+        if _SEPARATOR.fullmatch(text):
+            separators.append(n_marks)
+            in_header = True
+        elif not (in_header := in_header and bool(_HEADER_FIELD.match(text))):
+            yield n_marks + len(separators), text
+
+
 def _leveled_lines(message: str) -> list[tuple[int, str]]:
-    """Each line's quote level and its text, without the lines that only introduce a quote."""
+    """`_quote_levels` without the lines that only introduce a quote."""
     lines, next_level = [], 0
-    for line in reversed(message.split("\n")):
-        marks = _QUOTE_MARKS.match(line)[0]
-        level, text = marks.count(">"), line[len(marks) :].removesuffix("\r")
+    for level, text in reversed(list(_quote_levels(message))):
         if not (next_level > level and text.rstrip().endswith(":") and _ATTRIBUTION.search(text)):
             lines.append((level, text))
-        if line.strip():
+        if text.strip() or level > next_level:
             next_level = level
     return lines[::-1]
 

@@ -62,6 +62,24 @@ def test_nested_quotes_scopes_and_odd_rows(spark):
     assert_rows(turns.select("message_id", "parent_id"), [(r[0], parent) for r, parent in cases])
 
 
+def test_a_separator_quotes_what_follows_it(spark):
+    def above(own: str, mail: str) -> str:
+        return f"{own}\r\n\r\n-----Original Message-----\r\nFrom: Kim\r\nSubject: Hi\r\n\r\n{mail}"
+
+    yes = above("Yes.", "Tea?")
+    cases = [
+        ("Tea?", None, "Tea?"),
+        ("Coffee?", None, "Coffee?"),
+        (yes, 0, "Yes."),
+        (above("Yes.", "Coffee?"), 1, "Yes."),
+        (above("With milk?", yes), 2, "With milk?"),
+        (f"{quote(yes)}\nTo: all. Me too.", 2, "To: all. Me too."),
+    ]
+    messages = spark.createDataFrame([(n, n, "x", c[0]) for n, c in enumerate(cases)], MESSAGE)
+    turns = thread_messages(messages).select("message_id", "parent_id", "text")
+    assert_rows(turns, [(n, parent, own) for n, (_, parent, own) in enumerate(cases)])
+
+
 def test_chats_are_in_reply_order_and_cut_into_parts(spark):
     rows = [
         (9, 1, None, "Why?"),
