@@ -4,6 +4,12 @@ The trie is walked against itself. A pair of nodes carries the number of bits in
 prefixes differ, and is dropped, with everything below it, once that exceeds the budget. Spark walks
 the top of the trie as a table of node pairs until both subtrees of a pair are small; one task then
 walks those to their leaves. Crowded regions are simply walked deeper, so no task gets a large one.
+
+Near the root nearly every node exists, so spending the budget there would pair each subtree with
+hundreds of others. It is therefore released gradually. For a budget of d the bits form a ring of
+d + 1 blocks, and by the cycle lemma any close pair has a block, starting from which it differs in
+no bit of the first block, at most one of the first two, and so on. The trie is built once from each
+starting block. No pair is lost, and within the first block a subtree meets only itself.
 """
 
 from collections.abc import Iterator
@@ -34,25 +40,48 @@ def trie_self_join(
     `fingerprints` has distinct values in a column `fingerprint`, and is read several times.
     `subtree_size` decides only how much one task takes on at a time.
     """
-    spark = fingerprints.sparkSession
-    prepare_workers(spark)
-    frontier = spark.range(0, 1, 1, 1).selectExpr("id AS left", "id AS right", "0 AS errors")
+    prepare_workers(fingerprints.sparkSession)
+    pairs = subtree_pairs(fingerprints, max_distance, subtree_size)
+    spread = pairs.repartition("shift", "left", "right")
+    return spread.mapInArrow(partial(_walk_pairs, max_distance), "left long, right long").distinct()
+
+
+def subtree_pairs(fingerprints: DataFrame, max_distance: int, subtree_size: int) -> DataFrame:
+    """The pairs of small subtrees that may hold close fingerprints, with the leaves of both.
+
+    A leaf is a fingerprint rotated left by the `shift` of its trie.
+    """
+    if not 0 <= max_distance < _BITS:
+        raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}")
+    shifts = F.explode(F.lit([n * _block_bits(max_distance) for n in range(max_distance + 1)]))
+    rotated = f"shiftleft(fingerprint, shift) | shiftrightunsigned(fingerprint, {_BITS} - shift)"
+    tries = fingerprints.withColumn("shift", shifts).select("shift", F.expr(rotated).alias("leaf"))
+    roots = fingerprints.sparkSession.range(0, 1, 1, 1).withColumn("shift", shifts)
+    frontier = roots.selectExpr("shift", "id AS left", "id AS right", "0 AS errors")
     is_small = F.greatest("left_size", "right_size") <= subtree_size
     settled = []
     for depth in range(_LEVELS_PER_JOIN, _BITS + 1, _LEVELS_PER_JOIN):
-        node = F.shiftrightunsigned("fingerprint", _BITS - depth).alias("node")
-        leaves = fingerprints.select(node, "fingerprint")
-        pairs = materialize(_descend(frontier, leaves.groupBy("node").count(), max_distance))
+        leaves = tries.withColumn("node", F.shiftrightunsigned("leaf", _BITS - depth))
+        nodes = leaves.groupBy("shift", "node").count()
+        pairs = materialize(_descend(frontier, nodes, _budget(depth, max_distance)))
         small_pairs = pairs.where(is_small).withColumn("depth", F.lit(depth))
         settled.append(_with_leaves(small_pairs, leaves))
         frontier = pairs.where(~is_small)
         if frontier.isEmpty():
             break
-    subtree_pairs = reduce(DataFrame.unionByName, settled).repartition("left", "right")
-    return subtree_pairs.mapInArrow(partial(_walk_pairs, max_distance), "left long, right long")
+    return reduce(DataFrame.unionByName, settled)
+
 
+def _block_bits(max_distance: int) -> int:
+    return _BITS // (max_distance + 1)
 
-def _descend(pairs: DataFrame, nodes: DataFrame, max_distance: int) -> DataFrame:
+
+def _budget(depth: int, max_distance: int) -> int:
+    """In how many bits two nodes at this depth may differ."""
+    return min((depth - 1) // _block_bits(max_distance), max_distance)
+
+
+def _descend(pairs: DataFrame, nodes: DataFrame, budget: int) -> DataFrame:
     """The pairs of existing nodes, some levels further down, that are still within the budget."""
     branches = F.explode(F.sequence(F.lit(0), F.lit(2**_LEVELS_PER_JOIN - 1)))
     left = F.shiftleft("left", _LEVELS_PER_JOIN).bitwiseOR(F.col("branch"))
@@ -60,34 +89,37 @@ def _descend(pairs: DataFrame, nodes: DataFrame, max_distance: int) -> DataFrame
     return (
         pairs.withColumn("flipped", branches)
         .withColumn("errors", F.col("errors") + F.bit_count("flipped"))
-        .where(F.col("errors") <= max_distance)
+        .where(F.col("errors") <= budget)
         .withColumn("branch", branches)
         .where("left != right OR branch <= (branch ^ flipped)")
-        .select(left.alias("left"), right.alias("right"), "errors")
-        .join(nodes.toDF("left", "left_size"), "left")
-        .join(nodes.toDF("right", "right_size"), "right")
+        .select("shift", left.alias("left"), right.alias("right"), "errors")
+        .join(nodes.toDF("shift", "left", "left_size"), ["shift", "left"])
+        .join(nodes.toDF("shift", "right", "right_size"), ["shift", "right"])
     )
 
 
 def _with_leaves(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Add the fingerprints below both nodes of each pair, whose subtrees are known to be small."""
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-    below = lookup(leaves, wanted, ["node"], "inner").groupBy("node")
-    subtrees = below.agg(F.collect_list("fingerprint"))
-    with_left = pairs.join(subtrees.toDF("left", "left_leaves"), "left")
-    return with_left.join(subtrees.toDF("right", "right_leaves"), "right")
+    """Add the leaves below both nodes of each pair, whose subtrees are known to be small."""
+    wanted = pairs.select("shift", F.explode(F.array("left", "right")).alias("node")).distinct()
+    below = lookup(leaves, wanted, ["shift", "node"], "inner").groupBy("shift", "node")
+    subtrees = below.agg(F.collect_list("leaf"))
+    for side in ("left", "right"):
+        pairs = pairs.join(subtrees.toDF("shift", side, f"{side}_leaves"), ["shift", side])
+    return pairs
 
 
 def _walk_pairs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    budgets = np.array([_budget(depth, max_distance) for depth in range(1, _BITS + 1)])
     for batch in batches:
         for pair in batch.to_struct_array():
             left, right = (
                 np.sort(pair[side].values.to_numpy().view(np.uint64))
                 for side in ("left_leaves", "right_leaves")
             )
-            n_levels, budget = _BITS - pair["depth"].as_py(), max_distance - pair["errors"].as_py()
-            for links in _walk(left, right, n_levels, budget):
-                yield pa.record_batch([ends.view(np.int64) for ends in links], ["left", "right"])
+            shift, depth, errors = (pair[name].as_py() for name in ("shift", "depth", "errors"))
+            for leaves in map(np.array, _walk(left, right, budgets[depth:] - errors)):
+                ends = (leaves >> shift | leaves << (-shift % _BITS)).view(np.int64)
+                yield pa.record_batch([ends.min(axis=0), ends.max(axis=0)], ["left", "right"])
 
 
 def _trie(leaves: np.ndarray, n_levels: int) -> list[np.ndarray]:
@@ -104,10 +136,13 @@ def _trie(leaves: np.ndarray, n_levels: int) -> list[np.ndarray]:
 
 
 def _walk(
-    left: np.ndarray, right: np.ndarray, n_levels: int, budget: int
+    left: np.ndarray, right: np.ndarray, budgets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs of two subtrees' sorted leaves, depth first in blocks of node pairs."""
-    is_same = left[0] == right[0]
+    """The pairs of two subtrees' sorted leaves that keep to the budget of every level.
+
+    The walk is depth first, in blocks of node pairs.
+    """
+    is_same, n_levels = left[0] == right[0], len(budgets)
     left_trie, right_trie = _trie(left, n_levels), _trie(right, n_levels)
     blocks = [(0, np.zeros((3, 1), np.int32))]
     while blocks:
@@ -118,7 +153,7 @@ def _walk(
             continue
         our_children = left_trie[level].take(ours, axis=1)
         their_children = right_trie[level].take(theirs, axis=1)
-        survivors = []
+        survivors, budget = [], budgets[level]
         for our_bit, their_bit in product((0, 1), repeat=2):
             a, b = our_children[our_bit], their_children[their_bit]
             spent = errors + (our_bit ^ their_bit)

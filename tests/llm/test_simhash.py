@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from taskloom.llm.components import connected_components
-from taskloom.llm.hamming_trie import trie_self_join
+from taskloom.llm.hamming_trie import subtree_pairs, trie_self_join
 from taskloom.llm.queries import simhash_components
 from taskloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from taskloom.scratch import materialize
@@ -61,6 +61,24 @@ def test_the_trie_join_finds_each_close_pair_once(spark, distance, subtree_size)
     assert_rows(ordered, close_pairs(signed, distance))
 
 
+def test_no_placing_of_two_differing_bits_is_missed(spark):
+    draw, values = random.Random(0), set()
+    for a, b in combinations(range(64), 2):
+        value = draw.getrandbits(64)
+        values |= {value, value ^ 1 << a ^ 1 << b}
+    # A crowd that agrees in its first 22 bits is still too large where the second block begins.
+    values |= {draw.getrandbits(7) << 35 for _ in range(200)}
+    signed = {value - 2**64 * (value >> 63) for value in values}
+    table = materialize(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    assert_rows(trie_self_join(table, 2, subtree_size=80), close_pairs(signed, 2))
+
+
+def test_scattered_fingerprints_go_to_one_subtree_pair_per_trie(spark):
+    table = spark.range(20_000).selectExpr("xxhash64(id) AS fingerprint")
+    pairs = subtree_pairs(table, 2, subtree_size=200)
+    assert pairs.selectExpr("sum(size(left_leaves))").first()[0] == 3 * 20_000
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     chain = random.Random(1).sample(range(-50, 50), 40)
     star, cycle = [(199, n) for n in range(100, 130)], [(201, 202), (202, 203), (203, 201)]
