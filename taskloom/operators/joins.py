@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.scratch import materialize
@@ -55,17 +55,27 @@ class KeyFilter:
 
     keys: DataFrame
     is_small: bool
+    in_range: Column
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         keys = F.broadcast(self.keys) if self.is_small else self.keys
-        return join_null_safe(rows, keys, keys.columns, "left_semi")
+        return join_null_safe(rows.where(self.in_range), keys, keys.columns, "left_semi")
 
 
 def having_keys(wanted: DataFrame, columns: Sequence[str]) -> KeyFilter:
     """A filter for the keys that occur in `wanted`.
 
     The keys are counted first. Up to `MAX_BROADCAST_KEYS` they are broadcast, so that the filtered
-    table is not shuffled; beyond that it is.
+    table is not shuffled; beyond that it is. The range of each text column goes to the scan. Ids
+    sort by time and files by id, so a lookup of recent tasks skips the row groups of older ones.
     """
     keys = materialize(wanted.select(*columns).distinct())
-    return KeyFilter(keys, keys.count() <= MAX_BROADCAST_KEYS)
+    texts = [name for name, kind in keys.dtypes if kind == "string"]
+    extents = (F.struct(F.count(name), F.min(name), F.max(name)) for name in texts)
+    n_keys, *ranges = keys.agg(F.count("*"), *extents).first()
+    in_range = F.lit(n_keys > 0)
+    for name, (n_values, least, greatest) in zip(texts, ranges, strict=True):
+        # A null lies in no range, and bytes that are not valid text would not survive as a literal.
+        if n_values == n_keys > 0 and (least + greatest).isascii():
+            in_range &= F.col(name).between(least, greatest)
+    return KeyFilter(keys, n_keys <= MAX_BROADCAST_KEYS, in_range)

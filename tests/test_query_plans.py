@@ -11,7 +11,7 @@ from taskloom import plans
 from taskloom.operators import deletion, fetching, joins
 from taskloom.scratch import materialize
 from taskloom.sources.inputs import Inputs
-from tests.build import task, utc
+from tests.build import task, uid, utc
 from tests.compare import values
 
 READ_ONLY_JOBS = [
@@ -62,6 +62,13 @@ def test_keys_are_broadcast_only_up_to_the_limit(
     assert values(kept, "id") == [0, 1, 2]
 
 
+def test_the_range_of_wanted_ids_reaches_the_scan(spark, data, frame, plan_of):
+    tasks = Inputs(spark, data.add(tasks=list(map(task, range(9))))).read("tasks")
+    kept = joins.having_keys(frame("tasks", task(5), task(7)), ["tenant", "id", "state"])(tasks)
+    assert f"GreaterThanOrEqual(id,{uid(5)}), LessThanOrEqual(id,{uid(7)})" in plan_of(kept)
+    assert values(kept, "id") == [uid(5), uid(7)]
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(plans.filter_tasks(spark, sample_dir))
     scans = [line for line in plan.splitlines() if "/tasks.parquet" in line]
