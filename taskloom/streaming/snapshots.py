@@ -45,8 +45,8 @@ def stream_refresh_snapshot(
 
     def apply(changed: DataFrame) -> None:
         changed = changed.where(F.col("n_rows") > 0)
-        store.upsert(KNOWN_IDS, changed)
         _refresh(store, registered(changed, store.read(TENANTS)), feed.clock(as_of), cap)
+        store.upsert(KNOWN_IDS, changed)
 
     feed.run(_known_ids(feed.read("tasks"), feed.read("task_queue")), apply, "update")
     return store.read(SNAPSHOT)
@@ -68,6 +68,7 @@ def _known_ids(tasks: DataFrame, queue: DataFrame) -> DataFrame:
 
 
 def _refresh(store: Store, changed: DataFrame, now: datetime, cap: int | None) -> None:
+    """Apply a batch to the snapshot, while `KNOWN_IDS` still holds only the earlier batches."""
     served = store.read(SERVED_TENANTS)
     newcomers = without_keys(store.read(TENANTS), served, ["tenant"]).select("tenant")
     outdated = served.where(F.col("next_due") <= instant(now)).select("tenant")
@@ -79,7 +80,8 @@ def _refresh(store: Store, changed: DataFrame, now: datetime, cap: int | None) -
     lost = listed.join(changed.where(F.col("n_rows") > 1), TASK_ID, "left_semi").select("tenant")
     reread = store.read(KNOWN_IDS, store.partitions_of(KNOWN_IDS, newcomers.union(lost)))
     come_due = store.read_matching(KNOWN_IDS, listed.where(is_deferred & ~is_ahead), TASK_ID)
-    fresh = materialize(changed.unionByName(reread).unionByName(come_due).distinct())
+    earlier = without_keys(reread.unionByName(come_due), changed, TASK_ID).distinct()
+    fresh = materialize(changed.unionByName(earlier))
     states = fresh.where(F.col("n_rows") == 1).withColumn("state", derived_state(now))
     contenders = without_keys(listed, fresh, TASK_ID).unionByName(states.select(SNAPSHOT.columns))
     store.replace_partitions(SNAPSHOT, tenants, lambda _: state_snapshot(contenders, cap))
