@@ -13,12 +13,12 @@ from taskloom.functions.values import is_true, mapped
 from taskloom.operators import deletion, fetching, ingest, queueing, states
 from taskloom.operators.constraints import by_queue_key
 from taskloom.operators.joins import lookup
+from taskloom.operators.snapshot import build_snapshot
 from taskloom.operators.timed_listing import list_by_minute
 from taskloom.operators.traffic import all_calls
 from taskloom.plans.calls import store_new_tasks
-from taskloom.plans.states import write_snapshot
 from taskloom.plans.task_changes import update_tasks
-from taskloom.schemas import CALL, CREATE_CALL, INT, LIST_CALL, QUEUE_ROW, TEXT, schema
+from taskloom.schemas import CALL, CREATE_CALL, INT, LIST_CALL, QUEUE_ROW, TEXT, TIME, schema
 from taskloom.scratch import materialize
 from taskloom.sources.layout import Table, by_day
 from taskloom.sources.store import Store
@@ -27,9 +27,12 @@ from taskloom.streaming.runner import CATCH_UP, Feed, Pace
 
 _APP = "stream_serve_requests"
 _LAST_TICK = "serve_requests.last_tick"
+_OWN_VERSION = "serve_requests.own_version"
 
 # Queue rows whose minute of admission is still to come.
 BOOKINGS = Table("booked_admissions", QUEUE_ROW, QUEUE_KEY, by_day("queued_at"))
+# From when a tenant's part of the snapshot is out of date, through a change or by the clock alone.
+EXPIRIES = Table("snapshot_expiries", schema(tenant=TEXT, expires_at=TIME), ["tenant"])
 RESPONSES = Table(
     "responses",
     schema(CALL, kind=TEXT, outcome=TEXT, http_status=INT, body=TEXT),
@@ -49,7 +52,8 @@ def stream_serve_requests(
     and delete calls see the state at their own `received_at`, and list calls the capped snapshot
     of the full minute in which they came. So for calls that come in order of time, neither the
     answers nor the queue depend on how the calls are batched. The stored snapshot, which other
-    jobs read, is refreshed at the end of each batch that passes a full minute.
+    jobs read, is refreshed at the end of each batch that passes a full minute, for the tenants
+    whose tasks have changed or come due.
 
     A batch's answers and its changes to the tables are published together, so each call is served
     once. Returns the log of answers, whose `body` is the JSON that a successful call gets.
@@ -70,7 +74,8 @@ def stream_serve_requests(
         due = feed.hold_back(BOOKINGS, bookings, now)
         by_id = _fetch_and_delete(store, _of_kind(calls, "get", "delete"), due, now)
         _admit(store, due)
-        _refresh(store, now)
+        deleted = by_id.where(F.col("outcome") == "deleted").select("tenant")
+        _refresh(store, new.select("tenant").union(due.select("tenant")).union(deleted), now)
         listed = _list(store, _of_kind(calls, "list").select(LIST_CALL.names))
         store.append(RESPONSES, listed.unionByName(created).unionByName(by_id))
 
@@ -123,11 +128,30 @@ def _admit(store: Store, due: DataFrame) -> None:
     store.insert_missing(QUEUE, booked.where("state IS NULL OR inactive_since >= queued_at"))
 
 
-def _refresh(store: Store, now: datetime) -> None:
+def _refresh(store: Store, changed: DataFrame, now: datetime) -> None:
+    """Note which tenants have `changed`, and at a full minute rebuild those that are out of date.
+
+    If another job has published since the last batch, any tenant may have changed.
+    """
+    registry = store.read(TENANTS)
+    if store.marks.get(_OWN_VERSION) != store.version.number:
+        changed = registry.select("tenant").union(store.read(SNAPSHOT).select("tenant"))
+    store.marks[_OWN_VERSION] = store.version.number + 1
+    noted = store.read(EXPIRIES).unionByName(changed.withColumn("expires_at", instant(now)))
+    expiries = materialize(noted.groupBy("tenant").agg(F.min("expires_at").alias("expires_at")))
+
     tick = int(now.timestamp() // 60)
     if tick > store.marks[_LAST_TICK] or not store.holds(SNAPSHOT):
-        write_snapshot(store, now)
         store.marks[_LAST_TICK] = tick
+        has_expired = F.col("expires_at") <= instant(now)
+        outdated = expiries.where(has_expired).select("tenant")
+        tasks, queue = (store.read_matching(t, outdated, ["tenant"]) for t in (TASKS, QUEUE))
+        rebuilt = materialize(build_snapshot(tasks, queue, registry, now))
+        store.replace_partitions(SNAPSHOT, outdated, lambda _: rebuilt)
+        is_deferred = (F.col("state") == "deferred") & (F.col("not_before") > instant(now))
+        next_due = rebuilt.where(is_deferred).groupBy("tenant").agg(F.min("not_before"))
+        expiries = expiries.where(~has_expired).union(next_due)
+    store.replace(EXPIRIES, expiries)
 
 
 def _list(store: Store, requests: DataFrame) -> DataFrame:

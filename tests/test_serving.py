@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from taskloom.sources.store import Store
-from taskloom.sources.tables import QUEUE
+from taskloom.sources.tables import QUEUE, SNAPSHOT, TASKS
 from taskloom.streaming import stream_serve_requests
 from taskloom.streaming.runner import Pace
 from tests.build import (
@@ -18,6 +18,7 @@ from tests.build import (
     call,
     create_call,
     id_call,
+    queued,
     registry,
     task,
     uid,
@@ -154,3 +155,30 @@ def test_every_elapsed_minute_admits_however_the_calls_are_batched(spark, tmp_pa
     listed = values(answers.where("kind = 'list'"), "request_key", "body")
     newest = [json.loads(body)["tasks"][0]["id"] for _, body in listed]
     assert newest == [uid(99), uid(249), max(created)]
+
+
+def test_a_tick_rebuilds_only_the_tenants_that_are_out_of_date(spark, data, out, frame):
+    def serve(seconds: int, method: str) -> Store:
+        request = id_call(seconds, method, 1, received_at=NOW + seconds * SECOND)
+        stream_serve_requests(spark, data.add(id_requests=[request]), out)
+        return Store(spark, data.path, out)
+
+    def states(store: Store) -> dict[str, str]:
+        return dict(values(store.read(SNAPSHOT), "tenant", "state"))
+
+    names = ("acme", "idle", "timed")
+    data.add(
+        tenants=registry(*names),
+        tasks=[task(1), task(1, tenant="idle"), task(1, tenant="timed", not_before=NOW + MINUTE)],
+        task_queue=[queued(1, tenant=name) for name in names],
+    )
+    first = serve(0, "GET")
+    assert serve(30, "DELETE").folders(SNAPSHOT) == first.folders(SNAPSHOT)
+    ticked = serve(60, "GET")
+    assert states(ticked) == {"acme": "deleted", "idle": "pending", "timed": "pending"}
+    [untouched] = set(first.folders(SNAPSHOT)) & set(ticked.folders(SNAPSHOT))
+    assert untouched.endswith("tenant=idle")
+
+    ticked.upsert(TASKS, frame("tasks", task(1, tenant="idle", state="done")))
+    ticked.publish()
+    assert states(serve(120, "GET"))["idle"] == "done"
