@@ -1,20 +1,27 @@
 """Turning texts into token ids on the executors, with a `tokenizers` vocabulary file."""
 
+import re
+import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 # A worker remembers two generations of words, each of this size, which takes some 130 MB.
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 512
 
+_AFTER_LETTER = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
+# In UTF-8, combining accents begin with these bytes. Some compose with only one case of a letter.
+_ACCENT_BYTES = (b"\xcc", b"\xcd")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,6 +55,48 @@ class Vocabulary:
         return [ids + end for ids in encoded]
 
 
+class _LetterRuns:
+    """A short cut for tokenizers that fold case and take each run of letters as one marked word.
+
+    Their patterns cost more than their merges, and a word of ASCII letters needs only the merges.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._merges = Tokenizer(tokenizer.model)
+        self._merges.pre_tokenizer = WhitespaceSplit()
+        ids, mark = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[n for token, n in ids.items() if token.endswith(mark)]] = True
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._delicate = [*_ACCENT_BYTES, *(token.content.encode().lower() for token in added)]
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not (mark and tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return False
+        if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+            return False
+        run = string.ascii_letters
+        probe = tokenizer.normalizer.normalize_str(f"{run}.{run},")
+        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
+        return pieces == [run.lower(), ".", run.lower(), ","]
+
+    def simplify(self, text: bytes) -> bytes:
+        """A text with the same ids and fewer distinct words: no capitals, stops set apart."""
+        simple = text.lower()
+        if any(map(simple.__contains__, self._delicate)):
+            return text
+        for spaced, pattern in _AFTER_LETTER.items():
+            simple = pattern.sub(spaced, simple)
+        return simple
+
+    def cut(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of ASCII letters, and the bounds of each word's among them."""
+        ids = np.array(self._merges.encode_batch_fast([b" ".join(words).lower().decode()])[0].ids)
+        return ids, np.r_[0, np.flatnonzero(self._ends_word[ids]) + 1]
+
+
 class _Encoder:
     """A loaded tokenizer, and the words that it has met."""
 
@@ -56,6 +105,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._runs = _LetterRuns(self._tokenizer) if _LetterRuns.suits(self._tokenizer) else None
         if vocabulary.ignores_spacing:
             # As a token of its own, the space shows where one word's ids end.
             self._tokenizer.add_special_tokens([" "])
@@ -65,38 +115,48 @@ class _Encoder:
 
     def _ids(self, text: bytes) -> np.ndarray:
         decoded = [text.decode(errors="replace")]
-        return np.array(self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)[0].ids)
+        [encoded] = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return np.array(encoded.ids, self._id_type)
 
     def whole(self, text: bytes) -> bytes:
-        return self._ids(text).astype(self._id_type).tobytes()
+        return self._ids(text).tobytes()
 
     def by_words(self, texts: list[bytes]) -> list[bytes]:
+        if self._runs:
+            texts = list(map(self._runs.simplify, texts))
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         coded = words.flatten().view(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._remember(distinct)
-        ids = pa.array(list(map(self._recent.get, distinct)), pa.binary()).take(coded.indices)
+        ids = pa.array(self._recall(distinct), pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _remember(self, words: list[bytes]) -> None:
-        """Put words in the recent generation. Those that are in neither are encoded."""
+    def _recall(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words, which join the recent generation. New ones are encoded."""
         if len(self._recent) > _MAX_REMEMBERED_WORDS or self._recent_bytes > _MAX_REMEMBERED_BYTES:
             self._older, self._recent, self._recent_bytes = self._recent, {}, 0
-        wanted = list(filterfalse(self._recent.__contains__, words))
-        known = dict(zip(wanted, map(self._older.get, wanted), strict=True))
-        new = [word for word, ids in known.items() if ids is None]
+        recalled = list(map(self._recent.get, words))
+        wanted = [word for word, ids in zip(words, recalled, strict=True) if ids is None]
+        added = dict(zip(wanted, map(self._older.get, wanted), strict=True))
+        new = sorted((word for word, ids in added.items() if ids is None), key=bytes.isalpha)
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, self._encode_each(some), strict=True))
-        self._recent.update(known)
+            added.update(zip(some, self._encode_each(some), strict=True))
+        self._recent.update(added)
         self._recent_bytes += sum(map(len, wanted))
+        in_order = iter(added.values())
+        return [next(in_order) if ids is None else ids for ids in recalled]
 
     def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        are_runs = self._runs and b"".join(words).isalpha() and all(words)
+        ids, bounds = self._runs.cut(words) if are_runs else self._cut_at_spaces(words)
+        packed, bounds = ids.astype(self._id_type).tobytes(), bounds * self._id_type.itemsize
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _cut_at_spaces(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the bounds of each word's among them."""
         ids = self._ids(b" ".join([b"", *words, b""]))
         spaces = np.flatnonzero(ids == self._tokenizer.token_to_id(" "))
-        packed = np.delete(ids, spaces).astype(self._id_type).tobytes()
-        bounds = (spaces - np.arange(len(spaces))) * self._id_type.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        return np.delete(ids, spaces), spaces - np.arange(len(spaces))
 
 
 @lru_cache(maxsize=1)

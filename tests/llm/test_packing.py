@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -43,6 +44,15 @@ def test_encoding_word_by_word_equals_encoding_whole(vocabulary, monkeypatch):
     assert in_batches == Vocabulary.load(tokenizer_file(), end_id=1).encode(texts)
 
 
+@pytest.mark.parametrize("unusual", [[], ["\x00", "\x1c", "É", "J\u030c", "I\u0307", "a.", "B,"]])
+def test_folding_case_and_setting_stops_apart_changes_no_id(vocabulary, unusual):
+    parts = [*string.printable, *" " * 20, "</w>", "<|endoftext|>", "<|EndOfText|>", "The", "'ll"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts + unusual, k=30)).encode() for _ in range(1000)]
+    texts.append("".join(draw.choices(string.ascii_letters + "     .,'", k=30_000)).encode())
+    assert vocabulary.encode(texts) == Vocabulary.load(tokenizer_file(), end_id=1).encode(texts)
+
+
 def test_pieces_hold_every_id_once_and_leave_no_gap(
     spark, documents, folder, sample_rows, odd_rows, setting
 ):
