@@ -44,7 +44,9 @@ def test_encoding_word_by_word_equals_encoding_whole(vocabulary, monkeypatch):
     assert in_batches == Vocabulary.load(tokenizer_file(), end_id=1).encode(texts)
 
 
-@pytest.mark.parametrize("unusual", [[], ["\x00", "\x1c", "É", "J\u030c", "I\u0307", "a.", "B,"]])
+@pytest.mark.parametrize(
+    "unusual", [[], ["\x00", "\x1c", "É", "J\u030c", "I\u0307", "a.", "B,"]]
+)
 def test_folding_case_and_setting_stops_apart_changes_no_id(vocabulary, unusual):
     parts = [*string.printable, *" " * 20, "</w>", "<|endoftext|>", "<|EndOfText|>", "The", "'ll"]
     draw = random.Random(0)
