@@ -110,6 +110,11 @@ def parse_list_calls(requests: DataFrame) -> DataFrame:
     )
 
 
+def passes(filter_name: str, value: Column) -> Column:
+    """Whether a parsed call's `typ_filter` or `state_filter` lets the value through."""
+    return (F.col(filter_name) == _ANY) | (F.col(filter_name) == value)
+
+
 def list_tasks(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Answer distinct list calls: `outcome`, `page_size`, the array `tasks` and `next_anchor`."""
     return as_answers(find_pages(parse_list_calls(requests), snapshot))

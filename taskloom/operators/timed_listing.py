@@ -1,9 +1,12 @@
 """List calls answered as the snapshot of their own minute would, without building any snapshot.
 
-The minutes of the calls are halved again and again into spans, numbered as in a binary heap. A
-period in which a task keeps its state is covered by at most two spans of each length, and a minute
-lies in exactly one of each. So a call merges one page per length, and the work grows with the
-logarithm of the number of minutes. A task that never changes in that time takes a single span.
+Time is halved again and again into spans, numbered as in a binary heap. A period is covered by at
+most two spans of each length, and a moment lies in exactly one of each.
+
+A snapshot has two parts. Of its `created` tasks, which may be any number, a call merges one page
+per length of span. The other part is capped, so a stretch of neighbouring calls can share one short
+list of candidates. Such a task is carried with the minutes at which its state changes, and is not
+copied for each state, filter or call.
 """
 
 from dataclasses import dataclass
@@ -14,18 +17,21 @@ from pyspark.sql import functions as F
 from taskloom.domain import SNAPSHOT_CAP, TASK_ID
 from taskloom.functions.times import MICROS_PER_MINUTE, floor_div
 from taskloom.operators.joins import having_keys, lookup
-from taskloom.operators.listing import as_answers, find_pages, parse_list_calls
-from taskloom.operators.ordering import top_k
+from taskloom.operators.listing import as_answers, find_pages, parse_list_calls, passes
+from taskloom.operators.ordering import OrderedGroups, position, top_k
 from taskloom.schemas import CALL
 from taskloom.scratch import materialize
 
 # A minute after every timestamp.
 _NEVER = 2**40
 
+_PAGE = [*CALL.names, "page_size", "tasks"]
+_CANDIDATE = ["id", "typ", "state", "is_running", "due", "ended", "enters", "leaves"]
+
 
 @dataclass(frozen=True)
 class _Timeline:
-    """The spans over the minutes from `first` to `last`, both included."""
+    """The spans over the minutes, or stretches, from `first` to `last`, both included."""
 
     first: int
     last: int
@@ -67,20 +73,14 @@ def list_by_minute(
     admitted or became due up to it. The tables keep no earlier running flags or stored states: a
     flag counts from the admission, and a stored state without a time from the creation.
     """
-    calls = parse_list_calls(requests).withColumn("minute", _minute("received_at"))
+    calls = materialize(parse_list_calls(requests).withColumn("minute", _minute("received_at")))
     first, last = calls.agg(F.min("minute"), F.max("minute")).first()
     timeline = _Timeline(first or 0, last or 0)
-    calls = materialize(calls.withColumn("span", F.explode(timeline.around(F.col("minute")))))
-    asked_for = having_keys(calls, ["tenant", "span"])
-    listed = asked_for(timeline.cover(_state_periods(tasks, queue)))
-    listed = materialize(listed.withColumn("is_capped", F.col("state") != "created"))
-
-    both_parts = calls.withColumn("is_capped", F.explode(F.array(F.lit(True), F.lit(False))))
-    pages = find_pages(both_parts, listed, ["span", "is_capped"])
-    pages = lookup(pages, _cutoffs(calls, listed.where("is_capped"), cap), ["tenant", "minute"])
-    lowest = F.coalesce(F.when(F.col("is_capped"), F.col("cutoff")), F.lit(""))
-    shown = F.filter("tasks", lambda task: task["id"] >= lowest)
-    merged = F.sort_array(F.flatten(F.collect_list(shown)), asc=False)
+    lives = materialize(_milestones(tasks, queue).where(F.col("born") <= timeline.last))
+
+    capped = _capped_pages(calls, _within_reach(lives, timeline, cap), cap)
+    pages = capped.unionByName(_created_pages(calls, lives, timeline))
+    merged = F.sort_array(F.flatten(F.collect_list("tasks")), asc=False)
     page = F.slice(merged, 1, F.coalesce("page_size", F.lit(0)))
     return as_answers(pages.groupBy(*CALL.names, "page_size").agg(page.alias("tasks")))
 
@@ -89,40 +89,119 @@ def _minute(time: str, shift_micros: int = 0) -> Column:
     return floor_div(F.unix_micros(time) + shift_micros, MICROS_PER_MINUTE)
 
 
-def _state_periods(tasks: DataFrame, queue: DataFrame) -> DataFrame:
-    """Each task's states with the minutes `since` and `until`. Many of the periods are empty."""
+def _milestones(tasks: DataFrame, queue: DataFrame) -> DataFrame:
+    """Each task with the minutes at which its state changes.
+
+    It counts against the cap from `enters` to just before `leaves`. Only a task whose stored state
+    reads `created` ever leaves.
+    """
     admissions = queue.groupBy("tenant", F.col("task_id").alias("id")).agg(
         F.bool_or("is_running").alias("is_running"), F.min("queued_at").alias("queued_at")
     )
+    born = _minute("created_at") + 1
+    admitted = F.coalesce(_minute("queued_at", -1) + 1, F.lit(_NEVER))
     end = F.coalesce(_minute("inactive_since") + 1, F.lit(-_NEVER))
+    ended = F.when(F.col("state").isNull(), _NEVER).otherwise(end)
     milestones = {
-        "born": _minute("created_at") + 1,
-        "admitted": F.coalesce(_minute("queued_at", -1) + 1, F.lit(_NEVER)),
+        "born": born,
         "due": F.coalesce(_minute("not_before", -1) + 1, F.lit(-_NEVER)),
-        "ended": F.when(F.col("state").isNull(), _NEVER).otherwise(end),
+        "ended": ended,
+        "enters": F.greatest(born, F.least(admitted, ended)),
+        "leaves": F.when(F.col("state") == "created", F.greatest(born, ended)).otherwise(_NEVER),
     }
+    timed = tasks.join(admissions, TASK_ID, "left").withColumns(milestones)
+    return timed.select("tenant", *_CANDIDATE, "born")
 
-    def period(state: Column, since: Column, until: Column) -> Column:
-        return F.struct(state.alias("state"), since.alias("since"), until.alias("until"))
-
-    def running_or(state: str) -> Column:
-        return F.when(F.col("is_running"), "running").otherwise(state)
 
+def _created_pages(calls: DataFrame, lives: DataFrame, timeline: _Timeline) -> DataFrame:
+    """For each call, a page from every span around its minute in which some task is `created`."""
+    state = F.lit("created")
     periods = F.array(
-        period(F.lit("created"), F.col("born"), F.least("admitted", "ended")),
-        period(running_or("deferred"), F.greatest("born", "admitted"), F.least("due", "ended")),
-        period(running_or("pending"), F.greatest("born", "admitted", "due"), F.col("ended")),
-        period(F.col("state"), F.greatest("born", "ended"), F.lit(_NEVER)),
+        F.struct(F.col("born").alias("since"), F.col("enters").alias("until")),
+        F.struct(F.col("leaves").alias("since"), F.lit(_NEVER).alias("until")),
     )
-    timed = tasks.join(admissions, TASK_ID, "left").withColumns(milestones)
-    return timed.select(*TASK_ID, "typ", F.inline(periods))
+    listed = timeline.cover(lives.select(*TASK_ID, "typ", state.alias("state"), F.inline(periods)))
+    # Here, calls without a state filter can share the listings of those that ask for this state.
+    asking = calls.where(passes("state_filter", state)).withColumn("state_filter", state)
+    asking = asking.withColumn("span", F.explode(timeline.around(F.col("minute"))))
+    occupied = having_keys(listed, ["tenant", "span"])
+    return find_pages(occupied(asking), listed, ["span"]).select(_PAGE)
+
+
+def _within_reach(lives: DataFrame, timeline: _Timeline, cap: int) -> DataFrame:
+    """The tasks that count against the cap at some time, but for those beyond it throughout."""
+    enters, leaves = F.col("enters"), F.col("leaves")
+    steady = lives.where((enters <= timeline.first) & (leaves > timeline.last)).select(TASK_ID)
+    last_shown = top_k(steady, ["tenant"], [F.desc("id")], cap).where(F.col("pos") == cap)
+    floors = materialize(last_shown.select("tenant", F.col("id").alias("lowest")))
+    counts = F.greatest(enters, F.lit(timeline.first)) < F.least(leaves, F.lit(timeline.last + 1))
+    counted = lookup(lives.where(counts), floors, ["tenant"])
+    return counted.where("lowest IS NULL OR id >= lowest").select("tenant", *_CANDIDATE)
+
+
+def _capped_pages(calls: DataFrame, lives: DataFrame, cap: int) -> DataFrame:
+    """Each call's page of the `cap` newest tasks that are not `created` in its minute."""
+    minute = F.col("minute")
+
+    def state(task: Column) -> Column:
+        return (
+            F.when(task["ended"] <= minute, task["state"])
+            .when(task["is_running"], "running")
+            .when(task["due"] > minute, "deferred")
+            .otherwise("pending")
+        )
+
+    def is_wanted(task: Column) -> Column:
+        is_below = F.col("anchor").isNull() | (task["id"] < F.col("anchor"))
+        return is_below & passes("typ_filter", task["typ"]) & passes("state_filter", state(task))
+
+    def as_listed(task: Column) -> Column:
+        return F.struct(*(task[n].alias(n) for n in ("id", "typ")), state(task).alias("state"))
+
+    events = _in_stretches(calls, lives, cap)
+    placed = events.where("is_call").select(*calls.columns, "stretch")
+    # The planner takes the lists for far smaller than they are, and would broadcast them.
+    candidates = _candidates(placed, events.where("NOT is_call"), cap).hint("merge")
+    present = F.filter("candidates", lambda t: (t["enters"] <= minute) & (minute < t["leaves"]))
+    wanted = F.filter(F.slice(present, 1, cap), is_wanted)
+    page = F.transform(F.slice(wanted, 1, F.col("page_size")), as_listed)
+    found = placed.join(candidates, ["tenant", "stretch"], "left")
+    return found.withColumn("tasks", F.coalesce(page, F.array())).select(_PAGE)
 
 
-def _cutoffs(calls: DataFrame, capped: DataFrame, cap: int) -> DataFrame:
-    """For each tenant and minute with a call, the lowest id within the cap; null if all fit."""
-    newest = top_k(capped.select("tenant", "span", "id"), ["tenant", "span"], [F.desc("id")], cap)
-    by_span = newest.groupBy("tenant", "span").agg(F.collect_list("id").alias("ids"))
-    minutes = calls.select("tenant", "minute", "span").distinct()
-    ids = F.sort_array(F.flatten(F.collect_list("ids")), asc=False)
-    candidates = lookup(minutes, by_span, ["tenant", "span"], "inner")
-    return candidates.groupBy("tenant", "minute").agg(F.get(ids, cap - 1).alias("cutoff"))
+def _in_stretches(calls: DataFrame, lives: DataFrame, size: int) -> DataFrame:
+    """Calls, entries and exits by time, with a new `stretch` after every `size` of a tenant's."""
+    moments = F.array_remove(F.array("enters", "leaves"), _NEVER)
+    moves = lives.select("*", F.explode(moments).alias("minute"), F.lit(False).alias("is_call"))
+    events = moves.unionByName(calls.withColumn("is_call", F.lit(True)), allowMissingColumns=True)
+    order = ["minute", "is_call", "id", "request_key"]
+    ranked = OrderedGroups.of(materialize(events), ["tenant"], order).scan(rank=position()).rows
+    stretch = floor_div(F.col("rank") - 1, size)
+    return materialize(ranked.withColumn("stretch", stretch).drop("rank"))
+
+
+def _candidates(calls: DataFrame, moves: DataFrame, cap: int) -> DataFrame:
+    """For each stretch with a call, the tasks that can be within the cap then, highest id first.
+
+    At most `cap` tasks enter or leave in a stretch and the others are there throughout, so twice
+    that number is enough.
+    """
+    timeline = _Timeline(0, calls.agg(F.max("stretch")).first()[0] or 0)
+    stretches = calls.select("tenant", "stretch").distinct()
+    spans = stretches.withColumn("span", F.explode(timeline.around(F.col("stretch"))))
+    exits = moves.where("minute = leaves").select(*TASK_ID, F.col("stretch").alias("until"))
+    stays = moves.where("minute = enters").join(materialize(exits), TASK_ID, "left")
+    since, until = F.col("stretch") + 1, F.coalesce("until", F.lit(_NEVER))
+    tasks = F.collect_list(F.struct(*_CANDIDATE)).alias("tasks")
+
+    periods = stays.select("tenant", *_CANDIDATE, since.alias("since"), until.alias("until"))
+    steady = having_keys(spans, ["tenant", "span"])(timeline.cover(periods))
+    newest = top_k(steady, ["tenant", "span"], [F.desc("id")], cap)
+    by_span = newest.groupBy("tenant", "span").agg(tasks).hint("merge")
+    throughout = spans.join(by_span, ["tenant", "span"]).drop("span")
+
+    ends = F.explode(F.array_distinct(F.array("stretch", F.coalesce("until", "stretch"))))
+    moving = stays.select("tenant", ends.alias("stretch"), F.array(F.struct(*_CANDIDATE)))
+    lists = throughout.union(moving).groupBy("tenant", "stretch")
+    merged = F.sort_array(F.flatten(F.collect_list("tasks")), asc=False)
+    return lists.agg(F.slice(merged, 1, 2 * cap).alias("candidates"))

@@ -19,7 +19,8 @@ from taskloom.operators.traffic import all_calls
 from taskloom.plans.calls import store_new_tasks
 from taskloom.plans.task_changes import update_tasks
 from taskloom.schemas import CALL, CREATE_CALL, INT, LIST_CALL, QUEUE_ROW, TEXT, TIME, schema
-from taskloom.scratch import materialize
+from taskloom.scratch import materialize, scratch_scope
+from taskloom.session import sparing_disk
 from taskloom.sources.layout import Table, by_day
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, SNAPSHOT, TASKS, TENANTS
@@ -61,6 +62,7 @@ def stream_serve_requests(
     store = Store(spark, data_dir, out_dir)
     feed = Feed("serve_requests", store, pace)
 
+    @sparing_disk(spark)
     def apply(calls: DataFrame) -> None:
         now = feed.advance_clock(calls, "received_at")
         backlog = _start(store, calls)
@@ -121,6 +123,7 @@ def _start(store: Store, calls: DataFrame) -> DataFrame:
     return queueing.queue_rows(waiting, instant(from_micros(first)))
 
 
+@scratch_scope()
 def _admit(store: Store, due: DataFrame) -> None:
     """Queue the booked tasks that had not ended before their minute."""
     tasks = store.read_matching(TASKS, due.select(QUEUE_KEY).toDF(*TASK_KEY), TASK_KEY)
@@ -128,6 +131,7 @@ def _admit(store: Store, due: DataFrame) -> None:
     store.insert_missing(QUEUE, booked.where("state IS NULL OR inactive_since >= queued_at"))
 
 
+@scratch_scope()
 def _refresh(store: Store, changed: DataFrame, now: datetime) -> None:
     """Note which tenants have `changed`, and at a full minute rebuild those that are out of date.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskloom.scratch import materialize, scratch_scope, shared_folder
+from taskloom.session import sparing_disk
 from taskloom.sources.store import Store
 from taskloom.sources.tables import QUEUE, RESTORED_TASKS, TASKS
 from taskloom.sources.versions import ConcurrentUpdate, Version, Versions
@@ -130,6 +131,18 @@ def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert not file.exists()
 
 
+def test_sparing_disk_lasts_for_its_block_and_yields_to_the_session(spark, setting):
+    def codec() -> str:
+        return materialize(spark.range(1)).inputFiles()[0].split(".")[-2]
+
+    with sparing_disk(spark):
+        assert codec() == "zstd"
+    assert codec() == "snappy"
+    setting("spark.sql.parquet.compression.codec", "gzip")
+    with sparing_disk(spark):
+        assert codec() == "gz"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -5,8 +5,10 @@ from datetime import datetime
 
 import pytest
 
+from taskloom.operators import listing, timed_listing
 from taskloom.operators.timed_listing import list_by_minute
-from tests.build import NOW, SECOND, call, queued, task, uid
+from taskloom.scratch import materialize
+from tests.build import MINUTE, NOW, SECOND, call, queued, task, uid
 
 CAP = 12
 
@@ -85,3 +87,43 @@ def test_each_call_sees_the_snapshot_of_its_minute(frame, minutes):
     for answer in answers:
         is_full = len(answer.tasks) == answer.page_size
         assert answer.next_anchor == (answer.tasks[-1].id if is_full else None)
+
+
+def assert_pages(frame, requests: list[dict], tasks: list[dict], queue: list[dict]) -> None:
+    tables = frame("list_requests", *requests), frame("tasks", *tasks), frame("task_queue", *queue)
+    answers = list_by_minute(*tables, CAP).collect()
+    expected = {r["request_key"]: expected_page(r, tasks, queue) for r in requests}
+    assert {a.request_key: list(map(tuple, a.tasks)) for a in answers} == expected
+
+
+def unfiltered_calls(minutes: int) -> list[dict]:
+    unfiltered = {"typ": None, "state": None, "anchor": None, "per_page": "100"}
+    return [call(n, received_at=NOW + n * MINUTE, **unfiltered) for n in range(minutes)]
+
+
+def test_a_task_that_ends_as_created_frees_its_place_under_the_cap(frame, tiny_slices):
+    pick = random.Random(0).choice
+    moments = [NOW + minutes * MINUTE for minutes in range(-20, 50)]
+    tasks = [
+        task(n, state=pick(["created", "done"]), not_before=None, inactive_since=pick(moments))
+        for n in range(150)
+    ]
+    queue = [queued(n, queued_at=pick(moments)) for n in range(150)]
+    assert_pages(frame, unfiltered_calls(40), tasks, queue)
+
+
+def test_tasks_and_calls_are_not_copied_for_every_span_of_time(frame, monkeypatch):
+    written = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        written.append(stored.count())
+        return stored
+
+    for module in (listing, timed_listing):
+        monkeypatch.setattr(module, "materialize", counting)
+    tasks = [task(n, state=None, not_before=None, created_at=NOW + n * MINUTE) for n in range(300)]
+    queue = [queued(n, queued_at=NOW + (n + 1) * MINUTE) for n in range(300)]
+    requests = unfiltered_calls(300)
+    assert_pages(frame, requests, tasks, queue)
+    assert sum(written) <= 4 * (len(tasks) + len(requests))
