@@ -109,7 +109,8 @@ def track_created_tasks(
     create_tasks(spark, data_dir, store.root, as_of=as_of)
     store.reload()
     retries = repeated_submissions(spark, data_dir)
-    surplus = materialize(created_tasks(store).join(retries, "request_key", "left_semi"))
+    retried = store.read(ACCEPTED_REQUESTS).join(retries, "request_key", "left_semi")
+    surplus = materialize(store.read_matching(TASKS, retried, TASK_KEY))
     calls = surplus.withColumn("received_at", instant(as_of))
     deleted = deleted_rows(surplus, store.read(QUEUE), calls)
     update_tasks(store, deleted, as_of, "track_created_tasks")

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from taskloom import plans, streaming
+from taskloom.plans import workflows
+from taskloom.scratch import materialize
 from taskloom.sources import tables
 from taskloom.sources.store import Store
 from taskloom.streaming.monitors import ALERTS
@@ -91,6 +93,26 @@ def test_created_tasks_are_tracked_and_retries_deleted(spark, data, out, stoppin
     ]
 
 
+def test_the_tasks_of_retries_are_found_without_shuffling_the_table(
+    spark, data, out, stopping, setting, monkeypatch, capsys
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    steps = []
+
+    def recording(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(workflows, "materialize", recording)
+    calls = [create_call(n, request_id="same", received_at=NOW - n * MINUTE) for n in (1, 2)]
+    with stopping(2):
+        plans.track_created_tasks(spark, data.add(tasks=[task(1)], create_requests=calls), out)
+    [surplus] = steps
+    surplus.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert values(surplus, "created_at") == [NOW - MINUTE]
+
+
 @pytest.mark.parametrize(
     ("name", "logged"), [("cut_over_legacy_tasks", ["I"]), ("roll_back_service", ["D", "I", "U"])]
 )
