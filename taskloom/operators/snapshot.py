@@ -9,7 +9,7 @@ from taskloom.domain import SNAPSHOT_CAP, TASK_ID
 from taskloom.functions.times import instant
 from taskloom.operators.changes import diff_rows
 from taskloom.operators.constraints import check_unique
-from taskloom.operators.joins import lookup, mark_present
+from taskloom.operators.joins import having_keys, mark_present
 from taskloom.operators.ordering import top_k
 from taskloom.operators.states import current_states, registered, unique_states
 from taskloom.scratch import materialize
@@ -48,8 +48,11 @@ def refresh_snapshot(
 
 
 def repeated_tasks(tasks: DataFrame) -> DataFrame:
-    """All rows of the ids that occur more than once in their tenant."""
-    return lookup(tasks, check_unique(tasks, TASK_ID), TASK_ID, "left_semi")
+    """All rows of the ids that occur more than once in their tenant.
+
+    The ids are found first, so that whole rows are shuffled only if very many ids repeat.
+    """
+    return having_keys(check_unique(tasks, TASK_ID).dropna(), TASK_ID)(tasks)
 
 
 def queue_as_of(queue: DataFrame, moment: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskloom import plans
-from taskloom.operators import deletion, fetching, joins
+from taskloom.operators import deletion, fetching, joins, snapshot
 from taskloom.scratch import materialize
 from taskloom.sources.inputs import Inputs
 from tests.build import task, uid, utc
@@ -69,6 +69,15 @@ def test_the_range_of_wanted_ids_reaches_the_scan(spark, data, frame, plan_of):
     assert values(kept, "id") == [uid(5), uid(7)]
 
 
+def test_rows_of_repeated_ids_are_picked_without_a_shuffle(frame, setting, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    twice = [task(1), task(1, created_at=utc("2023-11-01"))]
+    others = [task(1, tenant="other"), task(2), task(3, id=None), task(4, id=None)]
+    repeated = snapshot.repeated_tasks(frame("tasks", *twice, *others))
+    assert "Exchange hashpartitioning" not in plan_of(repeated)
+    assert values(repeated, "tenant", "id") == [("acme", uid(1))] * 2
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(plans.filter_tasks(spark, sample_dir))
     scans = [line for line in plan.splitlines() if "/tasks.parquet" in line]
